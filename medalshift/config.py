@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 PERIODS = ("pre", "pivot", "post")
 
@@ -109,5 +109,12 @@ class StudyConfig:
         if min(self.edition_counts) < 1:
             raise ValueError("edition_counts must be positive")
 
+    @classmethod
+    def from_dict(cls, settings: Mapping[str, Any]) -> StudyConfig:
+        """Settings as JSON holds them: lists for sequences, and objects such as ``{"pre": 3}`` for the rest."""
+        groups = {"edition_counts": EditionCounts, "weights": Weights, "medal_labels": MedalLabels}
+        plain = {name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()}
+        return cls(**plain | {name: group(**settings[name]) for name, group in groups.items() if name in settings})
+
 
 DEFAULTS = StudyConfig()

@@ -27,6 +27,7 @@ def append_new_files(
     offered: str | list[str],
     regions: DataFrame,
     config: StudyConfig = DEFAULTS,
+    delimiter: str = ",",
     files_per_load: int = FILES_PER_LOAD,
 ) -> int:
     """Append the files at the ``offered`` paths whose names have not been loaded, and return their number.
@@ -39,7 +40,9 @@ def append_new_files(
     while True:
         new = delivered.join(loaded_files(warehouse), "file_name", "left_anti").limit(files_per_load).toArrow()
         if new.num_rows:
-            _load(warehouse, new, regions, config)
+            paths = [_without_wildcards(path) for path in new["path"].to_pylist()]
+            entries = read_csv(warehouse.spark, paths, ENTRY_FILE, delimiter)
+            _load(warehouse, new, build_fact(entries, regions, config))
         appended += new.num_rows
         if new.num_rows < files_per_load:
             return appended
@@ -65,11 +68,13 @@ def loaded_files(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(LEDGER)
 
 
-def _load(warehouse: Warehouse, files: pa.Table, regions: DataFrame, config: StudyConfig) -> None:
-    spark = warehouse.spark
+def _load(warehouse: Warehouse, files: pa.Table, fact: DataFrame) -> None:
     load_id = warehouse.table(LEDGER).selectExpr("ifnull(max(load_id), 0) + 1").first()[0]
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in files["path"].to_pylist()]
-    entries = read_csv(spark, literal_paths, ENTRY_FILE)
-    warehouse.overwrite_partition(FACT, FACT_PARTITIONS, load_id, build_fact(entries, regions, config))
+    warehouse.overwrite_partition(FACT, FACT_PARTITIONS, load_id, fact)
     # One file per load, so that the ledger gains all of its names or none.
-    warehouse.insert(LEDGER, spark.createDataFrame(files).withColumn("load_id", F.lit(load_id)).coalesce(1))
+    names = warehouse.spark.createDataFrame(files).coalesce(1)
+    warehouse.insert(LEDGER, names.withColumn("load_id", F.lit(load_id)))
+
+
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

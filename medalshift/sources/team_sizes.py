@@ -1,4 +1,4 @@
-"""The hand-kept list of team sizes that a study uses when it is given none."""
+"""Hand-kept lists of team sizes: the built-in one, and those that users keep in a file."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from medalshift.sources.csv_files import QUOTING
+
 # Approximate athletes per team in the Winter team events of 1972 to 2002. Men's ice hockey has two sizes,
 # so it counts twice in the growth reports unless StudyConfig.largest_size_only is set.
 WINTER_TEAM_SIZES = (
@@ -40,3 +42,8 @@ def literal_team_sizes(
     events = pa.array([event for event, _ in sizes], pa.string())
     athletes = pa.array([size for _, size in sizes], pa.float64())
     return spark.createDataFrame(pa.table({"event": events, "team_size": athletes}))
+
+
+def read_team_sizes(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
+    """A CSV file of events and sizes, with a header. A mistyped line fails the job and is not read as size 1."""
+    return spark.read.csv(path, "event string, team_size double", delimiter, header=True, mode="FAILFAST", **QUOTING)
