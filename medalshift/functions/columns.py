@@ -48,7 +48,7 @@ def gain(measure: str, weights: Weights = DEFAULTS.weights) -> Column:
     return F.col(f"{measure}_post") - baseline(f"{measure}_pre", f"{measure}_pivot", weights)
 
 
-def period_of(pivot_year: Column | int) -> Column:
+def period_of(pivot_year: int) -> Column:
     """``pre``, ``pivot`` or ``post`` for the row's ``year``. A null year is in no period."""
     year = F.col("year")
     return F.when(year < pivot_year, "pre").when(year == pivot_year, "pivot").when(year > pivot_year, "post")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medalshift.functions.aggregates import exact_sum
-from medalshift.operators.panel import RATES, medal_rates, side_by_side
+from medalshift.operators.panel import RATES, medal_rates, named, side_by_side
 from medalshift.sources.scratch import materialize
 
 MAX_CELLS = 4_096
@@ -19,7 +19,7 @@ MAX_PASSES = 50
 
 def trajectories(totals: DataFrame) -> DataFrame:
     """The three medal rates of each named region-event that has entries in every period, sports pooled."""
-    pooled = side_by_side(totals.where("region IS NOT NULL AND event IS NOT NULL"), ["region", "event"])
+    pooled = side_by_side(named(totals), ["region", "event"])
     return medal_rates(pooled).dropna(subset=RATES)
 
 

@@ -46,7 +46,7 @@ def enrich(
     """
     merged = regions.select("noc", recode("region", bloc_members, bloc_label).alias("region"))
     flagged = one_hot(sliced, "medal", medal_labels._asdict())
-    return lookup(flagged, merged, "noc").select(*FACT_COLUMNS)
+    return lookup(flagged, merged, ["noc"]).select(*FACT_COLUMNS)
 
 
 def build_fact(entries: DataFrame, regions: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:

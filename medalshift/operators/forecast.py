@@ -8,10 +8,14 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from medalshift.functions.aggregates import sum_where
 from medalshift.functions.columns import medal_count
-from medalshift.sources.scratch import materialize
+from medalshift.operators.panel import named
+from medalshift.operators.relational import lookup
+from medalshift.sources.scratch import materialize, write_through
 
 FEATURES = ("share_odds", "size_odds", "log_rows", "log_field", "region_form", "sport_form", "event_form")
+RECORD_KEY = ("region", "sport", "year", "entry_rows")
 
 # With fewer wins or losses than this to learn from, a regression on the features would mostly fit noise.
 MIN_OUTCOMES = 10 * len(FEATURES)
@@ -25,7 +29,7 @@ def medal_chances(fact: DataFrame, year: int) -> DataFrame:
     history the chance is the earlier share of winners, and with none it is null.
     """
     starts = materialize(_starts(fact, year))
-    described = materialize(_with_size_odds(_with_form(starts), starts.where(F.col("year") < year)))
+    described = lookup(starts, write_through(_track_records(starts, year)), RECORD_KEY)
     chance = _learn_chance(described.where(F.col("year") < year))
     upcoming = described.where(F.col("year") == year)
     return upcoming.select("region", "event", "entry_rows", "won", chance.alias("chance"))
@@ -35,16 +39,17 @@ def _starts(fact: DataFrame, last_year: int) -> DataFrame:
     """One row per region, event and year, with the features that come from its own event.
 
     ``par`` is the chance of a medal if the three went to entry rows at random. As a decimal it adds up the
-    same in any order. Both windows share one partitioning, in which an event has a row per region and year.
+    same in any order. The later steps share one partitioning, where an event has a row per region and year.
     """
-    starts = (
-        fact.where(F.col("year") <= last_year)
-        .dropna(subset=["region", "event"])
-        .groupBy("region", "event", "year")
-        .agg(F.count("*").alias("entry_rows"), F.max(medal_count()).alias("won"), F.min("sport").alias("sport"))
-        .fillna("", "sport")
+    by_sport = (
+        named(fact.where(F.col("year") <= last_year))
+        .groupBy("region", "event", "year", "sport")
+        .agg(F.count("*").alias("entry_rows"), F.max(medal_count()).alias("won"))
         .repartition("event")
     )
+    starts = by_sport.groupBy("event", "year", "region").agg(
+        F.sum("entry_rows").alias("entry_rows"), F.max("won").alias("won"), F.expr("ifnull(min(sport), '') AS sport")
+    )
     field = Window.partitionBy("event", "year")
     missed = F.pow(1 - F.col("entry_rows") / F.sum("entry_rows").over(field), 3)
     compared = starts.withColumns(
@@ -59,12 +64,23 @@ def _starts(fact: DataFrame, last_year: int) -> DataFrame:
     )
 
 
-def _with_form(starts: DataFrame) -> DataFrame:
-    """Add the region's form overall and in the sport. The windows run over yearly totals, not over starts."""
-    keys = ["region", "sport", "year"]
-    yearly = starts.groupBy(*keys).agg(F.sum("won").alias("won"), F.sum("par").alias("par"))
-    forms = yearly.select(*keys, _form("region").alias("region_form"), _form("region", "sport").alias("sport_form"))
-    return starts.join(forms, keys)
+def _track_records(starts: DataFrame, year: int) -> DataFrame:
+    """The features that many starts share: the region's form overall and in the sport, and the log odds with
+    which starts of as many entry rows won before ``year``. The windows run over totals, not over starts.
+    """
+    totals = starts.groupBy(*RECORD_KEY).agg(
+        F.count("*").alias("starts"), F.sum("won").alias("won"), F.sum("par").alias("par")
+    )
+    wins, losses = (
+        sum_where(F.col("year") < year, F.expr(outcomes)).over(Window.partitionBy("entry_rows"))
+        for outcomes in ("won", "starts - won")
+    )
+    return totals.select(
+        *RECORD_KEY,
+        _form("region").alias("region_form"),
+        _form("region", "sport").alias("sport_form"),
+        (F.log1p(wins) - F.log1p(losses)).alias("size_odds"),
+    )
 
 
 def _form(*keys: str) -> Column:
@@ -74,18 +90,14 @@ def _form(*keys: str) -> Column:
     return F.ln(won) - F.ln(par)
 
 
-def _with_size_odds(starts: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the log odds with which earlier starts of the same number of entry rows won."""
-    odds = history.groupBy("entry_rows").agg(F.expr("ln((sum(won) + 1) / (sum(1 - won) + 1)) AS size_odds"))
-    return starts.join(odds, "entry_rows", "left").fillna(0.0, "size_odds")
-
-
 def _learn_chance(history: DataFrame) -> Column:
-    starts, wins = history.agg(F.count("*"), F.count_if(F.col("won") == 1)).first()
+    examples = materialize(
+        VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(history).select("features", "won")
+    )
+    starts, wins = examples.selectExpr("count(*)", "count_if(won = 1)").first()
     if min(wins, starts - wins) < MIN_OUTCOMES:
         return F.lit(wins / starts if starts else None).cast("double")
-    examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(history)
-    model = GeneralizedLinearRegression(family="binomial", labelCol="won", regParam=1e-4, tol=1e-4).fit(examples)
+    model = GeneralizedLinearRegression(family="binomial", labelCol="won", regParam=1e-4, tol=1e-3).fit(examples)
     # The last digits of a fit depend on the order in which tasks finish. Without them reruns agree exactly.
     intercept, *slopes = np.round([model.intercept, *model.coefficients], 5).tolist()
     log_odds = sum((F.col(name) * slope for name, slope in zip(FEATURES, slopes, strict=True)), intercept)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from medalshift.config import DEFAULTS, PERIODS, EditionCounts, Weights
 from medalshift.functions.columns import baseline, gain, period_of, ratio
-from medalshift.operators.panel import RATES, medal_rates, panel_totals, side_by_side
+from medalshift.operators.panel import PANEL_MEASURES, RATES, medal_rates, named, side_by_side
+from medalshift.operators.relational import sum_by
 from medalshift.operators.teams import per_team
 
 
@@ -18,7 +19,7 @@ def absolute_growth(rates: DataFrame, by: Sequence[str], weights: Weights = DEFA
 
     ``rate_before`` is the plain sum of the two earlier periods, so growth is not after minus before.
     """
-    growth = panel_totals(rates, by, RATES).select(
+    growth = sum_by(rates, by, RATES).select(
         *by,
         F.expr("rate_pre + rate_pivot AS rate_before"),
         F.expr("rate_post AS rate_after"),
@@ -60,7 +61,7 @@ def entry_shift(
     The totals are not averaged per edition, so with the default settings flat participation scores 0.15.
     """
     shift = 1 - ratio(baseline("entries_pre", "entries_pivot", weights), "entries_post")
-    totals = panel_totals(panel, by, [f"entries_{period}" for period in PERIODS])
+    totals = sum_by(panel, by, [f"entries_{period}" for period in PERIODS])
     before = F.expr("entries_pre + entries_pivot AS entries_before")
     shifts = totals.select(*by, before, "entries_pivot", "entries_post", shift.alias("entry_shift"))
     return shifts.orderBy("entry_shift")
@@ -76,12 +77,12 @@ def medals_before_after(panel: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def pooled_rates(panel: DataFrame, by: Sequence[str]) -> DataFrame:
     """Medals per entry of whole groups: a ratio of sums, in which a large event weighs more."""
-    return medal_rates(panel_totals(panel, by))
+    return medal_rates(sum_by(panel, by, PANEL_MEASURES))
 
 
 def open_panel_growth(totals: DataFrame, weights: Weights = DEFAULTS.weights) -> DataFrame:
     """Medal growth per region over all its events, with a rate of 0 for a period it did not enter."""
-    events = side_by_side(totals.where("region IS NOT NULL AND event IS NOT NULL"), ["region", "event"])
+    events = side_by_side(named(totals), ["region", "event"])
     marked = events.selectExpr(
         "*", "coalesce(medals_pre, medals_pivot) IS NULL AS is_new", "medals_post IS NULL AS has_ended"
     )

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medalshift.config import DEFAULTS, PERIODS, EditionCounts
-from medalshift.functions.columns import medal_count, period_of, ratio
+from medalshift.functions.columns import period_of, ratio
+from medalshift.operators.relational import sum_by
 
 GROUP = ("region", "sport", "event")
 TOTALS_KEY = ("period", *GROUP)
@@ -23,52 +24,50 @@ def period_rows(fact: DataFrame, pivot_year: int = DEFAULTS.pivot_year) -> DataF
     The columns are those of ``period_totals``. Steps that pool totals further accept either, and save a
     shuffle when given these.
     """
-    return fact.where("year IS NOT NULL").select(
-        period_of(pivot_year).alias("period"),
-        *GROUP,
-        medal_count().alias("medals"),
-        F.expr("int(athlete_id IS NOT NULL) AS entries"),
-    )
+    return _measured(fact).select(period_of(pivot_year).alias("period"), "*").drop("year")
 
 
 def period_totals(fact: DataFrame, pivot_year: int = DEFAULTS.pivot_year) -> DataFrame:
     """Medals and entries per period, region, sport and event, from one scan. Also works on a stream."""
-    return _summed(period_rows(fact, pivot_year), TOTALS_KEY)
+    return sum_by(period_rows(fact, pivot_year), TOTALS_KEY, MEASURES)
 
 
-def swept_period_totals(fact: DataFrame, pivot_years: Sequence[int]) -> DataFrame:
-    """``period_totals`` for each of several pivot years, from one scan.
+def balanced_panel(totals: DataFrame) -> DataFrame:
+    """The three periods side by side for each named region and event that is present in all of them.
 
-    Only yearly totals are repeated per pivot year, and only after they are partitioned by region and event.
-    The repeats are therefore shuffled neither here nor by a ``balanced_panel`` on top.
+    The sport is the pivot period's and is not compared, so an event recorded under several sports gives every
+    combination of its totals. One grouping takes the place of a three-way self-join, and with it of two more
+    scans; its list holds one item per sport, however many entries the event has.
     """
-    yearly = (
-        fact.where("year IS NOT NULL")
-        .groupBy(*GROUP, "year")
-        .agg(F.sum(medal_count()).alias("medals"), F.count("athlete_id").alias("entries"))
-        .repartition("region", "event")
-    )
-    swept = yearly.withColumn("pivot_year", F.explode(F.lit(sorted(set(pivot_years)))))
-    return _summed(swept.withColumn("period", period_of(F.col("pivot_year"))), ["pivot_year", *TOTALS_KEY])
+    sports = F.collect_list(F.struct("sport", *PANEL_MEASURES)).alias("sports")
+    return _combinations(side_by_side(named(totals), GROUP).groupBy("region", "event").agg(sports))
 
 
-def balanced_panel(totals: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The three periods side by side for each named region and event that is present in all of them.
+def swept_panels(fact: DataFrame, pivot_years: Sequence[int]) -> DataFrame:
+    """The ``balanced_panel`` of each ``pivot_year``, for the one scan and two shuffles of a single panel.
 
-    The sport is the pivot row's and is not compared, so an event recorded under several sports gives every
-    combination of its rows. One grouping takes the place of a three-way self-join, and with it of two more
-    scans; its lists hold one total per sport. ``within`` names further keys that each get their own panel.
+    The totals for all pivot years travel in one row, which is taken apart only after the last shuffle.
     """
-    keys = [*within, "region", "event"]
-    lists = [
-        F.expr(f"collect_list(IF(period = '{period}', struct(sport, medals, entries), NULL)) AS in_{period}")
-        for period in PERIODS
-    ]
-    panel = totals.where("region IS NOT NULL AND event IS NOT NULL").groupBy(*keys).agg(*lists)
-    for period in PERIODS:
-        panel = panel.withColumn(f"in_{period}", F.explode(f"in_{period}"))
-    measures = [f"in_{period}.{measure} AS {measure}_{period}" for period in PERIODS for measure in MEASURES]
-    return panel.selectExpr(*within, "region", "in_pivot.sport", "event", *measures)
+    years = sorted(set(pivot_years))
+
+    def split_at(year: int) -> str:
+        sums = [
+            f"sum(IF(year {comparison} {year:d}, {measure}, NULL)) AS {measure}_{period}"
+            for period, comparison in zip(PERIODS, "<=>", strict=True)
+            for measure in MEASURES
+        ]
+        return f"struct(sport, {', '.join(sums)})"
+
+    splits = F.expr(f"array({', '.join(map(split_at, years))}) AS splits")
+    per_sport = named(_measured(fact)).groupBy(*GROUP).agg(splits)
+    events = per_sport.groupBy("region", "event").agg(F.collect_list("splits").alias("sports"))
+    swept = events.select("*", F.posexplode(F.lit(years)).alias("position", "pivot_year"))
+    return _combinations(swept.withColumn("sports", F.expr("transform(sports, it -> it[position])")), "pivot_year")
+
+
+def named(rows: DataFrame) -> DataFrame:
+    """The rows with both a region and an event, without which they cannot be followed over time."""
+    return rows.where("region IS NOT NULL AND event IS NOT NULL")
 
 
 def side_by_side(totals: DataFrame, by: Sequence[str], measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -97,13 +96,6 @@ def entries_per_edition(panel: DataFrame, counts: EditionCounts = DEFAULTS.editi
     )
 
 
-def panel_totals(
-    panel: DataFrame, by: Sequence[str] = (), measures: Sequence[str] = PANEL_MEASURES
-) -> DataFrame:
-    """Sums of panel columns per group, or in a single row without ``by``."""
-    return _summed(panel, by, measures)
-
-
 def attrition(totals: DataFrame) -> DataFrame:
     """What each region keeps and loses in the balanced panel, by the periods in which its events appear.
 
@@ -123,5 +115,15 @@ def attrition(totals: DataFrame) -> DataFrame:
     )
 
 
-def _summed(rows: DataFrame, by: Sequence[str], measures: Sequence[str] = MEASURES) -> DataFrame:
-    return rows.groupBy(*by).agg(*[F.expr(f"sum({measure}) AS {measure}") for measure in measures])
+def _measured(fact: DataFrame) -> DataFrame:
+    measures = ["gold + silver + bronze AS medals", "int(athlete_id IS NOT NULL) AS entries"]
+    return fact.where("year IS NOT NULL").selectExpr("year", *GROUP, *measures)
+
+
+def _combinations(events: DataFrame, *kept: str) -> DataFrame:
+    """One row for each way to pick, for every period, one of an event's ``sports`` that is present in it."""
+    for period in PERIODS:
+        picked = events.selectExpr("*", f"explode(sports) AS in_{period}")
+        events = picked.where(f"in_{period}.entries_{period} IS NOT NULL")
+    measures = [f"in_{period}.{measure}_{period}" for period in PERIODS for measure in MEASURES]
+    return events.selectExpr(*kept, "region", "in_pivot.sport", "event", *measures)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,26 +15,24 @@ from medalshift.sources.inputs import EDITION_PATTERN, ENTRY_COLUMNS
 
 NO_MEDAL = "NA"
 
+# Eight fields whose numbers are too short to overflow. Nearly every line matches, and need not be parsed.
+TEXT_FIELD = r'(?:(?:"[^"]*+")++|[^,"]*+)'
+PLAINLY_SOUND = rf"\A[0-9]{{0,18}}(?:,{TEXT_FIELD}){{3}},[0-9]{{0,9}}(?:,{TEXT_FIELD}){{3}}\z"
+
 
-def damaged_lines(lines: DataFrame, delimiter: str = ",") -> DataFrame:
+def damaged_lines(lines: DataFrame) -> DataFrame:
     """The raw entry lines that a tolerant load pads, cuts or nulls, each with its first fault as ``reason``."""
     line = F.col("line")
-    records = lines.where((F.trim(line) != "") & (line != header_line(ENTRY_FILE, delimiter)))
-    outside_quotes = F.regexp_replace(line, '"[^"]*"', "")
-    parts = F.struct(
-        F.size(F.split(outside_quotes, re.escape(delimiter))).alias("field_count"),
-        F.from_csv(line, text_schema(ENTRY_FILE), {**QUOTING, "sep": delimiter}).alias("fields"),
-    )
-    athlete_id, year = F.col("fields.athlete_id"), F.col("fields.year")
+    suspects = lines.where(~line.rlike(PLAINLY_SOUND) & (F.trim(line) != "") & (line != header_line(ENTRY_FILE)))
+    field_count = F.size(F.split(F.regexp_replace(line, '"[^"]*"', ""), ","))
+    fields = F.from_csv(line, text_schema(ENTRY_FILE), QUOTING)
     reason = (
-        F.when(F.col("field_count") < len(ENTRY_FILE), "too_few_fields")
-        .when(F.col("field_count") > len(ENTRY_FILE), "too_many_fields")
-        .when(athlete_id.isNotNull() & whole_number(athlete_id, "bigint").isNull(), "bad_id")
-        .when(year.isNotNull() & whole_number(year, "int").isNull(), "bad_year")
+        F.when(field_count < len(ENTRY_FILE), "too_few_fields")
+        .when(field_count > len(ENTRY_FILE), "too_many_fields")
+        .when(fields.athlete_id.isNotNull() & whole_number(fields.athlete_id, "bigint").isNull(), "bad_id")
+        .when(fields.year.isNotNull() & whole_number(fields.year, "int").isNull(), "bad_year")
     )
-    # Filters are not pushed through a generator, so each line is parsed once and not once per check.
-    parsed = records.select("*", F.inline(F.array(parts)))
-    return parsed.select(*lines.columns, reason.alias("reason")).where("reason IS NOT NULL")
+    return suspects.withColumn("reason", reason).where("reason IS NOT NULL")
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
@@ -75,7 +71,7 @@ def with_fault(
         .when(~F.col("medal").isin(*medal_labels, NO_MEDAL), "odd_medal")
         .when(F.col("is_listed").isNull(), "unknown_noc")
     )
-    return lookup(entries, listed, "noc").select(*ENTRY_COLUMNS, reason.alias("reason"))
+    return lookup(entries, listed, ["noc"]).select(*ENTRY_COLUMNS, reason.alias("reason"))
 
 
 def repeated_entries(entries: DataFrame, medal_labels: MedalLabels = DEFAULTS.medal_labels) -> DataFrame:

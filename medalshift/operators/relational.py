@@ -26,6 +26,11 @@ def one_hot(rows: DataFrame, column: str, values_by_name: Mapping[str, object])
     return rows.withColumns({name: flag(source == value) for name, value in values_by_name.items()})
 
 
+def sum_by(rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Sums of ``measures``, under the same names, per group; a single row if ``by`` is empty."""
+    return rows.groupBy(*by).agg(*[F.expr(f"sum({measure}) AS {measure}") for measure in measures])
+
+
 def spread(
     rows: DataFrame, by: Sequence[str], column: str, values_by_name: Mapping[str, object], measure: Column
 ) -> DataFrame:
@@ -36,7 +41,7 @@ def spread(
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], broadcast_limit: int = BROADCAST_LIMIT_BYTES
 ) -> DataFrame:
     """Left-join ``table`` to many ``rows``, of which a large share may have the same key.
 
@@ -45,10 +50,10 @@ def lookup(
     row's input partition, which separates even exact copies and is the same when a task is retried.
     """
     if estimated_bytes(table) <= broadcast_limit:
-        return rows.join(F.broadcast(table), key, "left")
+        return rows.join(F.broadcast(table), list(keys), "left")
     salted_rows = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
     salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted_rows.join(salted_table, [key, "_salt"], "left").drop("_salt")
+    return salted_rows.join(salted_table, [*keys, "_salt"], "left").drop("_salt")
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -78,3 +83,11 @@ def with_global(rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
     """Add aggregates of the whole table to each of its rows, through one scalar subquery and no join."""
     overall = rows.agg(F.struct(*[value.alias(name) for name, value in aggregates.items()]))
     return rows.withColumn("_overall", overall.scalar()).select(*rows.columns, "_overall.*")
+
+
+def across_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` over all cores, ahead of a step that does much work on few bytes.
+
+    Adaptive execution sizes partitions by their bytes, and would hand such a step to too few tasks.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

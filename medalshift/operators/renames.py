@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medalshift.operators.graph import connected_components
+from medalshift.operators.relational import across_cores, lookup
 from medalshift.sources.inputs import EDITION_PATTERN
-from medalshift.sources.scratch import materialize
+from medalshift.sources.scratch import materialize, write_through
 
 ACCENTED, UNACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüý", "aaaaaaceeeeiiiinoooooouuuuy"
 
@@ -37,35 +38,27 @@ def event_links(entries: DataFrame) -> DataFrame:
     """One row for every event name that should be read as another, its ``canonical_event``.
 
     That is the commonest spelling of the event's latest name. ``link`` tells how the name was superseded:
-    ``respelled``, ``new_distance`` or ``renamed``. For a succession, ``shared_athletes`` counts those who
-    entered under both names. ``first_year``, ``last_year`` and ``entry_rows`` describe the name itself.
+    ``respelled``, ``new_distance`` or ``renamed``. For a succession, ``shared_athletes`` counts those who went
+    from the last edition under the old name to the first under the new. ``first_year``, ``last_year`` and
+    ``entry_rows`` describe the name itself.
     """
-    holdings = materialize(_holdings(entries))
-    names = holdings.groupBy("spelling", "event").agg(
-        F.min("year").alias("first_year"),
-        F.max("year").alias("last_year"),
-        F.sum("entry_rows").alias("entry_rows"),
-        F.max_by("sport", F.struct("entry_rows", "sport")).alias("sport"),
-    )
-    usual = names.groupBy("spelling").agg(F.max(F.struct("entry_rows", "event", "sport")).alias("usual"))
-    events = materialize(
-        usual.selectExpr("spelling", "usual.event AS name", "usual.sport").join(_spans(holdings), "spelling", "left")
-    )
-    successions = materialize(_best_matches(_with_shared_athletes(_proposals(events), entries)))
+    names = materialize(_names(entries))
+    events = materialize(_events(names))
+    proposals = write_through(_proposals(_ends(events)))
+    successions = materialize(_best_matches(_with_shared_athletes(proposals, entries)))
     return (
         names.join(events.select("spelling", "name"), "spelling")
         .join(_latest_names(successions), "name", "left")
-        .join(successions.selectExpr("old AS event", "link", "shared_athletes"), "event", "left")
+        .where("event <> coalesce(latest, name)")
         .selectExpr(
             "event",
             "coalesce(latest, name) AS canonical_event",
-            "coalesce(link, 'respelled') AS link",
-            "shared_athletes",
-            "first_year",
-            "last_year",
+            "IF(event = name, link, 'respelled') AS link",
+            "IF(event = name, shared_athletes, NULL) AS shared_athletes",
+            "int(left(array_min(holdings.games), 4)) AS first_year",
+            "int(left(array_max(holdings.games), 4)) AS last_year",
             "entry_rows",
         )
-        .where("event <> canonical_event")
     )
 
 
@@ -83,66 +76,80 @@ def plain_spelling(name: str) -> Column:
     return F.trim(text)
 
 
-def _holdings(entries: DataFrame) -> DataFrame:
-    """Entry rows per name and edition. A malformed edition has a null season and year."""
-    counted = entries.where("event IS NOT NULL").groupBy("event", "sport", "games").count()
-    edition = F.when(F.col("games").rlike(EDITION_PATTERN), F.col("games"))
-    return counted.select(
-        "event",
-        "sport",
-        F.replace(plain_spelling("event"), F.lit(" ")).alias("spelling"),
-        F.substr(edition, F.lit(6)).alias("season"),
-        F.substring(edition, 1, 4).cast("int").alias("year"),
-        F.col("count").alias("entry_rows"),
+def _names(entries: DataFrame) -> DataFrame:
+    """One row per name as written, with its ``holdings``: a count for each edition and spelling of the sport."""
+    counted = entries.where("event IS NOT NULL").groupBy("event", "sport", "games").agg(F.count("*").alias("rows"))
+    holding = F.when(F.col("games").rlike(EDITION_PATTERN), F.struct("games", "rows"))
+    names = counted.groupBy("event").agg(
+        F.sum("rows").alias("entry_rows"),
+        F.max_by("sport", F.struct("rows", "sport")).alias("sport"),
+        F.collect_list(holding).alias("holdings"),
     )
+    return names.withColumn("spelling", F.replace(plain_spelling("event"), F.lit(" ")))
 
 
-def _spans(holdings: DataFrame) -> DataFrame:
-    """Per spelling: its season, the edition at which it ``began`` and the first from which it is ``missing``."""
-    held = (
-        holdings.where("year IS NOT NULL")
-        .groupBy("spelling", "season", "year")
-        .agg(F.sum("entry_rows").alias("entry_rows"))
-        .withColumn("fullest", F.max("entry_rows").over(Window.partitionBy("spelling")))
-        .where(F.col("entry_rows") >= F.col("fullest") * STRAY_SHARE)
+def _events(names: DataFrame) -> DataFrame:
+    """One row per plain spelling, with its commonest ``name`` and the ``editions`` at which it was held."""
+    events = names.groupBy("spelling").agg(
+        F.expr("max(struct(entry_rows, event, sport)) AS usual"), F.expr("flatten(collect_set(holdings)) AS held")
+    )
+    editions = f"array_distinct(filter(held, it -> it.rows >= {STRAY_SHARE} * array_max(held.rows)).games)"
+    return events.selectExpr("spelling", "usual.event AS name", "usual.sport", f"{editions} AS editions")
+
+
+def _ends(events: DataFrame) -> DataFrame:
+    """A row on the ``old`` side for each event that ended early, and on the ``new`` for each that began late.
+
+    ``games`` is its last or first edition, and ``handover`` the first without it or with it.
+    """
+    in_season = Window.partitionBy(F.expr("substr(games, 6)")).orderBy("games")
+    calendar = (
+        events.select(F.explode("editions").alias("games"))
+        .distinct()
+        .withColumns({"previous": F.lag("games").over(in_season), "next": F.lead("games").over(in_season)})
     )
-    next_year = F.lead("year").over(Window.partitionBy("season").orderBy("year"))
-    calendar = held.select("season", "year").distinct().withColumn("missing", next_year)
-    spans = held.groupBy("spelling").agg(F.min("year").alias("began"), F.max(F.struct("year", "season")).alias("last"))
-    return spans.select("spelling", "began", "last.*").join(calendar, ["season", "year"]).drop("year")
+    ends = events.selectExpr(
+        "name", "sport", "stack(2, 'old', array_max(editions), 'new', array_min(editions)) AS (side, games)"
+    )
+    handover = F.expr("CASE WHEN side = 'old' THEN next WHEN previous IS NOT NULL THEN games END")
+    return ends.join(calendar, "games").withColumn("handover", handover).where("handover IS NOT NULL")
 
 
-def _proposals(events: DataFrame) -> DataFrame:
+def _proposals(ends: DataFrame) -> DataFrame:
     """Pairs of an ``old`` and a ``new`` name that alone share a clue, with the ``link`` it suggests.
 
-    ``agreement`` counts the words they have in common after the sport and the category, such as "Men's",
-    with which a name begins and which a link never changes.
+    The clues are a name with its numbers blanked out, with any one word blanked out, and cut after any word.
+    They leave alone the sport and the category, such as "Men's", with which a name begins. ``agreement`` counts
+    the further words that the clue covers.
     """
-    worded = events.withColumns(
+    worded = across_cores(ends, "name").withColumns(
         {
             "words": F.split(plain_spelling("name"), " "),
             "fixed": F.size(F.split(F.coalesce(plain_spelling("sport"), F.lit("")), " ")) + 1,
         }
-    ).where("size(words) > fixed")
-    clues = """concat(
-        array(struct('new_distance' AS link, size(words) - fixed AS agreement,
-                     transform(words, word -> IF(word RLIKE '^[0-9]', '#', word)) AS clue)),
-        transform(sequence(fixed, size(words) - 1), at -> struct(
-            'respelled' AS link, size(words) - fixed AS agreement,
-            transform(words, (word, i) -> IF(i = at AND word NOT RLIKE '[0-9]', '?', word)) AS clue)),
-        transform(sequence(fixed, size(words)), kept -> struct(
-            'renamed' AS link, kept - fixed AS agreement, slice(words, 1, kept) AS clue)))"""
-    sides = worded.selectExpr(
-        "name", "season", f"{clues} AS clues", "stack(2, 'old', missing, 'new', began) AS (side, handover)"
-    ).where("handover IS NOT NULL")
+    )
+    blank_numbers = "regexp_replace(array_join(words, ' '), ' [0-9][^ ]*', ' #')"
+    blank_word = "concat_ws(' ', slice(words, 1, at), '?', slice(words, at + 2, size(words)))"
+    clues = (
+        worded.selectExpr("*", "posexplode(words) AS (at, word)")
+        .where("at + 1 >= fixed")
+        .selectExpr(
+            "*",
+            f"""stack(3,
+                'new_distance', size(words) - fixed, IF(at = fixed, {blank_numbers}, NULL),
+                'respelled', size(words) - fixed, IF(at >= fixed AND word NOT RLIKE '[0-9]', {blank_word}, NULL),
+                'renamed', at + 1 - fixed, array_join(slice(words, 1, at + 1), ' ')
+            ) AS (link, agreement, clue)""",
+        )
+    )
     shared = (
-        sides.select("name", "season", "side", "handover", F.inline("clues"))
-        .groupBy("season", "handover", "link", "agreement", "clue")
-        .agg(*[_only_name(side) for side in ("old", "new")])
+        clues.where("clue IS NOT NULL")
+        .groupBy("handover", "link", "agreement", "clue")
+        .agg(_only_name("old"), _only_name("new"), F.min("games").alias("last_held"))
     )
     return (
         shared.where(f"old <> new AND (link <> 'respelled' OR levenshtein(old, new, {MAX_TYPO_EDITS}) >= 0)")
-        .groupBy("old", "new", "handover")
+        .groupBy("old", "new", "last_held", "handover")
         .agg(F.expr("min_by(link, struct(-agreement, link)) AS link"), F.max("agreement").alias("agreement"))
     )
 
@@ -153,10 +160,10 @@ def _only_name(side: str) -> Column:
 
 
 def _with_shared_athletes(proposals: DataFrame, entries: DataFrame) -> DataFrame:
-    ends = proposals.selectExpr("*", "stack(2, old, 1, new, 2) AS (event, side)")
+    ends = proposals.selectExpr("*", "stack(2, old, last_held, 1, new, handover, 2) AS (event, games, side)")
     athletes = (
-        entries.select("event", "athlete_id")
-        .join(ends, "event")
+        lookup(entries.select("event", "games", "athlete_id"), ends, ["event", "games"])
+        .where("side IS NOT NULL")
         .groupBy(*proposals.columns, "athlete_id")
         .agg(F.expr("bit_or(side) = 3 AS entered_both"))
     )
@@ -176,8 +183,13 @@ def _best_matches(proposals: DataFrame) -> DataFrame:
 
 
 def _latest_names(successions: DataFrame) -> DataFrame:
-    """Follow chains of successions, giving each superseded ``name`` the ``latest`` of its chain."""
-    chains = connected_components(successions.select("old", "new")).toDF("old", "chain")
-    steps = successions.join(chains, "old", "left").withColumn("chain", F.coalesce("chain", "old"))
-    latest = F.max_by("new", "handover").over(Window.partitionBy("chain"))
-    return steps.select(F.col("old").alias("name"), latest.alias("latest"))
+    """Give each superseded ``name`` the ``latest`` of its chain, doubling the distance covered in every pass.
+
+    Successions only lead forward in time, so there are no cycles.
+    """
+    steps = successions.selectExpr("old AS name", "new AS latest", "link", "shared_athletes")
+    while True:
+        onward = steps.join(steps.selectExpr("name AS latest", "latest AS later"), "latest", "left")
+        if onward.where("later IS NOT NULL").isEmpty():
+            return steps
+        steps = materialize(onward.withColumn("latest", F.coalesce("later", "latest")).drop("later"))

@@ -21,6 +21,7 @@ from medalshift.functions.columns import gain, ratio
 from medalshift.functions.kernels import deal_draws
 from medalshift.operators.growth import region_group
 from medalshift.operators.panel import RATES
+from medalshift.operators.relational import across_cores
 from medalshift.sources.scratch import materialize
 
 GAINS_PER_BLOCK = 1_000
@@ -124,12 +125,9 @@ def redrawn_totals(pools: DataFrame, redraws: int, seed: int, block_size: int, r
         .groupBy("pool")
         .applyInArrow(deal_to_blocks, "pool string, block bigint, quota array<bigint>")
     )
-    parts = (
-        blocked.select("pool", "block", "gain", "copies", F.xxhash64(F.lit(seed), "pool", "block").alias("seed"))
-        .groupBy("pool", "block")
-        .cogroup(quotas.groupBy("pool", "block"))
-        .applyInArrow(draw_in_block, "pool string, redraw bigint, part double")
-    )
+    seeded = blocked.select("pool", "block", "gain", "copies", F.xxhash64(F.lit(seed), "pool", "block").alias("seed"))
+    left, right = (across_cores(side, "pool", "block").groupBy("pool", "block") for side in (seeded, quotas))
+    parts = left.cogroup(right).applyInArrow(draw_in_block, "pool string, redraw bigint, part double")
     return parts.groupBy("pool", "redraw").agg(exact_sum("part").alias("total"))
 
 

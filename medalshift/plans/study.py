@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from medalshift.config import DEFAULTS, PERIODS, StudyConfig
 from medalshift.operators import descriptive, growth, panel, regression, teams
 from medalshift.operators.fact import build_fact
-from medalshift.operators.relational import keep_members
+from medalshift.operators.relational import keep_members, sum_by
 from medalshift.sources.inputs import read_table
 from medalshift.sources.team_sizes import literal_team_sizes
 
@@ -20,16 +20,15 @@ BY_SPORT = ("region", "sport")
 
 
 def growth_from_totals(
-    totals: DataFrame,
-    team_sizes: DataFrame,
-    by: Sequence[str],
-    config: StudyConfig = DEFAULTS,
-    within: Sequence[str] = (),
+    totals: DataFrame, team_sizes: DataFrame, by: Sequence[str], config: StudyConfig = DEFAULTS
 ) -> DataFrame:
-    """The medal growth ranking from period totals, wherever they come from, with a panel per ``within``."""
-    balanced = panel.balanced_panel(totals, within)
+    """The medal growth ranking from period totals that were stored, streamed or relabelled."""
+    return _growth(panel.balanced_panel(totals), team_sizes, by, config)
+
+
+def _growth(balanced: DataFrame, team_sizes: DataFrame, by: Sequence[str], config: StudyConfig) -> DataFrame:
     sized = teams.with_team_size(balanced, team_sizes, config.default_team_size, config.largest_size_only)
-    return growth.absolute_growth(panel.medal_rates(sized), [*within, *by], config.weights)
+    return growth.absolute_growth(panel.medal_rates(sized), by, config.weights)
 
 
 @dataclass(frozen=True, eq=False)
@@ -76,7 +75,7 @@ class Study:
     @cached_property
     def balanced_panel(self) -> DataFrame:
         """The region-events present in all three periods."""
-        return panel.balanced_panel(self.period_totals)
+        return panel.balanced_panel(self.period_rows)
 
     @cached_property
     def sized_panel(self) -> DataFrame:
@@ -124,8 +123,8 @@ class Study:
 
     def pivot_year_sweep(self, pivot_years: Sequence[int]) -> DataFrame:
         """Medal growth by region around each of ``pivot_years``, each with a balanced panel of its own."""
-        totals = panel.swept_period_totals(self.fact, pivot_years)
-        return growth_from_totals(totals, self.team_sizes, BY_REGION, self.config, within=["pivot_year"])
+        panels = panel.swept_panels(self.fact, pivot_years)
+        return _growth(panels, self.team_sizes, ["pivot_year", "region"], self.config)
 
     def bloc_relative_growth(self, by: Sequence[str] = BY_REGION) -> DataFrame:
         """The bloc's medal growth relative to its own baseline."""
@@ -170,12 +169,12 @@ class Study:
 
     def cohort_period_totals(self) -> DataFrame:
         """The whole cohort's medals and entries in each period. Team sizes play no part."""
-        return panel.panel_totals(self._cohort(self.balanced_panel))
+        return sum_by(self._cohort(self.balanced_panel), [], panel.PANEL_MEASURES)
 
     def cohort_medals_by_sport(self) -> DataFrame:
         """Each cohort member's medals per sport in each period. Team sizes play no part."""
         medals = [f"medals_{period}" for period in PERIODS]
-        return panel.panel_totals(self._cohort(self.balanced_panel), BY_SPORT, medals)
+        return sum_by(self._cohort(self.balanced_panel), BY_SPORT, medals)
 
     def reports(self) -> dict[str, Callable[[], DataFrame]]:
         """What a full run delivers: the descriptive, correlation, growth, regression and closing reports."""

@@ -45,10 +45,10 @@ def _view_queries(db: str, config: StudyConfig) -> dict[str, str]:
             GROUP BY region, sport, event"""
         for period, comparison in zip(PERIODS, "<=>", strict=True)
     }
+    size = f"coalesce(team_size, {config.default_team_size:d})"
+    kept_size = f"max({size})" if config.largest_size_only else size
+    sizes = f"SELECT event, {kept_size} AS team_size FROM {db}.{TEAM_SIZES} GROUP BY ALL"
     # Every panel event is in the fact, so the listed sizes do in place of event_team_sizes and save a scan.
-    sizes = f"""
-        SELECT DISTINCT event, coalesce(team_size, {config.default_team_size:d}) AS team_size
-        FROM {db}.{TEAM_SIZES}"""
     sized_panel = f"""
         {db}.totals_pre AS earlier
         JOIN {db}.totals_pivot AS middle USING (region, event)
@@ -64,7 +64,7 @@ def _view_queries(db: str, config: StudyConfig) -> dict[str, str]:
             WHERE gold = 1 {f"AND (event IN ({excluded})) IS NOT TRUE" if excluded else ""}
             GROUP BY sport, event, year HAVING count(*) > 1""",
         "event_team_sizes": f"""
-            SELECT event, coalesce(team_size, {config.default_team_size:d}) AS team_size
+            SELECT event, {size} AS team_size
             FROM (SELECT DISTINCT event FROM {db}.{FACT}) LEFT JOIN ({sizes}) USING (event)""",
         **totals,
         "medal_rates": f"""

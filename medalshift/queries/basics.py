@@ -9,7 +9,7 @@ from medalshift.config import DEFAULTS, PERIODS, StudyConfig
 from medalshift.functions.columns import baseline, flag, medal_count, ratio, recode
 from medalshift.operators import relational
 from medalshift.operators.descriptive import medal_totals, medals_and_athletes
-from medalshift.operators.panel import MEASURES, panel_totals, period_rows, side_by_side
+from medalshift.operators.panel import MEASURES, period_rows, side_by_side
 from medalshift.operators.regression import correlate
 from medalshift.operators.teams import listed_sizes, with_team_size
 from medalshift.queries.common import read_fact, read_slice
@@ -67,7 +67,7 @@ def best_years(spark: SparkSession, data_dir: str) -> DataFrame:
 def entry_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region of every entry of any edition; null for an unlisted committee."""
     entries = read_table(spark, data_dir, "entries").select("noc", "athlete_id", "games")
-    return relational.lookup(entries, read_table(spark, data_dir, "regions"), "noc")
+    return relational.lookup(entries, read_table(spark, data_dir, "regions"), ["noc"])
 
 
 def sized_event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +214,7 @@ def _period_tables(fact: DataFrame, by: list[str]) -> list[DataFrame]:
     """One table of totals per period, with the period in the names of its measures."""
     rows = period_rows(fact)
     return [
-        panel_totals(rows.where(F.col("period") == period), by, MEASURES).withColumnsRenamed(
+        relational.sum_by(rows.where(F.col("period") == period), by, MEASURES).withColumnsRenamed(
             {measure: f"{measure}_{period}" for measure in MEASURES}
         )
         for period in PERIODS

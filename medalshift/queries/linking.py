@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from medalshift.operators.lineage import committee_families
-from medalshift.operators.panel import MEASURES, TOTALS_KEY, panel_totals
 from medalshift.operators.renames import event_links, relabel_events
 from medalshift.plans.study import BY_REGION, Study, growth_from_totals
 from medalshift.sources.inputs import read_table
@@ -25,4 +24,4 @@ def linked_medal_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Medal growth by region with renamed events linked, so that they count in the balanced panel."""
     study = Study.from_folder(spark, data_dir)
     relabelled = relabel_events(study.period_totals, match_renamed_events(spark, data_dir))
-    return growth_from_totals(panel_totals(relabelled, TOTALS_KEY, MEASURES), study.team_sizes, BY_REGION)
+    return growth_from_totals(relabelled, study.team_sizes, BY_REGION)

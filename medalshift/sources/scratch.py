@@ -42,6 +42,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def write_through(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: dearer to write, while its size is known and its scans are pruned."""
+    folder = new_folder(frame.sparkSession, "table")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     """One temporary folder per process, which goes away when the process ends."""

@@ -70,10 +70,14 @@ class Warehouse:
         if self.exists(name):
             return
         folder = folder or self.folder(name)
-        partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        # Whatever the session or stray subfolders suggest, the declaration alone decides on partitions.
+        layout = (
+            f"PARTITIONED BY ({', '.join(partition_by)}) OPTIONS (partitionOverwriteMode 'static')"
+            if partition_by
+            else "OPTIONS (recursiveFileLookup 'true')"
+        )
         self.spark.sql(
-            f"CREATE TABLE {self.qualified(name)} ({schema}) USING parquet {partitions} "
-            f"OPTIONS (partitionOverwriteMode 'static') LOCATION {sql_string(folder)}"
+            f"CREATE TABLE {self.qualified(name)} ({schema}) USING parquet {layout} LOCATION {sql_string(folder)}"
         )
         if partition_by and files.list_names(self.spark, folder):
             self.spark.catalog.recoverPartitions(self.qualified(name))
