@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medalshift.operators.relational import lookup
 from medalshift.sources.inputs import ENTRY_COLUMNS
 
 # The columns by which an update names the entry it corrects.
@@ -34,7 +35,7 @@ def apply_updates(entries: DataFrame, winners: DataFrame) -> DataFrame:
 
     Applying the same winners again changes nothing.
     """
-    untouched = entries.join(winners.select(*TARGET), list(TARGET), "left_anti")
+    untouched = lookup(entries, winners.select(*TARGET), TARGET, "left_anti")
     return untouched.select(*ENTRY_COLUMNS).union(winners.where("kind = 'put'").select(*ENTRY_COLUMNS))
 
 

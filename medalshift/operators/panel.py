@@ -32,19 +32,21 @@ def period_totals(fact: DataFrame, pivot_year: int = DEFAULTS.pivot_year) -> Dat
     return sum_by(period_rows(fact, pivot_year), TOTALS_KEY, MEASURES)
 
 
-def balanced_panel(totals: DataFrame) -> DataFrame:
-    """The three periods side by side for each named region and event that is present in all of them.
+def lasting_events(totals: DataFrame) -> DataFrame:
+    """One row per named region and event that is present in all three periods, for ``balanced_panel`` to unfold.
 
-    The sport is the pivot period's and is not compared, so an event recorded under several sports gives every
-    combination of its totals. One grouping takes the place of a three-way self-join, and with it of two more
-    scans; its list holds one item per sport, however many entries the event has.
+    ``sports`` lists its totals under each sport that it was recorded in: nearly always one, and never more than
+    there are sports, however many entries the event has. This grouping takes the place of a three-way
+    self-join, and with it of two more scans.
     """
-    sports = F.collect_list(F.struct("sport", *PANEL_MEASURES)).alias("sports")
-    return _combinations(side_by_side(named(totals), GROUP).groupBy("region", "event").agg(sports))
+    events = side_by_side(named(totals), GROUP).groupBy("region", "event")
+    lasts = " AND ".join(f"count(entries_{period}) > 0" for period in PERIODS)
+    sports = f"collect_list(struct(sport, {', '.join(PANEL_MEASURES)}))"
+    return events.agg(F.expr(f"{sports} AS sports"), F.expr(f"{lasts} AS lasts")).where("lasts").drop("lasts")
 
 
-def swept_panels(fact: DataFrame, pivot_years: Sequence[int]) -> DataFrame:
-    """The ``balanced_panel`` of each ``pivot_year``, for the one scan and two shuffles of a single panel.
+def swept_events(fact: DataFrame, pivot_years: Sequence[int]) -> DataFrame:
+    """Input for a ``balanced_panel`` per ``pivot_year``, from the one scan and two shuffles of a single panel.
 
     The totals for all pivot years travel in one row, which is taken apart only after the last shuffle.
     """
@@ -59,10 +61,24 @@ def swept_panels(fact: DataFrame, pivot_years: Sequence[int]) -> DataFrame:
         return f"struct(sport, {', '.join(sums)})"
 
     splits = F.expr(f"array({', '.join(map(split_at, years))}) AS splits")
-    per_sport = named(_measured(fact)).groupBy(*GROUP).agg(splits)
-    events = per_sport.groupBy("region", "event").agg(F.collect_list("splits").alias("sports"))
+    yearly = sum_by(named(_measured(fact)), [*GROUP, "year"], MEASURES).repartition("region", "event")
+    events = yearly.groupBy(*GROUP).agg(splits).groupBy("region", "event").agg(F.collect_list("splits").alias("all"))
     swept = events.select("*", F.posexplode(F.lit(years)).alias("position", "pivot_year"))
-    return _combinations(swept.withColumn("sports", F.expr("transform(sports, it -> it[position])")), "pivot_year")
+    return swept.selectExpr("region", "event", "pivot_year", "transform(all, splits -> splits[position]) AS sports")
+
+
+def balanced_panel(events: DataFrame) -> DataFrame:
+    """Set the three periods of ``lasting_events`` side by side, keeping any columns that were added to them.
+
+    The sport is the pivot period's and is not compared, so an event recorded under several sports gives every
+    combination of its totals. Whatever is joined on the event should be joined before they are unfolded here.
+    """
+    added = [name for name in events.columns if name not in ("region", "event", "sports")]
+    for period in PERIODS:
+        picked = events.selectExpr("*", f"explode(sports) AS in_{period}")
+        events = picked.where(f"in_{period}.entries_{period} IS NOT NULL")
+    measures = [f"in_{period}.{measure}_{period}" for period in PERIODS for measure in MEASURES]
+    return events.selectExpr("region", "in_pivot.sport", "event", *measures, *added)
 
 
 def named(rows: DataFrame) -> DataFrame:
@@ -118,12 +134,3 @@ def attrition(totals: DataFrame) -> DataFrame:
 def _measured(fact: DataFrame) -> DataFrame:
     measures = ["gold + silver + bronze AS medals", "int(athlete_id IS NOT NULL) AS entries"]
     return fact.where("year IS NOT NULL").selectExpr("year", *GROUP, *measures)
-
-
-def _combinations(events: DataFrame, *kept: str) -> DataFrame:
-    """One row for each way to pick, for every period, one of an event's ``sports`` that is present in it."""
-    for period in PERIODS:
-        picked = events.selectExpr("*", f"explode(sports) AS in_{period}")
-        events = picked.where(f"in_{period}.entries_{period} IS NOT NULL")
-    measures = [f"in_{period}.{measure}_{period}" for period in PERIODS for measure in MEASURES]
-    return events.selectExpr(*kept, "region", "in_pivot.sport", "event", *measures)

@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 
 from medalshift.functions.aggregates import sum_where
 from medalshift.functions.columns import flag
+from medalshift.sources.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 8 * 1024**2
-SALTS = 32
+
+# Hot keys are spotted in a sample. Missing one costs time, never rows.
+SAMPLE_SHARE = 0.01
+MAX_HOT_KEYS = 100
+ROWS_PER_SALT = 100_000
+MAX_SALTS = 4_096
+STREAM_SALTS = 16
 
 
 def keep_members(rows: DataFrame, column: str, values: Sequence) -> DataFrame:
@@ -40,25 +47,40 @@ def spread(
     return rows.groupBy(*by).agg(*sums)
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], broadcast_limit: int = BROADCAST_LIMIT_BYTES
-) -> DataFrame:
-    """Left-join ``table`` to many ``rows``, of which a large share may have the same key.
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``table`` to many ``rows``, of which a large share may have the same key.
 
-    A table measured at no more than ``broadcast_limit`` bytes is broadcast, and the rows are not shuffled
-    at all. Any other is joined on a salted key that spreads each key over ``SALTS`` tasks. The salt is the
-    row's input partition, which separates even exact copies and is the same when a task is retried.
+    ``how`` is ``left``, ``left_semi`` or ``left_anti``. A small table is broadcast, and the rows are not shuffled
+    at all. Otherwise the rows of each hot key are salted over several tasks, and only the table's rows for those
+    keys are repeated. The salt comes from the input partition, which separates even exact copies and is the
+    same when a task is retried.
     """
-    if estimated_bytes(table) <= broadcast_limit:
-        return rows.join(F.broadcast(table), list(keys), "left")
-    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted_rows.join(salted_table, [*keys, "_salt"], "left").drop("_salt")
-
-
-def estimated_bytes(table: DataFrame) -> int:
-    """Spark's size statistic for ``table``, taken from its files without a job. An unknown size is huge."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    if rows.isStreaming:
+        # A stream cannot be sampled in advance, so any of its keys may turn out hot.
+        rows, table = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (rows, table))
+    else:
+        hot = F.broadcast(materialize(_hot_keys(rows, keys)))
+        rows, table = (side.join(hot, F.xxhash64(*keys) == F.col("_hash"), "left") for side in (rows, table))
+    helpers = ("_hash", "_salts")
+    salted = rows.withColumn("_salt", F.expr("spark_partition_id() % ifnull(_salts, 1)")).drop(*helpers)
+    repeated = table.withColumn("_salt", F.expr("explode(sequence(0, ifnull(_salts, 1) - 1))")).drop(*helpers)
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether ``table`` may be broadcast, by the size of its files. One of unknown size may not."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= BROADCAST_LIMIT_BYTES
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hashes of the commonest keys, null ones included, each with the number of tasks that its rows call for."""
+    sampled = rows.sample(SAMPLE_SHARE, seed=0).groupBy(F.xxhash64(*keys).alias("_hash")).count()
+    salts = F.least(F.ceil(F.col("count") / (SAMPLE_SHARE * ROWS_PER_SALT)), F.lit(MAX_SALTS))
+    hot = sampled.select("_hash", salts.alias("_salts")).where("_salts > 1")
+    return top_k(hot, "_salts", MAX_HOT_KEYS, tiebreak="_hash")
 
 
 def align(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from medalshift.operators.graph import connected_components
 from medalshift.operators.relational import across_cores, lookup
 from medalshift.sources.inputs import EDITION_PATTERN
 from medalshift.sources.scratch import materialize, write_through

@@ -60,7 +60,9 @@ def store_reports(warehouse: Warehouse, study: Study) -> dict[str, DataFrame]:
     def store(name: str, report: Callable[[], DataFrame]) -> DataFrame:
         return warehouse.replace(f"report_{name}", report())
 
-    shared = [study.region_years.persist(), study.period_totals.persist(), study.sized_panel.persist()]
+    shared = [study.region_years, study.period_totals, study.lasting_events, study.sized_panel]
+    for table in shared:
+        table.persist()
     try:
         with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
             running = {name: pool.submit(store, name, report) for name, report in study.reports().items()}

@@ -11,6 +11,7 @@ from medalshift.functions.columns import medal_count
 from medalshift.operators.corrections import apply_updates, changed_totals, is_usable, winning_updates
 from medalshift.operators.fact import build_fact
 from medalshift.operators.panel import MEASURES, TOTALS_KEY, period_rows
+from medalshift.operators.relational import is_small, keep_members
 from medalshift.plans.tables import store_fact, stored_fact
 from medalshift.sources.scratch import materialize
 from medalshift.sources.updatable import KeyedTable
@@ -35,13 +36,16 @@ def refresh_period_totals(
 ) -> DataFrame:
     """Make ``totals`` those of ``entries`` after ``updates``, and return the groups that changed.
 
-    An update never moves an entry to another event, so only the events it names are totalled again, and only
-    groups that differ are written. They are recomputed and not adjusted by a difference, so it does not
+    Only groups that differ are written. They are recomputed and not adjusted by a difference, so it does not
     matter whether the updates were merged or refreshed before.
     """
+    old = totals.read()
+    # An update never moves an entry to another event, so the events it does not name can be skipped. With many
+    # updates, picking those out would take a shuffle and save little.
     events = updates.where(is_usable()).select("event").distinct()
-    corrected = apply_updates(entries.join(events, "event", "left_semi"), winning_updates(updates))
-    old = totals.read().join(events, "event", "left_semi")
+    if is_small(events):
+        entries, old = (rows.join(F.broadcast(events), "event", "left_semi") for rows in (entries, old))
+    corrected = apply_updates(keep_members(entries, "games", config.editions), winning_updates(updates))
     new = period_rows(build_fact(corrected, regions, config), config.pivot_year)
 
     changes = totals.warehouse.replace(TOTAL_CHANGES, changed_totals(old, new, TOTALS_KEY, MEASURES))

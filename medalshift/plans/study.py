@@ -23,12 +23,16 @@ def growth_from_totals(
     totals: DataFrame, team_sizes: DataFrame, by: Sequence[str], config: StudyConfig = DEFAULTS
 ) -> DataFrame:
     """The medal growth ranking from period totals that were stored, streamed or relabelled."""
-    return _growth(panel.balanced_panel(totals), team_sizes, by, config)
+    return _growth(panel.lasting_events(totals), team_sizes, by, config)
 
 
-def _growth(balanced: DataFrame, team_sizes: DataFrame, by: Sequence[str], config: StudyConfig) -> DataFrame:
-    sized = teams.with_team_size(balanced, team_sizes, config.default_team_size, config.largest_size_only)
-    return growth.absolute_growth(panel.medal_rates(sized), by, config.weights)
+def _growth(events: DataFrame, team_sizes: DataFrame, by: Sequence[str], config: StudyConfig) -> DataFrame:
+    return growth.absolute_growth(panel.medal_rates(_sized_panel(events, team_sizes, config)), by, config.weights)
+
+
+def _sized_panel(events: DataFrame, team_sizes: DataFrame, config: StudyConfig) -> DataFrame:
+    sized = teams.with_team_size(events, team_sizes, config.default_team_size, config.largest_size_only)
+    return panel.balanced_panel(sized)
 
 
 @dataclass(frozen=True, eq=False)
@@ -73,15 +77,19 @@ class Study:
         return panel.period_totals(self.fact, self.config.pivot_year)
 
     @cached_property
-    def balanced_panel(self) -> DataFrame:
+    def lasting_events(self) -> DataFrame:
         """The region-events present in all three periods."""
-        return panel.balanced_panel(self.period_rows)
+        return panel.lasting_events(self.period_rows)
+
+    @cached_property
+    def balanced_panel(self) -> DataFrame:
+        """Their totals in the three periods, side by side."""
+        return panel.balanced_panel(self.lasting_events)
 
     @cached_property
     def sized_panel(self) -> DataFrame:
         """The balanced panel, once for each team size of an event."""
-        default, largest_only = self.config.default_team_size, self.config.largest_size_only
-        return teams.with_team_size(self.balanced_panel, self.team_sizes, default, largest_only)
+        return _sized_panel(self.lasting_events, self.team_sizes, self.config)
 
     @cached_property
     def medal_rates(self) -> DataFrame:
@@ -123,8 +131,8 @@ class Study:
 
     def pivot_year_sweep(self, pivot_years: Sequence[int]) -> DataFrame:
         """Medal growth by region around each of ``pivot_years``, each with a balanced panel of its own."""
-        panels = panel.swept_panels(self.fact, pivot_years)
-        return _growth(panels, self.team_sizes, ["pivot_year", "region"], self.config)
+        events = panel.swept_events(self.fact, pivot_years)
+        return _growth(events, self.team_sizes, ["pivot_year", "region"], self.config)
 
     def bloc_relative_growth(self, by: Sequence[str] = BY_REGION) -> DataFrame:
         """The bloc's medal growth relative to its own baseline."""

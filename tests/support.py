@@ -6,6 +6,8 @@ import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from importlib import import_module
+from importlib.util import find_spec
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from medalshift import Warehouse
 from medalshift.operators.fact import FACT_TYPES
+from medalshift.queries.index import all_queries
 from medalshift.sources.inputs import ENTRY_COLUMNS, ENTRY_SCHEMA, SCHEMAS
 
 
@@ -67,6 +70,12 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple], toleran
         assert all(agree), (found_row, wanted_row)
 
 
+def statement_of(query: str) -> str | None:
+    """The SQL that states a ready-made query's result, if any does."""
+    module = f"{all_queries()[query].__module__}_sql"
+    return getattr(import_module(module), query.upper(), None) if find_spec(module) else None
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

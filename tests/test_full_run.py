@@ -16,8 +16,7 @@ from medalshift.queries import loading_sql, storage_sql
 from medalshift.queries.common import entry_files, region_files
 from medalshift.sources.inputs import read_table
 from tests import datasets
-from tests.support import assert_matches_sql, assert_rows, entry, reopened, rows, run_sql
-from tests.test_queries import statement_of
+from tests.support import assert_matches_sql, assert_rows, entry, reopened, rows, run_sql, statement_of
 
 
 @pytest.fixture
@@ -103,7 +102,8 @@ def test_a_rebuild_clears_leftovers_and_nothing_else(spark, warehouse, inputs, t
 
     tables.store_slice(warehouse, inputs[0])
     tables.store_team_sizes(warehouse, inputs[2])
-    leftovers = [Path(warehouse.folder(name), "load_id=0/year=1900/torn.parquet") for name in (tables.FACT, tables.TEAM_SIZES)]
+    torn_file = "load_id=0/year=1900/torn.parquet"
+    leftovers = [Path(warehouse.folder(name), torn_file) for name in (tables.FACT, tables.TEAM_SIZES)]
     bystanders = [tmp_path / "output" / "fact" / "notes.txt", Path(warehouse.root, "fact_notes", "notes.txt")]
     for path in leftovers + bystanders:
         path.parent.mkdir(parents=True)

@@ -69,7 +69,7 @@ def links(spark) -> dict[str, tuple]:
     ]
     found = event_links(entries_frame(spark, programme)).collect()
     assert len({row.event for row in found}) == len(found)
-    return {row.event: (row.canonical_event.removeprefix("Ice Racing "), row.link, row.shared_athletes) for row in found}
+    return {event: (name.removeprefix("Ice Racing "), link, shared) for event, name, link, shared, *_ in found}
 
 
 def test_case_punctuation_units_and_typos_are_respellings(links):

@@ -3,22 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
-from importlib import import_module
-from importlib.util import find_spec
 
 import pytest
 
 from medalshift.queries.index import all_queries
-from tests.support import assert_matches_sql, rows, settings
+from tests.support import assert_matches_sql, rows, settings, statement_of
 
 QUERIES = all_queries()
-
-
-def statement_of(name: str) -> str | None:
-    module = f"{QUERIES[name].__module__}_sql"
-    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
-
-
 STATED = [name for name in QUERIES if statement_of(name)]
 
 ROWS_WITHOUT_INPUT = {

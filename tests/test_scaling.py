@@ -8,10 +8,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from medalshift.operators.relational import SALTS, lookup
+from medalshift.operators import relational
 from medalshift.queries import basics, descriptive, growth, panel, statistics, teams
 from medalshift.queries.index import all_queries
-from tests.support import assert_rows, frame, rows, settings
+from tests.support import assert_matches_sql, assert_rows, frame, rows, settings, statement_of
 
 REPORT_MODULES = {module.__name__ for module in (descriptive, growth, panel, statistics, teams)}
 REPORTS = {
@@ -49,8 +49,8 @@ def test_number_of_shuffles(spark, small_dir, plan_of, name, shuffles):
 
 
 def test_seven_pivot_years_take_no_more_shuffles_than_one(spark, small_dir, plan_of):
-    one, seven = (steps(plan_of(query(spark, small_dir))) for query in (growth.medal_growth_region, growth.pivot_year_sweep))
-    assert seven["Exchange"] == one["Exchange"]
+    one, seven = growth.medal_growth_region(spark, small_dir), growth.pivot_year_sweep(spark, small_dir)
+    assert steps(plan_of(seven))["Exchange"] == steps(plan_of(one))["Exchange"]
 
 
 def test_a_cohort_report_filters_the_lookup_before_the_join(spark, small_dir, plan_of):
@@ -71,18 +71,32 @@ def test_team_sizes_are_not_broadcast_once_they_are_too_large(spark, small_dir,
     assert (counted["BroadcastHashJoin"], counted["SortMergeJoin"]) == (1, 1)
 
 
-def test_a_large_lookup_spreads_a_hot_key_and_gives_the_same_rows(spark, plan_of):
-    keys = spark.range(9_600, numPartitions=SALTS).selectExpr("CASE id % 8 WHEN 0 THEN NULL WHEN 1 THEN 'cold' ELSE 'hot' END AS key")
-    table = frame(spark, "key string, value int", [("hot", 1), ("hot", 2), ("unused", 3), (None, 4)])
-    shuffling = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    with settings(spark, shuffling):
-        salted = lookup(keys, table, ["key"], broadcast_limit=0)
-        assert "Broadcast" not in plan_of(salted)
-        assert_rows(salted, rows(lookup(keys, table, ["key"])))
-        per_task = Counter(rows(salted.select(F.spark_partition_id())))
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch):
+    monkeypatch.setattr(relational, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(relational, "SAMPLE_SHARE", 0.5)
+    monkeypatch.setattr(relational, "ROWS_PER_SALT", 20)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        yield
+
+
+@pytest.mark.parametrize(("how", "hot"), [("left", "1"), ("left", "NULL"), ("left_semi", "1"), ("left_anti", "2")])
+def test_a_large_lookup_spreads_a_hot_key_and_gives_the_rows_of_a_plain_join(spark, nothing_is_small, how, hot):
+    many = spark.range(9_600, numPartitions=32).selectExpr(f"IF(id % 8 = 0, id, {hot}) AS key")
+    table = frame(spark, "key bigint, value int", [(1, 1), (1, 2), (8, 3), (-1, 4), (None, 5)])
+    salted = relational.lookup(many, table, ["key"], how)
+    assert_rows(salted, rows(many.join(table, "key", how)))
+    per_task = Counter(rows(salted.select(F.spark_partition_id())))
     assert max(per_task.values()) < per_task.total() / 3
 
 
-def test_a_lookup_of_unknown_size_is_not_broadcast(spark, plan_of):
-    unmeasured = spark.createDataFrame([(1, "one")], "id bigint, name string")
-    assert "Broadcast" not in plan_of(lookup(spark.range(10), unmeasured, ["id"]))
+@pytest.mark.parametrize(
+    "name",
+    ["medal_growth_region", "entry_validation", "merge_entry_updates", "refresh_period_totals", "stream_leaderboard"],
+)
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_dir, nothing_is_small, name):
+    assert_matches_sql(all_queries()[name](spark, awkward_dir), statement_of(name), awkward_dir)
+
+
+def test_a_table_of_unknown_size_is_not_small(spark):
+    assert not relational.is_small(spark.createDataFrame([(1, "one")], "id bigint, name string"))

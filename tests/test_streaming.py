@@ -101,13 +101,13 @@ def test_a_team_event_is_reported_once_when_its_second_gold_arrives(warehouse, a
     assert seen == [[], [(2, 1)], [(3, 1)]]
 
 
-def test_a_running_job_picks_up_new_files(warehouse, arriving, tmp_path):
+def test_a_running_job_picks_up_new_files(spark, warehouse, arriving, tmp_path):
     datasets.write_part(tmp_path, "entries", 0, [entry(1, medal="Gold")])
     query = entries.keep_leaderboard(arriving("entries"), warehouse, interval="100 milliseconds")
     try:
         query.processAllAvailable()
         assert_rows(warehouse.table(entries.LEADERBOARD), [("Norway", 1, 0, 0, 1)])
-        entries_frame(warehouse.spark, [entry(2, medal="Bronze")]).write.parquet(f"{tmp_path}/entries.parquet", "append")
+        entries_frame(spark, [entry(2, medal="Bronze")]).write.parquet(f"{tmp_path}/entries.parquet", "append")
         query.processAllAvailable()
         assert_rows(warehouse.table(entries.LEADERBOARD), [("Norway", 1, 0, 1, 2)])
     finally:
