@@ -14,7 +14,7 @@ from medalshift.plans.deliveries import append_new_files
 from medalshift.plans.full_run import run_study
 from medalshift.queries.index import all_queries
 from medalshift.session import build_session
-from medalshift.sources.csv_files import REGION_FILE, read_csv
+from medalshift.sources.csv_files import REGION_FILE, CsvFormat
 from medalshift.sources.team_sizes import read_team_sizes
 from medalshift.sources.warehouse import Warehouse
 
@@ -33,8 +33,8 @@ def _study(arguments: argparse.Namespace) -> None:
         arguments.regions,
         read_team_sizes(warehouse.spark, arguments.team_sizes, arguments.delimiter) if arguments.team_sizes else None,
         arguments.config,
-        arguments.delimiter,
-        arguments.infer_layout,
+        CsvFormat(arguments.delimiter, arguments.infer_layout),
+        cache_fact=not arguments.no_cache,
     )
     reports["medal_growth_region"].orderBy(F.desc("medal_growth")).show(truncate=False)
     print(f"Stored {len(reports)} reports in {warehouse.root}")
@@ -42,8 +42,9 @@ def _study(arguments: argparse.Namespace) -> None:
 
 def _append(arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), arguments.output, arguments.database)
-    regions = read_csv(warehouse.spark, arguments.regions, REGION_FILE, arguments.delimiter)
-    appended = append_new_files(warehouse, arguments.entries, regions, arguments.config, arguments.delimiter)
+    csv_format = CsvFormat(arguments.delimiter, arguments.infer_layout)
+    regions = csv_format.read(warehouse.spark, arguments.regions, REGION_FILE)
+    appended = append_new_files(warehouse, arguments.entries, regions, arguments.config, csv_format)
     print(f"Appended {appended} new files")
 
 
@@ -75,13 +76,14 @@ def _parser() -> argparse.ArgumentParser:
     sources.add_argument("--database", default="medalshift", help="name of that database")
     sources.add_argument("--config", type=_config, default=DEFAULTS, help="JSON file of StudyConfig settings")
     sources.add_argument("--delimiter", default=",", help="field separator of the CSV files")
+    sources.add_argument("--infer-layout", action="store_true", help="find the columns by their headings")
 
     parser = argparse.ArgumentParser(prog="medalshift", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
     study = commands.add_parser("study", parents=[sources], help="build all tables, views and reports")
     study.add_argument("--team-sizes", help="CSV file of events and team sizes, in place of the built-in list")
-    study.add_argument("--infer-layout", action="store_true", help="find the entry columns by their headings")
+    study.add_argument("--no-cache", action="store_true", help="do not cache the fact table for the reports")
     study.set_defaults(command=_study)
 
     append = commands.add_parser("append", parents=[sources], help="add new entry files to the fact table")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medalshift.functions.aggregates import sum_where
-from medalshift.functions.columns import medal_count
+from medalshift.functions.columns import medal_count, ratio
 from medalshift.operators.panel import named
 from medalshift.operators.relational import lookup
 from medalshift.sources.scratch import materialize, write_through
@@ -26,7 +26,7 @@ def medal_chances(fact: DataFrame, year: int) -> DataFrame:
 
     A logistic regression weighs the start's share of the field against the region's earlier form overall, in
     the sport and in the event. It may see the entry lists of ``year`` but no medal from then on. With little
-    history the chance is the earlier share of winners, and with none it is null.
+    history the chance is the share of winners among starts of the same size, and with none it is null.
     """
     starts = materialize(_starts(fact, year))
     described = lookup(starts, write_through(_track_records(starts, year)), RECORD_KEY)
@@ -65,8 +65,8 @@ def _starts(fact: DataFrame, last_year: int) -> DataFrame:
 
 
 def _track_records(starts: DataFrame, year: int) -> DataFrame:
-    """The features that many starts share: the region's form overall and in the sport, and the log odds with
-    which starts of as many entry rows won before ``year``. The windows run over totals, not over starts.
+    """The features that many starts share: the region's form overall and in the sport, and how often
+    starts of as many entry rows won before ``year``. The windows run over totals, not over starts.
     """
     totals = starts.groupBy(*RECORD_KEY).agg(
         F.count("*").alias("starts"), F.sum("won").alias("won"), F.sum("par").alias("par")
@@ -80,6 +80,7 @@ def _track_records(starts: DataFrame, year: int) -> DataFrame:
         _form("region").alias("region_form"),
         _form("region", "sport").alias("sport_form"),
         (F.log1p(wins) - F.log1p(losses)).alias("size_odds"),
+        ratio(wins, wins + losses).alias("size_share"),
     )
 
 
@@ -96,7 +97,7 @@ def _learn_chance(history: DataFrame) -> Column:
     )
     starts, wins = examples.selectExpr("count(*)", "count_if(won = 1)").first()
     if min(wins, starts - wins) < MIN_OUTCOMES:
-        return F.lit(wins / starts if starts else None).cast("double")
+        return F.coalesce("size_share", F.lit(wins / starts if starts else None))
     model = GeneralizedLinearRegression(family="binomial", labelCol="won", regParam=1e-4, tol=1e-3).fit(examples)
     # The last digits of a fit depend on the order in which tasks finish. Without them reruns agree exactly.
     intercept, *slopes = np.round([model.intercept, *model.coefficients], 5).tolist()

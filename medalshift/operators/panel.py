@@ -45,28 +45,6 @@ def lasting_events(totals: DataFrame) -> DataFrame:
     return events.agg(F.expr(f"{sports} AS sports"), F.expr(f"{lasts} AS lasts")).where("lasts").drop("lasts")
 
 
-def swept_events(fact: DataFrame, pivot_years: Sequence[int]) -> DataFrame:
-    """Input for a ``balanced_panel`` per ``pivot_year``, from the one scan and two shuffles of a single panel.
-
-    The totals for all pivot years travel in one row, which is taken apart only after the last shuffle.
-    """
-    years = sorted(set(pivot_years))
-
-    def split_at(year: int) -> str:
-        sums = [
-            f"sum(IF(year {comparison} {year:d}, {measure}, NULL)) AS {measure}_{period}"
-            for period, comparison in zip(PERIODS, "<=>", strict=True)
-            for measure in MEASURES
-        ]
-        return f"struct(sport, {', '.join(sums)})"
-
-    splits = F.expr(f"array({', '.join(map(split_at, years))}) AS splits")
-    yearly = sum_by(named(_measured(fact)), [*GROUP, "year"], MEASURES).repartition("region", "event")
-    events = yearly.groupBy(*GROUP).agg(splits).groupBy("region", "event").agg(F.collect_list("splits").alias("all"))
-    swept = events.select("*", F.posexplode(F.lit(years)).alias("position", "pivot_year"))
-    return swept.selectExpr("region", "event", "pivot_year", "transform(all, splits -> splits[position]) AS sports")
-
-
 def balanced_panel(events: DataFrame) -> DataFrame:
     """Set the three periods of ``lasting_events`` side by side, keeping any columns that were added to them.
 
@@ -81,6 +59,33 @@ def balanced_panel(events: DataFrame) -> DataFrame:
     return events.selectExpr("region", "in_pivot.sport", "event", *measures, *added)
 
 
+def swept_events(fact: DataFrame, pivot_years: Sequence[int]) -> DataFrame:
+    """One row per named region and event, with its totals around each pivot year, for ``swept_panels`` to unfold.
+
+    As all pivot years travel in one row, they need only the one scan and two shuffles of a single panel.
+    """
+    years = [f"{year:d}" for year in sorted(set(pivot_years))]
+
+    def split_at(year: str) -> str:
+        sums = [
+            f"sum(IF(year {comparison} {year}, {measure}, NULL)) AS {measure}_{period}"
+            for period, comparison in zip(PERIODS, "<=>", strict=True)
+            for measure in MEASURES
+        ]
+        return f"struct(sport, {', '.join(sums)}) AS at_{year}"
+
+    split = F.expr(f"struct({', '.join(map(split_at, years))}) AS split")
+    per_sport = named(_measured(fact)).groupBy(*GROUP).agg(split)
+    events = per_sport.groupBy("region", "event").agg(F.collect_list("split").alias("splits"))
+    pivots = ", ".join(f"struct({year} AS pivot_year, splits.at_{year} AS sports)" for year in years)
+    return events.selectExpr("region", "event", f"array({pivots}) AS pivots")
+
+
+def swept_panels(events: DataFrame) -> DataFrame:
+    """The ``balanced_panel`` of each ``pivot_year`` of ``swept_events``."""
+    return balanced_panel(events.select("*", F.inline("pivots")).drop("pivots"))
+
+
 def named(rows: DataFrame) -> DataFrame:
     """The rows with both a region and an event, without which they cannot be followed over time."""
     return rows.where("region IS NOT NULL AND event IS NOT NULL")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medalshift.config import DEFAULTS, MedalLabels
@@ -10,27 +10,33 @@ from medalshift.functions.aggregates import varies
 from medalshift.functions.columns import has_medal, whole_number
 from medalshift.operators.corrections import TARGET
 from medalshift.operators.relational import lookup
-from medalshift.sources.csv_files import ENTRY_FILE, QUOTING, header_line, text_schema
-from medalshift.sources.inputs import EDITION_PATTERN, ENTRY_COLUMNS
+from medalshift.sources.csv_files import ENTRY_FILE, header_line
+from medalshift.sources.inputs import EDITION_PATTERN, ENTRY_COLUMNS, ENTRY_TYPES
 
 NO_MEDAL = "NA"
 
-# Eight fields whose numbers are too short to overflow. Nearly every line matches, and need not be parsed.
-TEXT_FIELD = r'(?:(?:"[^"]*+")++|[^,"]*+)'
-PLAINLY_SOUND = rf"\A[0-9]{{0,18}}(?:,{TEXT_FIELD}){{3}},[0-9]{{0,9}}(?:,{TEXT_FIELD}){{3}}\z"
+# One field of a line, quoted or not.
+FIELD = r'(?>(?:"[^"]*+")++|[^,]*+)'
+
+# Eight fields whose numbers are too short to overflow. Nearly every line matches, and need not be taken apart.
+PLAINLY_SOUND = rf"\A[0-9]{{0,18}}(?:,{FIELD}){{3}},[0-9]{{0,9}}(?:,{FIELD}){{3}}\z"
 
 
 def damaged_lines(lines: DataFrame) -> DataFrame:
     """The raw entry lines that a tolerant load pads, cuts or nulls, each with its first fault as ``reason``."""
     line = F.col("line")
     suspects = lines.where(~line.rlike(PLAINLY_SOUND) & (F.trim(line) != "") & (line != header_line(ENTRY_FILE)))
-    field_count = F.size(F.split(F.regexp_replace(line, '"[^"]*"', ""), ","))
-    fields = F.from_csv(line, text_schema(ENTRY_FILE), QUOTING)
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))
+
+    def is_unreadable(name: str) -> Column:
+        text = F.regexp_replace(fields[ENTRY_COLUMNS.index(name)], r'\A"([^"]*)"\z', "$1")
+        return (text != "") & whole_number(text, ENTRY_TYPES[name]).isNull()
+
     reason = (
-        F.when(field_count < len(ENTRY_FILE), "too_few_fields")
-        .when(field_count > len(ENTRY_FILE), "too_many_fields")
-        .when(fields.athlete_id.isNotNull() & whole_number(fields.athlete_id, "bigint").isNull(), "bad_id")
-        .when(fields.year.isNotNull() & whole_number(fields.year, "int").isNull(), "bad_year")
+        F.when(F.size(fields) < len(ENTRY_COLUMNS), "too_few_fields")
+        .when(F.size(fields) > len(ENTRY_COLUMNS), "too_many_fields")
+        .when(is_unreadable("athlete_id"), "bad_id")
+        .when(is_unreadable("year"), "bad_year")
     )
     return suspects.withColumn("reason", reason).where("reason IS NOT NULL")
 

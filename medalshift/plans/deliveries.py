@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from medalshift.config import DEFAULTS, StudyConfig
 from medalshift.operators.fact import build_fact
 from medalshift.plans.tables import FACT, FACT_PARTITIONS, stored_fact
-from medalshift.sources.csv_files import ENTRY_FILE, read_csv
+from medalshift.sources.csv_files import ENTRY_FILE, PLAIN_CSV, CsvFormat
 from medalshift.sources.warehouse import Warehouse
 
 LEDGER = "loaded_files"
@@ -27,7 +27,7 @@ def append_new_files(
     offered: str | list[str],
     regions: DataFrame,
     config: StudyConfig = DEFAULTS,
-    delimiter: str = ",",
+    csv_format: CsvFormat = PLAIN_CSV,
     files_per_load: int = FILES_PER_LOAD,
 ) -> int:
     """Append the files at the ``offered`` paths whose names have not been loaded, and return their number.
@@ -41,7 +41,7 @@ def append_new_files(
         new = delivered.join(loaded_files(warehouse), "file_name", "left_anti").limit(files_per_load).toArrow()
         if new.num_rows:
             paths = [_without_wildcards(path) for path in new["path"].to_pylist()]
-            entries = read_csv(warehouse.spark, paths, ENTRY_FILE, delimiter)
+            entries = csv_format.read(warehouse.spark, paths, ENTRY_FILE)
             _load(warehouse, new, build_fact(entries, regions, config))
         appended += new.num_rows
         if new.num_rows < files_per_load:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from medalshift.config import DEFAULTS, StudyConfig
 from medalshift.plans import tables, views
 from medalshift.plans.study import Study
-from medalshift.sources.csv_files import ENTRY_FILE, REGION_FILE, infer_csv, read_csv
+from medalshift.sources.csv_files import ENTRY_FILE, PLAIN_CSV, REGION_FILE, CsvFormat
 from medalshift.sources.team_sizes import literal_team_sizes
 from medalshift.sources.warehouse import Warehouse
 
@@ -25,8 +25,8 @@ def run_study(
     regions_path: str,
     team_sizes: DataFrame | None = None,
     config: StudyConfig = DEFAULTS,
-    delimiter: str = ",",
-    infer_layout: bool = False,
+    csv_format: CsvFormat = PLAIN_CSV,
+    cache_fact: bool = True,
 ) -> dict[str, DataFrame]:
     """Rebuild the tables, publish the views and store every report as ``report_<name>``.
 
@@ -36,19 +36,20 @@ def run_study(
         regions_path: The CSV committee lookup, with a header.
         team_sizes: Athletes per team; the built-in list of Winter team events if not given.
         config: The study's settings.
-        delimiter: The field separator of both sources.
-        infer_layout: Find the entry columns by heading, for files that have other columns too.
+        csv_format: How both sources are written.
+        cache_fact: Cache the fact for the reports and later queries. Turn off if it outgrows the cluster's memory.
 
     Returns:
         The stored reports by name. As with any table, their rows come in no particular order.
     """
     spark = warehouse.spark
-    entries = (infer_csv if infer_layout else read_csv)(spark, entries_path, ENTRY_FILE, delimiter)
-    regions = read_csv(spark, regions_path, REGION_FILE, delimiter)
+    entries = csv_format.read(spark, entries_path, ENTRY_FILE)
+    regions = csv_format.read(spark, regions_path, REGION_FILE)
     sizes = literal_team_sizes(spark) if team_sizes is None else team_sizes
 
     tables.rebuild_tables(warehouse, entries, regions, sizes, config)
-    warehouse.cache(tables.FACT)
+    if cache_fact:
+        warehouse.cache(tables.FACT, eager=True)
     views.publish_views(warehouse, config)
     return store_reports(warehouse, Study(tables.stored_fact(warehouse), warehouse.table(tables.TEAM_SIZES), config))
 

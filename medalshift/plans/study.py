@@ -20,27 +20,27 @@ BY_SPORT = ("region", "sport")
 
 
 def growth_from_totals(
-    totals: DataFrame, team_sizes: DataFrame, by: Sequence[str], config: StudyConfig = DEFAULTS
+    totals: DataFrame, team_sizes: DataFrame | None, by: Sequence[str], config: StudyConfig = DEFAULTS
 ) -> DataFrame:
     """The medal growth ranking from period totals that were stored, streamed or relabelled."""
-    return _growth(panel.lasting_events(totals), team_sizes, by, config)
+    sized = panel.balanced_panel(_with_sizes(panel.lasting_events(totals), team_sizes, config))
+    return growth.absolute_growth(panel.medal_rates(sized), by, config.weights)
 
 
-def _growth(events: DataFrame, team_sizes: DataFrame, by: Sequence[str], config: StudyConfig) -> DataFrame:
-    return growth.absolute_growth(panel.medal_rates(_sized_panel(events, team_sizes, config)), by, config.weights)
-
-
-def _sized_panel(events: DataFrame, team_sizes: DataFrame, config: StudyConfig) -> DataFrame:
-    sized = teams.with_team_size(events, team_sizes, config.default_team_size, config.largest_size_only)
-    return panel.balanced_panel(sized)
+def _with_sizes(events: DataFrame, team_sizes: DataFrame | None, config: StudyConfig) -> DataFrame:
+    sizes = literal_team_sizes(events.sparkSession) if team_sizes is None else team_sizes
+    return teams.with_team_size(events, sizes, config.default_team_size, config.largest_size_only)
 
 
 @dataclass(frozen=True, eq=False)
 class Study:
-    """The intermediate tables and reports of one study. All are lazy: nothing runs until an action asks."""
+    """The intermediate tables and reports of one study, as lazy DataFrames.
+
+    Without ``team_sizes`` the built-in list of Winter team events applies.
+    """
 
     fact: DataFrame
-    team_sizes: DataFrame
+    team_sizes: DataFrame | None = None
     config: StudyConfig = DEFAULTS
 
     @classmethod
@@ -51,9 +51,8 @@ class Study:
         team_sizes: DataFrame | None = None,
         config: StudyConfig = DEFAULTS,
     ) -> Study:
-        """Study raw entries. Without ``team_sizes`` the built-in list of Winter team events applies."""
-        sizes = literal_team_sizes(entries.sparkSession) if team_sizes is None else team_sizes
-        return cls(build_fact(entries, regions, config), sizes, config)
+        """Study raw entries."""
+        return cls(build_fact(entries, regions, config), team_sizes, config)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULTS) -> Study:
@@ -89,7 +88,7 @@ class Study:
     @cached_property
     def sized_panel(self) -> DataFrame:
         """The balanced panel, once for each team size of an event."""
-        return _sized_panel(self.lasting_events, self.team_sizes, self.config)
+        return panel.balanced_panel(_with_sizes(self.lasting_events, self.team_sizes, self.config))
 
     @cached_property
     def medal_rates(self) -> DataFrame:
@@ -131,8 +130,9 @@ class Study:
 
     def pivot_year_sweep(self, pivot_years: Sequence[int]) -> DataFrame:
         """Medal growth by region around each of ``pivot_years``, each with a balanced panel of its own."""
-        events = panel.swept_events(self.fact, pivot_years)
-        return _growth(events, self.team_sizes, ["pivot_year", "region"], self.config)
+        events = _with_sizes(panel.swept_events(self.fact, pivot_years), self.team_sizes, self.config)
+        rates = panel.medal_rates(panel.swept_panels(events))
+        return growth.absolute_growth(rates, ["pivot_year", "region"], self.config.weights)
 
     def bloc_relative_growth(self, by: Sequence[str] = BY_REGION) -> DataFrame:
         """The bloc's medal growth relative to its own baseline."""

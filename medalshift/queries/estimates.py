@@ -24,7 +24,7 @@ def approx_period_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of the medal rate over the region-events of each period and sport."""
-    return sketches.rate_quantiles(Study.from_folder(spark, data_dir).period_totals)
+    return sketches.rate_quantiles(Study(read_fact(spark, data_dir)).period_totals)
 
 
 def growth_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,4 +49,4 @@ def medal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trajectory_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region-events in four groups by the shape of their medal rates, such as risers and decliners."""
-    return clustering.k_means(clustering.trajectories(Study.from_folder(spark, data_dir).period_rows))
+    return clustering.k_means(clustering.trajectories(Study(read_fact(spark, data_dir)).period_rows))

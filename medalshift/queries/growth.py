@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from medalshift.config import WINTER_YEARS, EditionCounts, StudyConfig, Weights, editions_of
 from medalshift.operators import growth
 from medalshift.plans.study import BY_SPORT, Study
+from medalshift.queries.common import read_fact
 
 SUMMER_STUDY = StudyConfig(
     editions=editions_of("Summer", range(1980, 2005, 4)),
@@ -61,17 +62,17 @@ def entry_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_panel_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Medal growth per region with newcomers, new events and discontinued ones kept in."""
-    return growth.open_panel_growth(Study.from_folder(spark, data_dir).period_rows)
+    return growth.open_panel_growth(Study(read_fact(spark, data_dir)).period_rows)
 
 
 def athlete_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions ranked by growth in the people, not the entries, that they send per edition."""
-    return growth.athlete_growth(Study.from_folder(spark, data_dir).region_years)
+    return growth.athlete_growth(Study(read_fact(spark, data_dir)).region_years)
 
 
 def group_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bloc's and the cohort's change in medal rate against that of all other regions."""
-    return growth.group_comparison(Study.from_folder(spark, data_dir).period_rows)
+    return growth.group_comparison(Study(read_fact(spark, data_dir)).period_rows)
 
 
 def pivot_year_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

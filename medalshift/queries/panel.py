@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from medalshift.operators.panel import attrition
 from medalshift.plans.study import Study
+from medalshift.queries.common import read_fact
 
 
 def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Medals and entries per period, region, sport and event."""
-    return Study.from_folder(spark, data_dir).period_totals
+    return Study(read_fact(spark, data_dir)).period_totals
 
 
 def balanced_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of the region-events that are present in all three periods."""
-    return Study.from_folder(spark, data_dir).balanced_panel
+    return Study(read_fact(spark, data_dir)).balanced_panel
 
 
 def sized_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def entries_per_edition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events, entries and medals that each region loses to the balanced panel, and why."""
-    return attrition(Study.from_folder(spark, data_dir).period_rows)
+    return attrition(Study(read_fact(spark, data_dir)).period_rows)
 
 
 def bloc_medals_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +56,9 @@ def bloc_pooled_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole cohort's medals and entries in each period."""
-    return Study.from_folder(spark, data_dir).cohort_period_totals()
+    return Study(read_fact(spark, data_dir)).cohort_period_totals()
 
 
 def cohort_medals_by_sport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort member's medals per sport in each period."""
-    return Study.from_folder(spark, data_dir).cohort_medals_by_sport()
+    return Study(read_fact(spark, data_dir)).cohort_medals_by_sport()

@@ -6,41 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from medalshift.operators import regression
 from medalshift.plans.study import Study
+from medalshift.queries.common import read_fact
 
 
 def corr_medals_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of medals with delegation size over all regions and years."""
-    return Study.from_folder(spark, data_dir).corr_medals_athletes()
+    return Study(read_fact(spark, data_dir)).corr_medals_athletes()
 
 
 def cohort_trend_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations between the year and the cohort's medals and athletes."""
-    return Study.from_folder(spark, data_dir).cohort_trend_corr()
+    return Study(read_fact(spark, data_dir)).cohort_trend_corr()
 
 
 def log_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logarithms of all period totals, as input for regression."""
-    return regression.log_points(Study.from_folder(spark, data_dir).period_totals)
+    return regression.log_points(Study(read_fact(spark, data_dir)).period_totals)
 
 
 def deviation_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The means of the log points and their summed deviations, with floating-point noise removed."""
-    return Study.from_folder(spark, data_dir).deviation_ratio()
+    return Study(read_fact(spark, data_dir)).deviation_ratio()
 
 
 def ols_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares line of log medals on log entries."""
-    return Study.from_folder(spark, data_dir).ols_pooled()
+    return Study(read_fact(spark, data_dir)).ols_pooled()
 
 
 def ols_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each year, the least-squares line of medals on athletes across regions."""
-    return Study.from_folder(spark, data_dir).ols_by_year()
+    return Study(read_fact(spark, data_dir)).ols_by_year()
 
 
 def poisson_medal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Poisson regression of medals on entries, which keeps the groups without medals."""
-    return regression.poisson_fit(Study.from_folder(spark, data_dir).period_totals)
+    return regression.poisson_fit(Study(read_fact(spark, data_dir)).period_totals)
 
 
 def fit_baseline_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 from medalshift.functions.columns import all_of, whole_number
 from medalshift.sources.inputs import BYTES_PER_BATCH
 
-# Two quotes inside a quoted field mean one. Spark's default expects a backslash instead.
-QUOTING = {"quote": '"', "escape": '"'}
+# Two quotes inside a quoted field mean one. By default Spark expects a backslash, and drops NUL characters.
+QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 class Field(NamedTuple):
@@ -44,20 +44,16 @@ def header_line(layout: Layout, delimiter: str = ",") -> str:
     return delimiter.join(field.heading for field in layout)
 
 
-def text_schema(layout: Layout) -> str:
-    """The layout with every field as text."""
-    return ", ".join(f"{field.name} string" for field in layout)
-
-
 def read_csv(
     spark: SparkSession, path: str | list[str], layout: Layout, delimiter: str = ",", header: bool = True
 ) -> DataFrame:
     """Read files with one record per line into the declared layout, by position and in one splittable pass.
 
     Damage never loses a line: missing fields are null, surplus ones are dropped and a number that is not
-    one becomes null. Blank lines give no row, nor does a header repeated inside a concatenated file.
+    one becomes null. Blank lines give no row, nor does a header repeated inside a concatenated file. A file
+    that starts with another header fails the read, as all of its fields would be misread; see ``infer_csv``.
     """
-    text = spark.read.options(**_line_options(delimiter, header)).csv(path, text_schema(layout))
+    text = spark.read.options(**_line_options(delimiter, header)).csv(path, _as_text(layout), enforceSchema=False)
     return _typed(text, layout, header)
 
 
@@ -71,7 +67,7 @@ def stream_csv(
 ) -> DataFrame:
     """Like ``read_csv``, as a stream of the files that arrive in ``path``."""
     reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, **_line_options(delimiter, header))
-    return _typed(reader.csv(path, text_schema(layout)), layout, header)
+    return _typed(reader.csv(path, _as_text(layout), enforceSchema=False), layout, header)
 
 
 def infer_csv(
@@ -103,6 +99,20 @@ def infer_csv(
     return reader.csv(path, schema, enforceSchema=False).select(*columns)
 
 
+class CsvFormat(NamedTuple):
+    """How a delivery is written. With ``infer_layout`` its files may have further columns, in any order."""
+
+    delimiter: str = ","
+    infer_layout: bool = False
+
+    def read(self, spark: SparkSession, path: str | list[str], layout: Layout) -> DataFrame:
+        """The columns of ``layout`` from the files at ``path``."""
+        return (infer_csv if self.infer_layout else read_csv)(spark, path, layout, self.delimiter)
+
+
+PLAIN_CSV = CsvFormat()
+
+
 def write_csv(rows: DataFrame, path: str, layout: Layout, delimiter: str = ",") -> None:
     """Write ``rows`` to a new folder of files with headers, keeping spaces, quotes and line breaks.
 
@@ -121,13 +131,12 @@ def unpack_lines(lines: DataFrame, path: str, layout: Layout) -> None:
     """
     header = header_line(layout)
     body = lines.where(F.col("line") != header).select("file_name", F.col("line").alias(header))
-    # The lines are CSV already. With no quote, and a line break as the only special character, the writer
-    # finds nothing in them to escape.
+    # The lines are CSV already. With a line break as its only special character, the writer finds nothing in
+    # them to quote or escape.
     verbatim = {
         "sep": "\n",
+        "quote": "\n",
         "comment": "\n",
-        "quote": "",
-        "escapeQuotes": False,
         "emptyValue": "",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
@@ -139,7 +148,12 @@ def _line_options(delimiter: str, header: bool) -> dict[str, str | bool]:
     return {**QUOTING, "sep": delimiter, "header": header, "mode": "PERMISSIVE", "recursiveFileLookup": True}
 
 
-def _typed(text: DataFrame, layout: Layout, header: bool) -> DataFrame:
+def _as_text(layout: Layout) -> StructType:
+    return StructType([StructField(field.heading, StringType()) for field in layout])
+
+
+def _typed(headed: DataFrame, layout: Layout, header: bool) -> DataFrame:
+    text = headed.toDF(*[field.name for field in layout])
     if header:
         text = text.where(~all_of(*[F.col(field.name).eqNullSafe(field.heading) for field in layout]))
     numbers = [field for field in layout if field.data_type != "string"]

@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """``location`` in full, since the catalog and the writers resolve relative paths differently."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the files and folders directly inside ``folder``; none if it does not exist."""
     file_system, path = _resolve(spark, folder)

@@ -5,9 +5,12 @@ from __future__ import annotations
 import tempfile
 import uuid
 from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from medalshift.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -18,12 +21,16 @@ def shared_folder(spark: SparkSession) -> str:
     executors' disks, so there a missing setting is an error.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if not (current or "").startswith(files.absolute(spark, configured)):
+            context.setCheckpointDir(configured)
+        return configured
+    if current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or _local_folder().name)
-    return configured or context.getCheckpointDir()
+        context.setCheckpointDir(Path(_local_folder().name).as_uri())
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,11 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str, database: str = "medalshift") -> None:
         self.spark = spark
         self.database = _checked(database)
-        self.root = f"{location.rstrip('/')}/{database}.db"
+        self.root = files.absolute(spark, f"{location}/{database}.db")
+        if spark.catalog.databaseExists(database):
+            registered = files.absolute(spark, unquote(spark.catalog.getDatabase(database).locationUri))
+            if registered != self.root:
+                raise ValueError(f"the database {database} exists at {registered}; choose another name")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_string(self.root)}")
 
     @classmethod
@@ -56,9 +61,13 @@ class Warehouse:
         )
         return self.table(name)
 
-    def create_if_absent(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store ``rows`` unless the table exists, and return whatever is then stored."""
-        return self.table(name) if self.exists(name) else self.replace(name, rows, partition_by)
+    def create_if_absent(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` unless the table exists, be it only as the complete files of an earlier session."""
+        if self.exists(name):
+            return self.table(name)
+        if "_SUCCESS" in files.list_names(self.spark, self.folder(name)):
+            return self.spark.catalog.createTable(self.qualified(name), self.folder(name), "parquet")
+        return self.replace(name, rows)
 
     def declare(
         self, name: str, schema: str, partition_by: Sequence[str] = (), folder: str | None = None

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Queries started from several threads must not take the state settings away from under each other.
+_STARTING = Lock()
+
 
 def resumable(rows: DataFrame, warehouse: Warehouse, name: str, interval: str | None) -> DataStreamWriter:
     """A writer that resumes where the job of this name stopped.
@@ -39,7 +43,7 @@ def on_changes(
 ) -> StreamingQuery:
     """Start calling ``write`` with the rows of ``aggregate`` that each batch changed, and the batch's number."""
     writer = resumable(aggregate, table.warehouse, table.name, interval).outputMode("update")
-    with _state_on_disk(aggregate.sparkSession):
+    with _STARTING, _state_on_disk(aggregate.sparkSession):
         return writer.foreachBatch(write).start()
 
 

@@ -85,6 +85,7 @@ DAMAGED_LINES = [
     "15.0,Fraction,NOR,1988 Winter,19??,Skating,Sprint,NA",
     '"16","","NOR","1988 Winter","1988","Skating","""Sprint""","Gold"',
     '"",Back\\slash,NOR,1988 Winter,"",Skating,"Sprint\\",Gold',
+    '\0,"Control\0, \uffff",NOR,1988 Winter,1988,Skating,\tSprint,\u2028',
 ]
 REGION_LINES = ["URS,Russia", "JPN,Japan", "JPN,Japan", "CHN,", "007,NA", "NOR", "", 'UKR,"A, ""B""",note']
 
@@ -156,7 +157,7 @@ def _awkward_entry(random: Random) -> tuple:
     athlete_id = 2**33 + 100 * committee + random.randrange(30)
     return (
         rarely(athlete_id, None),
-        rarely(f"Ann, Č {athlete_id}", None, "", " padded ", "back\\slash", "😀", "007"),
+        rarely(f"Ann, Č {athlete_id}", None, "", " padded ", "back\\slash", "😀", "007", "a,\0"),
         rarely(REGIONS[committee][0], None, None, None, None, f"Z{committee}"),
         rarely(games, None, "", games.lower(), f"{games} "),
         rarely(year, None, 1987, 2006),

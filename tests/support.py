@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -57,8 +58,7 @@ def fact_frame(spark: SparkSession, results: Iterable[tuple]) -> DataFrame:
 
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
     """The result's rows, in its own order."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*[column.to_pylist() for column in table.columns], strict=True))
+    return list(zip(*[column.to_pylist() for column in _as_table(result).columns], strict=True))
 
 
 def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
@@ -85,13 +85,17 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
     """The result has the columns, types and rows that DuckDB gives for ``statement``."""
-    found, wanted = actual.toArrow(), run_sql(statement, data_dir)
+    found, wanted = _as_table(actual), run_sql(statement, data_dir)
     assert (found.schema.names, found.schema.types) == (wanted.schema.names, wanted.schema.types)
     assert_rows(found, rows(wanted))
 
 
+def local_path(location: str) -> Path:
+    return Path(location.removeprefix("file:"))
+
+
 def reopened(warehouse: Warehouse) -> Warehouse:
     """The same files as a new session without a lasting catalog would find them."""
     for table in warehouse.spark.catalog.listTables(warehouse.database):
@@ -115,6 +119,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _sort_key(row: tuple) -> list:
     return [(False, 0) if value is None else (True, _coarse(value)) for value in row]
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+from py4j.protocol import Py4JJavaError
+
 from medalshift.sources.csv_files import ENTRY_FILE, REGION_FILE, infer_csv, read_csv, unpack_lines, write_csv
 from medalshift.sources.inputs import ENTRY_TYPES
 from tests.datasets import DAMAGED_LINES, ENTRY_HEADER
@@ -40,6 +43,12 @@ def test_delimiter_header_and_line_ending_can_differ(spark, tmp_path):
     assert_rows(regions, [("007", "Bond, the"), ("NOC", "region")])
 
 
+def test_a_file_with_other_columns_is_not_misread_by_position(spark, tmp_path):
+    path = file_with(tmp_path, "region,NOC", "Norway,NOR")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_csv(spark, path, REGION_FILE).collect()
+
+
 def test_inference_finds_columns_by_heading_among_others(spark, tmp_path):
     lines = [
         '"Medal","ID","Name","Age","noc","Games","Year","City","Sport","Event"',
@@ -60,7 +69,7 @@ def test_text_that_looks_like_numbers_or_dates_survives_inference(spark, tmp_pat
 def test_unpacked_parts_hold_the_archived_lines_verbatim_under_a_header(spark, tmp_path):
     archive = frame(spark, "file_name string, line string", [("a.csv", line) for line in DAMAGED_LINES])
     unpack_lines(archive, str(tmp_path / "out"), ENTRY_FILE)
-    parts = [path.read_text().splitlines() for path in (tmp_path / "out" / "file_name=a.csv").glob("*.csv")]
+    parts = [path.read_text("utf-8").split("\n")[:-1] for path in tmp_path.glob("out/file_name=a.csv/*.csv")]
     assert {lines[0] for lines in parts} == {ENTRY_HEADER}
     written = Counter(line for lines in parts for line in lines[1:])
     assert written == Counter(line for line in DAMAGED_LINES if line not in ("", ENTRY_HEADER))

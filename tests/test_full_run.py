@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from pathlib import Path
 
 import pytest
 
@@ -16,7 +15,7 @@ from medalshift.queries import loading_sql, storage_sql
 from medalshift.queries.common import entry_files, region_files
 from medalshift.sources.inputs import read_table
 from tests import datasets
-from tests.support import assert_matches_sql, assert_rows, entry, reopened, rows, run_sql, statement_of
+from tests.support import assert_matches_sql, assert_rows, entry, local_path, reopened, rows, run_sql, statement_of
 
 
 @pytest.fixture
@@ -103,8 +102,8 @@ def test_a_rebuild_clears_leftovers_and_nothing_else(spark, warehouse, inputs, t
     tables.store_slice(warehouse, inputs[0])
     tables.store_team_sizes(warehouse, inputs[2])
     torn_file = "load_id=0/year=1900/torn.parquet"
-    leftovers = [Path(warehouse.folder(name), torn_file) for name in (tables.FACT, tables.TEAM_SIZES)]
-    bystanders = [tmp_path / "output" / "fact" / "notes.txt", Path(warehouse.root, "fact_notes", "notes.txt")]
+    leftovers = [local_path(warehouse.folder(name)) / torn_file for name in (tables.FACT, tables.TEAM_SIZES)]
+    bystanders = [tmp_path / "output" / "fact" / "notes.txt", local_path(warehouse.root) / "fact_notes" / "notes.txt"]
     for path in leftovers + bystanders:
         path.parent.mkdir(parents=True)
         path.write_text("made up for the test")
@@ -123,6 +122,7 @@ def test_command_line_runs_a_study_and_appends_to_it(spark, tmp_path, capsys):
     (tmp_path / "sizes.csv").write_text("event,team_size\nSprint,2\nSprint,3.5\n")
     (tmp_path / "study.json").write_text(json.dumps({"weights": {"pre": 0.25, "pivot": 0.75}, "cohort": ["Norway"]}))
     common = [f"--regions={tmp_path}/regions.csv", f"--output={tmp_path}/out", "--database=from_command_line"]
+    common.append("--infer-layout")
 
     own = [f"--team-sizes={tmp_path}/sizes.csv", f"--config={tmp_path}/study.json"]
     cli.main(["study", f"--entries={tmp_path}/entries.csv", *own, *common])

@@ -22,6 +22,7 @@ from tests.support import (
     entries_frame,
     entry,
     frame,
+    local_path,
     reopened,
     rows,
     settings,
@@ -122,7 +123,7 @@ def test_reloading_an_edition_leaves_the_files_of_the_others_alone(spark, wareho
     stored.store(entries_frame(spark, [entry(1), *others]))
 
     def other_files() -> dict:
-        found = Path(warehouse.folder("entries")).rglob("*.parquet")
+        found = local_path(warehouse.folder("entries")).rglob("*.parquet")
         return {path: path.stat().st_mtime_ns for path in found if path.parent.name != "edition=1988 Winter"}
 
     before = other_files()
@@ -130,7 +131,7 @@ def test_reloading_an_edition_leaves_the_files_of_the_others_alone(spark, wareho
         for _ in range(2):
             stored.reload_edition(entries_frame(spark, [*delivered, entry(9, year=1992)]), "1988 Winter")
     assert_rows(StoredEntries(reopened(warehouse)).read(), delivered + others)
-    assert other_files() == before
+    assert before and other_files() == before
 
 
 def test_only_a_well_formed_edition_can_be_reloaded(spark, warehouse):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -36,11 +37,23 @@ ORDERS = {
 }
 
 
-@pytest.mark.parametrize("data", ["medium_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(QUERIES[name](spark, data_dir), statement_of(name), data_dir)
+@pytest.fixture(scope="class", params=["medium_dir", "awkward_dir", "empty_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="class")
+def results(spark, request, data_dir) -> dict[str, Future]:
+    """The selected queries' results. On small input a query mostly waits, so several run at once."""
+    selected = {item.callspec.params["name"] for item in request.session.items if item.cls is request.cls}
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in selected}
+
+
+class TestAgainstSql:
+    @pytest.mark.parametrize("name", STATED)
+    def test_same_columns_and_rows(self, results, data_dir, name):
+        assert_matches_sql(results[name].result(), statement_of(name), data_dir)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])

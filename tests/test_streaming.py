@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from pathlib import Path
 from typing import NamedTuple
 
 import pytest
@@ -16,7 +15,7 @@ from medalshift.sources.inputs import read_table, stream_table
 from medalshift.sources.updatable import COMPACT_AFTER, KeyedTable
 from medalshift.streaming import entries, runtime, updates
 from tests import datasets
-from tests.support import Stopped, assert_rows, entries_frame, entry, reopened, rows, run_sql, settings
+from tests.support import Stopped, assert_rows, entries_frame, entry, local_path, reopened, rows, run_sql, settings
 
 
 class Job(NamedTuple):
@@ -122,8 +121,8 @@ def test_ingest_takes_each_file_once_even_if_its_batch_is_replayed(spark, wareho
         fact = build_fact(stream_csv(spark, str(tmp_path / "inbox"), ENTRY_FILE), regions)
         entries.ingest_fact(fact, reopened(warehouse)).awaitTermination()
         # Without its commit record the batch looks as if the job had died just after writing it.
-        for record in Path(warehouse.root, "_checkpoints", entries.LIVE_FACT, "commits").glob(f"*{number}*"):
-            record.unlink()
+        for record in (str(number), f".{number}.crc"):
+            (local_path(warehouse.root) / "_checkpoints" / entries.LIVE_FACT / "commits" / record).unlink()
     expected = build_fact(entries_frame(spark, delivered[0] + delivered[1]), regions)
     assert_rows(warehouse.table(entries.LIVE_FACT).select(*FACT_COLUMNS), rows(expected))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pathlib import Path
+import os
 from random import Random
 from unittest.mock import Mock
 
@@ -10,11 +10,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from medalshift import Warehouse
 from medalshift.plans.tables import TEAM_SIZES, store_team_sizes
 from medalshift.sources import files, scratch
 from medalshift.sources.team_sizes import literal_team_sizes
 from medalshift.sources.updatable import KeyedTable, SwappedTable
-from tests.support import Stopped, assert_rows, frame, reopened, settings, stop
+from tests.support import Stopped, assert_rows, frame, local_path, reopened, settings, stop
 
 
 def test_replacing_a_cached_table_leaves_nothing_of_the_old_one(spark, warehouse):
@@ -23,7 +24,25 @@ def test_replacing_a_cached_table_leaves_nothing_of_the_old_one(spark, warehouse
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         warehouse.replace("numbers", frame(spark, "word string, part int", [("new", 7)]), ["part"])
     assert_rows(warehouse.table("numbers"), [("new", 7)])
-    assert [path.name for path in Path(warehouse.folder("numbers")).glob("part=*")] == ["part=7"]
+    assert [path.name for path in local_path(warehouse.folder("numbers")).glob("part=*")] == ["part=7"]
+
+
+def test_a_table_of_an_earlier_session_is_not_absent(spark, warehouse):
+    warehouse.create_if_absent("numbers", spark.range(1))
+    assert_rows(reopened(warehouse).create_if_absent("numbers", spark.range(5)), [(0,)])
+
+
+def test_a_database_name_belongs_to_one_location(spark, warehouse, tmp_path):
+    with pytest.raises(ValueError, match="choose another name"):
+        Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.database)
+
+
+def test_a_location_may_be_relative_and_hold_spaces_and_quotes(spark, tmp_path):
+    location = os.path.relpath(tmp_path / "Ann's output")
+    table = SwappedTable(Warehouse(spark, location, "relative"), "numbers", "id bigint, part bigint", ["part"])
+    table.rewrite(spark.range(1).selectExpr("id", "id AS part"))
+    assert_rows(table.read(), [(0, 0)])
+    assert list(tmp_path.glob("Ann's output/relative.db/numbers/*/part=0"))
 
 
 @pytest.mark.parametrize("name", ["", "..", "../other", "a b", "a;b", "Upper"])
