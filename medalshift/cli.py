@@ -57,8 +57,7 @@ def _query(arguments: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, query in all_queries().items():
-        print(f"{name:30}{query.__doc__.splitlines()[0]}")
+    print("\n".join(f"{name:30}{query.__doc__.splitlines()[0]}" for name, query in all_queries().items()))
 
 
 def _config(path: str) -> StudyConfig:

@@ -46,6 +46,9 @@ def run_study(
     entries = csv_format.read(spark, entries_path, ENTRY_FILE)
     regions = csv_format.read(spark, regions_path, REGION_FILE)
     sizes = literal_team_sizes(spark) if team_sizes is None else team_sizes
+    # Let a file of the wrong layout fail the run before anything stored is replaced.
+    for source in (entries, regions):
+        source.first()
 
     tables.rebuild_tables(warehouse, entries, regions, sizes, config)
     if cache_fact:

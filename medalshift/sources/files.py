@@ -19,6 +19,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` and its parents unless they exist."""
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+
+
 def touch(spark: SparkSession, file: str) -> None:
     """Create an empty marker file."""
     file_system, path = _resolve(spark, file)

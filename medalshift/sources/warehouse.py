@@ -79,6 +79,7 @@ class Warehouse:
         if self.exists(name):
             return
         folder = folder or self.folder(name)
+        files.make_folder(self.spark, folder)
         # Whatever the session or stray subfolders suggest, the declaration alone decides on partitions.
         layout = (
             f"PARTITIONED BY ({', '.join(partition_by)}) OPTIONS (partitionOverwriteMode 'static')"
