@@ -12,6 +12,7 @@ from medalshift.operators.corrections import TARGET
 from medalshift.operators.relational import lookup
 from medalshift.sources.csv_files import ENTRY_FILE, header_line
 from medalshift.sources.inputs import EDITION_PATTERN, ENTRY_COLUMNS, ENTRY_TYPES
+from medalshift.sources.scratch import write_through
 
 NO_MEDAL = "NA"
 
@@ -83,9 +84,13 @@ def with_fault(
 def repeated_entries(entries: DataFrame, medal_labels: MedalLabels = DEFAULTS.medal_labels) -> DataFrame:
     """Athletes entered more than once in an event and edition, and the medals that this adds.
 
-    ``versions`` counts the different rows among the ``copies``, so 1 means exact repeats.
+    ``versions`` counts the different rows among the ``copies``, so 1 means exact repeats. A first pass shuffles
+    only a hash of each entry's key. Whole rows are then compared exactly, but only where that hash repeats.
     """
-    versions = entries.dropna(subset=TARGET).groupBy(*ENTRY_COLUMNS).agg(F.count("*").alias("copies"))
+    hashed = entries.dropna(subset=TARGET).withColumn("key_hash", F.xxhash64(*TARGET))
+    repeats = write_through(hashed.groupBy("key_hash").count().where("count > 1").select("key_hash"))
+    suspects = lookup(hashed, repeats, ["key_hash"], "left_semi")
+    versions = suspects.groupBy(*ENTRY_COLUMNS).agg(F.count("*").alias("copies"))
     medal_rows = F.sum(F.when(has_medal(medal_labels), F.col("copies")))
     targets = versions.groupBy(*TARGET).agg(
         F.sum("copies").alias("copies"),

@@ -89,10 +89,17 @@ def _names(entries: DataFrame) -> DataFrame:
 
 def _events(names: DataFrame) -> DataFrame:
     """One row per plain spelling, with its commonest ``name`` and the ``editions`` at which it was held."""
-    events = names.groupBy("spelling").agg(
-        F.expr("max(struct(entry_rows, event, sport)) AS usual"), F.expr("flatten(collect_set(holdings)) AS held")
+    per_edition = (
+        names.select("*", F.inline_outer("holdings"))
+        .groupBy("spelling", "games")
+        .agg(F.expr("max(struct(entry_rows, event, sport)) AS usual"), F.sum("rows").alias("rows"))
     )
-    editions = f"array_distinct(filter(held, it -> it.rows >= {STRAY_SHARE} * array_max(held.rows)).games)"
+    events = per_edition.groupBy("spelling").agg(
+        F.max("usual").alias("usual"),
+        F.max("rows").alias("fullest"),
+        F.collect_list(F.struct("games", "rows")).alias("held"),
+    )
+    editions = f"filter(held, it -> it.rows >= {STRAY_SHARE} * fullest).games"
     return events.selectExpr("spelling", "usual.event AS name", "usual.sport", f"{editions} AS editions")
 
 
@@ -111,7 +118,8 @@ def _ends(events: DataFrame) -> DataFrame:
         "name", "sport", "stack(2, 'old', array_max(editions), 'new', array_min(editions)) AS (side, games)"
     )
     handover = F.expr("CASE WHEN side = 'old' THEN next WHEN previous IS NOT NULL THEN games END")
-    return ends.join(calendar, "games").withColumn("handover", handover).where("handover IS NOT NULL")
+    # The edition pattern admits only 20,000 labels, which bounds the calendar.
+    return ends.join(F.broadcast(calendar), "games").withColumn("handover", handover).where("handover IS NOT NULL")
 
 
 def _proposals(ends: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import dataclasses
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -12,6 +12,7 @@ from medalshift.config import DEFAULTS, StudyConfig
 from medalshift.plans import tables, views
 from medalshift.plans.study import Study
 from medalshift.sources.csv_files import ENTRY_FILE, PLAIN_CSV, REGION_FILE, CsvFormat
+from medalshift.sources.scratch import materialize
 from medalshift.sources.team_sizes import literal_team_sizes
 from medalshift.sources.warehouse import Warehouse
 
@@ -58,19 +59,11 @@ def run_study(
 
 
 def store_reports(warehouse: Warehouse, study: Study) -> dict[str, DataFrame]:
-    """Store all of a study's reports, computing the tables that several of them share only once."""
-
-    @inheritable_thread_target(warehouse.spark)
-    def store(name: str, report: Callable[[], DataFrame]) -> DataFrame:
-        return warehouse.replace(f"report_{name}", report())
-
-    shared = [study.region_years, study.period_totals, study.lasting_events, study.sized_panel]
-    for table in shared:
-        table.persist()
-    try:
-        with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
-            running = {name: pool.submit(store, name, report) for name, report in study.reports().items()}
-        return {name: stored.result() for name, stored in running.items()}
-    finally:
-        for table in reversed(shared):
-            table.unpersist()
+    """Store all of a study's reports. The tables that several of them read are computed once and checkpointed."""
+    running = {}
+    with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
+        for name, report in dataclasses.replace(study, share=materialize).reports().items():
+            # Wrapped anew each time, so that every report has its own copy of the caller's job properties.
+            store = inheritable_thread_target(warehouse.spark)(warehouse.replace)
+            running[name] = pool.submit(store, f"report_{name}", report())
+    return {name: stored.result() for name, stored in running.items()}

@@ -36,12 +36,14 @@ def _with_sizes(events: DataFrame, team_sizes: DataFrame | None, config: StudyCo
 class Study:
     """The intermediate tables and reports of one study, as lazy DataFrames.
 
-    Without ``team_sizes`` the built-in list of Winter team events applies.
+    Without ``team_sizes`` the built-in list of Winter team events applies. ``share`` is called once on each table
+    that several reports read; pass a function that caches or stores a table to compute those only once.
     """
 
     fact: DataFrame
     team_sizes: DataFrame | None = None
     config: StudyConfig = DEFAULTS
+    share: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def from_entries(
@@ -63,7 +65,7 @@ class Study:
     @cached_property
     def region_years(self) -> DataFrame:
         """Medals and distinct athletes per region and year."""
-        return descriptive.medals_and_athletes(self.fact)
+        return self._shared(descriptive.medals_and_athletes(self.fact))
 
     @cached_property
     def period_rows(self) -> DataFrame:
@@ -73,12 +75,13 @@ class Study:
     @cached_property
     def period_totals(self) -> DataFrame:
         """Medals and entries per period, region, sport and event."""
-        return panel.period_totals(self.fact, self.config.pivot_year)
+        return self._shared(panel.period_totals(self.fact, self.config.pivot_year))
 
     @cached_property
     def lasting_events(self) -> DataFrame:
         """The region-events present in all three periods."""
-        return panel.lasting_events(self.period_rows)
+        # Shared totals save a scan. Totals computed just for this would only add a shuffle.
+        return self._shared(panel.lasting_events(self.period_totals if self.share else self.period_rows))
 
     @cached_property
     def balanced_panel(self) -> DataFrame:
@@ -88,7 +91,7 @@ class Study:
     @cached_property
     def sized_panel(self) -> DataFrame:
         """The balanced panel, once for each team size of an event."""
-        return panel.balanced_panel(_with_sizes(self.lasting_events, self.team_sizes, self.config))
+        return panel.balanced_panel(self._shared(_with_sizes(self.lasting_events, self.team_sizes, self.config)))
 
     @cached_property
     def medal_rates(self) -> DataFrame:
@@ -210,6 +213,9 @@ class Study:
             "entry_shift": self.entry_shift,
         }
 
+    def _shared(self, table: DataFrame) -> DataFrame:
+        return self.share(table) if self.share else table
+
     def _relative_growth(self, rates: DataFrame, by: Sequence[str]) -> DataFrame:
         return growth.relative_growth(rates, by, self.config.weights, self.config.rate_smoothing)
 

@@ -14,7 +14,7 @@ from medalshift.functions.columns import all_of
 from medalshift.operators import descriptive, panel, teams
 from medalshift.sources.updatable import KeyedTable
 from medalshift.sources.warehouse import Warehouse
-from medalshift.streaming.runtime import keep_current, keep_distinct_counts, on_changes, resumable
+from medalshift.streaming.runtime import FEW_PARTITIONS, keep_current, keep_distinct_counts, on_changes, resumable
 
 LIVE_FACT = "live_fact"
 LEADERBOARD = "live_leaderboard"
@@ -31,7 +31,7 @@ def ingest_fact(fact: DataFrame, warehouse: Warehouse, interval: str | None = No
 
 def keep_leaderboard(fact: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep each region's medals, by colour and in total, in ``live_leaderboard``."""
-    return keep_current(descriptive.medal_totals(fact), warehouse, LEADERBOARD, ["region"], interval)
+    return keep_current(descriptive.medal_totals(fact), warehouse, LEADERBOARD, ["region"], interval, FEW_PARTITIONS)
 
 
 def keep_period_totals(

@@ -25,7 +25,11 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Queries started from several threads must not take the state settings away from under each other.
+# Adaptive execution cannot merge the partitions of a stateful query. Results with only a row per region, year or
+# day get this many, not thousands of state stores and files.
+FEW_PARTITIONS = 4
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _STARTING = Lock()
 
 
@@ -39,20 +43,35 @@ def resumable(rows: DataFrame, warehouse: Warehouse, name: str, interval: str |
 
 
 def on_changes(
-    aggregate: DataFrame, table: KeyedTable, write: Callable[[DataFrame, int], None], interval: str | None
+    aggregate: DataFrame,
+    table: KeyedTable,
+    write: Callable[[DataFrame, int], None],
+    interval: str | None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start calling ``write`` with the rows of ``aggregate`` that each batch changed, and the batch's number."""
-    writer = resumable(aggregate, table.warehouse, table.name, interval).outputMode("update")
-    with _STARTING, _state_on_disk(aggregate.sparkSession):
-        return writer.foreachBatch(write).start()
+    """Start calling ``write`` with the rows of ``aggregate`` that each batch changed, and the batch's number.
+
+    The state is split over ``partitions``, else over the session's shuffle partitions if those were chosen, else
+    over the cores. That number is fixed by the job's first start.
+    """
+    spark = aggregate.sparkSession
+    defaults = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+    writer = resumable(aggregate, table.warehouse, table.name, interval).outputMode("update").foreachBatch(write)
+    with _STARTING, _settings(spark, defaults, overrides={SHUFFLE_PARTITIONS: str(partitions)} if partitions else {}):
+        return writer.start()
 
 
 def keep_current(
-    aggregate: DataFrame, warehouse: Warehouse, name: str, keys: Sequence[str], interval: str | None = None
+    aggregate: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    keys: Sequence[str],
+    interval: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Mirror a streaming aggregate in the table ``name``. A replayed batch upserts the same values again."""
     table = KeyedTable(warehouse, name, aggregate.schema, keys)
-    return on_changes(aggregate, table, lambda changed, _: table.upsert(changed), interval)
+    return on_changes(aggregate, table, lambda changed, _: table.upsert(changed), interval, partitions)
 
 
 def keep_distinct_counts(
@@ -63,7 +82,7 @@ def keep_distinct_counts(
     counts: Mapping[str, Column],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep, per key, ``counts`` over the distinct rows of a stream in the table ``name``.
+    """Keep, for each of few keys, ``counts`` over the many distinct rows of a stream in the table ``name``.
 
     Each stored row notes the last batch added to it, so a replayed batch is not added twice.
     """
@@ -79,7 +98,7 @@ def keep_distinct_counts(
             *[F.sum(column).alias(column) for column in counts],
             *[F.max(column).alias(column) for column in ("batch_id", "stored_batch")],
         )
-        table.upsert(sums.where("batch_id IS DISTINCT FROM stored_batch"))
+        table.upsert(sums.where("batch_id IS DISTINCT FROM stored_batch").coalesce(FEW_PARTITIONS))
 
     table = KeyedTable(warehouse, name, increments(rows, 0).schema, keys)
     return on_changes(first_arrivals(rows), table, add_batch, interval)
@@ -97,13 +116,16 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, just long enough for a query to copy them."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+def _settings(spark: SparkSession, defaults: Mapping[str, str], overrides: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings just long enough for a starting query to copy them."""
+    before = {key: spark.conf.get(key, None) for key in {**defaults, **overrides}}
+    for key, chosen in before.items():
+        spark.conf.set(key, overrides.get(key) or chosen or defaults[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, chosen in before.items():
+            if chosen is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, chosen)

@@ -133,3 +133,4 @@ def test_state_is_kept_on_disk_without_changing_the_session(spark, warehouse, ar
     query.awaitTermination()
     assert any(metric.startswith("rocksdb") for metric in query.lastProgress.stateOperators[0].customMetrics)
     assert all(spark.conf.get(key, None) is None for key in runtime.STATE_SETTINGS)
+    assert spark.conf.get(runtime.SHUFFLE_PARTITIONS) == "2"
