@@ -33,25 +33,27 @@ def k_means(
     and then refines the best start over all points. The result depends on the points and ``seed`` alone.
     """
     points = materialize(points)
-    cells = _condense(points, columns, max_cells)
+    distinct = materialize(points.groupBy(*columns).agg(F.count("*").alias("weight")))
+    cells = _condense(distinct, columns, max_cells)
     if len(cells) == 0:
         return points.withColumn("cluster", F.lit(0))
     centres = _best_start(cells[:, :-1], cells[:, -1], min(k, len(cells)), np.random.default_rng(seed))
-    return points.withColumn("cluster", _nearest(columns, _refine(points, columns, centres))["cluster"])
+    return points.withColumn("cluster", _nearest(columns, _refine(distinct, columns, centres))["cluster"])
 
 
 def _condense(points: DataFrame, columns: Sequence[str], max_cells: int) -> np.ndarray:
-    """Rows of coordinates and a weight: the distinct points if they fit, else one point per cell of a grid."""
+    """Rows of coordinates and a weight: the weighted points if they fit, else one of them per cell of a grid."""
 
-    def occupied(cell: Sequence[Column | str]) -> np.ndarray:
-        cells = points.groupBy(*cell).agg(F.min(F.struct(*columns)).alias("point"), F.count("*").alias("weight"))
-        return np.array(sorted(cells.select("point.*", "weight").take(max_cells + 1)), dtype=float)
+    def fetch(rows: DataFrame) -> np.ndarray:
+        return np.array(sorted(rows.take(max_cells + 1)), dtype=float)
 
-    cells, width = occupied(columns), 1 / 16
+    cells, width = fetch(points), 1 / 16
     if len(cells) <= max_cells:
         return cells
     while True:
-        cells = occupied([F.floor(F.col(column) / width) for column in columns])
+        grid = points.groupBy(*[F.floor(F.col(column) / width) for column in columns])
+        occupied = grid.agg(F.min(F.struct(*columns)).alias("point"), F.sum("weight").alias("weight"))
+        cells = fetch(occupied.select("point.*", "weight"))
         if len(cells) > max_cells:
             width *= 2
         elif len(cells) * 2 ** len(columns) <= max_cells:
@@ -91,12 +93,12 @@ def _one_start(
 
 
 def _refine(points: DataFrame, columns: Sequence[str], centres: np.ndarray) -> np.ndarray:
-    """Lloyd's passes over all points, until one would save less than a thousandth or empty a cluster."""
+    """Lloyd's passes over all weighted points, until one would save less than a thousandth or empty a cluster."""
     proposed = centres
     for _ in range(MAX_PASSES):
         assigned = points.withColumn("nearest", _nearest(columns, proposed))
         sums = assigned.groupBy("nearest.cluster").agg(
-            F.count("*"), exact_sum("nearest.distance"), *[exact_sum(column) for column in columns]
+            F.sum("weight"), *[exact_sum(F.expr(f"weight * {name}")) for name in ("nearest.distance", *columns)]
         )
         clusters = np.array(sorted(sums.collect()), dtype=float)
         if len(clusters) < len(centres):

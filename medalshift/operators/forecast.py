@@ -15,6 +15,7 @@ from medalshift.operators.relational import lookup
 from medalshift.sources.scratch import materialize, write_through
 
 FEATURES = ("share_odds", "size_odds", "log_rows", "log_field", "region_form", "sport_form", "event_form")
+FEATURE_STEP = 0.25
 RECORD_KEY = ("region", "sport", "year", "entry_rows")
 
 # With fewer wins or losses than this to learn from, a regression on the features would mostly fit noise.
@@ -92,13 +93,16 @@ def _form(*keys: str) -> Column:
 
 
 def _learn_chance(history: DataFrame) -> Column:
-    examples = materialize(
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(history).select("features", "won")
-    )
-    starts, wins = examples.selectExpr("count(*)", "count_if(won = 1)").first()
+    """Fit on all earlier starts, pooled by similar features so that the fit's passes stop growing with the data."""
+    coarse = [F.expr(f"rint({name} / {FEATURE_STEP}D) * {FEATURE_STEP}D AS {name}") for name in FEATURES]
+    pooled = materialize(history.groupBy(*coarse).agg(F.count("*").alias("starts"), F.sum("won").alias("wins")))
+    starts, wins = pooled.selectExpr("ifnull(sum(starts), 0)", "ifnull(sum(wins), 0)").first()
     if min(wins, starts - wins) < MIN_OUTCOMES:
         return F.coalesce("size_share", F.lit(wins / starts if starts else None))
-    model = GeneralizedLinearRegression(family="binomial", labelCol="won", regParam=1e-4, tol=1e-3).fit(examples)
+
+    examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(pooled)
+    estimator = GeneralizedLinearRegression(family="binomial", weightCol="starts", regParam=1e-4, tol=1e-3)
+    model = estimator.fit(examples.withColumn("label", ratio("wins", "starts")))
     # The last digits of a fit depend on the order in which tasks finish. Without them reruns agree exactly.
     intercept, *slopes = np.round([model.intercept, *model.coefficients], 5).tolist()
     log_odds = sum((F.col(name) * slope for name, slope in zip(FEATURES, slopes, strict=True)), intercept)

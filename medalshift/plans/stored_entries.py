@@ -41,7 +41,7 @@ class StoredEntries:
         ``updates`` is the feed so far, in any order; merging it again changes nothing. If nothing has been
         stored yet the merge starts from ``initial``, which saves writing those rows twice.
         """
-        entries = initial if initial is not None and self._table.generation == 0 else self.read()
+        entries = initial if initial is not None and self._table.is_new else self.read()
         self.warehouse.replace(UNUSABLE_UPDATES, updates.where(~is_usable()))
         self.store(apply_updates(entries, winning_updates(updates)))
 

@@ -27,13 +27,18 @@ class SwappedTable:
         self.name = name
         self._schema = schema
         self._partition_by = list(partition_by)
-        self.generation = max(self._marked_generations(), default=0)
+        self._generation = max(self._marked_generations(), default=0)
         self._point_catalog()
 
     @property
     def live_folder(self) -> str:
         """The folder that holds the table's rows now."""
-        return self._folder(self.generation)
+        return self._folder(self._generation)
+
+    @property
+    def is_new(self) -> bool:
+        """Whether nothing has been written to the table yet."""
+        return not files.list_names(self.warehouse.spark, self.live_folder)
 
     def read(self) -> DataFrame:
         """The present rows; none before the first write."""
@@ -41,11 +46,11 @@ class SwappedTable:
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content."""
-        folder = self._folder(self.generation + 1)
+        folder = self._folder(self._generation + 1)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(folder, partitionBy=self._partition_by or None)
-        files.touch(self.warehouse.spark, f"{folder}/{GENERATION_MARKER}{self.generation + 1}")
-        self.generation += 1
+        files.touch(self.warehouse.spark, f"{folder}/{GENERATION_MARKER}{self._generation + 1}")
+        self._generation += 1
         self._point_catalog()
 
     def _folder(self, generation: int) -> str:

@@ -134,6 +134,14 @@ def test_reloading_an_edition_leaves_the_files_of_the_others_alone(spark, wareho
     assert before and other_files() == before
 
 
+def test_a_first_merge_keeps_an_edition_that_was_loaded_before_it(spark, warehouse, awkward):
+    entries, updates, _ = awkward
+    stored = StoredEntries(warehouse)
+    stored.reload_edition(entries_frame(spark, [entry(1)]), "1988 Winter")
+    stored.merge(updates.where("false"), initial=entries)
+    assert_rows(stored.read(), [entry(1)])
+
+
 def test_only_a_well_formed_edition_can_be_reloaded(spark, warehouse):
     with pytest.raises(ValueError, match="not an edition"):
         StoredEntries(warehouse).reload_edition(entries_frame(spark, []), "other")
