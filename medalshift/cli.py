@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import logging
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -22,6 +23,8 @@ from medalshift.sources.warehouse import Warehouse
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, or on the command line."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("medalshift").setLevel(logging.INFO)
     arguments.command(arguments)
 
 

@@ -8,6 +8,9 @@ from typing import Any, NamedTuple
 
 PERIODS = ("pre", "pivot", "post")
 
+# What a well-formed ``games`` label looks like.
+EDITION_PATTERN = "[0-9]{4} (Winter|Summer)"
+
 
 class Weights(NamedTuple):
     """Shares of the earlier period and of the pivot year in the baseline that growth is measured from."""

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from medalshift.config import DEFAULTS, MedalLabels, Weights
+from medalshift.config import DEFAULTS, EDITION_PATTERN, MedalLabels, Weights
 
 
 def as_column(column: Column | str) -> Column:
@@ -64,6 +64,11 @@ def has_medal(labels: MedalLabels = DEFAULTS.medal_labels) -> Column:
     return F.col("medal").isin(*labels)
 
 
+def has_edition() -> Column:
+    """Whether the ``games`` text of an entry is a well-formed edition label."""
+    return F.col("games").rlike(rf"\A{EDITION_PATTERN}\z")
+
+
 def whole_number(text: Column | str, data_type: str) -> Column:
     """Text as an integer of ``data_type``; null unless it is an optionally signed run of digits that fits.
 

@@ -29,7 +29,7 @@ def medal_chances(fact: DataFrame, year: int) -> DataFrame:
     the sport and in the event. It may see the entry lists of ``year`` but no medal from then on. With little
     history the chance is the share of winners among starts of the same size, and with none it is null.
     """
-    starts = materialize(_starts(fact, year))
+    starts = write_through(_starts(fact, year))
     described = lookup(starts, write_through(_track_records(starts, year)), RECORD_KEY)
     chance = _learn_chance(described.where(F.col("year") < year))
     upcoming = described.where(F.col("year") == year)
@@ -87,7 +87,7 @@ def _track_records(starts: DataFrame, year: int) -> DataFrame:
 
 def _form(*keys: str) -> Column:
     """Log of wins over par in strictly earlier years, pulled toward 0 by two wins at par."""
-    earlier = Window.partitionBy(*keys).orderBy("year").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy(F.expr("bigint(year)")).rangeBetween(Window.unboundedPreceding, -1)
     won, par = (F.zeroifnull(F.sum(name).over(earlier)) + 2 for name in ("won", "par"))
     return F.ln(won) - F.ln(par)
 

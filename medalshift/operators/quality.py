@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from medalshift.config import DEFAULTS, MedalLabels
 from medalshift.functions.aggregates import varies
-from medalshift.functions.columns import has_medal, whole_number
+from medalshift.functions.columns import has_edition, has_medal, whole_number
 from medalshift.operators.corrections import TARGET
 from medalshift.operators.relational import lookup
 from medalshift.sources.csv_files import ENTRY_FILE, header_line
-from medalshift.sources.inputs import EDITION_PATTERN, ENTRY_COLUMNS, ENTRY_TYPES
+from medalshift.sources.inputs import ENTRY_COLUMNS, ENTRY_TYPES
 from medalshift.sources.scratch import write_through
 
 NO_MEDAL = "NA"
@@ -73,7 +73,7 @@ def with_fault(
     missing = " OR ".join(f"{name} IS NULL" for name in ("athlete_id", "noc", "games", "year", "sport", "event"))
     reason = (
         F.when(F.expr(missing), "missing_value")
-        .when(~F.col("games").rlike(EDITION_PATTERN), "bad_games")
+        .when(~has_edition(), "bad_games")
         .when(F.expr("year <> try_cast(left(games, 4) AS int)"), "year_mismatch")
         .when(~F.col("medal").isin(*medal_labels, NO_MEDAL), "odd_medal")
         .when(F.col("is_listed").isNull(), "unknown_noc")

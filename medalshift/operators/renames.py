@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from medalshift.functions.columns import has_edition
 from medalshift.operators.relational import across_cores, lookup
-from medalshift.sources.inputs import EDITION_PATTERN
 from medalshift.sources.scratch import materialize, write_through
 
 ACCENTED, UNACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüý", "aaaaaaceeeeiiiinoooooouuuuy"
@@ -78,7 +78,7 @@ def plain_spelling(name: str) -> Column:
 def _names(entries: DataFrame) -> DataFrame:
     """One row per name as written, with its ``holdings``: a count for each edition and spelling of the sport."""
     counted = entries.where("event IS NOT NULL").groupBy("event", "sport", "games").agg(F.count("*").alias("rows"))
-    holding = F.when(F.col("games").rlike(EDITION_PATTERN), F.struct("games", "rows"))
+    holding = F.when(has_edition(), F.struct("games", "rows"))
     names = counted.groupBy("event").agg(
         F.sum("rows").alias("entry_rows"),
         F.max_by("sport", F.struct("rows", "sport")).alias("sport"),

@@ -6,6 +6,7 @@ stops in between is not in the ledger, so the next one takes the same number and
 
 from __future__ import annotations
 
+import logging
 import re
 
 import pyarrow as pa
@@ -18,6 +19,8 @@ from medalshift.plans.tables import FACT, FACT_PARTITIONS, stored_fact
 from medalshift.sources.csv_files import ENTRY_FILE, PLAIN_CSV, CsvFormat
 from medalshift.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 LEDGER = "loaded_files"
 FILES_PER_LOAD = 10_000
 
@@ -74,6 +77,7 @@ def _load(warehouse: Warehouse, files: pa.Table, fact: DataFrame) -> None:
     # One file per load, so that the ledger gains all of its names or none.
     names = warehouse.spark.createDataFrame(files).coalesce(1)
     warehouse.insert(LEDGER, names.withColumn("load_id", F.lit(load_id)))
+    log.info("Load %d added %d files", load_id, files.num_rows)
 
 
 def _without_wildcards(path: str) -> str:

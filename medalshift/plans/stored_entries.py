@@ -7,8 +7,10 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medalshift.config import EDITION_PATTERN
+from medalshift.functions.columns import has_edition
 from medalshift.operators.corrections import apply_updates, is_usable, winning_updates
-from medalshift.sources.inputs import EDITION_PATTERN, ENTRY_COLUMNS, ENTRY_SCHEMA
+from medalshift.sources.inputs import ENTRY_COLUMNS, ENTRY_SCHEMA
 from medalshift.sources.updatable import SwappedTable
 from medalshift.sources.warehouse import Warehouse
 
@@ -32,7 +34,7 @@ class StoredEntries:
 
     def store(self, entries: DataFrame) -> None:
         """Make ``entries`` the table's content."""
-        edition = F.when(F.col("games").rlike(EDITION_PATTERN), F.col("games")).otherwise("other")
+        edition = F.when(has_edition(), F.col("games")).otherwise("other")
         self._table.rewrite(entries.select(*ENTRY_COLUMNS, edition.alias("edition")))
 
     def merge(self, updates: DataFrame, initial: DataFrame | None = None) -> None:
@@ -47,6 +49,6 @@ class StoredEntries:
 
     def reload_edition(self, delivered: DataFrame, games: str) -> None:
         """Replace one edition by its rows in ``delivered``, even by none. No other edition's file is touched."""
-        if not re.match(EDITION_PATTERN.replace(r"\z", r"\Z"), games):
+        if not re.fullmatch(EDITION_PATTERN, games):
             raise ValueError(f"{games!r} is not an edition such as '1988 Winter'")
         self.warehouse.overwrite_partition(ENTRIES, ["edition"], games, delivered.where(F.col("games") == games))

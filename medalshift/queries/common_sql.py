@@ -12,7 +12,7 @@ ENTRY_COLUMNS = "athlete_id, athlete_name, noc, games, year, sport, event, medal
 
 def period(pivot_year: int = 1988) -> str:
     """The period of a row's year."""
-    return f"['pre', 'pivot', 'post'][sign(year - {pivot_year}) + 2]"
+    return f"['pre', 'pivot', 'post'][sign(year::BIGINT - {pivot_year}) + 2]"
 
 
 def study_steps(

@@ -29,9 +29,6 @@ SCHEMAS = {
     ),
 }
 
-# A well-formed ``games`` label, as a Java regular expression.
-EDITION_PATTERN = r"\A[0-9]{4} (Winter|Summer)\z"
-
 # Input per micro-batch. It bounds the work lost to a failure when a stream starts on a long backlog.
 BYTES_PER_BATCH = 64 * 1024**3
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from medalshift.sources import files, scratch
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """A catalog database whose tables live in ``<location>/<database>.db/<table>``.
@@ -59,6 +62,7 @@ class Warehouse:
         writer.saveAsTable(
             self.qualified(name), "parquet", partitionBy=list(partition_by) or None, path=self.folder(name)
         )
+        log.info("Stored %s", self.qualified(name))
         return self.table(name)
 
     def create_if_absent(self, name: str, rows: DataFrame) -> DataFrame:

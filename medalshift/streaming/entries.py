@@ -24,7 +24,10 @@ TEAM_EVENTS = "live_team_events"
 
 
 def ingest_fact(fact: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Append the rows to ``live_fact``. Readers see only the files that the sink's own log has committed."""
+    """Append the rows to ``live_fact``.
+
+    Readers see only whole batches, and need ``REFRESH TABLE`` for those committed since they last looked.
+    """
     writer = resumable(fact, warehouse, LIVE_FACT, interval).partitionBy("year")
     return writer.toTable(warehouse.qualified(LIVE_FACT), "parquet", path=warehouse.folder(LIVE_FACT))
 

@@ -124,6 +124,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
     entries = [_awkward_entry(random) for _ in range(1500)]
     entries += random.sample(entries, 100) + [entries[0]] * 50
     entries.append((1, ' Line\nbreak, "quoted"\r\nand a\rreturn ', "NOR", "1988 Winter\n", 1988, "", "", ""))
+    entries.append((-(2**63), "Lowest numbers", "NOR", "1988 Winter", -(2**31), "Skating", "Sprint", "Gold"))
 
     delivered = [csv_line(_awkward_entry(random)) for _ in range(900)]
     files = {"a.csv": delivered[:100] + DAMAGED_LINES, "b [2]+%.csv": delivered[50:], "_c.csv": delivered[:9]}
