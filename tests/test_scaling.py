@@ -100,3 +100,14 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_dir,
 
 def test_a_table_of_unknown_size_is_not_small(spark):
     assert not relational.is_small(spark.createDataFrame([(1, "one")], "id bigint, name string"))
+
+
+@pytest.mark.parametrize("name", ["medal_growth_region", "committee_lineage", "growth_confidence", "enriched_fact"])
+def test_a_result_is_recomputed_after_everything_on_the_executors_is_lost(spark, awkward_dir, nothing_is_small, name):
+    result = all_queries()[name](spark, awkward_dir)
+    before = rows(result)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached, True)
+    assert_rows(result, before)

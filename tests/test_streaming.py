@@ -134,3 +134,14 @@ def test_state_is_kept_on_disk_without_changing_the_session(spark, warehouse, ar
     assert any(metric.startswith("rocksdb") for metric in query.lastProgress.stateOperators[0].customMetrics)
     assert all(spark.conf.get(key, None) is None for key in runtime.STATE_SETTINGS)
     assert spark.conf.get(runtime.SHUFFLE_PARTITIONS) == "2"
+
+
+def test_state_is_split_over_the_cores_unless_the_result_is_small(spark, warehouse, arriving, tmp_path):
+    datasets.write_part(tmp_path, "entries", 0, [entry(1, medal="Gold")])
+    spark.conf.unset(runtime.SHUFFLE_PARTITIONS)
+    stores = []
+    for job in (entries.keep_period_totals, entries.keep_leaderboard):
+        query = job(arriving("entries"), warehouse)
+        query.awaitTermination()
+        stores.append(query.lastProgress.stateOperators[0].numShufflePartitions)
+    assert stores == [spark.sparkContext.defaultParallelism, runtime.FEW_PARTITIONS]
