@@ -66,8 +66,9 @@ def _starts(fact: DataFrame, last_year: int) -> DataFrame:
 
 
 def _track_records(starts: DataFrame, year: int) -> DataFrame:
-    """The features that many starts share: the region's form overall and in the sport, and how often
-    starts of as many entry rows won before ``year``. The windows run over totals, not over starts.
+    """The features that many starts share, so that their windows run over totals and not over starts.
+
+    They are the region's form overall and in the sport, and how often starts of one size won before ``year``.
     """
     totals = starts.groupBy(*RECORD_KEY).agg(
         F.count("*").alias("starts"), F.sum("won").alias("won"), F.sum("par").alias("par")

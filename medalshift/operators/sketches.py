@@ -44,8 +44,9 @@ def rate_quantiles(
     percentiles: Sequence[int] = (50, 75, 90, 99),
     accuracy: int = 10_000,
 ) -> DataFrame:
-    """How medals per entry are spread in each group. Every ``p<n>`` is an observed rate whose rank is off by
-    at most one part in ``accuracy``.
+    """How medals per entry are spread in each group.
+
+    Every ``p<n>`` is an observed rate whose rank is off by at most one part in ``accuracy``.
     """
     quantiles = F.percentile_approx(ratio("medals", "entries"), [p / 100 for p in percentiles], accuracy)
     summary = totals.where("entries > 0").groupBy(*by).agg(F.count("*").alias("n_values"), quantiles.alias("q"))

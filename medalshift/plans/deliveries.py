@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from medalshift.config import DEFAULTS, StudyConfig
 from medalshift.operators.fact import build_fact
-from medalshift.plans.tables import FACT, FACT_PARTITIONS, stored_fact
-from medalshift.sources.csv_files import ENTRY_FILE, PLAIN_CSV, CsvFormat
+from medalshift.plans.tables import FACT, FACT_PARTITIONS, declare_fact
+from medalshift.sources.csv_files import ENTRY_FILE, FILE_FOLDER_PREFIX, PLAIN_CSV, CsvFormat
 from medalshift.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,7 +37,7 @@ def append_new_files(
 
     Files that are already in the ledger are not read. A backlog is worked off in several loads.
     """
-    stored_fact(warehouse)
+    declare_fact(warehouse)
     delivered = delivered_files(warehouse.spark, offered)
     appended = 0
     while True:
@@ -57,8 +57,8 @@ def delivered_files(spark: SparkSession, offered: str | list[str]) -> DataFrame:
     A folder ``file_name=<name>`` of parts is one file.
     """
     parts = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(offered)
-    path = F.regexp_replace("path", "(/file_name=[^/]+)/[^/]+$", "$1")
-    name = F.regexp_extract(path, "/(?:file_name=)?([^/]+)$", 1)
+    path = F.regexp_replace("path", f"(/{FILE_FOLDER_PREFIX}[^/]+)/[^/]+$", "$1")
+    name = F.regexp_extract(path, f"/(?:{FILE_FOLDER_PREFIX})?([^/]+)$", 1)
     return parts.groupBy(name.alias("file_name")).agg(F.min(path).alias("path"))
 
 

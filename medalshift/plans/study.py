@@ -16,7 +16,7 @@ from medalshift.sources.inputs import read_table
 from medalshift.sources.team_sizes import literal_team_sizes
 
 BY_REGION = ("region",)
-BY_SPORT = ("region", "sport")
+BY_REGION_SPORT = ("region", "sport")
 
 
 def growth_from_totals(
@@ -172,11 +172,11 @@ class Study:
 
     def bloc_medals_before_after(self) -> DataFrame:
         """The bloc's medals per sport up to and after the pivot year."""
-        return growth.medals_before_after(self._bloc(self.sized_panel), BY_SPORT)
+        return growth.medals_before_after(self._bloc(self.sized_panel), BY_REGION_SPORT)
 
     def bloc_pooled_rates(self) -> DataFrame:
         """The bloc's medals per entry in each sport and period."""
-        return growth.pooled_rates(self._bloc(self.sized_panel), BY_SPORT)
+        return growth.pooled_rates(self._bloc(self.sized_panel), BY_REGION_SPORT)
 
     def cohort_period_totals(self) -> DataFrame:
         """The whole cohort's medals and entries in each period. Team sizes play no part."""
@@ -185,7 +185,7 @@ class Study:
     def cohort_medals_by_sport(self) -> DataFrame:
         """Each cohort member's medals per sport in each period. Team sizes play no part."""
         medals = [f"medals_{period}" for period in PERIODS]
-        return sum_by(self._cohort(self.balanced_panel), BY_SPORT, medals)
+        return sum_by(self._cohort(self.balanced_panel), BY_REGION_SPORT, medals)
 
     def reports(self) -> dict[str, Callable[[], DataFrame]]:
         """What a full run delivers: the descriptive, correlation, growth, regression and closing reports."""
@@ -197,11 +197,11 @@ class Study:
             "corr_medals_athletes": self.corr_medals_athletes,
             "cohort_trend_corr": self.cohort_trend_corr,
             "medal_growth_region": self.medal_growth,
-            "medal_growth_sport": partial(self.medal_growth, BY_SPORT),
+            "medal_growth_sport": partial(self.medal_growth, BY_REGION_SPORT),
             "bloc_relative_growth": self.bloc_relative_growth,
-            "bloc_relative_growth_sport": partial(self.bloc_relative_growth, BY_SPORT),
+            "bloc_relative_growth_sport": partial(self.bloc_relative_growth, BY_REGION_SPORT),
             "cohort_relative_growth": self.cohort_relative_growth,
-            "cohort_relative_growth_sport": partial(self.cohort_relative_growth, BY_SPORT),
+            "cohort_relative_growth_sport": partial(self.cohort_relative_growth, BY_REGION_SPORT),
             "entry_growth_index": self.entry_growth_index,
             "deviation_ratio": self.deviation_ratio,
             "ols_pooled": self.ols_pooled,

@@ -33,10 +33,15 @@ def store_fact(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
     return stored_fact(warehouse)
 
 
-def stored_fact(warehouse: Warehouse) -> DataFrame:
-    """The rows of the fact table, also if an earlier session stored them."""
+def declare_fact(warehouse: Warehouse) -> None:
+    """Make the fact table known to the catalog, with whatever rows an earlier session stored."""
     columns = ", ".join(f"{name} {data_type}" for name, data_type in FACT_TYPES.items())
     warehouse.declare(FACT, f"{columns}, load_id int", FACT_PARTITIONS)
+
+
+def stored_fact(warehouse: Warehouse) -> DataFrame:
+    """The rows of the fact table."""
+    declare_fact(warehouse)
     return warehouse.table(FACT).select(*FACT_COLUMNS)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from medalshift.config import WINTER_YEARS, EditionCounts, StudyConfig, Weights, editions_of
 from medalshift.operators import growth
-from medalshift.plans.study import BY_SPORT, Study
+from medalshift.plans.study import BY_REGION_SPORT, Study
 from medalshift.queries.common import read_fact
 
 SUMMER_STUDY = StudyConfig(
@@ -27,7 +27,7 @@ def medal_growth_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medal_growth_sport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's sports ranked by how much their medal rates grew."""
-    return Study.from_folder(spark, data_dir).medal_growth(BY_SPORT)
+    return Study.from_folder(spark, data_dir).medal_growth(BY_REGION_SPORT)
 
 
 def bloc_relative_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def bloc_relative_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bloc_relative_growth_sport(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bloc's relative medal growth in each sport."""
-    return Study.from_folder(spark, data_dir).bloc_relative_growth(BY_SPORT)
+    return Study.from_folder(spark, data_dir).bloc_relative_growth(BY_REGION_SPORT)
 
 
 def cohort_relative_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def cohort_relative_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_relative_growth_sport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort member's relative medal growth in each sport."""
-    return Study.from_folder(spark, data_dir).cohort_relative_growth(BY_SPORT)
+    return Study.from_folder(spark, data_dir).cohort_relative_growth(BY_REGION_SPORT)
 
 
 def entry_growth_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,4 +82,4 @@ def pivot_year_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summer_study_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth per region and sport at the Summer editions around 1992: the same study with other settings."""
-    return Study.from_folder(spark, data_dir, SUMMER_STUDY).medal_growth(BY_SPORT)
+    return Study.from_folder(spark, data_dir, SUMMER_STUDY).medal_growth(BY_REGION_SPORT)

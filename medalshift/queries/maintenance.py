@@ -11,7 +11,7 @@ from medalshift.plans import deliveries, refresh
 from medalshift.plans.stored_entries import StoredEntries
 from medalshift.plans.tables import store_fact, stored_fact
 from medalshift.queries.common import entry_files, read_fact, region_files
-from medalshift.sources.csv_files import ENTRY_FILE, REGION_FILE, read_csv
+from medalshift.sources.csv_files import ENTRY_FILE, FILE_FOLDER_PREFIX, REGION_FILE, read_csv
 from medalshift.sources.files import list_names
 from medalshift.sources.inputs import read_table
 from medalshift.sources.warehouse import Warehouse
@@ -25,7 +25,7 @@ def append_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, "deliveries")
     store_fact(warehouse, read_fact(spark, data_dir))
     folder = entry_files(spark, data_dir)
-    files = [f"{folder}/{name}" for name in list_names(spark, folder) if name.startswith("file_name=")]
+    files = [f"{folder}/{name}" for name in list_names(spark, folder) if name.startswith(FILE_FOLDER_PREFIX)]
     for offered in (files[: len(files) // 2], [folder]):
         deliveries.append_new_files(warehouse, offered, read_table(spark, data_dir, "regions"))
     totals = stored_fact(warehouse).groupBy("year", "region")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from medalshift.config import DEFAULTS
 from medalshift.operators.fact import FACT_COLUMNS, build_fact, slice_editions
-from medalshift.plans.study import BY_SPORT, growth_from_totals
+from medalshift.plans.study import BY_REGION_SPORT, growth_from_totals
 from medalshift.queries.common import entry_files
 from medalshift.sources.csv_files import ENTRY_FILE, stream_csv
 from medalshift.sources.inputs import read_table, stream_table
@@ -33,7 +33,7 @@ def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_medal_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Medal growth per region and sport, served from period totals that a stream keeps current."""
     totals = _catch_up(entries.keep_period_totals, _fact_stream(spark, data_dir), entries.PERIOD_TOTALS)
-    return growth_from_totals(totals, read_table(spark, data_dir, "team_sizes"), BY_SPORT)
+    return growth_from_totals(totals, read_table(spark, data_dir, "team_sizes"), BY_REGION_SPORT)
 
 
 def stream_region_athletes(spark: SparkSession, data_dir: str) -> DataFrame:

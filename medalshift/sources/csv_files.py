@@ -15,6 +15,9 @@ from medalshift.sources.inputs import BYTES_PER_BATCH
 # Two quotes inside a quoted field mean one. By default Spark expects a backslash, and drops NUL characters.
 QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+# How the name of a folder starts whose parts together are one file.
+FILE_FOLDER_PREFIX = "file_name="
+
 
 class Field(NamedTuple):
     """One column of a file: its heading there, and its name and type here."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 from functools import cache
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     if current is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(Path(_local_folder().name).as_uri())
+        context.setCheckpointDir(f"file:{_local_folder().name}")
     return context.getCheckpointDir()
 
 

@@ -121,8 +121,12 @@ def test_command_line_runs_a_study_and_appends_to_it(spark, tmp_path, capsys):
     (tmp_path / "regions.csv").write_text("NOC,region,notes\nNOR,Norway,\n")
     (tmp_path / "sizes.csv").write_text("event,team_size\nSprint,2\nSprint,3.5\n")
     (tmp_path / "study.json").write_text(json.dumps({"weights": {"pre": 0.25, "pivot": 0.75}, "cohort": ["Norway"]}))
-    common = [f"--regions={tmp_path}/regions.csv", f"--output={tmp_path}/out", "--database=from_command_line"]
-    common.append("--infer-layout")
+    common = [
+        f"--regions={tmp_path}/regions.csv",
+        f"--output={tmp_path}/out",
+        "--database=from_command_line",
+        "--infer-layout",
+    ]
 
     own = [f"--team-sizes={tmp_path}/sizes.csv", f"--config={tmp_path}/study.json"]
     cli.main(["study", f"--entries={tmp_path}/entries.csv", *own, *common])
