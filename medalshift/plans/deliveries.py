@@ -63,20 +63,29 @@ def delivered_files(spark: SparkSession, offered: str | list[str]) -> DataFrame:
 
 
 def loaded_files(warehouse: Warehouse) -> DataFrame:
-    """The ledger. It lies inside the fact table's folder, so rebuilding the fact starts it afresh."""
-    warehouse.drop(LEDGER)
-    warehouse.declare(
-        LEDGER, "file_name string, path string, load_id int", folder=f"{warehouse.folder(FACT)}/_ledger/files"
-    )
+    """The ledger: every file in the fact table, with the load that brought it."""
+    _declare_ledger(warehouse)
     return warehouse.table(LEDGER)
 
 
+def record_files(warehouse: Warehouse, files: DataFrame, load_id: int = 0) -> None:
+    """Enter ``delivered_files`` in the ledger, by default as those that the fact was rebuilt from."""
+    _declare_ledger(warehouse)
+    # One file per load, so that the ledger gains all of its names or none.
+    warehouse.insert(LEDGER, files.withColumn("load_id", F.lit(load_id)).coalesce(1))
+
+
+def _declare_ledger(warehouse: Warehouse) -> None:
+    """The ledger lies inside the fact table's folder and goes with it in a rebuild, so it is always declared anew."""
+    folder = f"{warehouse.folder(FACT)}/_ledger/files"
+    warehouse.drop(LEDGER)
+    warehouse.declare(LEDGER, "file_name string, path string, load_id int", folder=folder)
+
+
 def _load(warehouse: Warehouse, files: pa.Table, fact: DataFrame) -> None:
     load_id = warehouse.table(LEDGER).selectExpr("ifnull(max(load_id), 0) + 1").first()[0]
     warehouse.overwrite_partition(FACT, FACT_PARTITIONS, load_id, fact)
-    # One file per load, so that the ledger gains all of its names or none.
-    names = warehouse.spark.createDataFrame(files).coalesce(1)
-    warehouse.insert(LEDGER, names.withColumn("load_id", F.lit(load_id)))
+    record_files(warehouse, warehouse.spark.createDataFrame(files), load_id)
     log.info("Load %d added %d files", load_id, files.num_rows)
 
 

@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from medalshift.config import DEFAULTS, StudyConfig
-from medalshift.plans import tables, views
+from medalshift.plans import deliveries, tables, views
 from medalshift.plans.study import Study
 from medalshift.sources.csv_files import ENTRY_FILE, PLAIN_CSV, REGION_FILE, CsvFormat
 from medalshift.sources.scratch import materialize
@@ -52,6 +52,7 @@ def run_study(
         source.first()
 
     tables.rebuild_tables(warehouse, entries, regions, sizes, config)
+    deliveries.record_files(warehouse, deliveries.delivered_files(spark, entries_path))
     if cache_fact:
         warehouse.cache(tables.FACT, eager=True)
     views.publish_views(warehouse, config)

@@ -57,7 +57,11 @@ def refresh_period_totals(
 def refresh_lookup(
     warehouse: Warehouse, entries: DataFrame, regions: DataFrame, config: StudyConfig = DEFAULTS
 ) -> DataFrame:
-    """Rebuild the stored fact with a new lookup, and return the regions that gain or lose rows or medals."""
+    """Rebuild the stored fact with a new lookup, and return the regions that gain or lose rows or medals.
+
+    As with any rebuild, files appended to the old fact are gone from the new one and from its ledger, so the next
+    append loads them again, with the new lookup.
+    """
     old = materialize(_region_totals(stored_fact(warehouse)))
     new = _region_totals(store_fact(warehouse, build_fact(entries, regions, config)))
     changes = changed_totals(old, new, ["region"], ["rows", "medals"]).fillna(0)

@@ -114,9 +114,9 @@ def test_a_rebuild_clears_leftovers_and_nothing_else(spark, warehouse, inputs, t
     assert all(path.exists() for path in bystanders)
 
 
-def test_command_line_runs_a_study_and_appends_to_it(spark, tmp_path, capsys):
+def test_command_line_runs_a_study_and_appends_only_files_that_it_lacks(spark, tmp_path, capsys):
     first = [entry(1, year=1984), entry(1, year=1988, medal="Gold"), entry(1, year=1992, medal="Gold")]
-    datasets.write_entry_file(tmp_path / "entries.csv", first)
+    datasets.write_entry_file(tmp_path / "inbox" / "first.csv", first)
     datasets.write_entry_file(tmp_path / "inbox" / "late.csv", [entry(2, year=1994)])
     (tmp_path / "regions.csv").write_text("NOC,region,notes\nNOR,Norway,\n")
     (tmp_path / "sizes.csv").write_text("event,team_size\nSprint,2\nSprint,3.5\n")
@@ -129,7 +129,7 @@ def test_command_line_runs_a_study_and_appends_to_it(spark, tmp_path, capsys):
     ]
 
     own = [f"--team-sizes={tmp_path}/sizes.csv", f"--config={tmp_path}/study.json"]
-    cli.main(["study", f"--entries={tmp_path}/entries.csv", *own, *common])
+    cli.main(["study", f"--entries={tmp_path}/inbox/first.csv", *own, *common])
     cli.main(["append", f"--entries={tmp_path}/inbox", *common])
 
     assert "Appended 1 new files" in capsys.readouterr().out
