@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -46,23 +47,32 @@ def _hypergeometric(random: np.random.Generator, draws: np.ndarray, size: int, p
     return np.clip(taken, np.maximum(draws + size - population, 0), fewer)
 
 
-def link_to_lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rewrite each batch of ``(high, low)`` edges so that nodes point at the lowest node they reach in it."""
+def link_to_lowest(batches: Iterator[pa.RecordBatch], edges_at_once: int) -> Iterator[pa.RecordBatch]:
+    """Rewrite ``(high, low)`` edges, so many at once, so that nodes point at the lowest node they reach by those."""
+    held, size = [], 0
     for batch in batches:
-        parents: dict = {}
-        for high, low in zip(batch["high"].to_pylist(), batch["low"].to_pylist(), strict=True):
-            first, second = _root(parents, high), _root(parents, low)
-            if first != second:
-                parents[max(first, second)] = min(first, second)
-        nodes = list(parents)
-        yield pa.record_batch([nodes, [_root(parents, node) for node in nodes]], schema=batch.schema)
-
-
-def _root(parents: dict, node: object) -> object:
-    while node in parents:
-        parents[node] = parents.get(parents[node], parents[node])
-        node = parents[node]
-    return node
+        held.append(batch)
+        size += batch.num_rows
+        if size >= edges_at_once:
+            yield _contract(pa.Table.from_batches(held))
+            held, size = [], 0
+    if size:
+        yield _contract(pa.Table.from_batches(held))
+
+
+def _contract(edges: pa.Table) -> pa.RecordBatch:
+    nodes = pa.chunked_array(edges["high"].chunks + edges["low"].chunks).unique().sort()
+    high, low = (pc.index_in(edges[end], nodes).to_numpy() for end in ("high", "low"))
+    parents = np.arange(len(nodes), dtype=high.dtype)
+    while len(high):
+        np.minimum.at(parents, high, low)
+        while not np.array_equal(grandparents := parents[parents], parents):
+            parents = grandparents
+        first, second = parents[high], parents[low]
+        apart = first != second
+        high, low = np.maximum(first, second)[apart], np.minimum(first, second)[apart]
+    linked = np.flatnonzero(parents != np.arange(len(nodes)))
+    return pa.record_batch([nodes.take(linked), nodes.take(parents[linked])], schema=edges.schema)
 
 
 def surprise_and_curvature(duels: pa.RecordBatch | pa.Table, ratings: np.ndarray) -> np.ndarray:

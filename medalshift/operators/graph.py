@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medalshift.functions.kernels import link_to_lowest
-from medalshift.sources.scratch import materialize
+from medalshift.operators.relational import lookup
+from medalshift.sources.scratch import write_through
+
+EDGES_PER_TASK = 500_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Map each ``node`` of the two-column ``links`` to the lowest node of its ``component``.
 
     The lowest nodes themselves get no row. This is the large-star and small-star method (Kiveris et al.,
     "Connected Components in MapReduce and Beyond", 2014), which shortens chains geometrically and never adds
-    edges. Before every pass, tasks resolve what their own batch of edges connects, so most graphs need few.
+    edges. Before every pass, tasks resolve what their own edges connect, so most graphs need few passes, and a
+    node keeps at most one lower neighbour per task. The edges that meet in a hub are salted.
     """
     first, second = links.columns
     edges = links.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
     edges = edges.where("high > low").distinct()
+    contract = partial(link_to_lowest, edges_at_once=edges_per_task)
     while True:
-        edges = materialize(edges.mapInArrow(link_to_lowest, edges.schema))
+        edges = write_through(edges)
+        tasks = edges.count() // edges_per_task + 1
+        edges = write_through(edges.coalesce(tasks).mapInArrow(contract, edges.schema))
         if _is_settled(edges):
             return edges.toDF("node", "component")
         edges = _small_star(_large_star(edges))
@@ -35,8 +44,8 @@ def _is_settled(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to that node's own lowest neighbour."""
-    onward = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(onward, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    onward = write_through(_lowest_neighbours(edges).withColumnRenamed("high", "low"))
+    return lookup(edges, onward, ["low"]).selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

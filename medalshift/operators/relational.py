@@ -50,10 +50,10 @@ def spread(
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table`` to many ``rows``, of which a large share may have the same key.
 
-    ``how`` is ``left``, ``left_semi`` or ``left_anti``. A small table is broadcast, and the rows are not shuffled
-    at all. Otherwise the rows of each hot key are salted over several tasks, and only the table's rows for those
-    keys are repeated. The salt comes from the input partition, which separates even exact copies and is the
-    same when a task is retried.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A small table is broadcast, and the rows are not
+    shuffled at all. Otherwise the rows of each hot key are salted over several tasks, and only the table's rows
+    for those keys are repeated. The salt comes from the input partition, which separates even exact copies and
+    is the same when a task is retried.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
@@ -71,8 +71,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 def is_small(table: DataFrame) -> bool:
     """Whether ``table`` may be broadcast, by the size of its files. One of unknown size may not."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= BROADCAST_LIMIT_BYTES
+    return estimated_bytes(table) <= BROADCAST_LIMIT_BYTES
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of the size of ``table``: that of its files if it is stored, and vast if it is unknown."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

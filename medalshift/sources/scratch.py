@@ -8,9 +8,11 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from medalshift import session
 from medalshift.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,9 +51,13 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def write_through(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet: dearer to write, while its size is known and its scans are pruned."""
+    """Like ``materialize``, but as Parquet: dearer to write, while its size is known and its scans are pruned.
+
+    Nothing reads the shuffle files behind a written table again, so Spark is told to release them at once.
+    """
     folder = new_folder(frame.sparkSession, "table")
-    frame.write.parquet(folder)
+    with session.configured(frame.sparkSession, RELEASE_SHUFFLES):
+        frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
