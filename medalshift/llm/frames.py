@@ -73,7 +73,7 @@ def annotate(
         results = zip(kernel(*chunk.flatten()), fields, strict=True)
         return pa.StructArray.from_arrays([_arrow(values).cast(field.type) for values, field in results], fields=fields)
 
-    def run(batches: Iterator[pa.StructArray]) -> Iterator[pa.StructArray]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in filter(len, batches):
             if by_length:
                 parts = chunks_by_length(batch.field(0), chunk_bytes)
