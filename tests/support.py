@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from medalshift import Warehouse
 from medalshift.operators.fact import FACT_TYPES
 from medalshift.queries.index import all_queries
-from medalshift.sources.inputs import ENTRY_COLUMNS, ENTRY_SCHEMA, SCHEMAS
+from medalshift.sources.inputs import ENTRY_COLUMNS, ENTRY_SCHEMA
 
 
 class Stopped(Exception):
@@ -78,10 +78,9 @@ def statement_of(query: str) -> str | None:
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = f"{data_dir}/{name}.parquet"
-            files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            connection.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 
