@@ -211,7 +211,8 @@ def _outcome(peeled: Column, old_paragraphs: Column) -> Column:
         F.sort_array(F.filter(peeled["found"], is_on_side)["digest"])
         for is_on_side in (lambda entry: entry["count"] > 0, lambda entry: entry["count"] < 0)
     )
-    likeness = F.coalesce(F.try_divide(old_paragraphs - F.size(removed), old_paragraphs + F.size(added)), F.lit(1.0))
+    shared, either = old_paragraphs - F.size(removed), old_paragraphs + F.size(added)
+    likeness = F.when(either == 0, 1.0).otherwise(F.try_divide(shared, either))
     fields = {"removed": removed, "added": added, "width": _width(peeled["cells"]), "likeness": likeness}
     return F.when(peeled["is_complete"], F.struct(*[value.alias(name) for name, value in fields.items()]))
 

@@ -62,7 +62,8 @@ RESERVATION = "All rights reserved."
 # The parts of a one-line notice, such as "This work is" "licensed under" "the" "MIT License".
 SUBJECTS = ("", *[f"This {work} is" for work in ("code", "content", "document", "file", "project", "software", "work")])
 VERBS = ("available under", "distributed under", "licensed under", "published under", "released under")
-ARTICLES = ("", "a", "the", "the terms of the")
+# Without spaces, "a GPL" would read as "AGPL", so the indefinite article is not among these.
+ARTICLES = ("", "the", "the terms of the")
 
 GNU_FAMILIES = {
     "AGPL": ("GNU Affero General Public License", ("3.0",)),
@@ -94,7 +95,7 @@ def license_names() -> dict[str, list[str]]:
             names[f"{family}-{version}-or-later"] = [f"{form} or later" for form in exact]
     for kind, (version, scope) in product(COMMONS_KINDS, COMMONS_VERSIONS.items()):
         long = f"Creative Commons {'-'.join(COMMONS_TERMS[term] for term in kind.split('-'))} {version}"
-        forms = product((f"CC {kind} {version}", long, f"{long} {scope}"), ("", " License"))
+        forms = product(("", "a "), (f"CC {kind} {version}", long, f"{long} {scope}"), ("", " License"))
         names[f"CC-{kind}-{version}"] = ["".join(form) for form in forms]
     return names
 

@@ -120,7 +120,7 @@ def load_piece_model(model_file: str) -> PieceModel:
     )
 
     trial = "  Unmistakably overcomplicated \N{LATIN SMALL LIGATURE FI}gures,\t \n1234 \N{EGYPTIAN HIEROGLYPH A001} "
-    expected, (ids, _) = library.encode(trial), _encode(pa.array([trial]), np.zeros(1, np.uint64), model, 0.0)
+    expected, (ids, _) = library.encode(trial), encode_chunk(pa.array([trial]), np.zeros(1, np.uint64), model, 0.0)
     if library.decode(expected) != trial or ids.tolist() != expected:
         raise ValueError(f"{model_file} is not a merge-type model with byte fallback that keeps its input as it is")
     return model
@@ -230,8 +230,8 @@ class _Segmentation:
                     heapq.heappush(agenda, (int(ranks[merged]), first, merged))
 
 
-def _encode(texts: pa.Array, keys: np.ndarray, model: PieceModel, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in order, and how many each text has."""
+def encode_chunk(texts: pa.Array, keys: np.ndarray, model: PieceModel, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all ``texts`` in order, drawn under one 64-bit key per text, and how many each text has."""
     points, lengths = code_points(texts)
     if model.adds_space:
         points, lengths = np.insert(points, offsets_of(lengths)[:-1][lengths > 0], ord(" ")), lengths + (lengths > 0)
@@ -257,7 +257,7 @@ def _decode(ids: np.ndarray, counts: np.ndarray, model: PieceModel) -> pa.Array:
 
 
 def _encode_and_verify(texts: pa.Array, keys: pa.Array, model: PieceModel, dropout: float) -> tuple:
-    ids, counts = _encode(texts, keys.to_numpy().view(np.uint64), model, dropout)
+    ids, counts = encode_chunk(texts, keys.to_numpy().view(np.uint64), model, dropout)
     return nest(ids, counts), pc.equal(_decode(ids, counts, model), texts.cast(pa.large_binary()))
 
 

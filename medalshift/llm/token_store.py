@@ -32,15 +32,19 @@ from medalshift.operators.relational import estimated_bytes, lookup
 DOCUMENT_SCHEMA = "doc_id long, offset long, n_tokens long, ids array<int>"
 SHARD_SCHEMA = "shard int, first_doc_id long, last_doc_id long, documents long, tokens long, tokens_before long"
 
+SHARD_INPUT_BYTES = 96 * 1024**2
 ENCODE_BYTES = 4 * 1024**2
 LIBRARY_CALL_BYTES = 4 * 1024
 REMEMBERED_WORDS = 1_500_000
 
 
 class OrcLayout(NamedTuple):
-    """How a store is cut up: stored input per file, bytes per stripe, and rows per entry of the indexes."""
+    """How a store is cut up: its files, bytes per stripe, and rows per entry of the indexes.
 
-    shard_bytes: int = 96 * 1024**2
+    Without ``shards``, their number follows the size of the documents.
+    """
+
+    shards: int | None = None
     stripe_bytes: int = 16 * 1024**2
     index_stride: int = 1_000
     bloom_error: float = 0.01
@@ -73,7 +77,7 @@ def write_tokens(
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     order = ["doc_id", F.xxhash64("text")]
-    ordered = texts.repartitionByRange(_shard_count(documents, layout), *order).sortWithinPartitions(*order)
+    ordered = texts.repartitionByRange(layout.shards or _shard_count(documents), *order).sortWithinPartitions(*order)
     encode = partial(_encode_shard, definition=Path(tokenizer_file).read_text("utf-8"), end_id=end_id)
     encoded = ordered.mapInArrow(encode, DOCUMENT_SCHEMA).withColumn("shard", F.spark_partition_id())
     encoded.write.options(**layout.options()).orc(f"{path}/documents")
@@ -226,12 +230,12 @@ def _checksums(ids: pa.ListArray) -> tuple:
     return (np.array([zlib.crc32(values[start:stop]) for start, stop in pairwise(offsets)], np.int64),)
 
 
-def _shard_count(documents: DataFrame, layout: OrcLayout) -> int:
+def _shard_count(documents: DataFrame) -> int:
     """Enough shards for the size of the documents and for all cores; the session's partitions if that is unknown."""
     spark, size = documents.sparkSession, estimated_bytes(documents)
     if size >= sys.maxsize // 1024:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(size // layout.shard_bytes + 1, spark.sparkContext.defaultParallelism)
+    return max(size // SHARD_INPUT_BYTES + 1, spark.sparkContext.defaultParallelism)
 
 
 def _stored_documents(spark: SparkSession, path: str) -> DataFrame:
