@@ -40,8 +40,9 @@ INPUTS = 3 * FEATURES + 1
 BAD, GOOD = range(2)
 MAX_LOG_ODDS = 30.0
 
-# Labels come per document. Training strings several together, so that it sees good and bad lines meet.
-DOCUMENTS_PER_CHAIN = 3
+# Labels come per document. Training chains hold these numbers of documents in turn, so that the model sees documents
+# on their own, as it will score them, and also sees good and bad lines meet.
+DOCUMENTS_PER_CHAIN = (1, 1, 2)
 TOLERANCE = 1e-4
 MAX_EVALUATIONS = 300
 
@@ -92,7 +93,8 @@ def fit_line_model(
     if len(set(qualities)) < 2:
         return UNDECIDED
     features = pc.list_flatten(sample["features"]).to_numpy().astype(np.float64).reshape(-1, FEATURES)
-    chain_lengths = np.add.reduceat(lengths, np.arange(0, len(lengths), DOCUMENTS_PER_CHAIN))
+    chain_starts = offsets_of(np.resize(DOCUMENTS_PER_CHAIN, len(lengths)))
+    chain_lengths = np.add.reduceat(lengths, chain_starts[chain_starts < len(lengths)])
     return fit_chains(features, np.repeat(qualities, lengths), chain_lengths, penalty)
 
 
