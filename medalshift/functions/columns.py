@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -76,3 +77,8 @@ def whole_number(text: Column | str, data_type: str) -> Column:
     """
     value = as_column(text)
     return F.when(value.rlike(r"\A[+-]?[0-9]+\z"), value.try_cast(data_type))
+
+
+def constant(value: list, data_type: str) -> Column:
+    """A list, however long or nested, as one literal. Plans that differ only in its values share their compiled code."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -38,13 +38,20 @@ def deal_draws(seed: int, draws: np.ndarray, sizes: np.ndarray, replace: bool) -
 
 
 def _hypergeometric(random: np.random.Generator, draws: np.ndarray, size: int, population: int) -> np.ndarray:
-    if population < HYPERGEOMETRIC_LIMIT:
-        return random.hypergeometric(draws, population - draws, size)
-    # At this size a binomial, narrowed by the finite-population correction, cannot be told apart.
-    fewer, share = np.minimum(draws, size), np.maximum(draws, size) / population
-    deviation = (random.binomial(fewer, share) - fewer * share) * np.sqrt(1 - fewer / population)
-    taken = np.rint(fewer * share + deviation).astype(np.int64)
-    return np.clip(taken, np.maximum(draws + size - population, 0), fewer)
+    """How many of ``draws`` without replacement fall into a part of ``size``, exactly, in a population of any size.
+
+    Drawing is taking the first members in a random order. Tossing a coin per member gives the front half of such an
+    order, which is either drawn whole or holds all the draws, and so halves what is left to decide.
+    """
+    inside, outside = np.full_like(draws, size), np.full_like(draws, population - size)
+    taken = np.zeros_like(draws)
+    while (inside + outside).max() >= HYPERGEOMETRIC_LIMIT:
+        front_inside, front_outside = random.binomial(inside, 0.5), random.binomial(outside, 0.5)
+        is_drawn = front_inside + front_outside <= draws
+        taken, draws = taken + is_drawn * front_inside, draws - is_drawn * (front_inside + front_outside)
+        inside = np.where(is_drawn, inside - front_inside, front_inside)
+        outside = np.where(is_drawn, outside - front_outside, front_outside)
+    return taken + random.hypergeometric(inside, outside, draws)
 
 
 def link_to_lowest(batches: Iterator[pa.RecordBatch], edges_at_once: int) -> Iterator[pa.RecordBatch]:
@@ -73,24 +80,3 @@ def _contract(edges: pa.Table) -> pa.RecordBatch:
         high, low = np.maximum(first, second)[apart], np.minimum(first, second)[apart]
     linked = np.flatnonzero(parents != np.arange(len(nodes)))
     return pa.record_batch([nodes.take(linked), nodes.take(parents[linked])], schema=edges.schema)
-
-
-def surprise_and_curvature(duels: pa.RecordBatch | pa.Table, ratings: np.ndarray) -> np.ndarray:
-    """Per player, wins beyond those expected from the log ``ratings``, followed by the variance of its wins."""
-    winner, loser, wins, upset = _odds(duels, ratings)
-    players, variance = len(ratings), wins * upset * (1 - upset)
-    surprise = np.bincount(winner, wins * upset, players) - np.bincount(loser, wins * upset, players)
-    curvature = np.bincount(winner, variance, players) + np.bincount(loser, variance, players)
-    return np.concatenate([surprise, curvature])
-
-
-def expected_gain(duels: pa.RecordBatch | pa.Table, ratings: np.ndarray, step: np.ndarray) -> np.ndarray:
-    """Per player, the first-order change in expected wins if the log ``ratings`` move by ``step``."""
-    winner, loser, wins, upset = _odds(duels, ratings)
-    change = wins * upset * (1 - upset) * (step[winner] - step[loser])
-    return np.bincount(winner, change, len(ratings)) - np.bincount(loser, change, len(ratings))
-
-
-def _odds(duels: pa.RecordBatch | pa.Table, ratings: np.ndarray) -> tuple[np.ndarray, ...]:
-    winner, loser, wins = (duels[name].to_numpy() for name in ("winner", "loser", "wins"))
-    return winner, loser, wins, 1 / (1 + np.exp(ratings[winner] - ratings[loser]))

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medalshift.functions.aggregates import exact_sum
+from medalshift.functions.columns import constant
 from medalshift.operators.panel import RATES, medal_rates, named, side_by_side
 from medalshift.sources.scratch import materialize
 
-MAX_CELLS = 4_096
+log = logging.getLogger(__name__)
+
 STARTS = 24
-MAX_PASSES = 50
+MAX_PASSES = 200
+
+# The centres of each start that is still running, by its number.
+Starts = dict[int, np.ndarray]
 
 
 def trajectories(totals: DataFrame) -> DataFrame:
@@ -23,97 +29,68 @@ def trajectories(totals: DataFrame) -> DataFrame:
     return medal_rates(pooled).dropna(subset=RATES)
 
 
-def k_means(
-    points: DataFrame, columns: Sequence[str] = RATES, k: int = 4, seed: int = 0, max_cells: int = MAX_CELLS
-) -> DataFrame:
+def k_means(points: DataFrame, columns: Sequence[str] = RATES, k: int = 4, seed: int = 0) -> DataFrame:
     """Add ``cluster``, which puts the points into ``k`` non-empty groups, or fewer if fewer points differ.
 
-    A single k-means run can stop far from the best grouping, and MLlib's changes with the partitioning. So
-    Spark condenses the points into at most ``max_cells`` weighted ones, on which many starts are cheap to try,
-    and then refines the best start over all points. The result depends on the points and ``seed`` alone.
+    A single k-means run can stop far from the best grouping, and MLlib's changes with the partitioning. So many
+    k-means++ starts are seeded and refined side by side, in shared passes over all points, and the cheapest wins.
+    Only their centres leave the executors. The result depends on the points and ``seed`` alone.
     """
     points = materialize(points)
     distinct = materialize(points.groupBy(*columns).agg(F.count("*").alias("weight")))
-    cells = _condense(distinct, columns, max_cells)
-    if len(cells) == 0:
+    starts = _seeds(distinct, columns, k, seed)
+    if not starts:
         return points.withColumn("cluster", F.lit(0))
-    centres = _best_start(cells[:, :-1], cells[:, -1], min(k, len(cells)), np.random.default_rng(seed))
-    return points.withColumn("cluster", _nearest(columns, _refine(distinct, columns, centres))["cluster"])
-
-
-def _condense(points: DataFrame, columns: Sequence[str], max_cells: int) -> np.ndarray:
-    """Rows of coordinates and a weight: the weighted points if they fit, else one of them per cell of a grid."""
-
-    def fetch(rows: DataFrame) -> np.ndarray:
-        return np.array(sorted(rows.take(max_cells + 1)), dtype=float)
-
-    cells, width = fetch(points), 1 / 16
-    if len(cells) <= max_cells:
-        return cells
-    while True:
-        grid = points.groupBy(*[F.floor(F.col(column) / width) for column in columns])
-        occupied = grid.agg(F.min(F.struct(*columns)).alias("point"), F.sum("weight").alias("weight"))
-        cells = fetch(occupied.select("point.*", "weight"))
-        if len(cells) > max_cells:
-            width *= 2
-        elif len(cells) * 2 ** len(columns) <= max_cells:
-            width /= 2
-        else:
-            return cells
-
+    centres = np.array(sorted(_best_refinement(distinct, columns, starts).tolist()))
+    return _with_nearest(points, columns, {0: centres}).select(*points.columns, "nearest.cluster")
 
-def _best_start(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """The centres, in sorted order, of the cheapest of several k-means++ runs on the weighted cells."""
-    _, centres = min((_one_start(cells, weights, k, random) for _ in range(STARTS)), key=lambda run: run[0])
-    return np.array(sorted(centres.tolist()))
 
+def _seeds(points: DataFrame, columns: Sequence[str], k: int, seed: int) -> Starts:
+    """Draw every start's centres one at a time, each point with odds of its weight times its squared distance.
 
-def _one_start(
-    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return sum((cells[:, axis] - centres[:, [axis]]) ** 2 for axis in range(cells.shape[1]))
-
-    centres, odds = np.empty((0, cells.shape[1])), weights
-    for _ in range(k):
-        centres = np.vstack([centres, cells[random.choice(len(cells), p=odds / odds.sum())]])
-        odds = weights * distances(centres).min(axis=0)
-
-    labels = distances(centres).argmin(axis=0)
-    for _ in range(MAX_PASSES):
-        shares = (labels == np.arange(k)[:, None]) * weights
-        moved = shares @ cells / shares.sum(axis=1, keepdims=True)
-        previous, labels = labels, distances(moved).argmin(axis=0)
-        if not np.bincount(labels, minlength=k).all():
-            break
-        centres = moved
-        if np.array_equal(labels, previous):
+    The point that wins a race of exponential waiting times, at those odds as speeds, has just that distribution.
+    """
+    starts: Starts = {}
+    racing = points.withColumns({"start": F.explode(F.lit(list(range(STARTS)))), "odds": F.col("weight")})
+    for turn in range(k):
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(turn), "start", *columns), 12) + 0.5) / 2.0**52
+        first = F.min(F.struct(-F.ln(uniform) / F.col("odds"), *columns))
+        for start, (_, *point) in racing.where("odds > 0").groupBy("start").agg(first).collect():
+            starts[start] = np.array([*starts.get(start, []), point])
+        if not starts:
             break
-    return float(weights @ distances(centres).min(axis=0)), centres
+        racing = _with_nearest(points, columns, starts).withColumn("odds", F.expr("weight * nearest.distance"))
+    return starts
 
 
-def _refine(points: DataFrame, columns: Sequence[str], centres: np.ndarray) -> np.ndarray:
-    """Lloyd's passes over all weighted points, until one would save less than a thousandth or empty a cluster."""
-    proposed = centres
+def _best_refinement(points: DataFrame, columns: Sequence[str], running: Starts) -> np.ndarray:
+    """Lloyd's passes for each start, until one would save less than a thousandth or empty a cluster."""
+    reached: dict[int, tuple[float, np.ndarray]] = {}
     for _ in range(MAX_PASSES):
-        assigned = points.withColumn("nearest", _nearest(columns, proposed))
-        sums = assigned.groupBy("nearest.cluster").agg(
+        sums = _with_nearest(points, columns, running).groupBy("start", "nearest.cluster").agg(
             F.sum("weight"), *[exact_sum(F.expr(f"weight * {name}")) for name in ("nearest.distance", *columns)]
         )
-        clusters = np.array(sorted(sums.collect()), dtype=float)
-        if len(clusters) < len(centres):
-            break
-        sizes, cost = clusters[:, [1]], clusters[:, 2].sum()
-        centres, proposed = proposed, clusters[:, 3:] / sizes
-        if (sizes * (proposed - centres) ** 2).sum() <= cost / 1000 + 1e-18:
+        totals, moving = np.array(sorted(sums.collect()), dtype=float), {}
+        for start, centres in running.items():
+            clusters = totals[totals[:, 0] == start]
+            if len(clusters) == len(centres):
+                sizes, cost = clusters[:, [2]], clusters[:, 3].sum()
+                reached[start], means = (cost, centres), clusters[:, 4:] / sizes
+                if (sizes * (means - centres) ** 2).sum() > cost / 1000 + 1e-18:
+                    moving[start] = means
+        if not (running := moving):
             break
-    return centres
+    else:
+        log.warning("%d of the k-means starts were still improving after %d passes", len(running), MAX_PASSES)
+    return reached[min(sorted(reached), key=lambda start: reached[start][0])][1]
 
 
-def _nearest(columns: Sequence[str], centres: np.ndarray) -> Column:
-    """A struct of the squared ``distance`` to the closest centre and its ``cluster`` number."""
+def _with_nearest(points: DataFrame, columns: Sequence[str], starts: Starts) -> DataFrame:
+    """Each point once per ``start``, with the squared ``distance`` and the ``cluster`` of its ``nearest`` centre."""
+    listed = [{"start": start, "centres": centres.tolist()} for start, centres in starts.items()]
     options = []
-    for number, centre in enumerate(centres.tolist()):
-        gaps = [f"({column} - {value!r}D)" for column, value in zip(columns, centre, strict=True)]
-        options.append(f"struct({' + '.join(f'{gap} * {gap}' for gap in gaps)} AS distance, {number} AS cluster)")
-    return F.expr(f"array_min(array({', '.join(options)}))")
+    for cluster in range(len(listed[0]["centres"])):
+        gaps = [f"({column} - centres[{cluster}][{axis}])" for axis, column in enumerate(columns)]
+        options.append(f"struct({' + '.join(f'{gap} * {gap}' for gap in gaps)} AS distance, {cluster} AS cluster)")
+    per_start = points.select("*", F.inline(constant(listed, "array<struct<start: int, centres: array<array<double>>>>")))
+    return per_start.withColumn("nearest", F.expr(f"array_min(array({', '.join(options)}))"))

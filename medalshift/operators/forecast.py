@@ -3,34 +3,33 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medalshift.functions.aggregates import sum_where
-from medalshift.functions.columns import medal_count, ratio
+from medalshift.functions.columns import constant, medal_count
 from medalshift.operators.panel import named
 from medalshift.operators.relational import lookup
-from medalshift.sources.scratch import materialize, write_through
+from medalshift.sources.scratch import write_through
 
 FEATURES = ("share_odds", "size_odds", "log_rows", "log_field", "region_form", "sport_form", "event_form")
-FEATURE_STEP = 0.25
 RECORD_KEY = ("region", "sport", "year", "entry_rows")
 
-# With fewer wins or losses than this to learn from, a regression on the features would mostly fit noise.
-MIN_OUTCOMES = 10 * len(FEATURES)
+# A weak normal prior on every slope, with a standard deviation of 5. It keeps the fit finite where history is short.
+PENALTY = 1 / 5**2
+LONGEST_STEP = 4.0
+MAX_NEWTON_STEPS = 100
 
 
 def medal_chances(fact: DataFrame, year: int) -> DataFrame:
     """For each start of ``year`` (a region in an event): its entry rows, whether it ``won``, and its ``chance``.
 
     A logistic regression weighs the start's share of the field against the region's earlier form overall, in
-    the sport and in the event. It may see the entry lists of ``year`` but no medal from then on. With little
-    history the chance is the share of winners among starts of the same size, and with none it is null.
+    the sport and in the event. It may see the entry lists of ``year`` but no medal from then on. If all earlier
+    starts won, or none did, the chance is 1 or 0, and without earlier starts it is null.
     """
     starts = write_through(_starts(fact, year))
-    described = lookup(starts, write_through(_track_records(starts, year)), RECORD_KEY)
+    described = write_through(lookup(starts, write_through(_track_records(starts, year)), RECORD_KEY))
     chance = _learn_chance(described.where(F.col("year") < year))
     upcoming = described.where(F.col("year") == year)
     return upcoming.select("region", "event", "entry_rows", "won", chance.alias("chance"))
@@ -82,7 +81,6 @@ def _track_records(starts: DataFrame, year: int) -> DataFrame:
         _form("region").alias("region_form"),
         _form("region", "sport").alias("sport_form"),
         (F.log1p(wins) - F.log1p(losses)).alias("size_odds"),
-        ratio(wins, wins + losses).alias("size_share"),
     )
 
 
@@ -94,17 +92,27 @@ def _form(*keys: str) -> Column:
 
 
 def _learn_chance(history: DataFrame) -> Column:
-    """Fit on all earlier starts, pooled by similar features so that the fit's passes stop growing with the data."""
-    coarse = [F.expr(f"rint({name} / {FEATURE_STEP}D) * {FEATURE_STEP}D AS {name}") for name in FEATURES]
-    pooled = materialize(history.groupBy(*coarse).agg(F.count("*").alias("starts"), F.sum("won").alias("wins")))
-    starts, wins = pooled.selectExpr("ifnull(sum(starts), 0)", "ifnull(sum(wins), 0)").first()
-    if min(wins, starts - wins) < MIN_OUTCOMES:
-        return F.coalesce("size_share", F.lit(wins / starts if starts else None))
-
-    examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(pooled)
-    estimator = GeneralizedLinearRegression(family="binomial", weightCol="starts", regParam=1e-4, tol=1e-3)
-    model = estimator.fit(examples.withColumn("label", ratio("wins", "starts")))
-    # The last digits of a fit depend on the order in which tasks finish. Without them reruns agree exactly.
-    intercept, *slopes = np.round([model.intercept, *model.coefficients], 5).tolist()
-    log_odds = sum((F.col(name) * slope for name, slope in zip(FEATURES, slopes, strict=True)), intercept)
-    return 1 / (1 + F.exp(-log_odds))
+    """Fit the penalised regression on all earlier starts by Newton's method, with one aggregation per step."""
+    share = history.agg(F.avg("won")).first()[0]
+    if share in (None, 0, 1):
+        return F.lit(share).cast("double")
+    inputs = ["1D", *FEATURES]
+    log_odds = " + ".join(f"weights[{number}] * {name}" for number, name in enumerate(inputs))
+    chance = F.expr(f"1 / (1 + exp(-({log_odds})))")
+    upper = np.triu_indices(len(inputs))
+    sums = [f"sum((won - chance) * {name})" for name in inputs]
+    sums += [f"sum(chance * (1 - chance) * {inputs[row]} * {inputs[column]})" for row, column in zip(*upper)]
+
+    weights, penalties = np.zeros(len(inputs)), np.array([0, *[PENALTY] * len(FEATURES)])
+    for _ in range(MAX_NEWTON_STEPS):
+        weighted = history.withColumn("weights", F.explode(constant([weights.tolist()], "array<array<double>>")))
+        totals = np.array(weighted.withColumn("chance", chance).selectExpr(*sums).first())
+        curvature = np.zeros((len(inputs), len(inputs)))
+        curvature[upper] = curvature.T[upper] = totals[len(inputs) :]
+        step = np.linalg.solve(curvature + np.diag(penalties), totals[: len(inputs)] - penalties * weights)
+        weights = weights + step / max(1, np.abs(step).max() / LONGEST_STEP)
+        if np.abs(step).max() < 1e-5:
+            # The last digits of a fit depend on the order in which tasks finish. Without them reruns agree exactly.
+            terms = [f"{weight!r}D * {name}" for weight, name in zip(weights.round(9).tolist(), inputs, strict=True)]
+            return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
+    raise ArithmeticError(f"the forecast did not settle in {MAX_NEWTON_STEPS} steps")

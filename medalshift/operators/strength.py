@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -10,15 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medalshift.functions.kernels import expected_gain, surprise_and_curvature
+from medalshift.functions.columns import constant
+from medalshift.functions.solver import Loss, minimize
 from medalshift.sources.scratch import materialize
 
-# Up to this many pairs of regions, 24 bytes each, are fetched once and not summed by a job in every step.
-LOCAL_PAIR_LIMIT = 1_000_000
-MAX_NEWTON_STEPS = 200
-
-Kernel = Callable[[pa.RecordBatch | pa.Table], np.ndarray]
-SumOverDuels = Callable[[Kernel], np.ndarray]
+TOLERANCE = 1e-11
+MAX_PASSES = 500
 
 
 def head_to_head(fact: DataFrame) -> DataFrame:
@@ -44,12 +40,12 @@ def head_to_head(fact: DataFrame) -> DataFrame:
     )
 
 
-def region_strength(fact: DataFrame, local_pair_limit: int = LOCAL_PAIR_LIMIT) -> DataFrame:
+def region_strength(fact: DataFrame) -> DataFrame:
     """Each region's wins, losses and maximum-likelihood ``strength``.
 
     A beats B with probability ``strength_a / (strength_a + strength_b)``. In the fit, every region also wins
-    and loses once against a rival of strength 1, which keeps the ratings finite and unique. The model, one
-    number per region, is held locally.
+    and loses once against a rival of strength 1, which keeps the ratings finite and unique. Only the model, one
+    number per region, is held locally. Each step of the fit is one aggregation, and it takes a few tens at most.
     """
     spark = fact.sparkSession
     duels = materialize(head_to_head(fact))
@@ -64,58 +60,40 @@ def region_strength(fact: DataFrame, local_pair_limit: int = LOCAL_PAIR_LIMIT) -
         .join(numbers.toDF("loser", "loser_number"), "loser")
         .selectExpr("winner_number AS winner", "loser_number AS loser", "wins")
     )
-    ratings = _fit_log_ratings(_summation(numbered, local_pair_limit), len(regions))
-    strengths = spark.createDataFrame(pa.table({"region": regions, "strength": np.exp(ratings)}))
+    best = minimize(partial(_loss, materialize(numbered)), np.zeros(len(regions)), TOLERANCE, MAX_PASSES)
+    if not best.converged:
+        raise ArithmeticError(f"the ratings did not settle in {MAX_PASSES} passes")
+    strengths = spark.createDataFrame(pa.table({"region": regions, "strength": np.exp(_anchored(best.point))}))
     return records.join(strengths, "region")
 
 
-def _summation(duels: DataFrame, local_limit: int) -> SumOverDuels:
-    """A function that adds up a kernel's vector over all duels: locally if they are few, else in a job."""
-    head = duels.limit(local_limit + 1).toArrow()
-    if head.num_rows <= local_limit:
-        fetched = head.sort_by([("winner", "ascending"), ("loser", "ascending")])
-        return lambda kernel: kernel(fetched)
-    stored = materialize(duels)
-
-    def in_tasks(kernel: Kernel) -> np.ndarray:
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            vector = np.atleast_1d(sum(map(kernel, batches), 0.0))
-            yield pa.record_batch({"position": np.arange(len(vector)), "value": vector})
-
-        parts = stored.mapInArrow(partial_sums, "position bigint, value double")
-        total = parts.groupBy("position").agg(F.sum("value").alias("value"))
-        return total.toArrow().sort_by("position")["value"].to_numpy()
-
-    return in_tasks
-
-
-def _fit_log_ratings(total: SumOverDuels, regions: int) -> np.ndarray:
-    """Newton's method. A step is shortened to the length for which a logistic likelihood is sure to rise."""
-    ratings = np.zeros(regions)
-    for _ in range(MAX_NEWTON_STEPS):
-        step = _newton_step(total, ratings)
-        reach = 2 * np.abs(step).max(initial=0.0)
-        if reach < 1e-6:
-            return ratings + step
-        ratings = ratings + step * np.log1p(reach) / reach
-    raise ArithmeticError(f"the ratings did not settle in {MAX_NEWTON_STEPS} steps")
-
-
-def _newton_step(total: SumOverDuels, ratings: np.ndarray) -> np.ndarray:
-    """Solve for the step by preconditioned conjugate gradients, which needs no matrix of regions by regions."""
-    beats_rival = 1 / (1 + np.exp(-ratings))
-    rival_curvature = 2 * beats_rival * (1 - beats_rival)
-    surprise, curvature = np.split(total(partial(surprise_and_curvature, ratings=ratings)), 2)
-    residual, scale = surprise + 1 - 2 * beats_rival, curvature + rival_curvature
-
-    step, direction = np.zeros_like(ratings), residual / scale
-    error = initial_error = residual @ direction
-    for _ in range(4 * len(ratings)):
-        if error <= 1e-16 * initial_error:
-            break
-        response = total(partial(expected_gain, ratings=ratings, step=direction)) + rival_curvature * direction
-        length = error / (direction @ response)
-        step, residual = step + length * direction, residual - length * response
-        previous_error, error = error, residual @ (residual / scale)
-        direction = residual / scale + direction * error / previous_error
-    return step
+def _loss(duels: DataFrame, log_ratings: np.ndarray) -> Loss:
+    """The negative log likelihood of all duels, and of those with the rival, at the best common level."""
+    ratings = constant(log_ratings.tolist(), "array<double>")
+    odds = duels.withColumn("upset", 1 / (1 + F.exp(ratings[F.col("winner")] - ratings[F.col("loser")])))
+    sides = odds.selectExpr("wins", "upset", "stack(2, winner, -1, loser, 1) AS (number, side)")
+    totals = sides.groupBy("number").agg(
+        F.expr("sum(-wins * ifnull(log1p(-upset), double('-inf'))) / 2"),
+        F.expr("sum(side * wins * upset)"),
+        F.expr("sum(wins * upset * (1 - upset))"),
+    )
+    sums = np.zeros((len(log_ratings), 3))
+    for number, *values in totals.collect():
+        sums[number] = values
+
+    anchored = _anchored(log_ratings)
+    pull = np.tanh(anchored / 2)
+    value = sums[:, 0].sum() + (np.logaddexp(0, anchored) + np.logaddexp(0, -anchored)).sum()
+    return Loss(value, sums[:, 1] + pull, sums[:, 2] + (1 - pull**2) / 2)
+
+
+def _anchored(log_ratings: np.ndarray) -> np.ndarray:
+    """The ratings shifted to where the rival is expected to win half its duels.
+
+    No real duel depends on that level, so it is found here by bisection and costs the fit no passes.
+    """
+    low, high = -log_ratings.max(initial=0), -log_ratings.min(initial=0)
+    for _ in range(64):
+        middle = (low + high) / 2
+        low, high = (middle, high) if np.tanh((log_ratings + middle) / 2).sum() < 0 else (low, middle)
+    return log_ratings + low

@@ -7,10 +7,12 @@ from itertools import product
 import numpy as np
 import pytest
 
+from medalshift.operators import clustering
 from medalshift.operators.clustering import k_means
 from medalshift.queries import estimates
 from medalshift.queries.common_sql import STUDY
-from tests.support import assert_matches_sql, frame, rows, settings
+from medalshift.session import configured
+from tests.support import assert_matches_sql, frame, rows
 
 RATES = ["rate_pre", "rate_pivot", "rate_post"]
 TRAJECTORIES = f"""{STUDY}, pooled AS (
@@ -48,11 +50,17 @@ def test_few_distinct_points_get_a_cluster_each(spark):
 
 
 @pytest.mark.parametrize("scale", [1e-4, 1, 1e3])
-def test_condensing_many_points_keeps_a_lone_outlier(spark, scale):
+def test_a_lone_outlier_among_many_points_gets_its_own_cluster(spark, scale):
     random = np.random.default_rng(0)
-    planted = np.append(random.integers(3, size=3000), 3)
-    made = np.array([(0, 0, 0), (1, 0, 0), (0, 1, 1), (50, 0, 0)])[planted] + random.normal(0, 0.1, (3001, 3))
-    assert cost(*clustered(spark, made * scale, max_cells=256)) <= 1.01 * cost(made * scale, planted)
+    planted = np.append(random.integers(3, size=5000), 3)
+    made = np.array([(0, 0, 0), (1, 0, 0), (0, 1, 1), (50, 0, 0)])[planted] + random.normal(0, 0.1, (5001, 3))
+    assert cost(*clustered(spark, made * scale)) <= 1.01 * cost(made * scale, planted)
+
+
+def test_running_out_of_passes_is_reported(spark, monkeypatch, caplog):
+    monkeypatch.setattr(clustering, "MAX_PASSES", 1)
+    clustered(spark, np.random.default_rng(0).random((50, 3)))
+    assert "still improving" in caplog.text
 
 
 @pytest.mark.parametrize("data", ["medium_dir", "awkward_dir"])
@@ -61,5 +69,5 @@ def test_trajectories_are_clustered_alike_on_any_partitioning(spark, request, da
     result = estimates.trajectory_clusters(spark, data_dir)
     assert_matches_sql(result.drop("cluster"), TRAJECTORIES, data_dir)
     assert {row.cluster for row in result.collect()} == {0, 1, 2, 3}
-    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "5"}):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "5"}):
         assert sorted(rows(estimates.trajectory_clusters(spark, data_dir))) == sorted(rows(result))

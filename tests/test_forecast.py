@@ -57,3 +57,13 @@ def test_features_that_never_vary_or_separate_perfectly_do_no_harm(spark):
     ]
     for forecast in medal_chances(fact_frame(spark, results), 2002).collect():
         assert forecast.chance == pytest.approx(forecast.won, abs=0.1)
+
+
+def test_one_more_earlier_win_barely_moves_the_chances(spark):
+    def chances(wins: int) -> list[float]:
+        starts = [(1994 + number % 2 * 4, f"Event {number // 2}") for number in range(wins)] + [(2002, "Event 0")]
+        results = [(region, *start, place) for region, place in (("Always", 1), ("Never", 9)) for start in starts]
+        return [row.chance for row in medal_chances(fact_frame(spark, results), 2002).orderBy("region").collect()]
+
+    fewer, more = chances(69), chances(70)
+    assert fewer == pytest.approx(more, abs=0.01) and fewer[0] > 0.8 > 0.2 > fewer[1]

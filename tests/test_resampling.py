@@ -11,7 +11,8 @@ from medalshift.functions.kernels import deal_draws
 from medalshift.operators.resampling import bootstrap_growth, permutation_test
 from medalshift.queries import estimates
 from medalshift.queries.common_sql import STUDY
-from tests.support import assert_rows, frame, rows, run_sql, settings
+from medalshift.session import configured
+from tests.support import assert_rows, frame, rows, run_sql
 
 BLOC = "USSR/Ex-Soviet"
 COHORT = ["China", "Japan", "Malaysia", "South Korea", "Taiwan"]
@@ -96,5 +97,5 @@ def test_significance_agrees_with_shuffling_the_whole_pool(spark, medium_dir):
 @pytest.mark.parametrize("query", [estimates.growth_confidence, estimates.hypothesis_significance])
 def test_a_rerun_on_other_partitions_gives_identical_rows(spark, awkward_dir, query):
     first = sorted(rows(query(spark, awkward_dir)))
-    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "5"}):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "5"}):
         assert sorted(rows(query(spark, awkward_dir))) == first

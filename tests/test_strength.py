@@ -7,6 +7,7 @@ from itertools import permutations
 
 import pytest
 
+from medalshift.operators import strength as strength_module
 from medalshift.operators.strength import region_strength
 from medalshift.queries import estimates, storage_sql
 from tests.support import assert_rows, fact_frame, rows, run_sql
@@ -54,6 +55,13 @@ def test_ties_score_nothing_and_a_region_without_duels_is_average(spark):
     assert rated["Alone"] == pytest.approx((0, 0, 1.0))
 
 
-def test_the_fit_in_tasks_equals_the_local_one(spark):
-    fact = fact_frame(spark, RESULTS)
-    assert_rows(region_strength(fact, local_pair_limit=0), rows(region_strength(fact)))
+def test_the_fit_takes_few_passes_over_the_duels(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(strength_module, "MAX_PASSES", 30)
+    assert estimates.region_strength(spark, medium_dir).count() > 30
+
+
+def test_a_long_pecking_order_settles(spark):
+    results = [(f"R{rank + place}", 1988, f"{rank} {n}", place) for rank in range(8) for n in range(50) for place in (1, 2)]
+    rated = region_strength(fact_frame(spark, results)).orderBy("strength").collect()
+    assert [row.region for row in rated] == [f"R{number}" for number in range(9, 0, -1)]
+    assert rated[4].strength == pytest.approx(1)
