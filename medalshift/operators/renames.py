@@ -2,7 +2,8 @@
 
 Names that differ only in case, punctuation, accents or the spelling of a unit are one event. Beyond that, an
 event succeeds another if it first appears at the very edition from which the other is missing and their
-names agree. Events held side by side are never linked that way, however alike they sound.
+names agree. Events held side by side are never linked that way, however alike they sound and however few took
+part. A record at a lone edition, apart from the event's others, is overruled only by athletes who moved over.
 
 No two lists of names are compared pair by pair. Each name yields a few clues, and a clue proposes a link only
 if exactly one ending and one beginning event have it; a clue that fits more identifies nothing.
@@ -21,15 +22,16 @@ ACCENTED, UNACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüý",
 
 # Patterns and their replacements, applied in order to a lower-case name.
 SPELLING_RULES = (
-    (r"['’]|(?<=\d),(?=\d{3})", ""),
+    (r"['’]|(?<=\d),(?=\d{3})|(?<=[a-z])\p{M}+", ""),
     (r"(?<=\d)\s*(kilometres?|kilometers?|km)\b", "km"),
     (r"(?<=\d)\s*(metres?|meters?|m)\b", "m"),
     (r"(?<!\d)[./]|[./](?!\d)", " "),
-    (r"[^\p{L}\p{N}+./]+", " "),
+    (r"[^\p{L}\p{M}\p{N}+./]+", " "),
 )
 
-# An edition with less than this share of an event's rows at its fullest is a stray record, not a holding.
-STRAY_SHARE = 0.1
+# A word identifies an event if at most this share of all events have it, and it is not one of the usual formats.
+RARE_WORD_SHARE = 0.1
+FORMAT_WORDS = ("double", "doubles", "individual", "mixed", "open", "pairs", "relay", "single", "singles", "team")
 MAX_TYPO_EDITS = 2
 
 
@@ -43,7 +45,7 @@ def event_links(entries: DataFrame) -> DataFrame:
     """
     names = materialize(_names(entries))
     events = materialize(_events(names))
-    proposals = write_through(_proposals(_ends(events)))
+    proposals = write_through(_with_rare_words(_in_order(_proposals(_ends(events)), events), events))
     successions = materialize(_best_matches(_with_shared_athletes(proposals, entries)))
     return (
         names.join(events.select("spelling", "name"), "spelling")
@@ -54,8 +56,8 @@ def event_links(entries: DataFrame) -> DataFrame:
             "coalesce(latest, name) AS canonical_event",
             "IF(event = name, link, 'respelled') AS link",
             "IF(event = name, shared_athletes, NULL) AS shared_athletes",
-            "int(left(array_min(holdings.games), 4)) AS first_year",
-            "int(left(array_max(holdings.games), 4)) AS last_year",
+            "int(left(array_min(holdings), 4)) AS first_year",
+            "int(left(array_max(holdings), 4)) AS last_year",
             "entry_rows",
         )
     )
@@ -76,50 +78,59 @@ def plain_spelling(name: str) -> Column:
 
 
 def _names(entries: DataFrame) -> DataFrame:
-    """One row per name as written, with its ``holdings``: a count for each edition and spelling of the sport."""
+    """One row per name as written, with the editions of its ``holdings``."""
     counted = entries.where("event IS NOT NULL").groupBy("event", "sport", "games").agg(F.count("*").alias("rows"))
-    holding = F.when(has_edition(), F.struct("games", "rows"))
+    holding = F.when(has_edition(), F.col("games"))
     names = counted.groupBy("event").agg(
         F.sum("rows").alias("entry_rows"),
         F.max_by("sport", F.struct("rows", "sport")).alias("sport"),
-        F.collect_list(holding).alias("holdings"),
+        F.collect_set(holding).alias("holdings"),
     )
     return names.withColumn("spelling", F.replace(plain_spelling("event"), F.lit(" ")))
 
 
 def _events(names: DataFrame) -> DataFrame:
-    """One row per plain spelling, with its commonest ``name`` and the ``editions`` at which it was held."""
+    """One row per plain spelling, with its commonest ``name`` and all ``editions`` at which it was held.
+
+    Each edition comes with the ``previous`` and ``next`` of its season. The ``regular`` ones are those beside another
+    that the event was held at, or all of them if there are no such.
+    """
     per_edition = (
-        names.select("*", F.inline_outer("holdings"))
+        names.select("*", F.explode_outer("holdings").alias("games"))
         .groupBy("spelling", "games")
-        .agg(F.expr("max(struct(entry_rows, event, sport)) AS usual"), F.sum("rows").alias("rows"))
+        .agg(F.expr("max(struct(entry_rows, event, sport)) AS usual"))
+    )
+    in_season = Window.partitionBy(F.expr("substr(games, 6)")).orderBy("games")
+    calendar = (
+        names.select(F.explode("holdings").alias("games"))
+        .distinct()
+        .withColumns({"previous": F.lag("games").over(in_season), "next": F.lead("games").over(in_season)})
     )
-    events = per_edition.groupBy("spelling").agg(
+    # The edition pattern admits only 20,000 labels, which bounds the calendar.
+    events = per_edition.join(F.broadcast(calendar), "games", "left").groupBy("spelling").agg(
         F.max("usual").alias("usual"),
-        F.max("rows").alias("fullest"),
-        F.collect_list(F.struct("games", "rows")).alias("held"),
+        F.expr("collect_list(struct(games, previous, next)) FILTER (WHERE games IS NOT NULL) AS editions"),
     )
-    editions = f"filter(held, it -> it.rows >= {STRAY_SHARE} * fullest).games"
-    return events.selectExpr("spelling", "usual.event AS name", "usual.sport", f"{editions} AS editions")
+    adjoining = "filter(editions, it -> arrays_overlap(editions.games, array(it.previous, it.next)))"
+    regular = f"IF(size({adjoining}) > 0, {adjoining}, editions) AS regular"
+    return events.selectExpr("spelling", "usual.event AS name", "usual.sport", "editions", regular)
 
 
 def _ends(events: DataFrame) -> DataFrame:
-    """A row on the ``old`` side for each event that ended early, and on the ``new`` for each that began late.
+    """Rows on the ``old`` side for each event that ended early, and on the ``new`` for each that began late.
 
-    ``games`` is its last or first edition, and ``handover`` the first without it or with it.
+    ``games`` is its last or first edition, of all or of the regular ones, and ``handover`` the first without it or
+    with it.
     """
-    in_season = Window.partitionBy(F.expr("substr(games, 6)")).orderBy("games")
-    calendar = (
-        events.select(F.explode("editions").alias("games"))
-        .distinct()
-        .withColumns({"previous": F.lag("games").over(in_season), "next": F.lead("games").over(in_season)})
-    )
-    ends = events.selectExpr(
-        "name", "sport", "stack(2, 'old', array_max(editions), 'new', array_min(editions)) AS (side, games)"
+    sides = events.selectExpr(
+        "name",
+        "sport",
+        """stack(2, 'old', array(array_max(editions), array_max(regular)),
+                    'new', array(array_min(editions), array_min(regular))) AS (side, ends)""",
     )
+    ends = sides.select("name", "sport", "side", F.inline(F.array_distinct("ends")))
     handover = F.expr("CASE WHEN side = 'old' THEN next WHEN previous IS NOT NULL THEN games END")
-    # The edition pattern admits only 20,000 labels, which bounds the calendar.
-    return ends.join(F.broadcast(calendar), "games").withColumn("handover", handover).where("handover IS NOT NULL")
+    return ends.withColumn("handover", handover).where("handover IS NOT NULL")
 
 
 def _proposals(ends: DataFrame) -> DataFrame:
@@ -157,10 +168,31 @@ def _proposals(ends: DataFrame) -> DataFrame:
     return (
         shared.where(f"old <> new AND (link <> 'respelled' OR levenshtein(old, new, {MAX_TYPO_EDITS}) >= 0)")
         .groupBy("old", "new", "last_held", "handover")
-        .agg(F.expr("min_by(link, struct(-agreement, link)) AS link"), F.max("agreement").alias("agreement"))
+        .agg(F.expr("min_by(struct(link, agreement, clue), struct(-agreement, link, clue)) AS best"))
+        .select("old", "new", "last_held", "handover", "best.*")
     )
 
 
+def _in_order(proposals: DataFrame, events: DataFrame) -> DataFrame:
+    """The proposals whose regular editions follow each other. ``is_clean`` says whether all their editions do."""
+    spans = events.selectExpr("name", "editions.games AS editions", "regular.games AS regular")
+    for side in ("old", "new"):
+        proposals = proposals.join(spans.toDF(side, f"{side}_editions", f"{side}_regular"), side)
+    ordered = proposals.where("array_max(old_regular) < array_min(new_regular)")
+    marked = ordered.withColumn("is_clean", F.expr("array_max(old_editions) < array_min(new_editions)"))
+    return marked.drop("old_editions", "old_regular", "new_editions", "new_regular")
+
+
+def _with_rare_words(proposals: DataFrame, events: DataFrame) -> DataFrame:
+    """In place of the ``clue``, whether the words on which the two names agree include a rare one."""
+    words = events.select(F.explode(F.array_distinct(F.split(plain_spelling("name"), " "))).alias("word"))
+    counted = words.where(~F.col("word").isin(*FORMAT_WORDS)).groupBy("word").count()
+    rare = counted.where(F.col("count") <= RARE_WORD_SHARE * events.count())
+    agreed = proposals.withColumn("word", F.expr("explode_outer(slice(reverse(split(clue, ' ')), 1, agreement))"))
+    grouped = agreed.join(rare, "word", "left").groupBy(*proposals.drop("clue").columns)
+    return grouped.agg(F.expr("count(count) > 0 AS has_rare_word"))
+
+
 def _only_name(side: str) -> Column:
     name = f"IF(side = '{side}', name, NULL)"
     return F.expr(f"IF(min({name}) = max({name}), min({name}), NULL) AS {side}")
@@ -185,7 +217,9 @@ def _best_matches(proposals: DataFrame) -> DataFrame:
     places = {
         f"{side}_place": F.row_number().over(Window.partitionBy(side).orderBy(*evidence)) for side in ("old", "new")
     }
-    supported = proposals.where("agreement > 0 OR shared_athletes > 0")
+    supported = proposals.where(
+        "shared_athletes > 0 OR is_clean AND agreement > 0 AND (link <> 'renamed' OR has_rare_word)"
+    )
     return supported.withColumns(places).where("old_place = 1 AND new_place = 1").drop(*places)
 
 

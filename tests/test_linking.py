@@ -11,8 +11,9 @@ from medalshift.operators.graph import connected_components
 from medalshift.operators.lineage import committee_families
 from medalshift.operators.renames import event_links
 from medalshift.queries import growth, linking
+from medalshift.session import configured
 from tests import datasets
-from tests.support import assert_rows, entries_frame, entry, frame, run_sql, settings
+from tests.support import assert_matches_sql, assert_rows, entries_frame, entry, frame
 
 YEARS = (1972, 1976, 1980, 1984, 1988, 1992)
 
@@ -26,8 +27,8 @@ def test_long_chains_are_resolved_when_no_task_sees_much_of_them(spark):
     chains = [nodes[:200], nodes[200:298], nodes[298:]]
     links = [link for chain in chains for link in pairwise(chain)] + [(5000, 5000), (nodes[0], None)]
     fragmented = {"spark.sql.adaptive.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "5"}
-    with settings(spark, fragmented):
-        components = connected_components(frame(spark, "a int, b int", links))
+    with configured(spark, fragmented):
+        components = connected_components(frame(spark, "a int, b int", links), edges_per_task=20)
     assert_rows(components, [(node, min(chain)) for chain in chains for node in chain if node != min(chain)])
 
 
@@ -97,10 +98,35 @@ def test_other_categories_overlapping_events_and_ambiguous_successors_stay_apart
     assert len(links) == 8
 
 
-def test_every_event_replaced_at_the_pivot_year_is_found(spark, medium_dir):
-    ended = "SELECT event FROM entries GROUP BY event HAVING max(games[:4]) = '1984' AND count(*) > 20"
+def test_every_event_replaced_at_the_pivot_year_is_found_with_its_successor(spark, medium_dir):
+    # In these tables a replacement keeps the four words of sport, category and name that its forerunner began with.
+    replaced = """
+        WITH spans AS (
+            SELECT event, string_split(event, ' ')[:4] AS stem, min(games[:4]) AS began, max(games[:4]) AS ended
+            FROM entries GROUP BY event HAVING count(*) > 20
+        )
+        SELECT old.event, new.event AS canonical_event
+        FROM spans AS old LEFT JOIN spans AS new ON new.stem = old.stem AND new.began = '1988' WHERE old.ended = '1984'"""
     successions = linking.match_renamed_events(spark, medium_dir).where("link <> 'respelled'")
-    assert_rows(successions.select("event"), [(name,) for name in run_sql(ended, medium_dir)["event"].to_pylist()])
+    assert_matches_sql(successions.select("event", "canonical_event"), replaced, medium_dir)
+
+
+def test_all_planted_renamings_and_no_decoys_are_linked(spark):
+    names = [f"{first}{second}dal" for first in "BKMST" for second in "aeiou"]
+    planted = [(f"Ice Racing Open {name} Dash", f"Ice Racing Open {name} Knockout") for name in names]
+    programme = [row for old, new in planted for row in held(old, YEARS[:3]) + held(new, YEARS[3:])]
+    decoys = [
+        *held("Ice Racing Men's Team Jump", YEARS[:3], [1, 2]),
+        *held("Ice Racing Men's Team Sprint", YEARS[3:], [3, 4]),
+        *held("Ice Racing Youth Dash Uphill", YEARS[:2]),
+        *held("Ice Racing Youth Dash Backwards", YEARS[2:]),
+        *held("Ice Racing Women's 5 km", YEARS[:3], range(100, 140)),
+        *held("Ice Racing Women's 5 km", YEARS[3:], [100]),
+        *held("Ice Racing Women's 30 km", YEARS[3:], range(100, 140)),
+        *held("Ice Racing Open कल", YEARS),
+        *held("Ice Racing Open काल", YEARS),
+    ]
+    assert_rows(event_links(entries_frame(spark, programme + decoys)).select("event", "canonical_event"), planted)
 
 
 def test_a_linked_event_stays_in_the_panel(spark, tmp_path):
