@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from medalshift.queries.common import entry_files, region_files
-from medalshift.sources.csv_files import ENTRY_FILE, REGION_FILE, infer_csv, read_csv, write_csv
+from medalshift.sources.csv_files import ENTRY_FILE, MULTILINE, REGION_FILE, infer_csv, read_any_csv, read_csv, write_csv
 from medalshift.sources.inputs import read_table
 from medalshift.sources.scratch import new_folder
 from medalshift.sources.warehouse import register
@@ -25,4 +25,14 @@ def csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries exported as CSV and read back whole with inferred types; ``exported_entries`` in SQL."""
     folder = new_folder(spark, "exported_entries")
     write_csv(read_table(spark, data_dir, "entries"), folder, ENTRY_FILE)
-    return register(infer_csv(spark, folder, ENTRY_FILE, multiLine=True, lineSep="\n"), "exported_entries")
+    return register(infer_csv(spark, folder, ENTRY_FILE, **MULTILINE), "exported_entries")
+
+
+def csv_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correction feed exported as CSV and read back without a layout; ``exported_updates`` in SQL."""
+    updates, folder = read_table(spark, data_dir, "entry_updates"), new_folder(spark, "exported_updates")
+    write_csv(updates.select(*sorted(updates.columns)), folder)
+    found = read_any_csv(spark, folder, **MULTILINE)
+    # Inference picks the narrowest type that holds a column's values, and text for a column that has none.
+    widened = found.select(*[found[field.name].cast(field.dataType) for field in updates.schema])
+    return register(widened, "exported_updates")

@@ -10,3 +10,9 @@ CSV_INFERRED = """
 SELECT athlete_id, nullif(athlete_name, '') AS athlete_name, nullif(noc, '') AS noc, nullif(games, '') AS games,
        year, nullif(sport, '') AS sport, nullif(event, '') AS event, nullif(medal, '') AS medal
 FROM entries"""
+
+CSV_ALL_COLUMNS = """
+SELECT update_id, nullif(kind, '') AS kind, athlete_id, nullif(athlete_name, '') AS athlete_name,
+       nullif(noc, '') AS noc, nullif(games, '') AS games, year, nullif(sport, '') AS sport,
+       nullif(event, '') AS event, nullif(medal, '') AS medal, decided_at, sent_at
+FROM entry_updates"""

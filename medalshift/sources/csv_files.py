@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
-from medalshift.functions.columns import all_of, whole_number
+from medalshift.functions.columns import whole_number
 from medalshift.sources.inputs import BYTES_PER_BATCH
 
 # Two quotes inside a quoted field mean one. By default Spark expects a backslash, and drops NUL characters.
 QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+MULTILINE = {"multiLine": True, "lineSep": "\n"}
+LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+MAX_HEADER_FORMS = 100
+
+# A time of day followed by anything, which can only be its zone.
+ZONED = r"\d:[\d:.]++\s*+\S"
+
 # How the name of a folder starts whose parts together are one file.
 FILE_FOLDER_PREFIX = "file_name="
 
@@ -50,14 +58,16 @@ def header_line(layout: Layout, delimiter: str = ",") -> str:
 def read_csv(
     spark: SparkSession, path: str | list[str], layout: Layout, delimiter: str = ",", header: bool = True
 ) -> DataFrame:
-    """Read files with one record per line into the declared layout, by position and in one splittable pass.
+    """Read files with one record per line into the declared layout, by position and in splittable blocks.
 
     Damage never loses a line: missing fields are null, surplus ones are dropped and a number that is not
-    one becomes null. Blank lines give no row, nor does a header repeated inside a concatenated file. A file
-    that starts with another header fails the read, as all of its fields would be misread; see ``infer_csv``.
+    one becomes null. Only lines that are empty, all spaces or exactly a header give no row. A line ends at a line
+    feed, with or without a carriage return before it. With ``header``, the first block of every file is looked at
+    beforehand, and one that starts with another header is refused, as all its fields would be misread; see
+    ``infer_csv``.
     """
-    text = spark.read.options(**_line_options(delimiter, header)).csv(path, _as_text(layout), enforceSchema=False)
-    return _typed(text, layout, header)
+    text = spark.read.text(path, **LINE_OPTIONS)
+    return _typed(_records(text, _headers(text, layout, delimiter) if header else [], delimiter), layout)
 
 
 def stream_csv(
@@ -68,9 +78,38 @@ def stream_csv(
     header: bool = True,
     bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
-    """Like ``read_csv``, as a stream of the files that arrive in ``path``."""
-    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, **_line_options(delimiter, header))
-    return _typed(reader.csv(path, _as_text(layout), enforceSchema=False), layout, header)
+    """Like ``read_csv``, as a stream of the files that arrive in ``path``.
+
+    A stream cannot tell which line of a file is the first, so it fails at any line that has all the headings but
+    in other places.
+    """
+    text = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch).text(path, **LINE_OPTIONS)
+    records = _records(text, [header_line(layout, delimiter)] if header else [], delimiter)
+    return _typed(records.where(_is_no_other_header(layout)) if header else records, layout)
+
+
+def read_any_csv(
+    spark: SparkSession,
+    path: str | list[str],
+    delimiter: str = ",",
+    header: bool = True,
+    infer_types: bool = True,
+    **options: str | bool,
+) -> DataFrame:
+    """Read files of any one layout with all their columns, named by the header or else ``_c0``, ``_c1`` and so on.
+
+    Types are inferred from all of the content, and times without a zone stay without one. With ``infer_types`` off
+    every column is text, which saves a pass. ``options`` go to Spark's CSV reader.
+    """
+    reader = spark.read.options(**{**_line_options(delimiter, header), **options})
+    schema = reader.csv(path, inferSchema=infer_types).schema
+    times = [field for field in schema if field.dataType == TimestampType()]
+    if times:
+        as_text = reader.csv(path, StructType([StructField(name, StringType()) for name in schema.names]))
+        values = [as_text[f"`{field.name.replace('`', '``')}`"] for field in times]
+        for field, has_zone in zip(times, as_text.agg(*[F.bool_or(value.rlike(ZONED)) for value in values]).first()):
+            field.dataType = TimestampType() if has_zone else TimestampNTZType()
+    return reader.csv(path, schema, enforceSchema=False)
 
 
 def infer_csv(
@@ -116,14 +155,16 @@ class CsvFormat(NamedTuple):
 PLAIN_CSV = CsvFormat()
 
 
-def write_csv(rows: DataFrame, path: str, layout: Layout, delimiter: str = ",") -> None:
-    """Write ``rows`` to a new folder of files with headers, keeping spaces, quotes and line breaks.
+def write_csv(rows: DataFrame, path: str, layout: Layout | None = None, delimiter: str = ",") -> None:
+    """Write ``rows`` to a new folder of files with headers, keeping spaces, quotes, line breaks and microseconds.
 
-    Values with line breaks must be read back with ``multiLine=True`` and ``lineSep="\\n"``.
+    Without a ``layout`` all columns are written under their own names. Values with line breaks must be read back
+    with the options ``MULTILINE``.
     """
-    headed = rows.select(*[field.name for field in layout]).toDF(*[field.heading for field in layout])
-    writer = headed.write.options(**QUOTING, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    writer.csv(path, sep=delimiter, header=True, lineSep="\n")
+    if layout:
+        rows = rows.select(*[field.name for field in layout]).toDF(*[field.heading for field in layout])
+    writer = rows.write.options(**QUOTING, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path, sep=delimiter, header=True, lineSep="\n")
 
 
 def unpack_lines(lines: DataFrame, path: str, layout: Layout) -> None:
@@ -135,7 +176,7 @@ def unpack_lines(lines: DataFrame, path: str, layout: Layout) -> None:
     header = header_line(layout)
     body = lines.where(F.col("line") != header).select("file_name", F.col("line").alias(header))
     # The lines are CSV already. With a line break as its only special character, the writer finds nothing in
-    # them to quote or escape.
+    # them to escape. It does quote a line with a carriage return, which only puts blank lines around it.
     verbatim = {
         "sep": "\n",
         "quote": "\n",
@@ -151,13 +192,55 @@ def _line_options(delimiter: str, header: bool) -> dict[str, str | bool]:
     return {**QUOTING, "sep": delimiter, "header": header, "mode": "PERMISSIVE", "recursiveFileLookup": True}
 
 
-def _as_text(layout: Layout) -> StructType:
-    return StructType([StructField(field.heading, StringType()) for field in layout])
+def _line() -> Column:
+    return F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line")
+
+
+def _headers(text: DataFrame, layout: Layout, delimiter: str) -> list[str]:
+    """The ways in which the files write the header, be it quoted, in another case or with further columns."""
+    lines = text.where("_metadata.file_block_start = 0").select("_metadata.file_path", _line())
+    numbered = lines.where("trim(line) != ''").withColumn("number", F.monotonically_increasing_id())
+    # One number per file is far cheaper to aggregate than its text, and only a header has to be told by its text.
+    could_be_header = F.lower("line").contains(layout[-1].heading.lower())
+    candidates = numbered.groupBy("file_path", F.when(could_be_header, F.col("line")).alias("line")).min("number")
+    firsts = candidates.groupBy("file_path").agg(F.min_by("line", "min(number)").alias("line"))
+    found = firsts.groupBy("line").agg(F.min("file_path")).take(MAX_HEADER_FORMS + 1)
+
+    headings = [field.heading.lower() for field in layout]
+    for line, file in found:
+        fits = [name.strip('"') for name in (line or "").lower().split(delimiter)][: len(layout)] == headings
+        if not fits or len(found) > MAX_HEADER_FORMS:
+            raise ValueError(f"the header does not conform to {header_line(layout, delimiter)!r} in {file}")
+    return [header_line(layout, delimiter), *[line for line, _ in found]]
+
+
+def _records(text: DataFrame, headers: list[str], delimiter: str) -> DataFrame:
+    """The ``fields`` of every line that is a record, still in their quotes."""
+    separator = re.escape(delimiter)
+    unquoted = f"[^{separator}]*+" if len(delimiter) == 1 else ".*?"
+    field = F.lit(f'(?s)((?:"[^"]*+")++|{unquoted}){separator}')
+    lines = text.select(_line()).where((F.trim("line") != "") & ~F.col("line").isin(headers))
+    # Unlike a projection, a generator keeps a later filter from splitting the line a second time.
+    fields = F.explode(F.array(F.regexp_extract_all(F.concat("line", F.lit(delimiter)), field, 1)))
+    return lines.select(fields.alias("fields"))
+
+
+def _unquoted(field: str) -> str:
+    return f"""IF(startswith({field}, '"') AND endswith({field}, '"'),
+                  replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+
+
+def _is_no_other_header(layout: Layout) -> Column:
+    """True, unless the fields are the headings in other places, where it fails the job."""
+    headings = F.lit([field.heading.lower() for field in layout])
+    names = F.expr(f"transform(fields, field -> lower({_unquoted('field')}))")
+    is_other = (F.size(F.array_except(headings, names)) == 0) & (F.slice(names, 1, len(layout)) != headings)
+    problem = F.raise_error(f"a header does not conform to {header_line(layout)!r}")
+    could_be_header = F.lower(F.array_join("fields", "")).contains(layout[-1].heading.lower())
+    return F.when(could_be_header & is_other, problem).otherwise(True)
 
 
-def _typed(headed: DataFrame, layout: Layout, header: bool) -> DataFrame:
-    text = headed.toDF(*[field.name for field in layout])
-    if header:
-        text = text.where(~all_of(*[F.col(field.name).eqNullSafe(field.heading) for field in layout]))
-    numbers = [field for field in layout if field.data_type != "string"]
-    return text.withColumns({field.name: whole_number(field.name, field.data_type) for field in numbers})
+def _typed(records: DataFrame, layout: Layout) -> DataFrame:
+    values = [f"nullif({_unquoted(f'get(fields, {place})')}, '') AS {field.name}" for place, field in enumerate(layout)]
+    numbers = {field.name: whole_number(field.name, field.data_type) for field in layout if field.data_type != "string"}
+    return records.selectExpr(*values).withColumns(numbers)

@@ -69,6 +69,10 @@ DAMAGED_LINES = [
     "",
     "   ",
     ENTRY_HEADER,
+    "\t",
+    '"ID","Name","NOC","Games","Year","Sport","Event","Medal"',
+    f"{ENTRY_HEADER},Extra",
+    '6,"Carriage\rreturn",NOR,1988 Winter,1988,Skating,Sprint,Gold',
     ",,,,,,,",
     ",",
     "7",
@@ -88,6 +92,7 @@ DAMAGED_LINES = [
     '\0,"Control\0, \uffff",NOR,1988 Winter,1988,Skating,\tSprint,\u2028',
 ]
 REGION_LINES = ["URS,Russia", "JPN,Japan", "JPN,Japan", "CHN,", "007,NA", "NOR", "", 'UKR,"A, ""B""",note']
+REGION_LINES += ["\t", '"NOC","region"', "NOC,region,notes", 'X1,"Carriage\rreturn"']
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:

@@ -3,14 +3,26 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import datetime
 
 import pytest
-from py4j.protocol import Py4JJavaError
-
-from medalshift.sources.csv_files import ENTRY_FILE, REGION_FILE, infer_csv, read_csv, unpack_lines, write_csv
+from pyspark.errors import StreamingQueryException
+
+from medalshift.queries import loading
+from medalshift.session import configured
+from medalshift.sources.csv_files import (
+    ENTRY_FILE,
+    REGION_FILE,
+    infer_csv,
+    read_any_csv,
+    read_csv,
+    stream_csv,
+    unpack_lines,
+    write_csv,
+)
 from medalshift.sources.inputs import ENTRY_TYPES
 from tests.datasets import DAMAGED_LINES, ENTRY_HEADER
-from tests.support import assert_rows, entries_frame, entry, frame
+from tests.support import assert_rows, entries_frame, entry, frame, rows
 
 
 def file_with(tmp_path, *lines: str, ending: str = "\n") -> str:
@@ -43,10 +55,60 @@ def test_delimiter_header_and_line_ending_can_differ(spark, tmp_path):
     assert_rows(regions, [("007", "Bond, the"), ("NOC", "region")])
 
 
-def test_a_file_with_other_columns_is_not_misread_by_position(spark, tmp_path):
-    path = file_with(tmp_path, "region,NOC", "Norway,NOR")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        read_csv(spark, path, REGION_FILE).collect()
+def streamed(spark, tmp_path):
+    writer = stream_csv(spark, f"{tmp_path}/*.csv", REGION_FILE).writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{tmp_path}/out")
+
+
+def test_only_blank_lines_and_the_header_itself_give_no_row_in_batch_or_stream(spark, tmp_path):
+    path = file_with(tmp_path, "NOC,region", "\t", '"NOC","region"', "NOC,region,notes", 'A,"B\rC"', " ", "NOC,region")
+    expected = [("\t", None), ("NOC", "region"), ("NOC", "region"), ("A", "B\rC")]
+    assert_rows(read_csv(spark, path, REGION_FILE), expected)
+    assert_rows(streamed(spark, tmp_path), expected)
+
+
+def test_a_file_may_write_its_own_header_in_quotes_or_another_case(spark, tmp_path):
+    path = file_with(tmp_path, '\N{BYTE ORDER MARK}"noc","Region","notes"', "NOR,Norway,", ending="\r\n")
+    assert_rows(read_csv(spark, path, REGION_FILE), [("NOR", "Norway")])
+
+
+@pytest.mark.parametrize("first_line", ["region,NOC", "code,country"])
+def test_a_file_with_other_columns_is_not_misread_by_position(spark, tmp_path, first_line):
+    with pytest.raises(ValueError, match="header does not conform"):
+        read_csv(spark, file_with(tmp_path, first_line, "NOC,region", "Norway,NOR"), REGION_FILE)
+
+
+def test_a_stream_stops_at_a_file_with_its_columns_in_another_order(spark, tmp_path):
+    file_with(tmp_path, "region,NOC", "Norway,NOR")
+    with pytest.raises(StreamingQueryException, match="header does not conform"):
+        streamed(spark, tmp_path)
+
+
+def test_any_layout_is_read_with_inferred_types_or_as_text(spark, tmp_path):
+    lines = ["big;local.time;zoned;note", "5000000000;2024-03-10T02:30:00.000001;2024-03-10T02:30:00Z;NA", "7;;;007"]
+    path = file_with(tmp_path, *lines)
+    with configured(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        found = read_any_csv(spark, path, delimiter=";")
+        assert [kind for _, kind in found.dtypes] == ["bigint", "timestamp_ntz", "timestamp", "string"]
+        assert_rows(found.drop("zoned"), [(5_000_000_000, datetime(2024, 3, 10, 2, 30, 0, 1), "NA"), (7, None, "007")])
+    as_text = read_any_csv(spark, path, delimiter=";", header=False, infer_types=False)
+    assert_rows(as_text, [tuple(field or None for field in line.split(";")) for line in lines])
+
+
+@pytest.mark.parametrize(
+    ("query", "name"),
+    [
+        (loading.load_entries_csv, "delivered_entries"),
+        (loading.csv_strings, "delivered_regions"),
+        (loading.csv_inferred, "exported_entries"),
+        (loading.csv_all_columns, "exported_updates"),
+    ],
+)
+def test_what_was_loaded_can_be_queried_by_name(spark, awkward_dir, query, name):
+    spark.catalog.dropTempView(name)
+    loaded = rows(query(spark, awkward_dir))
+    assert_rows(spark.sql(f"SELECT * FROM {name}"), loaded)
 
 
 def test_inference_finds_columns_by_heading_among_others(spark, tmp_path):
@@ -69,7 +131,7 @@ def test_text_that_looks_like_numbers_or_dates_survives_inference(spark, tmp_pat
 def test_unpacked_parts_hold_the_archived_lines_verbatim_under_a_header(spark, tmp_path):
     archive = frame(spark, "file_name string, line string", [("a.csv", line) for line in DAMAGED_LINES])
     unpack_lines(archive, str(tmp_path / "out"), ENTRY_FILE)
-    parts = [path.read_text("utf-8").split("\n")[:-1] for path in tmp_path.glob("out/file_name=a.csv/*.csv")]
+    parts = [path.read_bytes().decode().split("\n")[:-1] for path in tmp_path.glob("out/file_name=a.csv/*.csv")]
     assert {lines[0] for lines in parts} == {ENTRY_HEADER}
-    written = Counter(line for lines in parts for line in lines[1:])
+    written = Counter(line for lines in parts for line in lines[1:] if line)
     assert written == Counter(line for line in DAMAGED_LINES if line not in ("", ENTRY_HEADER))
