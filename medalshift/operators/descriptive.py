@@ -23,18 +23,19 @@ def medal_totals(fact: DataFrame, by: Sequence[str] = ("region",)) -> DataFrame:
     return fact.where(medal_count() > 0).groupBy(*by).agg(*sums).withColumn("total_medals", medal_count())
 
 
-def leaderboard(fact: DataFrame, by: Sequence[str] = ("region",)) -> DataFrame:
-    """Groups with at least one medal, the most successful first."""
-    return medal_totals(fact, by).select(*by, "total_medals").orderBy(F.desc("total_medals"))
+def leaderboard(medals: DataFrame, by: Sequence[str] = ("region",)) -> DataFrame:
+    """Groups with at least one medal, the most successful first, from rows or totals with a ``medals`` column."""
+    totals = medals.where("medals > 0").groupBy(*by).agg(F.sum("medals").alias("total_medals"))
+    return totals.orderBy(F.desc("total_medals"))
 
 
-def top_regions_by_year(fact: DataFrame, k: int = DEFAULTS.top_regions) -> DataFrame:
-    """Yearly medals of the ``k`` leading regions, including years they entered without winning.
+def top_regions_by_year(medals: DataFrame, k: int = DEFAULTS.top_regions) -> DataFrame:
+    """Yearly ``medals`` of the ``k`` leading regions, including years they entered without winning.
 
     The null region can take one of the places but is not shown. Each region carries its few yearly totals
-    through the ranking, which saves scanning the fact again for the leaders.
+    through the ranking, which saves a second scan for the leaders.
     """
-    yearly = fact.groupBy("region", "year").agg(F.sum(medal_count()).alias("total_medals"))
+    yearly = medals.groupBy("region", "year").agg(F.sum("medals").alias("total_medals"))
     regions = yearly.groupBy("region").agg(
         F.sum("total_medals").alias("overall"),
         F.collect_list(F.struct("year", "total_medals")).alias("years"),
@@ -127,3 +128,25 @@ def edition_medal_table(fact: DataFrame) -> DataFrame:
     standing = Window.partitionBy("year").orderBy(*[F.desc(colour) for colour in COLOURS])
     table = medal_totals(awards, ["year", "region"])
     return table.select("year", "region", *COLOURS, F.rank().over(standing).alias("place"))
+
+
+def athlete_turnover(fact: DataFrame) -> DataFrame:
+    """Each region's athletes of each year by where they last appeared, and how many of them do not come back to it.
+
+    They are ``debutants`` without an earlier year, ``returners`` if they were with this region in their latest
+    earlier year, and else ``arrivals``. Entries are first reduced to distinct appearances, so an athlete's window
+    holds a row per region and year at most.
+    """
+    appearances = fact.select("athlete_id", "region", "year").dropna().distinct()
+    numbered = appearances.withColumn("number", F.dense_rank().over(Window.partitionBy("athlete_id").orderBy("year")))
+    with_region = Window.partitionBy("athlete_id", "region").orderBy("year")
+    followed = numbered.withColumns(
+        {"previous": F.lag("number").over(with_region), "following": F.lead("number").over(with_region)}
+    )
+    return followed.groupBy("region", "year").agg(
+        F.expr("count(*) AS athletes"),
+        F.expr("count_if(number = 1) AS debutants"),
+        F.expr("count_if(previous = number - 1) AS returners"),
+        F.expr("count_if(number > 1 AND previous IS DISTINCT FROM number - 1) AS arrivals"),
+        F.expr("count_if(following IS NULL) AS leavers"),
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from medalshift.config import DEFAULTS, PERIODS, EditionCounts, Weights
 from medalshift.functions.columns import baseline, gain, period_of, ratio
 from medalshift.operators.panel import PANEL_MEASURES, RATES, medal_rates, named, side_by_side
-from medalshift.operators.relational import sum_by
+from medalshift.operators.relational import keep_members, sum_by
 from medalshift.operators.teams import per_team
 
 
@@ -104,11 +104,16 @@ def team_adjusted_growth(
     team_sizes: DataFrame,
     counts: EditionCounts = DEFAULTS.edition_counts,
     weights: Weights = DEFAULTS.weights,
+    by: Sequence[str] = ("region", "sport"),
+    members: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Growth in medals per edition for each region and sport, with a team's win counted about once."""
-    averages = side_by_side(per_team(totals, team_sizes), ["region", "sport"], ["medals"]).select(
-        "region",
-        "sport",
+    """Growth in medals per edition for each group, with a team's win counted about once.
+
+    With ``members`` only those regions count, and with an empty ``by`` they are pooled in one row.
+    """
+    chosen = totals if members is None else keep_members(totals, "region", members)
+    averages = side_by_side(per_team(chosen, team_sizes), by, ["medals"]).select(
+        *by,
         (F.zeroifnull("medals_pre") / counts.pre).alias("avg_pre"),
         F.zeroifnull("medals_pivot").alias("avg_pivot"),
         (F.zeroifnull("medals_post") / counts.post).alias("avg_post"),
@@ -116,6 +121,51 @@ def team_adjusted_growth(
     return averages.withColumn("growth", gain("avg", weights))
 
 
+def growth_by_level(
+    adjusted: DataFrame,
+    bloc_label: str = DEFAULTS.bloc_label,
+    cohort: Sequence[str] = DEFAULTS.cohort,
+    weights: Weights = DEFAULTS.weights,
+) -> DataFrame:
+    """Rank ``team_adjusted_growth`` per ``region``, per ``group`` of regions, and per ``group_sport``.
+
+    ``level`` tells a column that is pooled from one that is null in the data. Every level adds up to the same.
+    """
+    grouped = adjusted.withColumn("region_group", region_group(bloc_label, cohort))
+    levels = [["region_group", "region"], ["region_group"], ["region_group", "sport"]]
+    totals = grouped.groupingSets(levels, "region_group", "region", "sport").agg(
+        F.expr("CASE grouping_id() WHEN 1 THEN 'region' WHEN 2 THEN 'group_sport' ELSE 'group' END AS level"),
+        *[F.sum(f"avg_{period}").alias(f"avg_{period}") for period in PERIODS],
+    )
+    ranked = totals.select("level", *totals.drop("level").columns, gain("avg", weights).alias("growth"))
+    return ranked.orderBy("level", F.desc("growth"))
+
+
+def change_sources(
+    totals: DataFrame, counts: EditionCounts = DEFAULTS.edition_counts, weights: Weights = DEFAULTS.weights
+) -> DataFrame:
+    """Split each region's change in medals per edition into four parts that add up to it.
+
+    In an event that it entered both earlier and later, more entries at the earlier rate are ``from_participation``
+    and the change of rate is ``from_success``. The whole change of any other event is that of one left or taken up.
+    """
+    events = side_by_side(named(totals), ["region", "event"]).fillna(0, PANEL_MEASURES)
+    (medals_before, medals_after), (entries_before, entries_after) = (
+        (baseline(F.col(f"{name}_pre") / counts.pre, f"{name}_pivot", weights), F.col(f"{name}_post") / counts.post)
+        for name in ("medals", "entries")
+    )
+    change, rate_before = medals_after - medals_before, ratio(medals_before, entries_before)
+    is_left, is_kept = entries_after == 0, (entries_before > 0) & (entries_after > 0)
+    parts = {
+        "medal_change": change,
+        "from_participation": F.when(is_kept, (entries_after - entries_before) * rate_before),
+        "from_success": F.when(is_kept, medals_after - entries_after * rate_before),
+        "from_events_taken_up": F.when(~is_kept & ~is_left, change),
+        "from_events_left": F.when(is_left, change),
+    }
+    return events.groupBy("region").agg(*[F.zeroifnull(F.sum(part)).alias(name) for name, part in parts.items()])
+
+
 def athlete_growth(
     region_years: DataFrame,
     pivot_year: int = DEFAULTS.pivot_year,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from medalshift.config import DEFAULTS, PERIODS, StudyConfig
 from medalshift.operators import descriptive, growth, panel, regression, teams
-from medalshift.operators.fact import build_fact
+from medalshift.operators.fact import build_fact, entry_medals
 from medalshift.operators.relational import keep_members, sum_by
 from medalshift.sources.inputs import read_table
 from medalshift.sources.team_sizes import literal_team_sizes
@@ -100,11 +100,11 @@ class Study:
 
     def medal_leaderboard(self) -> DataFrame:
         """Regions by total medals."""
-        return descriptive.leaderboard(self.fact)
+        return descriptive.leaderboard(self._yearly_medals())
 
     def top_regions_by_year(self) -> DataFrame:
         """Yearly medals of the leading regions."""
-        return descriptive.top_regions_by_year(self.fact, self.config.top_regions)
+        return descriptive.top_regions_by_year(self._yearly_medals(), self.config.top_regions)
 
     def athlete_snapshot_change(self) -> DataFrame:
         """Each region's athletes in the snapshot years."""
@@ -216,6 +216,9 @@ class Study:
     def _shared(self, table: DataFrame) -> DataFrame:
         return self.share(table) if self.share else table
 
+    def _yearly_medals(self) -> DataFrame:
+        return self.region_years if self.share else entry_medals(self.fact)
+
     def _relative_growth(self, rates: DataFrame, by: Sequence[str]) -> DataFrame:
         return growth.relative_growth(rates, by, self.config.weights, self.config.rate_smoothing)
 

@@ -16,12 +16,12 @@ def entry_medals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medal_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions ranked by their medals over all studied editions."""
-    return descriptive.leaderboard(read_fact(spark, data_dir))
+    return descriptive.leaderboard(entry_medals(spark, data_dir))
 
 
 def top_regions_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly medals of the ten leading regions."""
-    return descriptive.top_regions_by_year(read_fact(spark, data_dir))
+    return descriptive.top_regions_by_year(entry_medals(spark, data_dir))
 
 
 def athlete_snapshot_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +57,8 @@ def medal_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def edition_medal_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edition's ranked medal table, with a team's medal counted once."""
     return descriptive.edition_medal_table(read_fact(spark, data_dir))
+
+
+def athlete_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's delegation per year as debutants, returners and arrivals, and how many never come back."""
+    return descriptive.athlete_turnover(read_fact(spark, data_dir))

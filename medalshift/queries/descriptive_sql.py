@@ -54,3 +54,19 @@ FROM (
     SELECT year, region, sum(gold)::BIGINT AS gold, sum(silver)::BIGINT AS silver, sum(bronze)::BIGINT AS bronze
     FROM awards GROUP BY year, region
 )"""
+
+ATHLETE_TURNOVER = f"""{STUDY}, seen AS (
+    SELECT DISTINCT athlete_id, region, year FROM fact
+    WHERE athlete_id IS NOT NULL AND region IS NOT NULL AND year IS NOT NULL
+), careers AS (
+    SELECT now.region, now.year,
+           max(other.year) FILTER (other.year < now.year) AS last_anywhere,
+           max(other.year) FILTER (other.year < now.year AND other.region = now.region) AS last_here,
+           max(other.year) FILTER (other.region = now.region) AS final_here
+    FROM seen AS now JOIN seen AS other USING (athlete_id) GROUP BY athlete_id, now.region, now.year
+)
+SELECT region, year, count(*) AS athletes, count(*) FILTER (last_anywhere IS NULL) AS debutants,
+       count(*) FILTER (last_here = last_anywhere) AS returners,
+       count(*) FILTER (last_here IS DISTINCT FROM last_anywhere) AS arrivals,
+       count(*) FILTER (final_here = year) AS leavers
+FROM careers GROUP BY region, year"""

@@ -83,3 +83,8 @@ def pivot_year_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def summer_study_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth per region and sport at the Summer editions around 1992: the same study with other settings."""
     return Study.from_folder(spark, data_dir, SUMMER_STUDY).medal_growth(BY_REGION_SPORT)
+
+
+def medal_change_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each region's change in medals came from more entries, from more success, and from other events."""
+    return growth.change_sources(Study.from_folder(spark, data_dir).period_rows)

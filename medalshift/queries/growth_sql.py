@@ -74,3 +74,18 @@ SUMMER_STUDY_GROWTH = study_steps(
     pivot_year=1992,
     team_sizes="(SELECT event, max(team_size) AS team_size FROM team_sizes GROUP BY event)",
 ) + medal_growth("region, sport", 0.75, 0.25)
+
+MEDAL_CHANGE_SOURCES = f"""{STUDY}, weighed AS (
+    SELECT *, CASE period WHEN 'pre' THEN 0.8 / 4 WHEN 'pivot' THEN 0.2 ELSE 0 END AS earlier,
+           if(period = 'post', 1 / 4, 0) AS later
+    FROM totals WHERE region IS NOT NULL AND event IS NOT NULL
+), per_event AS (
+    SELECT region, sum(medals * earlier) AS m0, sum(medals * later) AS m1,
+           sum(entries * earlier) AS n0, sum(entries * later) AS n1
+    FROM weighed GROUP BY region, event
+)
+SELECT region, sum(m1 - m0) AS medal_change,
+       sum(if(n0 > 0 AND n1 > 0, (n1 - n0) * m0 / n0, 0)) AS from_participation,
+       sum(if(n0 > 0 AND n1 > 0, (m1 / n1 - m0 / n0) * n1, 0)) AS from_success,
+       sum(if(n0 = 0 AND n1 > 0, m1 - m0, 0)) AS from_events_taken_up, sum(if(n1 = 0, m1 - m0, 0)) AS from_events_left
+FROM per_event GROUP BY region"""

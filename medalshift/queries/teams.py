@@ -35,3 +35,8 @@ def team_adjusted_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth in team-adjusted medals per edition, for each region and sport."""
     study = Study.from_folder(spark, data_dir)
     return growth.team_adjusted_growth(study.period_totals, study.team_sizes)
+
+
+def team_adjusted_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth in team-adjusted medals ranked per region, and for the bloc and the cohort, overall and by sport."""
+    return growth.growth_by_level(team_adjusted_growth(spark, data_dir))

@@ -1,6 +1,6 @@
 """What the team queries return, in DuckDB SQL."""
 
-from medalshift.queries.common_sql import STUDY
+from medalshift.queries.common_sql import BLOC, COHORT, STUDY
 
 _LARGEST_SIZES = "(SELECT event, trunc(max(team_size))::INT AS size FROM team_sizes GROUP BY event)"
 
@@ -30,3 +30,10 @@ SELECT region, sport, sum(if(period = 'pre', wins, 0)) / 4 AS avg_pre,
        sum(if(period = 'pivot', wins, 0)) AS avg_pivot, sum(if(period = 'post', wins, 0)) / 4 AS avg_post,
        avg_post - 0.8 * avg_pre - 0.2 * avg_pivot AS growth
 FROM adjusted GROUP BY region, sport"""
+
+TEAM_ADJUSTED_SUMMARY = f"""
+SELECT level, CASE WHEN region = {BLOC} THEN 'bloc' WHEN region IN {COHORT} THEN 'cohort' ELSE 'other' END AS region_group,
+       if(level = 'region', region, NULL) AS region, if(level = 'group_sport', sport, NULL) AS sport,
+       sum(avg_pre) AS avg_pre, sum(avg_pivot) AS avg_pivot, sum(avg_post) AS avg_post, sum(growth) AS growth
+FROM (SELECT *, unnest(['region', 'group', 'group_sport']) AS level FROM ({TEAM_ADJUSTED_GROWTH}))
+GROUP BY 1, 2, 3, 4"""
