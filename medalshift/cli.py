@@ -1,4 +1,4 @@
-"""The command line: run a study, append deliveries to it, or run a ready-made query."""
+"""The command line: run a study, append deliveries to it, query it in SQL, or run a ready-made query."""
 
 from __future__ import annotations
 
@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from medalshift.config import DEFAULTS, StudyConfig
 from medalshift.plans.deliveries import append_new_files
-from medalshift.plans.full_run import run_study
+from medalshift.plans.full_run import reopen_study, run_study
 from medalshift.queries.index import all_queries
 from medalshift.session import build_session
 from medalshift.sources.csv_files import REGION_FILE, CsvFormat
 from medalshift.sources.team_sizes import read_team_sizes
-from medalshift.sources.warehouse import Warehouse
+from medalshift.sources.warehouse import DEFAULT_DATABASE, Warehouse
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -51,6 +51,10 @@ def _append(arguments: argparse.Namespace) -> None:
     print(f"Appended {appended} new files")
 
 
+def _sql(arguments: argparse.Namespace) -> None:
+    reopen_study(build_session(), arguments.study).spark.sql(arguments.statement).show(truncate=80)
+
+
 def _query(arguments: argparse.Namespace) -> None:
     result = all_queries()[arguments.name](build_session(), arguments.data_dir)
     if arguments.output:
@@ -75,7 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     sources.add_argument("--entries", required=True, help="CSV file or folder of entries")
     sources.add_argument("--regions", required=True, help="CSV file of committee codes and their regions")
     sources.add_argument("--output", required=True, help="folder that holds the study's database")
-    sources.add_argument("--database", default="medalshift", help="name of that database")
+    sources.add_argument("--database", default=DEFAULT_DATABASE, help="name of that database")
     sources.add_argument("--config", type=_config, default=DEFAULTS, help="JSON file of StudyConfig settings")
     sources.add_argument("--delimiter", default=",", help="field separator of the CSV files")
     sources.add_argument("--infer-layout", action="store_true", help="find the columns by their headings")
@@ -91,6 +95,11 @@ def _parser() -> argparse.ArgumentParser:
     append = commands.add_parser("append", parents=[sources], help="add new entry files to the fact table")
     append.set_defaults(command=_append)
 
+    sql = commands.add_parser("sql", help="reopen a stored study and run a SQL statement on it")
+    sql.add_argument("statement", help="such as: SELECT * FROM medalshift.medal_leaderboard")
+    sql.add_argument("--study", required=True, help="the study's output folder, or its <database>.db folder")
+    sql.set_defaults(command=_sql)
+
     query = commands.add_parser("query", help="run a ready-made query")
     query.add_argument("name", choices=list(all_queries()), metavar="name", help="see the list command")
     query.add_argument("--data-dir", required=True, help="folder of the Parquet input tables")

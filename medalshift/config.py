@@ -112,6 +112,10 @@ class StudyConfig:
         if min(self.edition_counts) < 1:
             raise ValueError("edition_counts must be positive")
 
+    def to_dict(self) -> dict[str, Any]:
+        """The settings in the form that ``from_dict`` reads."""
+        return {name: value._asdict() if hasattr(value, "_asdict") else value for name, value in vars(self).items()}
+
     @classmethod
     def from_dict(cls, settings: Mapping[str, Any]) -> StudyConfig:
         """Settings as JSON holds them: lists for sequences, and objects such as ``{"pre": 3}`` for the rest."""

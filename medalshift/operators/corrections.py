@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medalshift.operators.relational import lookup
+from medalshift.operators.relational import without_keys
 from medalshift.sources.inputs import ENTRY_COLUMNS
 
 # The columns by which an update names the entry it corrects.
@@ -30,12 +30,19 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     return updates.where(is_usable()).groupBy(*TARGET).agg(winner.alias("winner")).select(*TARGET, "winner.*")
 
 
+def newer_than(winners: DataFrame, decided: DataFrame) -> DataFrame:
+    """The ``winners`` that beat what was ``decided`` for their target before, if anything was. Both have one per target."""
+    precedence = F.struct("decided_at", "update_id")
+    compared = winners.join(decided.select(*TARGET, precedence.alias("earlier")), list(TARGET), "left")
+    return compared.where(F.col("earlier").isNull() | (precedence > F.col("earlier"))).drop("earlier")
+
+
 def apply_updates(entries: DataFrame, winners: DataFrame) -> DataFrame:
     """The entries after ``winners``: a target loses all its rows, and a ``put`` gives it one new row.
 
     Applying the same winners again changes nothing.
     """
-    untouched = lookup(entries, winners.select(*TARGET), TARGET, "left_anti")
+    untouched = without_keys(entries, winners.select(*TARGET), TARGET)
     return untouched.select(*ENTRY_COLUMNS).union(winners.where("kind = 'put'").select(*ENTRY_COLUMNS))
 
 

@@ -25,6 +25,7 @@ FACT_TYPES = {
     "region": "string",
 }
 FACT_COLUMNS = tuple(FACT_TYPES)
+FACT_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in FACT_TYPES.items())
 
 
 def slice_editions(entries: DataFrame, editions: Sequence[str] = DEFAULTS.editions) -> DataFrame:
@@ -42,17 +43,23 @@ def enrich(
     """Give each entry three medal flags and the region of its committee, with the bloc merged.
 
     An unlisted code gets a null region, and a code listed twice doubles its entries. The bloc is merged in
-    the lookup, not per entry, so a later filter on a region shrinks the lookup before the join.
+    the lookup, not per entry, so a later filter on a region shrinks the lookup before the join. Columns that were
+    added to the slice stay.
     """
     merged = regions.select("noc", recode("region", bloc_members, bloc_label).alias("region"))
     flagged = one_hot(sliced, "medal", medal_labels._asdict())
-    return lookup(flagged, merged, ["noc"]).select(*FACT_COLUMNS)
+    added = [name for name in sliced.columns if name not in SLICE_COLUMNS]
+    return lookup(flagged, merged, ["noc"]).select(*FACT_COLUMNS, *added)
+
+
+def fact_of_slice(sliced: DataFrame, regions: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:
+    """Enrich with a study's settings."""
+    return enrich(sliced, regions, config.medal_labels, config.bloc_members, config.bloc_label)
 
 
 def build_fact(entries: DataFrame, regions: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Slice and enrich with a study's settings."""
-    sliced = slice_editions(entries, config.editions)
-    return enrich(sliced, regions, config.medal_labels, config.bloc_members, config.bloc_label)
+    return fact_of_slice(slice_editions(entries, config.editions), regions, config)
 
 
 def entry_medals(fact: DataFrame) -> DataFrame:

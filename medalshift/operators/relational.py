@@ -21,6 +21,9 @@ ROWS_PER_SALT = 100_000
 MAX_SALTS = 4_096
 STREAM_SALTS = 16
 
+# The cells, of 64 bits each, in a filter of keys. It is broadcast as a table of at most this many rows.
+FILTER_CELLS = 2**22
+
 
 def keep_members(rows: DataFrame, column: str, values: Sequence) -> DataFrame:
     """The rows whose ``column`` is exactly one of ``values``. Null never is."""
@@ -69,6 +72,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def without_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys are not in ``table``, for when that is nearly all of them. Those are never shuffled.
+
+    A table too large to broadcast is reduced to a Bloom filter. The rows that it rules out pass straight through,
+    and only the rest are joined.
+    """
+    if is_small(table):
+        return lookup(rows, table, keys, "left_anti").select(*rows.columns)
+    hashed = f"xxhash64({', '.join(keys)})"
+    cell = F.expr(f"{hashed} & {FILTER_CELLS - 1}")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (46, 52, 58))
+    cells = table.groupBy(cell.alias("_cell")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    probed = rows.join(F.broadcast(cells), cell == F.col("_cell"), "left")
+    may_match = F.expr(f"({bits}) & ~ifnull(_bits, 0) = 0")
+    suspects = lookup(probed.where(may_match).select(*rows.columns), table, keys, "left_anti")
+    return probed.where(~may_match).select(*rows.columns).unionByName(suspects)
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether ``table`` may be broadcast, by the size of its files. One of unknown size may not."""
     return estimated_bytes(table) <= BROADCAST_LIMIT_BYTES

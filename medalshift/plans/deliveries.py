@@ -1,20 +1,23 @@
 """Adding delivered entry files to the stored fact table, each exactly once.
 
 A load writes its rows to one ``load_id`` partition and only then enters its files in a ledger. A load that
-stops in between is not in the ledger, so the next one takes the same number and overwrites its partition.
+stops in between is not in the ledger, so the next one takes the same number and overwrites its partition. The
+rows are also kept as they were before the lookup, so that a new lookup can be applied to them later.
 """
 
 from __future__ import annotations
 
 import logging
 import re
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medalshift.config import DEFAULTS, StudyConfig
-from medalshift.operators.fact import build_fact
+from medalshift.operators.fact import fact_of_slice, slice_editions
 from medalshift.plans.tables import FACT, FACT_PARTITIONS, declare_fact
 from medalshift.sources.csv_files import ENTRY_FILE, FILE_FOLDER_PREFIX, PLAIN_CSV, CsvFormat
 from medalshift.sources.warehouse import Warehouse
@@ -38,28 +41,64 @@ def append_new_files(
     Files that are already in the ledger are not read. A backlog is worked off in several loads.
     """
     declare_fact(warehouse)
-    delivered = delivered_files(warehouse.spark, offered)
     appended = 0
-    while True:
-        new = delivered.join(loaded_files(warehouse), "file_name", "left_anti").limit(files_per_load).toArrow()
-        if new.num_rows:
-            paths = [_without_wildcards(path) for path in new["path"].to_pylist()]
-            entries = csv_format.read(warehouse.spark, paths, ENTRY_FILE)
-            _load(warehouse, new, build_fact(entries, regions, config))
+    for new in new_loads(delivered_files(warehouse.spark, offered), lambda: loaded_files(warehouse), files_per_load):
+        load_id = _last_load(warehouse) + 1
+        sliced = slice_editions(read_files(warehouse.spark, new, csv_format), config.editions)
+        sliced.write.parquet(kept := f"{_slices_folder(warehouse)}/load_id={load_id}", mode="overwrite")
+        fact = fact_of_slice(warehouse.spark.read.schema(sliced.schema).parquet(kept), regions, config)
+        warehouse.overwrite_partition(FACT, FACT_PARTITIONS, load_id, fact.hint("rebalance", "year"))
+        # One file per load, so that the ledger gains all of its names or none.
+        record_files(warehouse, warehouse.spark.createDataFrame(new).coalesce(1), load_id)
+        log.info("Load %d added %d files", load_id, new.num_rows)
         appended += new.num_rows
-        if new.num_rows < files_per_load:
-            return appended
+    return appended
 
 
 def delivered_files(spark: SparkSession, offered: str | list[str]) -> DataFrame:
-    """The ``file_name`` and ``path`` of each offered file, found without reading any.
+    """The ``file_name`` and ``path`` of each offered file, listed once and without reading any.
 
     A folder ``file_name=<name>`` of parts is one file.
     """
     parts = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(offered)
     path = F.regexp_replace("path", f"(/{FILE_FOLDER_PREFIX}[^/]+)/[^/]+$", "$1")
     name = F.regexp_extract(path, f"/(?:{FILE_FOLDER_PREFIX})?([^/]+)$", 1)
-    return parts.groupBy(name.alias("file_name")).agg(F.min(path).alias("path"))
+    return parts.select(name.alias("file_name"), path.alias("path")).distinct()
+
+
+def new_loads(delivered: DataFrame, ledger: Callable[[], DataFrame], files_per_load: int) -> Iterator[pa.Table]:
+    """The ``delivered`` files that are not in the ``ledger``, a load at a time. The caller enters each load in it.
+
+    A file is known by its name, so two new files of one name are refused: one of them would be lost.
+    """
+    named = delivered.groupBy("file_name").agg(F.min("path").alias("path"), F.max("path").alias("other_path"))
+    while True:
+        new = named.join(ledger(), "file_name", "left_anti").limit(files_per_load).toArrow()
+        for clash in new.filter(pc.field("path") != pc.field("other_path")).to_pylist():
+            raise ValueError(f"{clash['path']} and {clash['other_path']} have the same name; rename or withdraw one")
+        if new.num_rows:
+            yield new.drop_columns("other_path")
+        if new.num_rows < files_per_load:
+            return
+
+
+def paths_of(listed: pa.Table) -> list[str]:
+    """The paths of the ``listed`` files as Spark's readers take them, with wildcard characters escaped."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in listed["path"].to_pylist()]
+
+
+def read_files(spark: SparkSession, listed: pa.Table, csv_format: CsvFormat = PLAIN_CSV) -> DataFrame:
+    """The entries in exactly the ``listed`` files."""
+    return csv_format.read(spark, paths_of(listed), ENTRY_FILE)
+
+
+def enrich_loads_again(warehouse: Warehouse, regions: DataFrame, config: StudyConfig = DEFAULTS) -> None:
+    """Give the rows of all appended files their regions by another lookup. The ledger stays as it is."""
+    if last_load := _last_load(warehouse):
+        sliced = warehouse.spark.read.parquet(_slices_folder(warehouse)).where(F.col("load_id") <= last_load)
+        writer = fact_of_slice(sliced, regions, config).hint("rebalance", *FACT_PARTITIONS).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(warehouse.folder(FACT), partitionBy=FACT_PARTITIONS)
+        warehouse.spark.catalog.refreshTable(warehouse.qualified(FACT))
 
 
 def loaded_files(warehouse: Warehouse) -> DataFrame:
@@ -71,23 +110,19 @@ def loaded_files(warehouse: Warehouse) -> DataFrame:
 def record_files(warehouse: Warehouse, files: DataFrame, load_id: int = 0) -> None:
     """Enter ``delivered_files`` in the ledger, by default as those that the fact was rebuilt from."""
     _declare_ledger(warehouse)
-    # One file per load, so that the ledger gains all of its names or none.
-    warehouse.insert(LEDGER, files.withColumn("load_id", F.lit(load_id)).coalesce(1))
+    warehouse.insert(LEDGER, files.withColumn("load_id", F.lit(load_id)))
 
 
 def _declare_ledger(warehouse: Warehouse) -> None:
     """The ledger lies inside the fact table's folder and goes with it in a rebuild, so it is always declared anew."""
     folder = f"{warehouse.folder(FACT)}/_ledger/files"
-    warehouse.drop(LEDGER)
+    warehouse.forget(LEDGER)
     warehouse.declare(LEDGER, "file_name string, path string, load_id int", folder=folder)
 
 
-def _load(warehouse: Warehouse, files: pa.Table, fact: DataFrame) -> None:
-    load_id = warehouse.table(LEDGER).selectExpr("ifnull(max(load_id), 0) + 1").first()[0]
-    warehouse.overwrite_partition(FACT, FACT_PARTITIONS, load_id, fact)
-    record_files(warehouse, warehouse.spark.createDataFrame(files), load_id)
-    log.info("Load %d added %d files", load_id, files.num_rows)
+def _slices_folder(warehouse: Warehouse) -> str:
+    return f"{warehouse.folder(FACT)}/_ledger/slices"
 
 
-def _without_wildcards(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+def _last_load(warehouse: Warehouse) -> int:
+    return loaded_files(warehouse).selectExpr("ifnull(max(load_id), 0)").first()[0]

@@ -1,4 +1,4 @@
-"""The whole study in one call: from raw CSV files to stored tables, views and reports."""
+"""The whole study in one call: from raw CSV files to stored tables, views and reports, and back later."""
 
 from __future__ import annotations
 
@@ -6,18 +6,21 @@ import dataclasses
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from medalshift.config import DEFAULTS, StudyConfig
 from medalshift.plans import deliveries, tables, views
 from medalshift.plans.study import Study
-from medalshift.sources.csv_files import ENTRY_FILE, PLAIN_CSV, REGION_FILE, CsvFormat
+from medalshift.sources import files
+from medalshift.sources.csv_files import PLAIN_CSV, REGION_FILE, CsvFormat
+from medalshift.sources.journal import Journal
 from medalshift.sources.scratch import materialize
 from medalshift.sources.team_sizes import literal_team_sizes
-from medalshift.sources.warehouse import Warehouse
+from medalshift.sources.warehouse import DEFAULT_DATABASE, Warehouse, schema_text
 
 # Reports end in small stages, so several run at once to keep the cluster busy.
 CONCURRENT_REPORTS = 6
+REPORT_PREFIX = "report_"
 
 
 def run_study(
@@ -44,19 +47,61 @@ def run_study(
         The stored reports by name. As with any table, their rows come in no particular order.
     """
     spark = warehouse.spark
-    entries = csv_format.read(spark, entries_path, ENTRY_FILE)
+    # One listing serves the read and the ledger, so a file that lands during the run is left for the next append.
+    listed = deliveries.delivered_files(spark, entries_path).toArrow()
+    entries = deliveries.read_files(spark, listed, csv_format)
     regions = csv_format.read(spark, regions_path, REGION_FILE)
     sizes = literal_team_sizes(spark) if team_sizes is None else team_sizes
-    # Let a file of the wrong layout fail the run before anything stored is replaced.
-    for source in (entries, regions):
-        source.first()
+    return store_study(warehouse, entries, regions, sizes, config, cache_fact, spark.createDataFrame(listed))
 
-    tables.rebuild_tables(warehouse, entries, regions, sizes, config)
-    deliveries.record_files(warehouse, deliveries.delivered_files(spark, entries_path))
+
+def store_study(
+    warehouse: Warehouse,
+    entries: DataFrame,
+    regions: DataFrame,
+    team_sizes: DataFrame,
+    config: StudyConfig = DEFAULTS,
+    cache_fact: bool = True,
+    source_files: DataFrame | None = None,
+) -> dict[str, DataFrame]:
+    """Like ``run_study``, from tables. ``source_files`` are those that the entries came from, for the ledger."""
+    journal = _journal(warehouse.spark, warehouse.root)
+    journal.add({"finished": False})
+    tables.rebuild_tables(warehouse, entries, regions, team_sizes, config)
+    if source_files is not None:
+        deliveries.record_files(warehouse, source_files)
     if cache_fact:
         warehouse.cache(tables.FACT, eager=True)
     views.publish_views(warehouse, config)
-    return store_reports(warehouse, Study(tables.stored_fact(warehouse), warehouse.table(tables.TEAM_SIZES), config))
+    reports = store_reports(warehouse, Study(tables.stored_fact(warehouse), warehouse.table(tables.TEAM_SIZES), config))
+
+    plain = {tables.SLICE: warehouse.table(tables.SLICE)} | {REPORT_PREFIX + name: rows for name, rows in reports.items()}
+    schemas = {name: schema_text(rows.schema) for name, rows in plain.items()}
+    journal.add({"finished": True, "config": config.to_dict(), "schemas": schemas})
+    return reports
+
+
+def reopen_study(spark: SparkSession, location: str) -> Warehouse:
+    """Make the tables, views and reports of a stored study known to this session, without reading or writing rows.
+
+    ``location`` is the study's ``<database>.db`` folder, or the folder above it if the database has the usual name.
+    One whose last run did not finish, or that lacks any of its tables, is refused.
+    """
+    root = location.rstrip("/")
+    root = files.absolute(spark, root if root.endswith(".db") else f"{root}/{DEFAULT_DATABASE}.db")
+    state = _journal(spark, root).latest()
+    if not (state and state["finished"]):
+        raise FileNotFoundError(f"{location} holds no finished study")
+    warehouse = Warehouse(spark, *root.removesuffix(".db").rsplit("/", 1))
+    schemas = state["schemas"] | {tables.TEAM_SIZES: tables.TEAM_SIZE_SCHEMA}
+    if missing := [name for name in (*schemas, tables.FACT) if not warehouse.is_stored(name)]:
+        raise FileNotFoundError(f"{location} holds no finished study: it lacks {', '.join(missing)}")
+
+    for name, schema in schemas.items():
+        warehouse.declare(name, schema)
+    tables.declare_fact(warehouse)
+    views.publish_views(warehouse, StudyConfig.from_dict(state["config"]))
+    return warehouse
 
 
 def store_reports(warehouse: Warehouse, study: Study) -> dict[str, DataFrame]:
@@ -66,5 +111,9 @@ def store_reports(warehouse: Warehouse, study: Study) -> dict[str, DataFrame]:
         for name, report in dataclasses.replace(study, share=materialize).reports().items():
             # Wrapped anew each time, so that every report has its own copy of the caller's job properties.
             store = inheritable_thread_target(warehouse.spark)(warehouse.replace)
-            running[name] = pool.submit(store, f"report_{name}", report())
+            running[name] = pool.submit(store, REPORT_PREFIX + name, report())
     return {name: stored.result() for name, stored in running.items()}
+
+
+def _journal(spark: SparkSession, root: str) -> Journal:
+    return Journal(spark, f"{root}/_study")

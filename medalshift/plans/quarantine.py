@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from medalshift.config import DEFAULTS, StudyConfig
 from medalshift.operators.quality import damaged_lines, with_fault
-from medalshift.sources.warehouse import Warehouse
+from medalshift.sources.warehouse import Warehouse, schema_text
 
 DAMAGED_LINES = "damaged_lines"
+CHECKED_ENTRIES = "checked_entries"
 SOUND_ENTRIES = "sound_entries"
 FAULTY_ENTRIES = "faulty_entries"
 
@@ -21,7 +23,14 @@ def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 def quarantine_entries(
     warehouse: Warehouse, entries: DataFrame, regions: DataFrame, config: StudyConfig = DEFAULTS
 ) -> DataFrame:
-    """Split the entries between the tables ``sound_entries`` and ``faulty_entries``, and return the latter."""
+    """Split the entries between the tables ``sound_entries`` and ``faulty_entries``, and return the latter.
+
+    They are read and checked once: the two tables are the two partitions of ``checked_entries``.
+    """
     checked = with_fault(entries, regions, config.medal_labels)
-    warehouse.replace(SOUND_ENTRIES, checked.where("reason IS NULL").drop("reason"))
-    return warehouse.replace(FAULTY_ENTRIES, checked.where("reason IS NOT NULL"))
+    verdict = F.when(F.col("reason").isNull(), SOUND_ENTRIES).otherwise(FAULTY_ENTRIES)
+    warehouse.replace(CHECKED_ENTRIES, checked.withColumn("verdict", verdict), ["verdict"])
+    for name, rows in ((SOUND_ENTRIES, checked.drop("reason")), (FAULTY_ENTRIES, checked)):
+        warehouse.forget(name)
+        warehouse.declare(name, schema_text(rows.schema), folder=f"{warehouse.folder(CHECKED_ENTRIES)}/verdict={name}")
+    return warehouse.table(FAULTY_ENTRIES)

@@ -11,9 +11,10 @@ from medalshift.functions.columns import medal_count
 from medalshift.operators.corrections import apply_updates, changed_totals, is_usable, winning_updates
 from medalshift.operators.fact import build_fact
 from medalshift.operators.panel import MEASURES, TOTALS_KEY, period_rows
-from medalshift.operators.relational import is_small, keep_members
-from medalshift.plans.tables import store_fact, stored_fact
-from medalshift.sources.scratch import materialize
+from medalshift.operators.relational import keep_members
+from medalshift.plans.deliveries import enrich_loads_again
+from medalshift.plans.tables import FACT, FACT_PARTITIONS, stored_fact
+from medalshift.sources.scratch import materialize, write_through
 from medalshift.sources.updatable import KeyedTable
 from medalshift.sources.warehouse import Warehouse
 
@@ -36,19 +37,14 @@ def refresh_period_totals(
 ) -> DataFrame:
     """Make ``totals`` those of ``entries`` after ``updates``, and return the groups that changed.
 
-    Only groups that differ are written. They are recomputed and not adjusted by a difference, so it does not
-    matter whether the updates were merged or refreshed before.
+    Only groups that differ are written. All are recomputed, in a scan that is totalled before its shuffle, so it
+    does not matter how far the stored totals lag or whether the updates were merged or refreshed before.
     """
-    old = totals.read()
-    # An update never moves an entry to another event, so the events it does not name can be skipped. With many
-    # updates, picking those out would take a shuffle and save little.
-    events = updates.where(is_usable()).select("event").distinct()
-    if is_small(events):
-        entries, old = (rows.join(F.broadcast(events), "event", "left_semi") for rows in (entries, old))
-    corrected = apply_updates(keep_members(entries, "games", config.editions), winning_updates(updates))
+    winners = write_through(winning_updates(keep_members(updates, "games", config.editions)))
+    corrected = apply_updates(keep_members(entries, "games", config.editions), winners)
     new = period_rows(build_fact(corrected, regions, config), config.pivot_year)
 
-    changes = totals.warehouse.replace(TOTAL_CHANGES, changed_totals(old, new, TOTALS_KEY, MEASURES))
+    changes = totals.warehouse.replace(TOTAL_CHANGES, changed_totals(totals.read(), new, TOTALS_KEY, MEASURES))
     current = changes.withColumnsRenamed({f"{measure}_new": measure for measure in MEASURES})
     totals.upsert(current, delete_where=F.col("entries").isNull())
     return changes
@@ -59,11 +55,14 @@ def refresh_lookup(
 ) -> DataFrame:
     """Rebuild the stored fact with a new lookup, and return the regions that gain or lose rows or medals.
 
-    As with any rebuild, files appended to the old fact are gone from the new one and from its ledger, so the next
-    append loads them again, with the new lookup.
+    ``entries`` are those that the fact was first built from. Files that were appended since get the new lookup too,
+    and stay in the ledger. Nothing is computed from the old fact's rows, so a run that stopped can be repeated.
     """
-    old = materialize(_region_totals(stored_fact(warehouse)))
-    new = _region_totals(store_fact(warehouse, build_fact(entries, regions, config)))
+    old, regions = materialize(_region_totals(stored_fact(warehouse))), write_through(regions)
+    rebuilt = build_fact(entries, regions, config).hint("rebalance", "year")
+    warehouse.overwrite_partition(FACT, FACT_PARTITIONS, 0, rebuilt)
+    enrich_loads_again(warehouse, regions, config)
+    new = _region_totals(stored_fact(warehouse))
     changes = changed_totals(old, new, ["region"], ["rows", "medals"]).fillna(0)
     return changes.select("region", "rows_old", "rows_new", "medals_old", "medals_new")
 

@@ -1,54 +1,100 @@
-"""The stored entries of all editions, and the jobs that correct them."""
+"""The stored entries of all editions, and the jobs that add to them and correct them."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from medalshift.config import EDITION_PATTERN
 from medalshift.functions.columns import has_edition
-from medalshift.operators.corrections import apply_updates, is_usable, winning_updates
+from medalshift.operators.corrections import TARGET, apply_updates, is_usable, newer_than, winning_updates
+from medalshift.operators.relational import without_keys
 from medalshift.sources.inputs import ENTRY_COLUMNS, ENTRY_SCHEMA
-from medalshift.sources.updatable import SwappedTable
-from medalshift.sources.warehouse import Warehouse
+from medalshift.sources.updatable import KeyedTable, Part, PartedTable
+from medalshift.sources.warehouse import Warehouse, schema_text
 
 ENTRIES = "entries"
+DECISIONS = "entry_decisions"
 UNUSABLE_UPDATES = "unusable_updates"
 
+DECISION_SCHEMA = f"update_id bigint, kind string, {ENTRY_SCHEMA}, decided_at timestamp_ntz, merge_id int"
+
 
 class StoredEntries:
-    """The table ``entries``, with one partition per edition and a single one for all malformed labels.
+    """The table ``entries``: all rows that were delivered, as corrected by all decisions that were ever merged.
 
-    Its rows cannot be rebuilt from anywhere else, so a merge never writes over the ones it reads.
+    The winning decision of every target, removals included, is kept in ``entry_decisions``. So it does not matter in
+    which order deliveries and corrections come, or how the feed is split up. The rows cannot be rebuilt from
+    anywhere else, and no write touches the live ones. They are stored by edition, with all malformed labels as one.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
-        self._table = SwappedTable(warehouse, ENTRIES, f"{ENTRY_SCHEMA}, edition string", ["edition"])
+        self.table = PartedTable(warehouse, ENTRIES, ENTRY_SCHEMA)
+        self._decisions = KeyedTable(warehouse, DECISIONS, StructType.fromDDL(DECISION_SCHEMA), TARGET)
+
+    @property
+    def loads(self) -> int:
+        """How many deliveries have been appended."""
+        return self.table.progress.get("loads", 0)
 
     def read(self) -> DataFrame:
         """All stored entries."""
-        return self._table.read().select(*ENTRY_COLUMNS)
+        return self.table.read().select(*ENTRY_COLUMNS)
 
     def store(self, entries: DataFrame) -> None:
-        """Make ``entries`` the table's content."""
-        edition = F.when(has_edition(), F.col("games")).otherwise("other")
-        self._table.rewrite(entries.select(*ENTRY_COLUMNS, edition.alias("edition")))
+        """Put ``entries`` in place of all that was delivered so far."""
+        self.table.write(_parted(apply_updates(entries, self._decisions.read())), self.table.parts())
+
+    def append(self, delivered: DataFrame) -> None:
+        """Add rows as the next load, without touching any stored file. A target that was decided stays as it is."""
+        undecided = without_keys(delivered, self._decisions.read().select(*TARGET), TARGET)
+        self.table.write(_parted(undecided, self.loads + 1), loads=self.loads + 1)
 
     def merge(self, updates: DataFrame, initial: DataFrame | None = None) -> None:
-        """Apply the winning update of every target, and set the unusable ones aside in ``unusable_updates``.
+        """Apply the updates that beat all earlier ones for their target, and rewrite only the editions they name.
 
-        ``updates`` is the feed so far, in any order; merging it again changes nothing. If nothing has been
-        stored yet the merge starts from ``initial``, which saves writing those rows twice.
+        ``updates`` is any part of the feed, and merging it again changes nothing. Unusable ones are added to
+        ``unusable_updates``. Decisions are recorded before they are applied, so the next merge finishes one that
+        stopped. If nothing has been stored yet the merge starts from ``initial``, which saves writing it twice.
         """
-        entries = initial if initial is not None and self._table.is_new else self.read()
-        self.warehouse.replace(UNUSABLE_UPDATES, updates.where(~is_usable()))
-        self.store(apply_updates(entries, winning_updates(updates)))
+        merge_id = self.table.progress.get("merges", 0) + 1
+        self._set_aside(updates.where(~is_usable()))
+        decided = newer_than(winning_updates(updates), self._decisions.read())
+        self._decisions.upsert(decided.withColumn("merge_id", F.lit(merge_id)))
+        pending = self._decisions.read().where(F.col("merge_id") == merge_id)
+
+        if initial is not None and self.table.generation == 0:
+            entries, touched = initial, set()
+        else:
+            touched = self._parts_of([row.edition for row in pending.select(_edition()).distinct().collect()])
+            entries = self.table.read(touched)
+        self.table.write(_parted(apply_updates(entries, pending)), touched, merges=merge_id)
 
     def reload_edition(self, delivered: DataFrame, games: str) -> None:
         """Replace one edition by its rows in ``delivered``, even by none. No other edition's file is touched."""
         if not re.fullmatch(EDITION_PATTERN, games):
             raise ValueError(f"{games!r} is not an edition such as '1988 Winter'")
-        self.warehouse.overwrite_partition(ENTRIES, ["edition"], games, delivered.where(F.col("games") == games))
+        rows, decisions = (table.where(F.col("games") == games) for table in (delivered, self._decisions.read()))
+        self.table.write(_parted(apply_updates(rows, decisions)), self._parts_of([games]))
+
+    def _parts_of(self, editions: Collection[str]) -> set[Part]:
+        return {part for part in self.table.parts() if part.edition in editions}
+
+    def _set_aside(self, unusable: DataFrame) -> None:
+        self.warehouse.declare(UNUSABLE_UPDATES, schema_text(unusable.schema))
+        known = self.warehouse.table(UNUSABLE_UPDATES).select("update_id").distinct()
+        self.warehouse.insert(UNUSABLE_UPDATES, without_keys(unusable, known, ["update_id"]))
+
+
+def _edition() -> Column:
+    """The edition pattern admits only 20,000 labels, which bounds the parts of a load."""
+    return F.when(has_edition(), F.col("games")).otherwise("other").alias("edition")
+
+
+def _parted(entries: DataFrame, load_id: int = 0) -> DataFrame:
+    return entries.select(*ENTRY_COLUMNS, F.lit(load_id).alias("load_id"), _edition())

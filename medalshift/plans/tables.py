@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from medalshift.config import DEFAULTS, StudyConfig
 from medalshift.functions.columns import has_medal, medal_count
-from medalshift.operators.fact import FACT_COLUMNS, FACT_TYPES, enrich, slice_editions
+from medalshift.operators.fact import FACT_COLUMNS, FACT_SCHEMA, fact_of_slice, slice_editions
 from medalshift.operators.relational import stack
 from medalshift.sources.warehouse import Warehouse
 
@@ -16,6 +16,7 @@ FACT = "fact"
 TEAM_SIZES = "team_sizes"
 
 MAX_EVENT_LENGTH = 200
+TEAM_SIZE_SCHEMA = f"event varchar({MAX_EVENT_LENGTH}), team_size int"
 
 # ``load_id`` is 0 for the rows of a rebuild and numbers the deliveries appended later. ``year`` lets the
 # period views and the snapshot reports read only their own years.
@@ -28,15 +29,14 @@ def store_slice(warehouse: Warehouse, entries: DataFrame, config: StudyConfig =
 
 
 def store_fact(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
-    """Rebuild the fact table from ``fact``."""
-    warehouse.replace(FACT, fact.withColumn("load_id", F.lit(0)), FACT_PARTITIONS)
+    """Rebuild the fact table from ``fact``, in files of even size and not one for every task and year."""
+    warehouse.replace(FACT, fact.hint("rebalance", "year").withColumn("load_id", F.lit(0)), FACT_PARTITIONS)
     return stored_fact(warehouse)
 
 
 def declare_fact(warehouse: Warehouse) -> None:
     """Make the fact table known to the catalog, with whatever rows an earlier session stored."""
-    columns = ", ".join(f"{name} {data_type}" for name, data_type in FACT_TYPES.items())
-    warehouse.declare(FACT, f"{columns}, load_id int", FACT_PARTITIONS)
+    warehouse.declare(FACT, f"{FACT_SCHEMA}, load_id int", FACT_PARTITIONS)
 
 
 def stored_fact(warehouse: Warehouse) -> DataFrame:
@@ -47,8 +47,8 @@ def stored_fact(warehouse: Warehouse) -> DataFrame:
 
 def store_team_sizes(warehouse: Warehouse, team_sizes: DataFrame) -> DataFrame:
     """Rebuild the declared table of team sizes. A size loses its fraction; an overlong event fails the load."""
-    warehouse.drop(TEAM_SIZES)
-    warehouse.declare(TEAM_SIZES, f"event varchar({MAX_EVENT_LENGTH}), team_size int")
+    warehouse.forget(TEAM_SIZES)
+    warehouse.declare(TEAM_SIZES, TEAM_SIZE_SCHEMA, resume=False)
     # VARCHAR alone would quietly cut an event whose excess is trailing spaces.
     too_long = F.raise_error(F.concat(F.lit(f"event is longer than {MAX_EVENT_LENGTH} characters: "), "event"))
     event = F.when(F.length("event") > MAX_EVENT_LENGTH, too_long).otherwise(F.col("event"))
@@ -65,8 +65,7 @@ def rebuild_tables(
 ) -> None:
     """Rebuild all three tables, whatever an earlier run left. The entries are read once, for the slice."""
     store_team_sizes(warehouse, team_sizes)
-    sliced = store_slice(warehouse, entries, config)
-    store_fact(warehouse, enrich(sliced, regions, config.medal_labels, config.bloc_members, config.bloc_label))
+    store_fact(warehouse, fact_of_slice(store_slice(warehouse, entries, config), regions, config))
 
 
 def table_summary(warehouse: Warehouse, config: StudyConfig = DEFAULTS) -> DataFrame:

@@ -26,6 +26,11 @@ def publish_views(warehouse: Warehouse, config: StudyConfig = DEFAULTS) -> list[
     return list(queries)
 
 
+def view_names() -> list[str]:
+    """The names of the views that ``publish_views`` publishes."""
+    return list(_view_queries("", DEFAULTS))
+
+
 def row_counts(warehouse: Warehouse, views: list[str]) -> DataFrame:
     """How many rows querying each view gives."""
     counts = [

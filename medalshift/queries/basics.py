@@ -14,6 +14,7 @@ from medalshift.operators.regression import correlate
 from medalshift.operators.teams import listed_sizes, with_team_size
 from medalshift.queries.common import read_fact, read_slice
 from medalshift.sources.inputs import read_table
+from medalshift.sources.scratch import write_through
 
 # Choosing rows and columns
 
@@ -211,11 +212,9 @@ def _totals(fact: DataFrame, *by: str) -> DataFrame:
 
 
 def _period_tables(fact: DataFrame, by: list[str]) -> list[DataFrame]:
-    """One table of totals per period, with the period in the names of its measures."""
-    rows = period_rows(fact)
+    """One table of totals per period, with the period in the names of its measures, all from one scan of the fact."""
+    totals = write_through(relational.sum_by(period_rows(fact), ["period", *by], MEASURES))
     return [
-        relational.sum_by(rows.where(F.col("period") == period), by, MEASURES).withColumnsRenamed(
-            {measure: f"{measure}_{period}" for measure in MEASURES}
-        )
+        totals.where(F.col("period") == period).select(*by, *[F.col(name).alias(f"{name}_{period}") for name in MEASURES])
         for period in PERIODS
     ]

@@ -30,10 +30,12 @@ def stored_medallists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replaced_medallists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the gold medallists' names, then replace that table by all medallists with all their columns."""
+    """Store the gold medallists' names, replace them by all names, drop that table and create it with all columns."""
     warehouse, medallists = Warehouse.scratch(spark, "recipe"), _medallists(spark, data_dir)
     warehouse.replace("medallists", medallists.where("medal = 'Gold'").select("athlete_name"))
-    return warehouse.replace("medallists", medallists)
+    warehouse.replace("medallists", medallists.select("athlete_name"))
+    warehouse.drop("medallists")
+    return warehouse.create_if_absent("medallists", medallists)
 
 
 def extended_team_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

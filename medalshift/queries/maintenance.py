@@ -10,9 +10,9 @@ from medalshift.operators.panel import period_totals
 from medalshift.plans import deliveries, refresh
 from medalshift.plans.stored_entries import StoredEntries
 from medalshift.plans.tables import store_fact, stored_fact
+from medalshift.plans.upkeep import CurrentStudy
 from medalshift.queries.common import entry_files, read_fact, region_files
-from medalshift.sources.csv_files import ENTRY_FILE, FILE_FOLDER_PREFIX, REGION_FILE, read_csv
-from medalshift.sources.files import list_names
+from medalshift.sources.csv_files import ENTRY_FILE, REGION_FILE, read_csv
 from medalshift.sources.inputs import read_table
 from medalshift.sources.warehouse import Warehouse
 
@@ -20,13 +20,13 @@ from medalshift.sources.warehouse import Warehouse
 def append_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the delivered files to the stored fact, and count its rows and medals per year and region.
 
-    The delivery is loaded as it would arrive: one run sees the first half of the files, the next all of them.
+    The delivery is loaded as it would arrive: one run sees the first file, the next all of them.
     """
     warehouse = Warehouse.scratch(spark, "deliveries")
     store_fact(warehouse, read_fact(spark, data_dir))
     folder = entry_files(spark, data_dir)
-    files = [f"{folder}/{name}" for name in list_names(spark, folder) if name.startswith(FILE_FOLDER_PREFIX)]
-    for offered in (files[: len(files) // 2], [folder]):
+    first_file = deliveries.delivered_files(spark, folder).orderBy("file_name").limit(1).toArrow()
+    for offered in (deliveries.paths_of(first_file), [folder]):
         deliveries.append_new_files(warehouse, offered, read_table(spark, data_dir, "regions"))
     totals = stored_fact(warehouse).groupBy("year", "region")
     return totals.agg(F.count("*").alias("row_count"), F.sum(medal_count()).alias("medals"))
@@ -65,3 +65,24 @@ def lookup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store_fact(warehouse, read_fact(spark, data_dir))
     new_regions = read_csv(spark, region_files(spark, data_dir), REGION_FILE)
     return refresh.refresh_lookup(warehouse, read_table(spark, data_dir, "entries"), new_regions)
+
+
+def study_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a stored study current through corrections, new files and a new lookup, and summarise it per region.
+
+    The corrections come in two instalments, by the time they were sent, one before the files and one after.
+    """
+    warehouse = Warehouse.scratch(spark, "upkeep")
+    CurrentStudy.create(warehouse, *[read_table(spark, data_dir, name) for name in ("entries", "regions", "team_sizes")])
+    updates, day = read_table(spark, data_dir, "entry_updates"), F.unix_date(F.to_date("sent_at"))
+    is_early = day <= (updates.agg(F.avg(day)).first()[0] or 0)
+
+    CurrentStudy(warehouse).correct(updates.where(is_early))
+    CurrentStudy(warehouse).add_files(entry_files(spark, data_dir))
+    CurrentStudy(warehouse).correct(updates.where(~is_early))
+    study = CurrentStudy(warehouse)
+    study.replace_lookup(read_csv(spark, region_files(spark, data_dir), REGION_FILE))
+
+    totals = study.fact().groupBy("region").agg(F.count("*").alias("row_count"), F.sum(medal_count()).alias("medals"))
+    growth = study.medal_growth()
+    return totals.join(growth, totals.region == growth.region, "left").select(totals["*"], "medal_growth")

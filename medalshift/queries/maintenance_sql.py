@@ -7,6 +7,7 @@ from medalshift.queries.common_sql import (
     HAS_MEDAL,
     STUDY,
     WINNING_UPDATES,
+    medal_growth,
     study_steps,
 )
 
@@ -42,3 +43,13 @@ FROM (
     ({STUDY} SELECT region, medals, true AS is_old FROM scored)
     UNION ALL ({study_steps(regions=DELIVERED_REGIONS)} SELECT region, medals, false FROM scored)
 ) GROUP BY region HAVING rows_old <> rows_new OR medals_old <> medals_new"""
+
+_FINAL_ENTRIES = f"""(
+SELECT {ENTRY_COLUMNS} FROM (SELECT * FROM entries UNION ALL SELECT * FROM {DELIVERED_ENTRIES})
+ANTI JOIN {WINNING_UPDATES} USING (athlete_id, games, event)
+UNION ALL SELECT {ENTRY_COLUMNS} FROM {WINNING_UPDATES} WHERE kind = 'put')"""
+
+STUDY_UPKEEP = f"""{study_steps(_FINAL_ENTRIES, DELIVERED_REGIONS)}
+SELECT region, row_count, medals, medal_growth
+FROM (SELECT region, count(*) AS row_count, sum(medals)::BIGINT AS medals FROM scored GROUP BY region)
+LEFT JOIN ({medal_growth("region")}) USING (region)"""

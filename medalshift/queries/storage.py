@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from medalshift.operators.relational import stack
 from medalshift.plans import tables, views
-from medalshift.plans.full_run import run_study
-from medalshift.queries.common import entry_files, read_fact, region_files
+from medalshift.plans.full_run import REPORT_PREFIX, reopen_study, run_study, store_study
+from medalshift.queries.common import entry_files, read_fact, read_slice, region_files
+from medalshift.sources import files
 from medalshift.sources.inputs import read_table
 from medalshift.sources.scratch import materialize
 from medalshift.sources.warehouse import Warehouse
 
+# Stored reports that an inventory leaves out: the leaderboard, which it lists as a view, and the supplementary fits.
+UNLISTED_REPORTS = ("medal_leaderboard", "ols_pooled", "ols_by_year")
+
 
 def study_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole study on the two delivered CSV sources, and return its medal growth by region."""
@@ -73,3 +77,52 @@ def create_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
             attempt("replace", entries, "Silver", replace=True),
         ]
     )
+
+
+def reopen_stored_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a study, reopen it from its files alone, and count the rows of each table, view and report by name."""
+    stored = Warehouse.scratch(spark, "reopened")
+    inputs = [read_table(spark, data_dir, name) for name in ("entries", "regions", "team_sizes")]
+    reports = [name for name in store_study(stored, *inputs) if name not in UNLISTED_REPORTS]
+    stored.forget_all()
+
+    warehouse = reopen_study(spark, stored.root)
+    contents = [
+        *[(name, "table", name) for name in (tables.SLICE, tables.FACT, tables.TEAM_SIZES)],
+        *[(name, "view", name) for name in views.view_names()],
+        *[(name, "report", REPORT_PREFIX + name) for name in reports],
+    ]
+    counts = [
+        f"SELECT '{name}' AS name, '{kind}' AS kind, count(*) AS row_count FROM {warehouse.qualified(known_as)}"
+        for name, kind, known_as in contents
+    ]
+    return spark.sql(" UNION ALL ".join(counts))
+
+
+def drop_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is there of a table and of its neighbour as it is dropped and created anew, also once its name is lost."""
+    warehouse, target, neighbour = Warehouse.scratch(spark, "dropped"), "results", "results_regions"
+
+    def observe(stage: str) -> DataFrame:
+        table_rows = warehouse.table(target).count() if warehouse.exists(target) else None
+        observed = warehouse.table(neighbour).agg(
+            F.lit(stage).alias("stage"),
+            F.lit(table_rows).cast("long").alias("table_rows"),
+            F.lit(files.exists(spark, warehouse.folder(target))).alias("has_files"),
+            F.count("*").alias("neighbour_rows"),
+        )
+        return materialize(observed)
+
+    warehouse.replace(target, read_table(spark, data_dir, "entries"))
+    warehouse.replace(neighbour, read_table(spark, data_dir, "regions"))
+    stages = [observe("stored")]
+    warehouse.drop(target)
+    warehouse.drop(target)
+    stages.append(observe("dropped"))
+    warehouse.create_if_absent(target, read_slice(spark, data_dir))
+    stages.append(observe("recreated"))
+    warehouse.forget(target)
+    warehouse.drop(target)
+    stages.append(observe("dropped_later"))
+    warehouse.create_if_absent(target, read_fact(spark, data_dir))
+    return stack([*stages, observe("recreated_later")])

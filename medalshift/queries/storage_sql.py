@@ -1,5 +1,6 @@
 """What the storing queries return, in DuckDB SQL."""
 
+from medalshift.queries import descriptive_sql, growth_sql, panel_sql, statistics_sql
 from medalshift.queries.common_sql import DELIVERED_ENTRIES, DELIVERED_REGIONS, STUDY, medal_growth, study_steps
 
 STUDY_END_TO_END = study_steps(DELIVERED_ENTRIES, DELIVERED_REGIONS) + medal_growth("region")
@@ -28,3 +29,40 @@ SELECT unnest(['first', 'again']) AS attempt, count(*) AS table_rows,
        count(*) FILTER (medal = 'Gold') AS view_rows
 FROM entries WHERE games = '1988 Winter'
 UNION ALL SELECT 'replace', count(*), count(*) FILTER (medal = 'Silver') FROM entries"""
+
+_REPORTS = {
+    "top_regions_by_year": descriptive_sql.TOP_REGIONS_BY_YEAR,
+    "athlete_snapshot_change": descriptive_sql.ATHLETE_SNAPSHOT_CHANGE,
+    "gold_by_sport": descriptive_sql.GOLD_BY_SPORT,
+    "corr_medals_athletes": statistics_sql.CORR_MEDALS_ATHLETES,
+    "cohort_trend_corr": statistics_sql.COHORT_TREND_CORR,
+    "medal_growth_region": growth_sql.MEDAL_GROWTH_REGION,
+    "medal_growth_sport": growth_sql.MEDAL_GROWTH_SPORT,
+    "bloc_relative_growth": growth_sql.BLOC_RELATIVE_GROWTH,
+    "bloc_relative_growth_sport": growth_sql.BLOC_RELATIVE_GROWTH_SPORT,
+    "cohort_relative_growth": growth_sql.COHORT_RELATIVE_GROWTH,
+    "cohort_relative_growth_sport": growth_sql.COHORT_RELATIVE_GROWTH_SPORT,
+    "entry_growth_index": growth_sql.ENTRY_GROWTH_INDEX,
+    "deviation_ratio": statistics_sql.DEVIATION_RATIO,
+    "bloc_medals_before_after": panel_sql.BLOC_MEDALS_BEFORE_AFTER,
+    "bloc_pooled_rates": panel_sql.BLOC_POOLED_RATES,
+    "cohort_period_totals": panel_sql.COHORT_PERIOD_TOTALS,
+    "cohort_medals_by_sport": panel_sql.COHORT_MEDALS_BY_SPORT,
+    "entry_shift": growth_sql.ENTRY_SHIFT,
+}
+
+REOPEN_STORED_STUDY = f"""
+({STUDY} SELECT 'slice' AS name, 'table' AS kind, count(*) AS row_count FROM slice
+ UNION ALL SELECT 'fact', 'table', count(*) FROM fact)
+UNION ALL SELECT 'team_sizes', 'table', count(*) FROM team_sizes
+UNION ALL SELECT view_name, 'view', row_count FROM ({PUBLISH_VIEWS})
+""" + " ".join(f"UNION ALL SELECT '{name}', 'report', count(*) FROM ({rows})" for name, rows in _REPORTS.items())
+
+DROP_STORED_TABLE = f"""{STUDY}
+SELECT *, table_rows IS NOT NULL AS has_files, (SELECT count(*) FROM regions) AS neighbour_rows
+FROM (
+    SELECT 'stored' AS stage, count(*) AS table_rows FROM entries
+    UNION ALL SELECT unnest(['dropped', 'dropped_later']), NULL
+    UNION ALL SELECT 'recreated', count(*) FROM slice
+    UNION ALL SELECT 'recreated_later', count(*) FROM fact
+)"""

@@ -26,10 +26,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` to the session for the length of a ``with`` block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply ``settings`` to the session for the length of a ``with`` block.
+
+    Settings that hold already are left alone, so a block that starts within another thread's does not prolong them.
+    """
+    before = {key: found for key, value in settings.items() if (found := spark.conf.get(key, None)) != value}
+    for key in before:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The folders that this process has created, which are the only ones that it ever deletes.
+_OWN_FOLDERS: set[str] = set()
+
 
 def absolute(spark: SparkSession, location: str) -> str:
     """``location`` in full, since the catalog and the writers resolve relative paths differently."""
@@ -23,7 +29,39 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents unless they exist."""
     file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
+    if not file_system.exists(path):
+        file_system.mkdirs(path)
+        _OWN_FOLDERS.add(folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete ``folder`` with all in it if ``make_folder`` created it in this process, and else do nothing."""
+    if folder in _OWN_FOLDERS:
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
+        _OWN_FOLDERS.discard(folder)
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
+    file_system, draft = _resolve(spark, f"{file}.{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, _resolve(spark, file)[1]):
+        raise OSError(f"could not create {file}")
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    """The content of a small file."""
+    file_system, path = _resolve(spark, file)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def touch(spark: SparkSession, file: str) -> None:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from medalshift.sources import files
-from medalshift.sources.warehouse import Warehouse
+from medalshift.sources.journal import Journal
+from medalshift.sources.warehouse import Warehouse, schema_text, sql_string
 
 GENERATION_MARKER = "_generation_"
 COMPACT_AFTER = 16
@@ -27,13 +29,14 @@ class SwappedTable:
         self.name = name
         self._schema = schema
         self._partition_by = list(partition_by)
-        self._generation = max(self._marked_generations(), default=0)
+        files.make_folder(warehouse.spark, warehouse.folder(name))
+        self.generation = max(self._marked_generations(), default=0)
         self._point_catalog()
 
     @property
     def live_folder(self) -> str:
         """The folder that holds the table's rows now."""
-        return self._folder(self._generation)
+        return self._folder(self.generation)
 
     @property
     def is_new(self) -> bool:
@@ -46,11 +49,11 @@ class SwappedTable:
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content."""
-        folder = self._folder(self._generation + 1)
+        folder = self._folder(self.generation + 1)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(folder, partitionBy=self._partition_by or None)
-        files.touch(self.warehouse.spark, f"{folder}/{GENERATION_MARKER}{self._generation + 1}")
-        self._generation += 1
+        files.touch(self.warehouse.spark, f"{folder}/{GENERATION_MARKER}{self.generation + 1}")
+        self.generation += 1
         self._point_catalog()
 
     def _folder(self, generation: int) -> str:
@@ -61,10 +64,84 @@ class SwappedTable:
         return [int(name.removeprefix(GENERATION_MARKER)) for name in names if name.startswith(GENERATION_MARKER)]
 
     def _point_catalog(self) -> None:
-        self.warehouse.drop(self.name)
+        self.warehouse.forget(self.name)
         self.warehouse.declare(self.name, self._schema, self._partition_by, self.live_folder)
 
 
+class Part(NamedTuple):
+    """The rows of one edition that came with one load."""
+
+    load_id: int
+    edition: str
+
+
+class PartedTable:
+    """A table of which any ``Part``s can be replaced or added at one stroke, while the files of the others stay.
+
+    Each part alternates between two slots. A write fills idle slots, and only then does a journal entry say which
+    slots are live, so the rows are those before or those after the write wherever the job stops. The same entry
+    holds the caller's ``progress``, numbers that therefore always agree with the rows.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: str) -> None:
+        warehouse.require_undropped(name)
+        self.warehouse = warehouse
+        self.name = name
+        self._schema = f"{schema}, slot int, load_id int, edition string"
+        self._journal = Journal(warehouse.spark, f"{warehouse.folder(name)}/_journal")
+        state = self._journal.latest() or {"generation": 0, "progress": {}, "parts": []}
+        self.generation: int = state["generation"]
+        self.progress: dict[str, int] = state["progress"]
+        self._live = {Part(*part): (slot, generation) for *part, slot, generation in state["parts"]}
+        self._point_catalog()
+
+    def parts(self, written_after: int = 0) -> set[Part]:
+        """The parts that have rows, or only those that were written after the given generation."""
+        return {part for part, (_, generation) in self._live.items() if generation > written_after}
+
+    def read(self, parts: Collection[Part] | None = None) -> DataFrame:
+        """The present rows, with their ``load_id`` and ``edition``, of all parts or of the given ones."""
+        rows = self.warehouse.table(self.name).drop("slot")
+        return rows if parts is None else rows.where(_is_in(parts))
+
+    def write(self, rows: DataFrame, replacing: Collection[Part] = (), **progress: int) -> None:
+        """Put ``rows`` in place of the parts that they belong to, and empty the other parts in ``replacing``."""
+        in_first_slot = {part for part, (slot, _) in self._live.items() if slot == 0}
+        observed = Observation()
+        slotted = rows.withColumn("slot", _is_in(in_first_slot).cast("int"))
+        writer = slotted.observe(observed, F.collect_set(_part_name()).alias("parts")).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
+            self.warehouse.folder(self.name), partitionBy=["slot", *Part._fields]
+        )
+        written = [Part(int(load), edition) for load, edition in (name.split("/", 1) for name in observed.get["parts"])]
+
+        generation, progress = self.generation + 1, self.progress | progress
+        live = {part: place for part, place in self._live.items() if part not in replacing}
+        live |= {part: (int(part in in_first_slot), generation) for part in written}
+        listed = [[*part, *place] for part, place in live.items()]
+        self._journal.add({"generation": generation, "progress": progress, "parts": listed})
+        self.generation, self.progress, self._live = generation, progress, live
+        self._point_catalog()
+
+    def _point_catalog(self) -> None:
+        self.warehouse.forget(self.name)
+        self.warehouse.declare(self.name, self._schema, ["slot", *Part._fields], resume=False)
+        if self._live:
+            partitions = " ".join(
+                f"PARTITION (slot = {slot}, load_id = {part.load_id}, edition = {sql_string(part.edition)})"
+                for part, (slot, _) in self._live.items()
+            )
+            self.warehouse.spark.sql(f"ALTER TABLE {self.warehouse.qualified(self.name)} ADD {partitions}")
+
+
+def _part_name() -> Column:
+    return F.concat_ws("/", *Part._fields)
+
+
+def _is_in(parts: Collection[Part]) -> Column:
+    return _part_name().isin([f"{part.load_id}/{part.edition}" for part in parts])
+
+
 class KeyedTable:
     """A table with one row per key, null keys included, where an upsert costs only as much as its changes.
 
@@ -86,9 +163,8 @@ class KeyedTable:
         self.keys = list(keys)
         self.columns = schema.fieldNames()
         self._compact_after = compact_after
-        fields = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
         self._versions = SwappedTable(
-            warehouse, f"{name}_versions", f"{fields}, is_deleted boolean, version int", ["version"]
+            warehouse, f"{name}_versions", f"{schema_text(schema)}, is_deleted boolean, version int", ["version"]
         )
         warehouse.create_view(name, self._overlay_query(), replace=True)
 

@@ -8,11 +8,16 @@ from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from medalshift.sources import files, scratch
 
 log = logging.getLogger(__name__)
 
+DEFAULT_DATABASE = "medalshift"
+COMPLETE_MARKER = "_SUCCESS"
+DROPPED_MARKER = "_DROPPED"
+
 
 class Warehouse:
     """A catalog database whose tables live in ``<location>/<database>.db/<table>``.
@@ -20,7 +25,7 @@ class Warehouse:
     Nothing else in ``location`` is ever read or written. One job at a time may write to a table.
     """
 
-    def __init__(self, spark: SparkSession, location: str, database: str = "medalshift") -> None:
+    def __init__(self, spark: SparkSession, location: str, database: str = DEFAULT_DATABASE) -> None:
         self.spark = spark
         self.database = _checked(database)
         self.root = files.absolute(spark, f"{location}/{database}.db")
@@ -47,6 +52,10 @@ class Warehouse:
         """Whether the catalog knows a table or view of this name."""
         return self.spark.catalog.tableExists(self.qualified(name))
 
+    def is_stored(self, name: str) -> bool:
+        """Whether the table's files are complete and it was not dropped, whatever the catalog knows."""
+        return self._has_marker(name, COMPLETE_MARKER) and not self._has_marker(name, DROPPED_MARKER)
+
     def table(self, name: str) -> DataFrame:
         """All rows of a table or view."""
         return self.spark.table(self.qualified(name))
@@ -57,7 +66,8 @@ class Warehouse:
         The write overwrites the table's own folder, so files that a stopped run left there without a
         catalog entry neither block the rebuild nor show up in it.
         """
-        self.drop(name)
+        self.forget(name)
+        files.make_folder(self.spark, self.folder(name))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.saveAsTable(
             self.qualified(name), "parquet", partitionBy=list(partition_by) or None, path=self.folder(name)
@@ -69,19 +79,22 @@ class Warehouse:
         """Store ``rows`` unless the table exists, be it only as the complete files of an earlier session."""
         if self.exists(name):
             return self.table(name)
-        if "_SUCCESS" in files.list_names(self.spark, self.folder(name)):
+        if self.is_stored(name):
             return self.spark.catalog.createTable(self.qualified(name), self.folder(name), "parquet")
         return self.replace(name, rows)
 
     def declare(
-        self, name: str, schema: str, partition_by: Sequence[str] = (), folder: str | None = None
+        self, name: str, schema: str, partition_by: Sequence[str] = (), folder: str | None = None, resume: bool = True
     ) -> None:
         """Declare a table over its folder unless the catalog has it already.
 
-        Files that are there become its rows, which lets a job resume in a session whose catalog is empty.
+        Files that are there become its rows, which lets a job resume in a session whose catalog is empty. A caller
+        that goes on to overwrite the table, or to name its partitions, turns ``resume`` off.
         """
         if self.exists(name):
             return
+        if resume:
+            self.require_undropped(name)
         folder = folder or self.folder(name)
         files.make_folder(self.spark, folder)
         # Whatever the session or stray subfolders suggest, the declaration alone decides on partitions.
@@ -93,7 +106,7 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE {self.qualified(name)} ({schema}) USING parquet {layout} LOCATION {sql_string(folder)}"
         )
-        if partition_by and files.list_names(self.spark, folder):
+        if resume and partition_by and files.list_names(self.spark, folder):
             self.spark.catalog.recoverPartitions(self.qualified(name))
 
     def insert(self, name: str, rows: DataFrame, overwrite: bool = False) -> None:
@@ -114,9 +127,33 @@ class Warehouse:
         )
 
     def drop(self, name: str) -> None:
-        """Take a table out of the catalog and the cache. Its files go when it is next rebuilt."""
+        """Remove a table, if there is one, with its cached rows and its files. Its rows never come back.
+
+        Only a folder that this process created is deleted. One that was there before may hold what is not ours to
+        delete, so it is marked as dropped and stays until its owner removes it or the table is stored anew.
+        """
+        self.forget(name)
+        files.remove_own_folder(self.spark, self.folder(name))
+        if files.exists(self.spark, self.folder(name)):
+            files.touch(self.spark, f"{self.folder(name)}/{DROPPED_MARKER}")
+            log.warning("Dropped %s; the files of an earlier run remain in %s", self.qualified(name), self.folder(name))
+
+    def require_undropped(self, name: str) -> None:
+        """Refuse to go on from files that a dropped table left behind."""
+        if self._has_marker(name, DROPPED_MARKER):
+            raise FileExistsError(f"{self.folder(name)} holds the files of a dropped table; remove it to start anew")
+
+    def forget(self, name: str) -> None:
+        """Take a table out of the catalog and the cache, and leave its files for it to be declared again."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
+    def forget_all(self) -> None:
+        """Leave only the files, as a new session without a lasting catalog would find them."""
+        for view in self.spark.sql(f"SHOW VIEWS IN {self.database}").where("NOT isTemporary").collect():
+            self.drop_view(view.viewName)
+        for table in self.spark.sql(f"SHOW TABLES IN {self.database}").where("NOT isTemporary").collect():
+            self.forget(table.tableName)
+
     def cache(self, name: str, eager: bool = False) -> DataFrame:
         """Keep a table in executor memory, now or from its first use. Lost blocks are re-read from its files."""
         self.spark.sql(f"CACHE {'' if eager else 'LAZY '}TABLE {self.qualified(name)}")
@@ -132,6 +169,9 @@ class Warehouse:
         """Remove a view if it exists."""
         self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
 
+    def _has_marker(self, name: str, marker: str) -> bool:
+        return files.exists(self.spark, f"{self.folder(name)}/{marker}")
+
 
 def register(rows: DataFrame, name: str) -> DataFrame:
     """Make ``rows`` queryable as ``name`` for the rest of the session, and return them as SQL sees them."""
@@ -139,6 +179,11 @@ def register(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.sql(f"SELECT * FROM {name}")
 
 
+def schema_text(schema: StructType) -> str:
+    """``schema`` as the list of columns that declares a table."""
+    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+
+
 def sql_string(text: str) -> str:
     """``text`` as a SQL literal, for statements that take no parameters."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

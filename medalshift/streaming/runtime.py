@@ -6,14 +6,14 @@ kept for good, in RocksDB on the executors' disks and backed by the checkpoint i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from medalshift.session import configured
 from medalshift.sources.updatable import KeyedTable
 from medalshift.sources.warehouse import Warehouse
 
@@ -57,8 +57,11 @@ def on_changes(
     spark = aggregate.sparkSession
     defaults = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
     writer = resumable(aggregate, table.warehouse, table.name, interval).outputMode("update").foreachBatch(write)
-    with _STARTING, _settings(spark, defaults, overrides={SHUFFLE_PARTITIONS: str(partitions)} if partitions else {}):
-        return writer.start()
+    # A starting query copies the session's settings, so they need to change only for that moment.
+    with _STARTING:
+        settings = {key: spark.conf.get(key, None) or default for key, default in defaults.items()}
+        with configured(spark, settings | ({SHUFFLE_PARTITIONS: str(partitions)} if partitions else {})):
+            return writer.start()
 
 
 def keep_current(
@@ -114,19 +117,3 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     sighted = rows.withColumn("seen_at", F.current_timestamp())
     marked = sighted.groupBy(*rows.columns).agg(F.expr("min(seen_at) = max(seen_at) AS is_new"))
     return marked.where("is_new").drop("is_new")
-
-
-@contextmanager
-def _settings(spark: SparkSession, defaults: Mapping[str, str], overrides: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings just long enough for a starting query to copy them."""
-    before = {key: spark.conf.get(key, None) for key in {**defaults, **overrides}}
-    for key, chosen in before.items():
-        spark.conf.set(key, overrides.get(key) or chosen or defaults[key])
-    try:
-        yield
-    finally:
-        for key, chosen in before.items():
-            if chosen is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, chosen)

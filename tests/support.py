@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
@@ -17,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from medalshift import Warehouse
-from medalshift.operators.fact import FACT_TYPES
+from medalshift.operators.fact import FACT_SCHEMA
 from medalshift.queries.index import all_queries
 from medalshift.sources.inputs import ENTRY_COLUMNS, ENTRY_SCHEMA
 
@@ -53,7 +52,7 @@ def fact_frame(spark: SparkSession, results: Iterable[tuple]) -> DataFrame:
         (number, None, region, year, "Skating", event, int(place == 1), int(place == 2), int(place == 3), region)
         for number, (region, year, event, place) in enumerate(results)
     ]
-    return frame(spark, ", ".join(f"{name} {data_type}" for name, data_type in FACT_TYPES.items()), data)
+    return frame(spark, FACT_SCHEMA, data)
 
 
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
@@ -97,25 +96,13 @@ def local_path(location: str) -> Path:
 
 def reopened(warehouse: Warehouse) -> Warehouse:
     """The same files as a new session without a lasting catalog would find them."""
-    for table in warehouse.spark.catalog.listTables(warehouse.database):
-        if not table.isTemporary:
-            (warehouse.drop_view if table.tableType == "VIEW" else warehouse.drop)(table.name)
+    warehouse.forget_all()
     return Warehouse(warehouse.spark, os.path.dirname(warehouse.root), warehouse.database)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def file_times(folder: str) -> dict[Path, int]:
+    """When each Parquet file under ``folder`` was last written."""
+    return {path: path.stat().st_mtime_ns for path in local_path(folder).rglob("*.parquet")}
 
 
 def _as_table(result: DataFrame | pa.Table) -> pa.Table:

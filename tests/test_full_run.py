@@ -6,16 +6,30 @@ import json
 
 import pytest
 
-from medalshift import Study, StudyConfig, Warehouse, cli
+from medalshift import Study, StudyConfig, Warehouse, cli, reopen_study
 from medalshift.config import PERIODS, EditionCounts
 from medalshift.operators import fact, regression, teams
 from medalshift.plans import tables, views
+from medalshift.plans.deliveries import append_new_files
 from medalshift.plans.full_run import run_study
 from medalshift.queries import loading_sql, storage_sql
 from medalshift.queries.common import entry_files, region_files
+from medalshift.sources.csv_files import REGION_FILE, read_csv
 from medalshift.sources.inputs import read_table
 from tests import datasets
-from tests.support import assert_matches_sql, assert_rows, entry, local_path, reopened, rows, run_sql, statement_of
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    entry,
+    file_times,
+    local_path,
+    reopened,
+    rows,
+    run_sql,
+    statement_of,
+    stop,
+)
 
 
 @pytest.fixture
@@ -114,6 +128,47 @@ def test_a_rebuild_clears_leftovers_and_nothing_else(spark, warehouse, inputs, t
     assert all(path.exists() for path in bystanders)
 
 
+@pytest.fixture
+def sources(tmp_path) -> tuple[str, str]:
+    datasets.write_entry_file(tmp_path / "inbox" / "first.csv", [entry(1, year=1992, medal="Gold")])
+    (tmp_path / "regions.csv").write_text("NOC,region\nNOR,Norway\n")
+    return str(tmp_path / "inbox"), str(tmp_path / "regions.csv")
+
+
+def test_a_file_that_lands_during_a_study_is_appended_to_the_reopened_one(spark, warehouse, sources, tmp_path, monkeypatch):
+    rebuild = tables.rebuild_tables
+
+    def rebuild_while_a_file_lands(*arguments):
+        datasets.write_entry_file(tmp_path / "inbox" / "late.csv", [entry(2, year=1992)])
+        rebuild(*arguments)
+
+    monkeypatch.setattr(tables, "rebuild_tables", rebuild_while_a_file_lands)
+    reports = run_study(warehouse, *sources, config=StudyConfig(pivot_year=1992))
+    stored = {name: (report.dtypes, rows(report)) for name, report in reports.items()}
+    written = file_times(warehouse.root)
+    warehouse.forget_all()
+    for _ in range(2):
+        later = reopen_study(spark, warehouse.root)
+    assert file_times(warehouse.root) == written
+    for name, content in stored.items():
+        assert (later.table(f"report_{name}").dtypes, rows(later.table(f"report_{name}"))) == content
+
+    assert append_new_files(later, sources[0], read_csv(spark, sources[1], REGION_FILE)) == 1
+    assert_rows(later.table("totals_pivot").select("medals", "entries"), [(1, 2)])
+    later.drop(tables.SLICE)
+    with pytest.raises(FileNotFoundError, match="lacks slice"):
+        reopen_study(spark, warehouse.root)
+
+
+def test_a_location_without_a_finished_study_is_not_reopened(spark, warehouse, sources, tmp_path, monkeypatch):
+    monkeypatch.setattr(views, "publish_views", stop)
+    with pytest.raises(Stopped):
+        run_study(warehouse, *sources)
+    for location in (warehouse.root, str(tmp_path / "nowhere")):
+        with pytest.raises(FileNotFoundError, match="no finished study"):
+            reopen_study(spark, location)
+
+
 def test_command_line_runs_a_study_and_appends_only_files_that_it_lacks(spark, tmp_path, capsys):
     first = [entry(1, year=1984), entry(1, year=1988, medal="Gold"), entry(1, year=1992, medal="Gold")]
     datasets.write_entry_file(tmp_path / "inbox" / "first.csv", first)
@@ -135,6 +190,8 @@ def test_command_line_runs_a_study_and_appends_only_files_that_it_lacks(spark, t
     assert "Appended 1 new files" in capsys.readouterr().out
     assert_rows(spark.table("from_command_line.report_medal_growth_region"), [("Norway", 2.0, 2.0, 0.5)])
     assert spark.table("from_command_line.entry_medals").count() == 4
+    cli.main(["sql", f"--study={tmp_path}/out/from_command_line.db", "TABLE from_command_line.medal_leaderboard"])
+    assert "Norway" in capsys.readouterr().out
 
 
 def test_command_line_lists_and_runs_queries(spark, awkward_dir, tmp_path, capsys):

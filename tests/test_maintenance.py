@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from medalshift import Warehouse
 from medalshift.operators.fact import build_fact
@@ -12,8 +15,9 @@ from medalshift.operators.panel import period_totals
 from medalshift.plans import deliveries, quarantine, refresh, tables
 from medalshift.plans.stored_entries import UNUSABLE_UPDATES, StoredEntries
 from medalshift.queries.maintenance_sql import MERGE_ENTRY_UPDATES
-from medalshift.sources import files
-from medalshift.sources.inputs import read_table
+from medalshift.session import configured
+from medalshift.sources.inputs import SCHEMAS, read_table
+from medalshift.sources.journal import Journal
 from tests.datasets import write_entry_file
 from tests.support import (
     Stopped,
@@ -21,11 +25,10 @@ from tests.support import (
     assert_rows,
     entries_frame,
     entry,
+    file_times,
     frame,
-    local_path,
     reopened,
     rows,
-    settings,
     stop,
 )
 
@@ -53,6 +56,20 @@ def stored_athletes(warehouse: Warehouse) -> list[int]:
     return sorted(row.athlete_id for row in tables.stored_fact(warehouse).collect())
 
 
+def feed(spark, *decisions):
+    """Updates from ``(day of decision, kind, entry)``."""
+    updates = [(day, kind, *row, datetime(2024, 2, day), datetime(2024, 3, 1)) for day, kind, row in decisions]
+    return frame(spark, SCHEMAS["entry_updates"], updates)
+
+
+def test_two_new_files_of_one_name_are_reported_and_neither_is_loaded(warehouse, norway, inbox):
+    write_entry_file(inbox / "monday" / "a.csv", [entry(1)])
+    write_entry_file(inbox / "tuesday" / "a.csv", [entry(2)])
+    with pytest.raises(ValueError, match="monday/a.csv and .*tuesday/a.csv have the same name"):
+        deliveries.append_new_files(warehouse, str(inbox), norway)
+    assert stored_athletes(warehouse) == [0]
+
+
 def test_a_file_is_appended_once_whatever_folder_it_comes_from(warehouse, norway, inbox):
     write_entry_file(inbox / "monday" / "a [1]*.csv", [entry(1), entry(1)])
     assert deliveries.append_new_files(warehouse, str(inbox), norway) == 1
@@ -76,7 +93,7 @@ def test_a_load_that_stops_before_the_ledger_is_neither_lost_nor_doubled(spark,
         patch.setattr(Warehouse, "insert", stop)
         deliveries.append_new_files(warehouse, str(inbox), norway)
     write_entry_file(inbox / "b.csv", [entry(2)])
-    with settings(spark, DYNAMIC_OVERWRITE):
+    with configured(spark, DYNAMIC_OVERWRITE):
         deliveries.append_new_files(reopened(warehouse), str(inbox / "b.csv"), norway)
         deliveries.append_new_files(warehouse, str(inbox), norway)
     assert stored_athletes(warehouse) == [0, 1, 2]
@@ -94,7 +111,7 @@ def test_a_stopped_merge_loses_nothing_and_reruns_complete_it(warehouse, awkward
     entries, updates, _ = awkward
     StoredEntries(warehouse).store(entries)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(files, "touch", stop)
+        patch.setattr(Journal, "add", stop)
         StoredEntries(warehouse).merge(updates)
 
     stored = StoredEntries(reopened(warehouse))
@@ -104,9 +121,24 @@ def test_a_stopped_merge_loses_nothing_and_reruns_complete_it(warehouse, awkward
         assert_matches_sql(stored.read(), MERGE_ENTRY_UPDATES, awkward_dir)
 
 
-def test_unusable_updates_are_set_aside(warehouse, awkward):
+def test_a_late_older_decision_changes_nothing_and_other_editions_are_not_rewritten(spark, warehouse):
+    StoredEntries(warehouse).store(entries_frame(spark, [entry(1), entry(2), entry(3, year=1992)]))
+    untouched = file_times(warehouse.folder("entries"))
+    StoredEntries(warehouse).merge(feed(spark, (9, "put", entry(1, medal="Gold")), (8, "remove", entry(2))))
+    written = file_times(warehouse.folder("entries"))
+    assert {path.parent.name for path, _ in written.items() ^ untouched.items()} == {"edition=1988 Winter"}
+
+    stored = StoredEntries(reopened(warehouse))
+    stored.merge(feed(spark, (1, "put", entry(1, medal="Bronze")), (2, "put", entry(2))))
+    assert_rows(stored.read(), [entry(1, medal="Gold"), entry(3, year=1992)])
+    assert file_times(warehouse.folder("entries")) == written
+
+
+def test_a_feed_merged_in_overlapping_parts_equals_one_merge(warehouse, awkward, awkward_dir):
     entries, updates, _ = awkward
-    StoredEntries(warehouse).merge(updates, initial=entries)
+    for part in ("update_id % 3 = 2", "update_id % 2 = 0", "update_id % 3 < 2"):
+        StoredEntries(reopened(warehouse)).merge(updates.where(part), initial=entries)
+    assert_matches_sql(StoredEntries(warehouse).read(), MERGE_ENTRY_UPDATES, awkward_dir)
     unusable = [
         tuple(update.values())
         for update in updates.toArrow().to_pylist()
@@ -123,17 +155,25 @@ def test_reloading_an_edition_leaves_the_files_of_the_others_alone(spark, wareho
     stored.store(entries_frame(spark, [entry(1), *others]))
 
     def other_files() -> dict:
-        found = local_path(warehouse.folder("entries")).rglob("*.parquet")
-        return {path: path.stat().st_mtime_ns for path in found if path.parent.name != "edition=1988 Winter"}
+        found = file_times(warehouse.folder("entries")).items()
+        return {path: time for path, time in found if path.parent.name != "edition=1988 Winter"}
 
     before = other_files()
-    with settings(spark, DYNAMIC_OVERWRITE):
+    with configured(spark, DYNAMIC_OVERWRITE):
         for _ in range(2):
             stored.reload_edition(entries_frame(spark, [*delivered, entry(9, year=1992)]), "1988 Winter")
     assert_rows(StoredEntries(reopened(warehouse)).read(), delivered + others)
     assert before and other_files() == before
 
 
+def test_a_failed_reload_keeps_the_old_edition(spark, warehouse):
+    StoredEntries(warehouse).store(entries_frame(spark, [entry(1)]))
+    unreadable = entries_frame(spark, [entry(2)]).repartition(1).withColumn("medal", F.raise_error("torn").cast("string"))
+    with pytest.raises(PySparkException, match="torn"):
+        StoredEntries(warehouse).reload_edition(unreadable, "1988 Winter")
+    assert_rows(StoredEntries(reopened(warehouse)).read(), [entry(1)])
+
+
 def test_a_first_merge_keeps_an_edition_that_was_loaded_before_it(spark, warehouse, awkward):
     entries, updates, _ = awkward
     stored = StoredEntries(warehouse)
@@ -163,6 +203,25 @@ def test_refreshed_totals_equal_a_rebuild_and_stay_so(warehouse, awkward):
         assert_rows(warehouse.table(refresh.PERIOD_TOTALS), rebuilt)
 
 
+def test_totals_that_lag_are_refreshed_even_where_no_update_points(spark, warehouse, norway):
+    totals = refresh.totals_table(warehouse)
+    totals.upsert(period_totals(build_fact(entries_frame(spark, [entry(1)]), norway)))
+    entries = entries_frame(spark, [entry(1), entry(2, event="Mile")])
+    refresh.refresh_period_totals(totals, entries, feed(spark, (1, "put", entry(1, medal="Gold"))), norway)
+    assert_rows(totals.read().select("event", "medals", "entries"), [("Sprint", 1, 1), ("Mile", 0, 1)])
+
+
+def test_a_new_lookup_also_applies_to_appended_files_which_stay_loaded(spark, warehouse, norway, inbox):
+    write_entry_file(inbox / "a.csv", [entry(1, year=1992)])
+    deliveries.append_new_files(warehouse, str(inbox), norway)
+    first_entries = entries_frame(spark, [entry(0)])
+    assert_rows(refresh.refresh_lookup(reopened(warehouse), first_entries, norway), [])
+    assert_rows(refresh.refresh_lookup(warehouse, first_entries, norway.union(norway)), [("Norway", 2, 4, 0, 0)])
+    assert_rows(refresh.refresh_lookup(warehouse, first_entries, norway), [("Norway", 4, 2, 0, 0)])
+    assert deliveries.append_new_files(warehouse, str(inbox), norway) == 0
+    assert stored_athletes(warehouse) == [0, 1]
+
+
 def test_a_new_lookup_replaces_the_stored_fact(spark, warehouse, norway):
     entries = entries_frame(spark, [entry(1, medal="Gold"), entry(2, "ZZZ")])
     tables.store_fact(warehouse, build_fact(entries, norway))

@@ -8,7 +8,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from medalshift.queries.index import all_queries
-from tests.support import assert_matches_sql, rows, settings, statement_of
+from medalshift.session import configured
+from tests.support import assert_matches_sql, rows, statement_of
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if statement_of(name)]
@@ -84,7 +85,7 @@ def test_result_does_not_depend_on_session_settings(spark, awkward_dir, name):
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
     }
-    with settings(spark, unusual):
+    with configured(spark, unusual):
         assert_matches_sql(QUERIES[name](spark, awkward_dir), statement_of(name), awkward_dir)
 
 

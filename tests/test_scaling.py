@@ -9,9 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from medalshift.operators import relational
-from medalshift.queries import basics, descriptive, growth, panel, statistics, teams
+from medalshift.operators.corrections import apply_updates, winning_updates
+from medalshift.queries import basics, common, descriptive, growth, panel, quality, statistics, teams
 from medalshift.queries.index import all_queries
-from tests.support import assert_matches_sql, assert_rows, frame, rows, settings, statement_of
+from medalshift.session import configured
+from medalshift.sources.inputs import read_table
+from medalshift.sources.scratch import write_through
+from tests.support import assert_matches_sql, assert_rows, frame, rows, statement_of
 
 REPORT_MODULES = {module.__name__ for module in (descriptive, growth, panel, statistics, teams)}
 REPORTS = {
@@ -57,6 +61,25 @@ def test_a_cohort_report_filters_the_lookup_before_the_join(spark, small_dir, pl
     assert "Join type: LeftOuter" not in plan_of(panel.cohort_period_totals(spark, small_dir))
 
 
+@pytest.mark.parametrize("query", [basics.lasting_sports, basics.stacked_sport_totals, quality.entry_validation])
+def test_a_query_that_splits_its_input_reads_it_once(spark, small_dir, monkeypatch, query):
+    read = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def counted_table(spark, data_dir, name):
+        table = read_table(spark, data_dir, name)
+        return table.mapInArrow(tally, table.schema) if name == "entries" else table
+
+    for module in (common, quality):
+        monkeypatch.setattr(module, "read_table", counted_table)
+    query(spark, small_dir).collect()
+    assert read.value == read_table(spark, small_dir, "entries").count()
+
+
 def test_ranking_keeps_a_few_rows_per_task(spark, small_dir, plan_of):
     assert steps(plan_of(descriptive.top_regions_by_year(spark, small_dir)))["TakeOrderedAndProject"] == 1
 
@@ -66,7 +89,7 @@ def test_global_means_are_attached_without_a_cross_join(spark, small_dir, plan_o
 
 
 def test_team_sizes_are_not_broadcast_once_they_are_too_large(spark, small_dir, plan_of):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         counted = steps(plan_of(panel.sized_panel(spark, small_dir)))
     assert (counted["BroadcastHashJoin"], counted["SortMergeJoin"]) == (1, 1)
 
@@ -76,7 +99,7 @@ def nothing_is_small(spark, monkeypatch):
     monkeypatch.setattr(relational, "BROADCAST_LIMIT_BYTES", -1)
     monkeypatch.setattr(relational, "SAMPLE_SHARE", 0.5)
     monkeypatch.setattr(relational, "ROWS_PER_SALT", 20)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
         yield
 
 
@@ -98,6 +121,22 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_dir,
     assert_matches_sql(all_queries()[name](spark, awkward_dir), statement_of(name), awkward_dir)
 
 
+def test_entries_that_no_update_names_are_not_shuffled(spark, medium_dir, nothing_is_small, monkeypatch, plan_of):
+    joined, lookup = [], relational.lookup
+
+    def watched(rows, *arguments):
+        joined.append(rows.count())
+        return lookup(rows, *arguments)
+
+    monkeypatch.setattr(relational, "lookup", watched)
+    entries = read_table(spark, medium_dir, "entries")
+    winners = write_through(winning_updates(read_table(spark, medium_dir, "entry_updates")))
+    corrected = apply_updates(entries, winners)
+    targeted = entries.count() + winners.where("kind = 'put'").count() - corrected.count()
+    assert steps(plan_of(corrected))["SortMergeJoin"] == 1
+    assert targeted <= sum(joined) < 1.01 * targeted
+
+
 def test_a_table_of_unknown_size_is_not_small(spark):
     assert not relational.is_small(spark.createDataFrame([(1, "one")], "id bigint, name string"))
 

@@ -10,12 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from medalshift.operators.fact import FACT_COLUMNS, build_fact
 from medalshift.queries import panel_sql, streams_sql
+from medalshift.session import configured
 from medalshift.sources.csv_files import ENTRY_FILE, stream_csv
 from medalshift.sources.inputs import read_table, stream_table
 from medalshift.sources.updatable import COMPACT_AFTER, KeyedTable
 from medalshift.streaming import entries, runtime, updates
 from tests import datasets
-from tests.support import Stopped, assert_rows, entries_frame, entry, local_path, reopened, rows, run_sql, settings
+from tests.support import Stopped, assert_rows, entries_frame, entry, local_path, reopened, rows, run_sql
 
 
 class Job(NamedTuple):
@@ -39,7 +40,7 @@ JOBS = {
 
 @pytest.fixture(autouse=True)
 def few_state_stores(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
 

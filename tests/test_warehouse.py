@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 
 from medalshift import Warehouse
 from medalshift.plans.tables import TEAM_SIZES, store_team_sizes
+from medalshift.queries import catalog, storage
+from medalshift.session import configured
 from medalshift.sources import files, scratch
 from medalshift.sources.team_sizes import literal_team_sizes
 from medalshift.sources.updatable import KeyedTable, SwappedTable
-from tests.support import Stopped, assert_rows, frame, local_path, reopened, settings, stop
+from tests.support import Stopped, assert_rows, file_times, frame, local_path, reopened, stop
 
 
 def test_replacing_a_cached_table_leaves_nothing_of_the_old_one(spark, warehouse):
     warehouse.replace("numbers", spark.range(3).selectExpr("id", "id AS part"), ["part"])
     warehouse.cache("numbers", eager=True)
-    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    with configured(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         warehouse.replace("numbers", frame(spark, "word string, part int", [("new", 7)]), ["part"])
     assert_rows(warehouse.table("numbers"), [("new", 7)])
     assert [path.name for path in local_path(warehouse.folder("numbers")).glob("part=*")] == ["part=7"]
@@ -32,6 +34,35 @@ def test_a_table_of_an_earlier_session_is_not_absent(spark, warehouse):
     assert_rows(reopened(warehouse).create_if_absent("numbers", spark.range(5)), [(0,)])
 
 
+@pytest.mark.parametrize("forgotten", [False, True], ids=["known name", "forgotten name"])
+def test_a_dropped_table_goes_with_its_files_and_its_neighbour_stays(spark, warehouse, forgotten):
+    for name in ("numbers", "numbers_too"):
+        warehouse.replace(name, spark.range(3))
+    warehouse.cache("numbers", eager=True)
+    warehouse = reopened(warehouse) if forgotten else warehouse
+    for name in ("numbers", "numbers", "never_stored"):
+        warehouse.drop(name)
+    assert files.list_names(spark, warehouse.root) == ["numbers_too"]
+    assert [warehouse.create_if_absent(name, spark.range(10)).count() for name in ("numbers", "numbers_too")] == [10, 3]
+
+
+def test_files_that_this_run_did_not_make_stay_after_a_drop_but_never_come_back_as_rows(spark, warehouse):
+    spark.range(3).write.parquet(warehouse.folder("numbers"))
+    before = file_times(warehouse.root)
+    warehouse.drop("numbers")
+    assert file_times(warehouse.root) == before
+    with pytest.raises(FileExistsError, match="dropped table"):
+        reopened(warehouse).declare("numbers", "id bigint")
+    assert warehouse.create_if_absent("numbers", spark.range(10)).count() == 10
+    assert reopened(warehouse).create_if_absent("numbers", spark.range(1)).count() == 10
+
+
+@pytest.mark.parametrize("query", [storage.edition_slice, storage.enriched_fact, catalog.cached_medal_counts])
+def test_a_query_that_caches_its_table_reads_from_the_cache(spark, awkward_dir, query, capsys):
+    query(spark, awkward_dir).explain()
+    assert "InMemoryRelation" in capsys.readouterr().out
+
+
 def test_a_database_name_belongs_to_one_location(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="choose another name"):
         Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.database)
