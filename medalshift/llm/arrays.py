@@ -21,6 +21,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def mix_one(value: int) -> int:
+    """``mix`` for a single Python integer."""
+    value = (value ^ value >> 30) * int(MIXERS[0]) % 2**64
+    value = (value ^ value >> 27) * int(MIXERS[1]) % 2**64
+    return value ^ value >> 31
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each sequence starts, followed by where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

@@ -41,7 +41,11 @@ def sketch(text: Column | str, width: int = WIDTH, separator: str = "\n") -> Col
     """
     paragraphs = F.transform(F.split(F.coalesce(as_column(text), F.lit("")), separator), _trimmed)
     digests = F.array_distinct(F.transform(F.array_remove(paragraphs, ""), lambda paragraph: F.xxhash64(paragraph)))
-    return _let(digests, lambda held: F.struct(held.alias("digests"), _cells(_entries(held), F.lit(width)).alias("cells")))
+
+    def with_cells(held: Column) -> Column:
+        return F.struct(held.alias("digests"), _cells(_entries(held), F.lit(width)).alias("cells"))
+
+    return _let(digests, with_cells)
 
 
 def fingerprint(text_sketch: Column | str) -> Column:

@@ -90,7 +90,8 @@ def license_names() -> dict[str, list[str]]:
     }
     for family, (name, versions) in GNU_FAMILIES.items():
         for version in versions:
-            forms = product((name, family, f"GNU {family}"), ("version", "v", ""), {version, version.removesuffix(".0")})
+            numbers = {version, version.removesuffix(".0")}
+            forms = product((name, family, f"GNU {family}"), ("version", "v", ""), numbers)
             names[f"{family}-{version}-only"] = exact = sorted(" ".join(form) for form in forms)
             names[f"{family}-{version}-or-later"] = [f"{form} or later" for form in exact]
     for kind, (version, scope) in product(COMMONS_KINDS, COMMONS_VERSIONS.items()):

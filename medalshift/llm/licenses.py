@@ -69,9 +69,10 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     lines = documents.select("doc_id", row_key().alias("row_key"), _canonical_lines(whole_text()).alias("lines"))
     units = F.concat(F.array("lines"), F.split("lines", "\n\n+"), F.split("lines", "\n"))
-    passages = lines.select("doc_id", "row_key", F.posexplode(F.array_distinct(units)).alias("place", "unit"))
-    digested = passages.select("doc_id", "row_key", "place", _passage(F.col("unit")).alias("passage"))
-    digested = digested.select("doc_id", "row_key", "place", F.explode(F.array(_digest(F.col("passage")))).alias("digest"))
+    unfolded = lines.select("doc_id", "row_key", F.posexplode(F.array_distinct(units)).alias("place", "unit"))
+    passages = unfolded.withColumn("passage", _passage(F.col("unit")))
+    # Unlike a projection, a generator is sure to compute each digest only once.
+    digested = passages.withColumn("digest", F.explode(F.array(_digest(F.col("passage")))))
     is_entire = F.col("place") == 0
     found = lookup(digested, digests, ["digest"]).where(is_entire | F.col("license_id").isNotNull())
     summary = found.groupBy("doc_id", "row_key").agg(

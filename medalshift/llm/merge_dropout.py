@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import heapq
 from collections import defaultdict
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from medalshift.llm.arrays import GOLDEN, bytes_of, code_points, cut_bytes, mix, nest, offsets_of, ranges, sums
+from medalshift.llm.arrays import GOLDEN, bytes_of, code_points, cut_bytes, mix, mix_one, nest, offsets_of, ranges, sums
 from medalshift.llm.frames import annotate, whole_text
 
 # How a piece spells a space. The character itself is encoded as bytes, or it would come back as a space.
@@ -211,23 +211,26 @@ class _Segmentation:
 
     def _merge_by_heap(self, start: int, length: int) -> None:
         """The same merges for one long run, where searching all of the agenda at every step would be quadratic."""
-        offers, ranks = self._offers, self._model.ranks
-        first_offers = offers[start : start + length - 1]
-        agenda = list(zip(ranks[first_offers].tolist(), range(start, start + length), first_offers.tolist()))
+        offers, symbols, following, preceding, opens_run, keys = map(
+            memoryview, (self._offers, self.symbols, self._following, self._preceding, self._opens_run, self._keys)
+        )
+        ranks, merges = memoryview(self._model.ranks), self._model.merges
+        merged_piece = cache(lambda left, right: int(merges.get(left, right)))
+        agenda = [(ranks[offers[left]], left, offers[left]) for left in range(start, start + length - 1)]
         heapq.heapify(agenda)
         while agenda and agenda[0][0] < self._last_rank:
             _, left, piece = heapq.heappop(agenda)
-            if offers[left] != piece or not self._survives(np.array([left]), np.array([piece]))[0]:
+            if offers[left] != piece or mix_one(keys[left] ^ piece) >> 1 < self._skip_below:
                 continue
-            right = self._following[left]
-            after = self._following[right]
-            self.symbols[left], self.symbols[right] = piece, ABSORBED
-            self._following[left], self._preceding[after] = after, left
-            offers[left] = offers[right] = self._model.merges.default
-            for first, second in ((left, after), (int(self._preceding[left]), left)):
-                if not self._opens_run[second]:
-                    offers[first] = merged = int(self._model.merges.get(self.symbols[first], self.symbols[second]))
-                    heapq.heappush(agenda, (int(ranks[merged]), first, merged))
+            right = following[left]
+            after = following[right]
+            symbols[left], symbols[right] = piece, ABSORBED
+            following[left], preceding[after] = after, left
+            offers[left] = offers[right] = merges.default
+            for first, second in ((left, after), (preceding[left], left)):
+                if not opens_run[second]:
+                    offers[first] = merged_piece(symbols[first], symbols[second])
+                    heapq.heappush(agenda, (ranks[offers[first]], first, offers[first]))
 
 
 def encode_chunk(texts: pa.Array, keys: np.ndarray, model: PieceModel, dropout: float) -> tuple[np.ndarray, np.ndarray]:

@@ -51,7 +51,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     allow everything, and no pages give no rows.
     """
     url = whole_text("url")
-    targets = F.transform(_references(whole_text("html")), lambda reference: resolve(url, reference))
+    targets = F.transform(_hrefs(whole_text("html")), lambda href: resolve(url, href))
     scanned = write_through(pages.select("page_id", "url", *_located(url), targets.alias("targets")))
     links = scanned.select(url.alias("source"), F.explode("targets").alias("target"))
     if redirects is not None:
@@ -65,23 +65,23 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     aliases = write_through(_inherited_rules(lookup(nodes, decisions, ["host", "path"]), links))
 
     judged = lookup(lookup(scanned, decisions, ["host", "path"]), aliases, ["address"])
-    alias_rule = F.when(F.col("rule").isNull(), F.col("alias_rule"))
-    verdict = F.coalesce("action", F.when(alias_rule.isNotNull(), BLOCK), F.lit(ALLOW)).alias("verdict")
-    return judged.select("page_id", "url", "host", "path", "rule", verdict, alias_rule.alias("alias_rule"), "alias_group")
+    judged = judged.withColumn("alias_rule", F.when(F.col("rule").isNull(), F.col("alias_rule")))
+    verdict = F.coalesce("action", F.when(F.col("alias_rule").isNotNull(), BLOCK), F.lit(ALLOW)).alias("verdict")
+    return judged.select("page_id", "url", "host", "path", "rule", verdict, "alias_rule", "alias_group")
 
 
-def resolve(base: Column, reference: Column) -> Column:
-    """The absolute URL that ``reference`` names on the page at ``base``."""
+def resolve(base: Column, href: Column) -> Column:
+    """The absolute URL that ``href`` names on the page at ``base``."""
     scheme, origin = F.regexp_extract(base, r"\A(.*?:)//", 1), F.regexp_extract(base, r"\A.*?://[^/?#]*", 0)
-    path = F.regexp_extract(reference, r"\A[^?#]*", 0)
+    path = F.regexp_extract(href, r"\A[^?#]*", 0)
     folder = F.regexp_extract(_rooted(_path(base)), r"(?s)\A.*/", 0)
     from_root = F.when(path.startswith("/"), path).otherwise(F.concat(folder, path))
     return (
-        F.when(reference.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*:"), reference)
-        .when(reference.startswith("//"), F.concat(scheme, reference))
-        .when(reference.startswith("?"), F.concat(origin, _path(base), reference))
+        F.when(href.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*:"), href)
+        .when(href.startswith("//"), F.concat(scheme, href))
+        .when(href.startswith("?"), F.concat(origin, _path(base), href))
         .when(path == "", base)
-        .otherwise(F.concat(origin, _without_dots(from_root), F.substr(reference, F.length(path) + 1)))
+        .otherwise(F.concat(origin, _without_dots(from_root), F.substr(href, F.length(path) + 1)))
     )
 
 
@@ -97,7 +97,7 @@ def _without_dots(path: Column) -> Column:
     return F.aggregate(F.split(F.substr(closed, F.lit(2)), "/"), F.lit(""), step)
 
 
-def _references(html: Column) -> Column:
+def _hrefs(html: Column) -> Column:
     """What the canonical and refresh tags of a page point at."""
 
     def target(tag: Column) -> Column:

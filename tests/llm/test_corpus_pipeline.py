@@ -22,8 +22,9 @@ def corpus_dir(spark, tmp_path_factory) -> str:
     planted = {number: prose(Random(number), 80).replace(" ", "### ") for number in range(200, 230)}
     planted |= {300: "404 ... 404", 301: "漢字の文章です。", 302: CLEAN[0], 303: CLEAN[1].replace(".", " plost.", 1)}
     planted[304] = f"{prose(Random(1), 96)}\n{item}"
+    languages = {number: "pl" if number % 2 else "ka" for number in range(40)}
     tables = {
-        "documents": [(n, text, ("ka", "pl")[n % 2] if n < 40 else None, "web", 0) for n, text in (CLEAN | planted).items()],
+        "documents": [(n, text, languages.get(n), "web", len(text)) for n, text in (CLEAN | planted).items()],
         "labels": [(n, int(n in CLEAN), 0) for n in [*range(40), *range(200, 220)]],
         "benchmark": [(1, item)],
     }

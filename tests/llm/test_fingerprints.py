@@ -29,7 +29,8 @@ def versions(spark, pairs):
 
 def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
     random = Random(0)
-    pairs = [[set(random.choices(range(span), k=random.randrange(span))) for _ in "ab"] for span in [3, 12, 40, 300] * 25]
+    spans = [3, 12, 40, 300] * 25
+    pairs = [[set(random.choices(range(span), k=random.randrange(span))) for _ in range(2)] for span in spans]
     paragraphs = documents(spark, [text_of([number]) for number in range(300)])
     digests = dict(rows(paragraphs.select("doc_id", paragraph_digest("text"))))
 
@@ -75,6 +76,6 @@ def test_odd_rows_have_equal_fingerprints_if_their_texts_are_equal(spark):
 
 
 def test_the_plan_has_no_python_and_no_shuffle(spark, small_dir):
-    compared = compare_versions(fingerprint_documents(spark.read.parquet(f"{small_dir}/documents.parquet")), "text", "lang")
-    plan = compared._jdf.queryExecution().executedPlan().toString()
+    marked = fingerprint_documents(spark.read.parquet(f"{small_dir}/documents.parquet"))
+    plan = compare_versions(marked, "text", "lang")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan

@@ -24,7 +24,7 @@ def test_a_licence_is_recognised_however_it_is_laid_out_or_spelled(spark):
         MIT,
         f"Copyright (c) 2019-2024 Ann Example <ann@example.org>\n\n{MIT}".replace("\n", "\r\n"),
         textwrap.indent(f"© Example Ltd.\nAll rights reserved.\n{textwrap.fill(MIT.upper(), 31)}", " * "),
-        MIT.replace("sublicense", "sub-licence").replace(" and ", " & ").replace('"', "\N{RIGHT DOUBLE QUOTATION MARK}"),
+        MIT.replace("sublicense", "sub-licence").replace(" and ", " & ").replace('"', "”"),
     ]
     found = scan(spark, [*variants, f"The MIT License (MIT)\n\nCopyright 2020 Bo\n\n{MIT}"])
     assert {row.text_license for row in found} == {"MIT"}
@@ -32,7 +32,8 @@ def test_a_licence_is_recognised_however_it_is_laid_out_or_spelled(spark):
 
 
 def test_a_changed_clause_makes_another_licence_or_none(spark):
-    bsd = ["\n".join([BSD_GRANT, *BSD_CLAUSES[:count], BSD_DISCLAIMER]).replace("HOLDER OR", "OWNER OR") for count in (2, 3)]
+    disclaimer = BSD_DISCLAIMER.replace("HOLDER OR", "OWNER OR")
+    bsd = ["\n".join([BSD_GRANT, *BSD_CLAUSES[:count], disclaimer]) for count in (2, 3)]
     altered = [f"{MIT} No use on Sundays.", MIT.replace("free of charge", "for a fee"), MIT[:-20]]
     assert [row.licenses for row in scan(spark, bsd + altered)] == [["BSD-2-Clause"], ["BSD-3-Clause"], [], [], []]
 
@@ -45,7 +46,8 @@ def test_a_notice_counts_as_an_entire_line_or_paragraph_of_a_work(spark):
         f"{ORDINARY}\nCopyright 2021 Example Ltd. All rights reserved.": [RESERVED],
         f"{ORDINARY}\nThis is not released under the MIT License.": [],
     }
-    assert [(row.text_license, row.licenses) for row in scan(spark, expected)] == [(None, ids) for ids in expected.values()]
+    found = [(row.text_license, row.licenses) for row in scan(spark, expected)]
+    assert found == [(None, names) for names in expected.values()]
 
 
 def test_no_two_built_in_licences_share_a_digest(spark):
@@ -55,7 +57,8 @@ def test_no_two_built_in_licences_share_a_digest(spark):
 
 
 def test_odd_rows_against_a_catalogue_of_ones_own(spark):
-    own = [("B", OTHER), ("A", OTHER), ("A", OTHER), ("Last", VERY_LONG.split("\n")[-1]), (None, ORDINARY), ("Void", None)]
+    own = [("B", OTHER), ("A", OTHER), ("A", OTHER), ("Last", VERY_LONG.split("\n")[-1])]
+    own += [(None, ORDINARY), ("Void", None)]
     found = scan_licenses(odd_documents(spark), frame(spark, "license_id string, text string", own)).toArrow()
     matches = {OTHER: ("A", ["A", "B"]), VERY_LONG: (None, ["Last"])}
     assert_rows(found.drop_columns("digest"), [(n, *matches.get(text, (None, []))) for n, text in set(ODD_ROWS)])

@@ -17,7 +17,7 @@ from medalshift.llm.tables import read_corpus_table
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose, spaced_words
 from tests.support import assert_rows, rows
 
-TRAINING = [f"{prose(Random(seed), 150, language)} {language} {language}" for language in ("ka", "pl") for seed in range(20)]
+TRAINING = [f"{prose(Random(seed), 150, name)} {name} {name}" for name in ("ka", "pl") for seed in range(20)]
 
 
 def tokens_of(text):

@@ -81,7 +81,8 @@ def test_files_are_ordered_striped_and_indexed_so_that_lookups_skip_them(spark,
     def rows_read(doc_id: int) -> int:
         found = spark.read.orc(f"{tmp_path}/documents").where(f"doc_id = {doc_id}")
         assert len(found.collect()) == 1 - doc_id % 2
-        return found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
 
     # An odd id lies within the range of a row group, so only the Bloom filter can rule it out.
     assert 1 <= rows_read(5_000) <= 1_000 and rows_read(5_001) == 0

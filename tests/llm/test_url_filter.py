@@ -60,10 +60,10 @@ def test_a_block_spreads_to_aliases_unless_one_is_explicitly_allowed(spark):
     assert {(row.rule, row.alias_rule, row.alias_group) for row in found[:3]} == {(None, "example.org/es/", "a.net/1")}
 
 
-def test_references_resolve_as_in_a_browser(spark):
-    references = ["g", "./g/", "/g", "//g/h", "?y", "g?y/../z#s", "", ".", "..", "../../../g", "a/./b/../c", "ftp://x/y"]
-    cases = [(base, reference) for base in ("http://a/b/c/d?q", "https://a") for reference in references]
-    resolved = frame(spark, "base string, reference string", cases).select(resolve(F.col("base"), F.col("reference")))
+def test_links_resolve_as_in_a_browser(spark):
+    hrefs = ["g", "./g/", "/g", "//g/h", "?y", "g?y/../z#s", "", ".", "..", "../../../g", "a/./b/../c", "ftp://x/y"]
+    cases = [(base, href) for base in ("http://a/b/c/d?q", "https://a") for href in hrefs]
+    resolved = frame(spark, "base string, href string", cases).select(resolve(F.col("base"), F.col("href")))
     assert rows(resolved) == [(urljoin(*case),) for case in cases]
 
 
