@@ -80,5 +80,5 @@ def whole_number(text: Column | str, data_type: str) -> Column:
 
 
 def constant(value: list, data_type: str) -> Column:
-    """A list, however long or nested, as one literal. Plans that differ only in its values share their compiled code."""
+    """A list, however long or nested, as one literal, whose values do not become part of the compiled code."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

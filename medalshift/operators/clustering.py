@@ -21,6 +21,7 @@ MAX_PASSES = 200
 
 # The centres of each start that is still running, by its number.
 Starts = dict[int, np.ndarray]
+STARTS_TYPE = "array<struct<start: int, centres: array<array<double>>>>"
 
 
 def trajectories(totals: DataFrame) -> DataFrame:
@@ -92,5 +93,5 @@ def _with_nearest(points: DataFrame, columns: Sequence[str], starts: Starts) ->
     for cluster in range(len(listed[0]["centres"])):
         gaps = [f"({column} - centres[{cluster}][{axis}])" for axis, column in enumerate(columns)]
         options.append(f"struct({' + '.join(f'{gap} * {gap}' for gap in gaps)} AS distance, {cluster} AS cluster)")
-    per_start = points.select("*", F.inline(constant(listed, "array<struct<start: int, centres: array<array<double>>>>")))
+    per_start = points.select("*", F.inline(constant(listed, STARTS_TYPE)))
     return per_start.withColumn("nearest", F.expr(f"array_min(array({', '.join(options)}))"))

@@ -31,7 +31,7 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 
 
 def newer_than(winners: DataFrame, decided: DataFrame) -> DataFrame:
-    """The ``winners`` that beat what was ``decided`` for their target before, if anything was. Both have one per target."""
+    """The ``winners`` that beat what was ``decided`` for their target before. Both have one row per target."""
     precedence = F.struct("decided_at", "update_id")
     compared = winners.join(decided.select(*TARGET, precedence.alias("earlier")), list(TARGET), "left")
     return compared.where(F.col("earlier").isNull() | (precedence > F.col("earlier"))).drop("earlier")

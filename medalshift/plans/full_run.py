@@ -75,8 +75,8 @@ def store_study(
     views.publish_views(warehouse, config)
     reports = store_reports(warehouse, Study(tables.stored_fact(warehouse), warehouse.table(tables.TEAM_SIZES), config))
 
-    plain = {tables.SLICE: warehouse.table(tables.SLICE)} | {REPORT_PREFIX + name: rows for name, rows in reports.items()}
-    schemas = {name: schema_text(rows.schema) for name, rows in plain.items()}
+    names = [tables.SLICE, *[REPORT_PREFIX + name for name in reports]]
+    schemas = {name: schema_text(warehouse.table(name).schema) for name in names}
     journal.add({"finished": True, "config": config.to_dict(), "schemas": schemas})
     return reports
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from medalshift.config import DEFAULTS, StudyConfig
 from medalshift.functions.columns import medal_count
-from medalshift.operators.corrections import apply_updates, changed_totals, is_usable, winning_updates
+from medalshift.operators.corrections import apply_updates, changed_totals, winning_updates
 from medalshift.operators.fact import build_fact
 from medalshift.operators.panel import MEASURES, TOTALS_KEY, period_rows
 from medalshift.operators.relational import keep_members

@@ -215,6 +215,6 @@ def _period_tables(fact: DataFrame, by: list[str]) -> list[DataFrame]:
     """One table of totals per period, with the period in the names of its measures, all from one scan of the fact."""
     totals = write_through(relational.sum_by(period_rows(fact), ["period", *by], MEASURES))
     return [
-        totals.where(F.col("period") == period).select(*by, *[F.col(name).alias(f"{name}_{period}") for name in MEASURES])
+        totals.where(F.col("period") == period).selectExpr(*by, *[f"{name} AS {name}_{period}" for name in MEASURES])
         for period in PERIODS
     ]

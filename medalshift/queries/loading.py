@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from medalshift.queries.common import entry_files, region_files
-from medalshift.sources.csv_files import ENTRY_FILE, MULTILINE, REGION_FILE, infer_csv, read_any_csv, read_csv, write_csv
+from medalshift.sources.csv_files import (
+    ENTRY_FILE,
+    MULTILINE,
+    REGION_FILE,
+    infer_csv,
+    read_any_csv,
+    read_csv,
+    write_csv,
+)
 from medalshift.sources.inputs import read_table
 from medalshift.sources.scratch import new_folder
 from medalshift.sources.warehouse import register

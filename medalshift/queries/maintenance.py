@@ -73,7 +73,8 @@ def study_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     The corrections come in two instalments, by the time they were sent, one before the files and one after.
     """
     warehouse = Warehouse.scratch(spark, "upkeep")
-    CurrentStudy.create(warehouse, *[read_table(spark, data_dir, name) for name in ("entries", "regions", "team_sizes")])
+    inputs = [read_table(spark, data_dir, name) for name in ("entries", "regions", "team_sizes")]
+    CurrentStudy.create(warehouse, *inputs)
     updates, day = read_table(spark, data_dir, "entry_updates"), F.unix_date(F.to_date("sent_at"))
     is_early = day <= (updates.agg(F.avg(day)).first()[0] or 0)
 

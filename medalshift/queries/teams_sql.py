@@ -32,7 +32,8 @@ SELECT region, sport, sum(if(period = 'pre', wins, 0)) / 4 AS avg_pre,
 FROM adjusted GROUP BY region, sport"""
 
 TEAM_ADJUSTED_SUMMARY = f"""
-SELECT level, CASE WHEN region = {BLOC} THEN 'bloc' WHEN region IN {COHORT} THEN 'cohort' ELSE 'other' END AS region_group,
+SELECT level,
+       CASE WHEN region = {BLOC} THEN 'bloc' WHEN region IN {COHORT} THEN 'cohort' ELSE 'other' END AS region_group,
        if(level = 'region', region, NULL) AS region, if(level = 'group_sport', sport, NULL) AS sport,
        sum(avg_pre) AS avg_pre, sum(avg_pivot) AS avg_pivot, sum(avg_post) AS avg_post, sum(growth) AS growth
 FROM (SELECT *, unnest(['region', 'group', 'group_sport']) AS level FROM ({TEAM_ADJUSTED_GROWTH}))

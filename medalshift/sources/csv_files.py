@@ -19,6 +19,7 @@ QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 MULTILINE = {"multiLine": True, "lineSep": "\n"}
 LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 MAX_HEADER_FORMS = 100
+LOCAL_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 # A time of day followed by anything, which can only be its zone.
 ZONED = r"\d:[\d:.]++\s*+\S"
@@ -164,7 +165,7 @@ def write_csv(rows: DataFrame, path: str, layout: Layout | None = None, delimite
     if layout:
         rows = rows.select(*[field.name for field in layout]).toDF(*[field.heading for field in layout])
     writer = rows.write.options(**QUOTING, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path, sep=delimiter, header=True, lineSep="\n")
+    writer.option("timestampNTZFormat", LOCAL_TIME_FORMAT).csv(path, sep=delimiter, header=True, lineSep="\n")
 
 
 def unpack_lines(lines: DataFrame, path: str, layout: Layout) -> None:

@@ -135,7 +135,7 @@ def sources(tmp_path) -> tuple[str, str]:
     return str(tmp_path / "inbox"), str(tmp_path / "regions.csv")
 
 
-def test_a_file_that_lands_during_a_study_is_appended_to_the_reopened_one(spark, warehouse, sources, tmp_path, monkeypatch):
+def test_a_file_that_lands_mid_study_is_appended_after_reopening(spark, warehouse, sources, tmp_path, monkeypatch):
     rebuild = tables.rebuild_tables
 
     def rebuild_while_a_file_lands(*arguments):

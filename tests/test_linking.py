@@ -106,7 +106,8 @@ def test_every_event_replaced_at_the_pivot_year_is_found_with_its_successor(spar
             FROM entries GROUP BY event HAVING count(*) > 20
         )
         SELECT old.event, new.event AS canonical_event
-        FROM spans AS old LEFT JOIN spans AS new ON new.stem = old.stem AND new.began = '1988' WHERE old.ended = '1984'"""
+        FROM spans AS old LEFT JOIN spans AS new ON new.stem = old.stem AND new.began = '1988'
+        WHERE old.ended = '1984'"""
     successions = linking.match_renamed_events(spark, medium_dir).where("link <> 'respelled'")
     assert_matches_sql(successions.select("event", "canonical_event"), replaced, medium_dir)
 

@@ -168,7 +168,8 @@ def test_reloading_an_edition_leaves_the_files_of_the_others_alone(spark, wareho
 
 def test_a_failed_reload_keeps_the_old_edition(spark, warehouse):
     StoredEntries(warehouse).store(entries_frame(spark, [entry(1)]))
-    unreadable = entries_frame(spark, [entry(2)]).repartition(1).withColumn("medal", F.raise_error("torn").cast("string"))
+    delivered = entries_frame(spark, [entry(2)]).repartition(1)
+    unreadable = delivered.withColumn("medal", F.raise_error("torn").cast("string"))
     with pytest.raises(PySparkException, match="torn"):
         StoredEntries(warehouse).reload_edition(unreadable, "1988 Winter")
     assert_rows(StoredEntries(reopened(warehouse)).read(), [entry(1)])

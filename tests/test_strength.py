@@ -61,7 +61,7 @@ def test_the_fit_takes_few_passes_over_the_duels(spark, medium_dir, monkeypatch)
 
 
 def test_a_long_pecking_order_settles(spark):
-    results = [(f"R{rank + place}", 1988, f"{rank} {n}", place) for rank in range(8) for n in range(50) for place in (1, 2)]
+    results = [(f"R{event % 8 + place}", 1988, f"Event {event}", place) for event in range(400) for place in (1, 2)]
     rated = region_strength(fact_frame(spark, results)).orderBy("strength").collect()
     assert [row.region for row in rated] == [f"R{number}" for number in range(9, 0, -1)]
     assert rated[4].strength == pytest.approx(1)
