@@ -92,12 +92,14 @@ def without_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
 
 def is_small(table: DataFrame) -> bool:
     """Whether ``table`` may be broadcast, by the size of its files. One of unknown size may not."""
-    return estimated_bytes(table) <= BROADCAST_LIMIT_BYTES
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= BROADCAST_LIMIT_BYTES
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """Spark's estimate of the size of ``table``: that of its files if it is stored, and vast if it is unknown."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def source_bytes(table: DataFrame) -> int:
+    """The size of all the files that ``table`` reads, and vast if any of its sources is of unknown size."""
+    sources = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size()))
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
