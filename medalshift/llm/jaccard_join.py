@@ -31,7 +31,7 @@ from medalshift.sources.scratch import unique_name, write_through
 
 # A shingle is known by a hash of this many bits, which leaves room in a long for its class of rarity.
 HASH_BITS = 57
-# The holders of a common shingle are compared in blocks of about this many.
+# The holders of a common shingle, and the partners of a central set, are dealt to tasks in blocks of about this many.
 BLOCK_SETS = 1_000
 
 
@@ -113,11 +113,23 @@ class JaccardJoin:
         return known if further.isEmpty() else connected_components(further.union(known))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The ``pairs`` that are links, by their overlaps in every fragment."""
-        involved = write_through(pairs.select(F.explode(F.array("left", "right")).alias("set_id")).distinct())
-        segments = lookup(self._segments, involved, ["set_id"], "left_semi")
-        left, right = (segments.toDF(side, f"{side}_size", "fragment", f"{side}_segment") for side in ("left", "right"))
-        partial_overlaps = pairs.join(left, "left").join(right, ["right", "fragment"])
+        """The ``pairs`` that are links, by their overlaps in every fragment.
+
+        The pairs of a set that is in very many are salted by their other set, and only its segments are repeated.
+        """
+        ends = pairs.select(F.explode(F.array("left", "right")).alias("set_id")).groupBy("set_id")
+        involved = write_through(ends.agg(F.ceil(F.count("*") / BLOCK_SETS).alias("salts")))
+        segments = lookup(self._segments, involved, ["set_id"], "inner").selectExpr(
+            "set_id", "explode(sequence(0, salts - 1))", "size", "fragment", "segment"
+        )
+        for side, other in (("left", "right"), ("right", "left")):
+            pairs = lookup(pairs, involved.toDF(side, "salts"), [side], "inner")
+            pairs = pairs.withColumn(f"{side}_salt", F.pmod(F.xxhash64(other), "salts")).drop("salts")
+        left, right = (
+            segments.toDF(side, f"{side}_salt", f"{side}_size", "fragment", f"{side}_segment")
+            for side in ("left", "right")
+        )
+        partial_overlaps = pairs.join(left, ["left", "left_salt"]).join(right, ["right", "right_salt", "fragment"])
         totals = partial_overlaps.groupBy("left", "right", F.expr("left_size + right_size").alias("sizes")).agg(
             F.sum(F.size(F.array_intersect("left_segment", "right_segment"))).alias("overlap")
         )

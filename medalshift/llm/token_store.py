@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 from medalshift.llm.arrays import bytes_of, cut_bytes, nest, offsets_of, sums
 from medalshift.llm.frames import annotate, chunks, whole_text
-from medalshift.operators.relational import estimated_bytes, lookup
+from medalshift.operators.relational import lookup, source_bytes
 
 DOCUMENT_SCHEMA = "doc_id long, offset long, n_tokens long, ids array<int>"
 SHARD_SCHEMA = "shard int, first_doc_id long, last_doc_id long, documents long, tokens long, tokens_before long"
@@ -231,8 +231,8 @@ def _checksums(ids: pa.ListArray) -> tuple:
 
 
 def _shard_count(documents: DataFrame) -> int:
-    """Enough shards for the size of the documents and for all cores; the session's partitions if that is unknown."""
-    spark, size = documents.sparkSession, estimated_bytes(documents)
+    """Enough shards for all that the documents read and for all cores; if that is unknown, the session's."""
+    spark, size = documents.sparkSession, source_bytes(documents)
     if size >= sys.maxsize // 1024:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(size // SHARD_INPUT_BYTES + 1, spark.sparkContext.defaultParallelism)
