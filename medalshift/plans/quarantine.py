@@ -28,9 +28,9 @@ def quarantine_entries(
     They are read and checked once: the two tables are the two partitions of ``checked_entries``.
     """
     checked = with_fault(entries, regions, config.medal_labels)
-    verdict = F.when(F.col("reason").isNull(), SOUND_ENTRIES).otherwise(FAULTY_ENTRIES)
-    warehouse.replace(CHECKED_ENTRIES, checked.withColumn("verdict", verdict), ["verdict"])
+    side = F.when(F.col("reason").isNull(), SOUND_ENTRIES).otherwise(FAULTY_ENTRIES)
+    warehouse.replace(CHECKED_ENTRIES, checked.withColumn("side", side), ["side"])
     for name, rows in ((SOUND_ENTRIES, checked.drop("reason")), (FAULTY_ENTRIES, checked)):
         warehouse.forget(name)
-        warehouse.declare(name, schema_text(rows.schema), folder=f"{warehouse.folder(CHECKED_ENTRIES)}/verdict={name}")
+        warehouse.declare(name, schema_text(rows.schema), folder=f"{warehouse.folder(CHECKED_ENTRIES)}/side={name}")
     return warehouse.table(FAULTY_ENTRIES)
