@@ -15,6 +15,8 @@ from medalshift.sources.scratch import materialize
 
 TOLERANCE = 1e-11
 MAX_PASSES = 500
+# The duels are far fewer than the entries they come from, so they are packed into fewer tasks for the many passes.
+DUELS_PER_TASK = 1_000_000
 
 
 def head_to_head(fact: DataFrame) -> DataFrame:
@@ -60,7 +62,9 @@ def region_strength(fact: DataFrame) -> DataFrame:
         .join(numbers.toDF("loser", "loser_number"), "loser")
         .selectExpr("winner_number AS winner", "loser_number AS loser", "wins")
     )
-    best = minimize(partial(_loss, materialize(numbered)), np.zeros(len(regions)), TOLERANCE, MAX_PASSES)
+    stored = materialize(numbered)
+    packed = stored.coalesce(stored.count() // DUELS_PER_TASK + 1)
+    best = minimize(partial(_loss, packed), np.zeros(len(regions)), TOLERANCE, MAX_PASSES)
     if not best.converged:
         raise ArithmeticError(f"the ratings did not settle in {MAX_PASSES} passes")
     strengths = spark.createDataFrame(pa.table({"region": regions, "strength": np.exp(_anchored(best.point))}))
