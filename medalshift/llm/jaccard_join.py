@@ -19,7 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medalshift.llm.arrays import changes, cut_bytes, mix, nest, offsets_of, owners, sums
@@ -33,6 +33,8 @@ from medalshift.sources.scratch import unique_name, write_through
 HASH_BITS = 57
 # The holders of a common shingle, and the partners of a central set, are dealt to tasks in blocks of about this many.
 BLOCK_SETS = 1_000
+# One set in so many is asked for its shingles, to spot those that more than a block of sets hold.
+SETS_PER_POLL = 100
 
 
 class JaccardJoin:
@@ -150,11 +152,8 @@ class JaccardJoin:
 
         If it is, the overlap is at most the shingles from there on, so the other set's size is at most ``reach``.
         """
-        postings = self._segments.select("set_id", F.explode("segment").alias("shingle"))
-        shared = postings.groupBy("shingle").count().where("count > 1")
-        rarity = write_through(shared.select("shingle", F.ceil(F.log2("count")).alias("rarity")))
-        token = F.shiftleft("rarity", HASH_BITS).bitwiseOR(F.col("shingle"))
-        ranked = lookup(postings, rarity, ["shingle"], "inner").groupBy("set_id")
+        token = F.shiftleft(F.ceil(F.log2("holders")), HASH_BITS).bitwiseOR(F.col("shingle"))
+        ranked = _with_holders(self._segments).where("holders > 1").groupBy("set_id")
         ranked = ranked.agg(F.sort_array(F.collect_list(token)).alias("tokens")).join(sizes, "set_id")
         length = F.greatest(F.size("tokens") - self._least_overlap() + 1, F.lit(0)).cast("int")
         prefixes = ranked.select("set_id", "size", F.size("tokens").alias("shared"), F.slice("tokens", 1, length))
@@ -194,6 +193,20 @@ def _name_sets(summaries: DataFrame) -> DataFrame:
     return named.select("row", "doc_id", "row_key", "size", F.coalesce("set_id", "row").alias("set_id"))
 
 
+def _with_holders(segments: DataFrame) -> DataFrame:
+    """Every ``shingle`` of every set, with the number of sets that are its ``holders``, from a single shuffle.
+
+    For a very common shingle that number is an estimate, so that its holders need not meet in one task. It only
+    places the shingle in the order of rarity, and any order finds the same links.
+    """
+    postings = segments.select("set_id", F.explode("segment").alias("shingle"))
+    polled = postings.where(F.pmod(F.xxhash64("set_id"), F.lit(SETS_PER_POLL)) == 0).groupBy("shingle").count()
+    common = polled.select("shingle", (F.col("count") * SETS_PER_POLL).alias("estimate"))
+    marked = lookup(postings, write_through(common.where(F.col("estimate") >= BLOCK_SETS)), ["shingle"])
+    together = Window.partitionBy("shingle", F.when(F.col("estimate").isNotNull(), F.col("set_id")))
+    return marked.withColumn("holders", F.coalesce("estimate", F.count("*").over(together)))
+
+
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = lookup(rows, components.toDF("set_id", "component"), ["set_id"])
     return joined.withColumn("component", F.coalesce("component", "set_id"))

@@ -59,6 +59,7 @@ def test_links_and_groups_are_those_of_brute_force(spark, size, threshold, fragm
 def test_shuffled_joins_and_small_blocks_give_the_same(spark, monkeypatch):
     monkeypatch.setattr(relational, "BROADCAST_LIMIT_BYTES", -1)
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 3)
+    monkeypatch.setattr(jaccard_join, "SETS_PER_POLL", 2)
     assert_like_brute_force(spark, 2, 0.85, 16)
 
 
