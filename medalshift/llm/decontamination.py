@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medalshift.llm.arrays import nest, offsets_of, ranges, records
-from medalshift.llm.frames import annotate, chunks, filter_by_key, row_key, whole_text
+from medalshift.llm.frames import annotate, chunks, filter_by_key, map_batches, row_key, whole_text
 from medalshift.llm.words import ALPHANUMERIC, Words, shingles, split_words
 from medalshift.operators.relational import lookup
 from medalshift.sources.scratch import write_through
@@ -129,7 +129,7 @@ def _corpus_counts(texts: DataFrame, windows: DataFrame, sizes: Sequence[int]) -
                 found = _passing_shingles(split_words(batch["text"][part], ALPHANUMERIC), wanted, sizes)
                 yield pa.record_batch(list(np.unique(found.token, return_counts=True)), ["token", "count"])
 
-    counts = texts.select("text").mapInArrow(count, "token long, count long")
+    counts = map_batches(texts.select("text"), count, "token long, count long")
     return write_through(counts.groupBy("token").agg(F.sum("count").alias("count")))
 
 

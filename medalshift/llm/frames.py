@@ -19,6 +19,8 @@ from medalshift.sources.scratch import unique_name, write_through
 
 # Input per call of a kernel. Its working arrays are some tens of times as large.
 CHUNK_BYTES = 1024**2
+# Spark's default lets a batch of texts reach 64 MiB, and each task holds several copies of it outside the heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024**2
 
 Kernel = Callable[..., Sequence[np.ndarray | pa.Array]]
 
@@ -53,6 +55,12 @@ def chunks_by_length(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[n
     return [order[stretch] for stretch in _stretches(sizes[order], chunk_bytes)]
 
 
+def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``rows.mapInArrow`` on batches of bounded size."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def annotate(
     rows: DataFrame,
     inputs: Sequence[Column],
@@ -66,6 +74,7 @@ def annotate(
     ``kernel`` takes one Arrow array per input and returns one array per new column. It is called on chunks, sized
     by the first input. The other columns stay in the JVM.
     """
+    _limit_batches(rows.sparkSession)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_type(added))
 
@@ -81,6 +90,8 @@ def annotate(
                 yield results.take(np.argsort(np.concatenate(parts)))
             else:
                 yield from (apply(batch[part]) for part in chunks(batch.field(0), chunk_bytes))
+        # The worker lives on between tasks, when the executor needs the memory for its shuffles.
+        pa.default_memory_pool().release_unused()
 
     result = F.arrow_udf(run, added)(F.struct(*inputs))
     names = {unique_name(name): name for name in added.names}
@@ -89,6 +100,12 @@ def annotate(
     return widened.drop(*added.names).withColumnsRenamed(names)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Spark reads the limit when a plan runs, so it has to stay set. One that the user has chosen is kept."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def _arrow(values: np.ndarray | pa.Array) -> pa.Array:
     return values if isinstance(values, pa.Array) else pa.array(values)
 

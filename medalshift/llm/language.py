@@ -33,7 +33,7 @@ from medalshift.llm.arrays import (
     sums,
 )
 from medalshift.llm.chains import Lockstep, viterbi
-from medalshift.llm.frames import annotate, chunks, whole_text
+from medalshift.llm.frames import CHUNK_BYTES, annotate, chunks, map_batches, whole_text
 from medalshift.sources.scratch import write_through
 
 UNDETERMINED = "und"
@@ -59,7 +59,6 @@ SMOOTHING = 0.01
 WORD_EVIDENCE = 8.0
 WRONG_SCRIPT = -1e4
 
-TEXT_BYTES = 2 * 1024**2
 SCORE_BYTES = 32 * 1024**2
 RESULT = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
 
@@ -90,7 +89,7 @@ def fit_languages(documents: DataFrame) -> LanguageModel:
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} values of lang")
     count = partial(_count_features, languages=languages, alphabet=_alphabet())
-    cells = labelled.mapInArrow(count, "cell int, count long").groupBy("cell").agg(F.sum("count").alias("count"))
+    cells = map_batches(labelled, count, "cell int, count long").groupBy("cell").agg(F.sum("count").alias("count"))
     cells = write_through(cells).toArrow()
     counts = np.zeros((len(languages), BUCKETS + SCRIPT_CODES))
     counts.flat[cells["cell"].to_numpy()] = cells["count"].to_numpy()
@@ -114,7 +113,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalt
     are replaced, and an empty table stays empty.
     """
     label = partial(_label, model=model, alphabet=_alphabet(), penalty=switch_penalty)
-    chunk_bytes = min(TEXT_BYTES, SCORE_BYTES // max(len(model.languages), 1))
+    chunk_bytes = min(CHUNK_BYTES, SCORE_BYTES // max(len(model.languages), 1))
     return annotate(documents, [whole_text()], label, RESULT, chunk_bytes, by_length=True)
 
 
@@ -200,7 +199,7 @@ def _count_features(
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             row = counts[languages.index(language.as_py())]
-            for part in chunks(texts, TEXT_BYTES):
+            for part in chunks(texts):
                 words = _split(texts[part], alphabet)
                 occurrences = np.repeat(np.bincount(words.spelling).astype(float), words.buckets_per_spelling)
                 for buckets in words.buckets:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from medalshift.llm.arrays import bytes_of, cut_bytes, mix, nest, offsets_of, sums
 from medalshift.llm.chains import Lockstep, forward, forward_backward
-from medalshift.llm.frames import annotate, chunks, chunks_by_length, whole_text
+from medalshift.llm.frames import annotate, chunks, chunks_by_length, map_batches, whole_text
 from medalshift.llm.words import split_words
 from medalshift.operators.relational import lookup
 from medalshift.sources.scratch import write_through
@@ -43,9 +43,8 @@ MAX_COMMON_WORD_BYTES = 64
 SMOOTHING = 0.02
 INITIAL_PERSISTENCE = 0.99
 
-TEXT_BYTES = 3 * 1024**2
-SYMBOL_BYTES = 1024**2
-WORDS_PER_FLUSH = 1_500_000
+SYMBOL_BYTES = 512 * 1024
+WORDS_PER_FLUSH = 600_000
 SCANNED = "n_tokens long, n_known long, log_counts double, log_rest double, rare_words array<binary>"
 
 
@@ -88,10 +87,10 @@ def fit_markov_model(
     ``common_words`` bounds the words that are sent to the tasks.
     """
     texts = documents.select(whole_text().alias("text"))
-    counted = texts.mapInArrow(_count_words, "word binary, spelling int, count long").groupBy("word")
+    counted = map_batches(texts, _count_words, "word binary, spelling int, count long").groupBy("word")
     vocabulary = write_through(counted.agg(F.max("spelling").alias("spelling"), F.sum("count").alias("count")))
     lexicon, tokens, distinct_tokens = _lexicon(vocabulary, texts.count(), common_words)
-    encoded = annotate(texts, [F.col("text")], partial(_pack_symbols, lexicon=lexicon), "symbols binary", TEXT_BYTES)
+    encoded = annotate(texts, [F.col("text")], partial(_pack_symbols, lexicon=lexicon), "symbols binary")
     sequences = write_through(encoded.select("symbols"))
     parameters = _initial_parameters(lexicon, states, seed)
     for _ in range(iterations):
@@ -107,7 +106,7 @@ def score_texts(documents: DataFrame, model: MarkovModel) -> DataFrame:
     repeated ``doc_id`` each get their own result. Further columns are ignored, and an empty table gives no rows.
     """
     scan = partial(_scan, lexicon=model.lexicon, parameters=model.parameters)
-    scanned = annotate(documents.select("doc_id", "text"), [whole_text()], scan, SCANNED, TEXT_BYTES, by_length=True)
+    scanned = annotate(documents.select("doc_id", "text"), [whole_text()], scan, SCANNED, by_length=True)
     scanned = write_through(scanned.drop("text").withColumn("row", F.monotonically_increasing_id()))
     rare = lookup(scanned.select("row", F.explode("rare_words").alias("word")), model.vocabulary, ["word"], "inner")
     rare = rare.groupBy("row").agg(F.count("*").alias("rare_known"), F.expr("sum(log10(count + 1)) AS rare_counts"))
@@ -124,7 +123,7 @@ def score_texts(documents: DataFrame, model: MarkovModel) -> DataFrame:
 
 def baum_welch_step(sequences: DataFrame, parameters: Parameters, lexicon: Lexicon) -> Parameters:
     """Better parameters, from the counts that the present ones lead to expect in all ``symbols`` sequences."""
-    expected = sequences.mapInArrow(partial(_expected_counts, parameters=parameters), "cell int, count double")
+    expected = map_batches(sequences, partial(_expected_counts, parameters=parameters), "cell int, count double")
     cells = write_through(expected.groupBy("cell").agg(F.sum("count").alias("count"))).toArrow()
     states = len(parameters.start)
     counts = np.zeros((states, 1 + states + len(lexicon.mass)))
@@ -203,7 +202,7 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     held: list[pa.StructArray] = []
     for batch in batches:
-        for part in chunks(batch["text"], TEXT_BYTES):
+        for part in chunks(batch["text"]):
             held.append(split_words(batch["text"][part]).spellings().value_counts())
             if sum(map(len, held)) >= WORDS_PER_FLUSH:
                 yield combined(held)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from medalshift.llm.arrays import bytes_of, cut_bytes, nest, offsets_of, sums
-from medalshift.llm.frames import annotate, chunks, whole_text
+from medalshift.llm.frames import annotate, chunks, map_batches, whole_text
 from medalshift.operators.relational import lookup, source_bytes
 
 DOCUMENT_SCHEMA = "doc_id long, offset long, n_tokens long, ids array<int>"
@@ -79,7 +79,7 @@ def write_tokens(
     order = ["doc_id", F.xxhash64("text")]
     ordered = texts.repartitionByRange(layout.shards or _shard_count(documents), *order).sortWithinPartitions(*order)
     encode = partial(_encode_shard, definition=Path(tokenizer_file).read_text("utf-8"), end_id=end_id)
-    encoded = ordered.mapInArrow(encode, DOCUMENT_SCHEMA).withColumn("shard", F.spark_partition_id())
+    encoded = map_batches(ordered, encode, DOCUMENT_SCHEMA).withColumn("shard", F.spark_partition_id())
     encoded.write.options(**layout.options()).orc(f"{path}/documents")
 
     shards = _stored_documents(spark, path).groupBy("shard").agg(
