@@ -1,4 +1,4 @@
-"""The built-in catalogue: full texts of the short open-source licences, and the usual notices that name a licence.
+"""The built-in catalogue: texts of the short open-source licences, digests of the long ones, and the usual notices.
 
 Licences go by their SPDX identifiers.
 """
@@ -48,6 +48,32 @@ SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRU
 OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
 OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+# The digests that a scan reports for the published texts of the long licences. They depend on the canonical form.
+FULL_TEXT_DIGESTS = {
+    "Apache-2.0": "6143bef1d1029e4b1164eb0883da072914e5829c61c7fe5315220d8aab1a5ee6",
+    "Artistic-1.0-Perl": "0b2d9a8f02e70510bb78040ef79d0182a1ce0aeaffaab13a274e46e7ec26faa2",
+    "CC0-1.0": "a1c5451395262a9c57097cf8ed1be6259bce24f74691c20b350916c920658336",
+    "GFDL-1.2-only": "e74fc7b564a6a060b01406d178bf8047d1948e418c0afecc4a4f628b5e4110de",
+    "GFDL-1.3-only": "af030cf9d06dc0fc02ed9b70a4be6da4b274e2fe946a622cc398a964015b5723",
+    "GPL-1.0-only": "7322acc694eca8d3f7afe8d8217075356a4a367594faa308e0173f8548438a49",
+    "GPL-2.0-only": "6b0593b5fafa9ab7a6f7dbaabdb9ef339a4011dafc15d1a157cd626b5adac273",
+    "GPL-3.0-only": "2fe58acda8859c9d9cf46f53ea713acce089c9fab234ea62bec59dbef9594004",
+    "LGPL-2.0-only": "f62dd3f57d2677b01d5d16a02285206a89d25a40d1f8b41f48f3a27ff355ba62",
+    "LGPL-2.1-only": "ceb95aaf1adefb337fe6c3450256bdb78f977c63191e58fd106b5090a34528fb",
+    "LGPL-3.0-only": "9da940a5cdd0ef8c6da67bf24cbe851115f32bfcb87aa56b7dec93a85f943e6d",
+    "MPL-1.1": "a7dad95978f506c642d3935585e0a33d63e1b2284ee8a87044178d7029154dc4",
+    "MPL-2.0": "38012e6a06af79770946c2e6f2ab20888eaeaa97943326ae9bf6a7a7bacc9a61",
+}
+# The same for those that are often copied only up to "END OF TERMS AND CONDITIONS", without their appendix.
+TERMS_DIGESTS = {
+    "Apache-2.0": "b09e48379efb3bf53c5c950d904ebea346e7e8f0320a4d6db6406eebdc0fe1e9",
+    "GPL-1.0-only": "84ce413d19d34006463204be3fa00ed908ee82c70b815f9739e1e016462807d1",
+    "GPL-2.0-only": "7a0458ed51d60e724cfadc3200b020e3bd9c6637fba52c6a82c59865262eab38",
+    "GPL-3.0-only": "6cb36c69867724c4fbfe3314d04fae28caef34f601a4ec822ab1aab1637f447d",
+    "LGPL-2.0-only": "4644167a2d957416bb15900d695d3797b4df4f8f93d2849e937cfd165c201f93",
+    "LGPL-2.1-only": "2e855bfe5e2bed583db38779f30970fccea0c62ee2775519c3e95de135207c40",
+}
+
 # The paragraphs that the longer licences ask to be put at the head of a work.
 APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at"""

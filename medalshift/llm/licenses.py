@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medalshift.llm.frames import row_key, whole_text
-from medalshift.llm.license_texts import complete_texts, license_names, notice_openings
+from medalshift.llm.license_texts import (
+    FULL_TEXT_DIGESTS,
+    TERMS_DIGESTS,
+    complete_texts,
+    license_names,
+    notice_openings,
+)
 from medalshift.operators.relational import lookup
 from medalshift.sources.scratch import write_through
 
@@ -43,29 +49,37 @@ RESERVATION = "allrightsreserved"
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in catalogue of ``license_id`` and ``text``. Add your own rows to it to know more licences."""
+    names = [(license_id, name) for license_id, names in license_names().items() for name in names]
+    opened = _by_license(spark, names, "text").withColumn("opening", F.explode(F.lit(notice_openings())))
+    notices = opened.select("license_id", F.concat_ws(" ", "opening", "text"))
+    return _by_license(spark, complete_texts(), "text").union(notices)
 
-    def table(rows: list[tuple[str, str]]) -> DataFrame:
-        return spark.createDataFrame(pa.table(list(map(list, zip(*rows, strict=True))), ["license_id", "text"]))
 
-    names = table([(license_id, name) for license_id, names in license_names().items() for name in names])
-    opened = names.withColumn("opening", F.explode(F.lit(notice_openings())))
-    return table(complete_texts()).union(opened.select("license_id", F.concat_ws(" ", "opening", "text")))
+def known_digests(spark: SparkSession) -> DataFrame:
+    """The ``license_id`` and ``digest`` of the long licences, such as the Apache, GNU and Mozilla ones."""
+    return _by_license(spark, [*FULL_TEXT_DIGESTS.items(), *TERMS_DIGESTS.items()], "digest")
 
 
-def scan_licenses(documents: DataFrame, catalogue: DataFrame) -> DataFrame:
+def scan_licenses(documents: DataFrame, catalogue: DataFrame, digests: DataFrame | None = None) -> DataFrame:
     """For every document, the licences of the ``catalogue`` (``license_id``, ``text``) that it is or quotes.
 
     The entire text is looked up, and so is each entire paragraph and line, which finds a notice within a work. The
     columns are ``doc_id``, the ``digest`` of the entire text, the ``text_license`` that it is as a whole (of equal
     ones the first in alphabetical order), and all ``licenses`` found, sorted.
 
+    ``digests`` (``license_id``, ``digest``) adds licences that are known only by the digest that a scan reported for
+    their text. Its rows with a null, or whose digest is not hexadecimal, are ignored.
+
     A null or empty text, or one without letters and digits, has the digest of nothing and no licence. Texts of any
     length are read whole. Rows that repeat both ``doc_id``, which may be null, and text are reported once. Further
     columns, and catalogue rows without id or words, are ignored. An empty table gives no rows.
     """
     wordings = catalogue.select("license_id", _passage(_canonical_lines(whole_text())).alias("passage"))
     wordings = wordings.where(F.col("license_id").isNotNull() & (F.col("passage") != ""))
-    digests = write_through(wordings.select("license_id", _digest(F.col("passage")).alias("digest")).distinct())
+    known = wordings.select("license_id", _digest(F.col("passage")).alias("digest"))
+    if digests is not None:
+        known = known.union(digests.select("license_id", F.unhex("digest").alias("digest")).dropna())
+    known = write_through(known.distinct())
 
     lines = documents.select("doc_id", row_key().alias("row_key"), _canonical_lines(whole_text()).alias("lines"))
     units = F.concat(F.array("lines"), F.split("lines", "\n\n+"), F.split("lines", "\n"))
@@ -74,7 +88,7 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame) -> DataFrame:
     # Unlike a projection, a generator is sure to compute each digest only once.
     digested = passages.withColumn("digest", F.explode(F.array(_digest(F.col("passage")))))
     is_entire = F.col("place") == 0
-    found = lookup(digested, digests, ["digest"]).where(is_entire | F.col("license_id").isNotNull())
+    found = lookup(digested, known, ["digest"]).where(is_entire | F.col("license_id").isNotNull())
     summary = found.groupBy("doc_id", "row_key").agg(
         F.lower(F.hex(F.min(F.when(is_entire, F.col("digest"))))).alias("digest"),
         F.min(F.when(is_entire, F.col("license_id"))).alias("text_license"),
@@ -83,6 +97,10 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame) -> DataFrame:
     return summary.drop("row_key")
 
 
+def _by_license(spark: SparkSession, rows: list[tuple[str, str]], column: str) -> DataFrame:
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows, strict=True))), ["license_id", column]))
+
+
 def _canonical_lines(text: Column) -> Column:
     """The lower-case letters and digits of a text, line by line, without its copyright lines."""
     unclaimed = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text)), COPYRIGHT_LINE, "\n")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from medalshift.llm.decontamination import find_contamination
 from medalshift.llm.jaccard_join import JaccardJoin
 from medalshift.llm.language import fit_languages, identify_languages
-from medalshift.llm.licenses import known_licenses, scan_licenses
+from medalshift.llm.licenses import known_digests, known_licenses, scan_licenses
 from medalshift.llm.line_quality import fit_line_model, score_quality
 from medalshift.llm.markov_model import fit_markov_model, score_texts
 from medalshift.llm.merge_dropout import encode_pieces, load_piece_model
@@ -97,7 +97,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known licence texts and notices that every document is or quotes."""
-    return scan_licenses(read_corpus_table(spark, data_dir, "documents"), known_licenses(spark))
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents"), known_licenses(spark), known_digests(spark))
 
 
 def _in_fold(fold: int, of: int) -> Column:

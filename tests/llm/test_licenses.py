@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from medalshift.llm.license_texts import APACHE_HEADER, BSD_CLAUSES, BSD_DISCLAIMER, BSD_GRANT, MIT
-from medalshift.llm.licenses import known_licenses, scan_licenses
+from medalshift.llm.licenses import known_digests, known_licenses, scan_licenses
 from medalshift.llm.queries import document_licenses
 from medalshift.llm.tables import read_corpus_table
 from tests.llm.corpus import ODD_ROWS, ORDINARY, OTHER, VERY_LONG, documents, odd_documents
@@ -14,9 +17,14 @@ from tests.support import assert_rows, frame, rows
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# Where Debian and its relatives keep the published licence texts, and the files of the commonest ones.
+PUBLISHED = Path("/usr/share/common-licenses")
+PUBLISHED_FILES = {"Apache-2.0": "Apache-2.0", "GPL-3.0-only": "GPL-3", "LGPL-3.0-only": "LGPL-3", "MPL-2.0": "MPL-2.0"}
+
 
 def scan(spark, texts):
-    return scan_licenses(documents(spark, texts), known_licenses(spark)).orderBy("doc_id").collect()
+    found = scan_licenses(documents(spark, texts), known_licenses(spark), known_digests(spark))
+    return found.orderBy("doc_id").collect()
 
 
 def test_a_licence_is_recognised_however_it_is_laid_out_or_spelled(spark):
@@ -31,6 +39,26 @@ def test_a_licence_is_recognised_however_it_is_laid_out_or_spelled(spark):
     assert len({row.digest for row in found[:-1]}) == 1
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="this system has no copies of the published licences")
+def test_a_long_licence_is_known_by_its_digest_unless_a_word_is_changed(spark):
+    expected = {}
+    for license_id, name in PUBLISHED_FILES.items():
+        text = (PUBLISHED / name).read_text("utf-8")
+        without_appendix = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        commented = textwrap.indent(f"Copyright 2024 Example Ltd.\n{text.upper()}", "# ")
+        expected |= dict.fromkeys([text, without_appendix, commented], license_id)
+        expected[text.replace(" not ", " ", 1)] = None
+    assert [row.text_license for row in scan(spark, expected)] == list(expected.values())
+
+
+def test_a_reported_digest_teaches_a_licence_without_its_text(spark):
+    (reviewed,) = scan(spark, ["Use it, whilst you may."])
+    taught = [("LicenseRef-Own", reviewed.digest), (None, reviewed.digest), ("null", None), ("garbled", "xyz")]
+    digests = spark.createDataFrame(taught, "license_id string, digest string")
+    found = scan_licenses(documents(spark, ["USE IT WHILE YOU MAY", ORDINARY, None]), known_licenses(spark), digests)
+    assert_rows(found.select("doc_id", "licenses"), [(0, ["LicenseRef-Own"]), (1, []), (2, [])])
+
+
 def test_a_changed_clause_makes_another_licence_or_none(spark):
     disclaimer = BSD_DISCLAIMER.replace("HOLDER OR", "OWNER OR")
     bsd = ["\n".join([BSD_GRANT, *BSD_CLAUSES[:count], disclaimer]) for count in (2, 3)]
