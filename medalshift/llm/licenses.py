@@ -46,6 +46,12 @@ EQUIVALENT_SPELLINGS = {
 }
 RESERVATION = "allrightsreserved"
 
+# Texts are told apart by so many of their first characters, hashed into a bounded number of classes.
+OPENING_CHARACTERS = 24
+OPENING_CLASSES = 2**16
+# Canonical text has no spaces, so one can mark where the paragraphs of a run meet.
+PARAGRAPH_BREAK = " "
+
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in catalogue of ``license_id`` and ``text``. Add your own rows to it to know more licences."""
@@ -60,12 +66,15 @@ def known_digests(spark: SparkSession) -> DataFrame:
     return _by_license(spark, [*FULL_TEXT_DIGESTS.items(), *TERMS_DIGESTS.items()], "digest")
 
 
-def scan_licenses(documents: DataFrame, catalogue: DataFrame, digests: DataFrame | None = None) -> DataFrame:
+def scan_licenses(
+    documents: DataFrame, catalogue: DataFrame, digests: DataFrame | None = None, quoted_paragraphs: int = 8
+) -> DataFrame:
     """For every document, the licences of the ``catalogue`` (``license_id``, ``text``) that it is or quotes.
 
-    The entire text is looked up, and so is each entire paragraph and line, which finds a notice within a work. The
-    columns are ``doc_id``, the ``digest`` of the entire text, the ``text_license`` that it is as a whole (of equal
-    ones the first in alphabetical order), and all ``licenses`` found, sorted.
+    The entire text is looked up, and so is each entire paragraph and line, which finds a notice within a work. So are
+    the runs of up to ``quoted_paragraphs`` paragraphs that open like a text of the catalogue, which finds a licence
+    in the header of a source file. The columns are ``doc_id``, the ``digest`` of the entire text, the ``text_license``
+    that it is as a whole (of equal ones the first in alphabetical order), and all ``licenses`` found, sorted.
 
     ``digests`` (``license_id``, ``digest``) adds licences that are known only by the digest that a scan reported for
     their text. Its rows with a null, or whose digest is not hexadecimal, are ignored.
@@ -74,17 +83,18 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame, digests: DataFrame
     length are read whole. Rows that repeat both ``doc_id``, which may be null, and text are reported once. Further
     columns, and catalogue rows without id or words, are ignored. An empty table gives no rows.
     """
+    if quoted_paragraphs < 1:
+        raise ValueError("a quotation has at least one paragraph")
     wordings = catalogue.select("license_id", _passage(_canonical_lines(whole_text())).alias("passage"))
     wordings = wordings.where(F.col("license_id").isNotNull() & (F.col("passage") != ""))
     known = wordings.select("license_id", _digest(F.col("passage")).alias("digest"))
     if digests is not None:
         known = known.union(digests.select("license_id", F.unhex("digest").alias("digest")).dropna())
     known = write_through(known.distinct())
+    openings = wordings.select(_opening(F.col("passage"))).distinct().toArrow()[0].to_pylist()
 
     lines = documents.select("doc_id", row_key().alias("row_key"), _canonical_lines(whole_text()).alias("lines"))
-    units = F.concat(F.array("lines"), F.split("lines", "\n\n+"), F.split("lines", "\n"))
-    unfolded = lines.select("doc_id", "row_key", F.posexplode(F.array_distinct(units)).alias("place", "unit"))
-    passages = unfolded.withColumn("passage", _passage(F.col("unit")))
+    passages = _units(lines, openings, quoted_paragraphs).withColumn("passage", _passage(F.col("unit")))
     # Unlike a projection, a generator is sure to compute each digest only once.
     digested = passages.withColumn("digest", F.explode(F.array(_digest(F.col("passage")))))
     is_entire = F.col("place") == 0
@@ -108,6 +118,36 @@ def _canonical_lines(text: Column) -> Column:
     return F.regexp_replace(unspaced, NO_WORD_CHARACTERS, "")
 
 
+def _units(texts: DataFrame, openings: list[int], quoted_paragraphs: int) -> DataFrame:
+    """A row for every ``unit`` of the canonical ``lines`` that may be a licence. The entire text has ``place`` 0."""
+    paragraphs, unit = F.col("paragraphs"), F.col("unit")
+
+    def opens_license(number: Column) -> Column:
+        # Line ends, a reservation of rights and longer spellings all fall away from the opening.
+        beginning = F.substring(F.element_at(paragraphs, number), 1, 4 * OPENING_CHARACTERS)
+        return _opening(_passage(beginning)).isin(openings)
+
+    def run_from(number: Column) -> Column:
+        return F.array_join(F.slice(paragraphs, number, quoted_paragraphs), PARAGRAPH_BREAK)
+
+    runs = F.transform(F.filter(F.sequence(F.lit(1), F.size(paragraphs)), opens_license), run_from)
+    units = F.array_distinct(F.concat(F.array("lines"), paragraphs, F.split("lines", "\n"), runs))
+    # A reservation of rights on a line of its own ends a paragraph, as the copyright line before it does.
+    unreserved = F.replace("lines", F.lit(f"\n{RESERVATION}\n"), F.lit("\n\n"))
+    parted = texts.withColumn("paragraphs", F.split(unreserved, "\n\n+"))
+    unfolded = parted.select("doc_id", "row_key", F.posexplode(units).alias("place", "unit"))
+
+    shortened = [F.substring_index(unit, PARAGRAPH_BREAK, count + 1) for count in range(quoted_paragraphs)]
+    every_length = F.array(*[F.replace(run, F.lit(PARAGRAPH_BREAK)) for run in shortened])
+    candidates = F.when(unit.contains(PARAGRAPH_BREAK), every_length).otherwise(F.array(unit))
+    return unfolded.withColumn("unit", F.explode(candidates))
+
+
+def _opening(passage: Column) -> Column:
+    first_characters = F.substring(F.replace(passage, F.lit(RESERVATION)), 1, OPENING_CHARACTERS)
+    return F.pmod(F.xxhash64(first_characters), F.lit(OPENING_CLASSES))
+
+
 def _passage(lines: Column) -> Column:
     """Canonical lines run together, with one spelling for each word."""
     passage = F.replace(lines, F.lit("\n"))

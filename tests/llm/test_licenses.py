@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import textwrap
 from pathlib import Path
 
@@ -78,6 +79,25 @@ def test_a_notice_counts_as_an_entire_line_or_paragraph_of_a_work(spark):
     assert found == [(None, names) for names in expected.values()]
 
 
+def test_a_licence_of_several_paragraphs_is_found_in_the_header_of_a_source_file(spark):
+    def source_file(*paragraphs):
+        header = textwrap.indent("\n\n".join(paragraphs), " * ", lambda _: True)
+        return f"/* a.c\n * Copyright 2024 Example Ltd. All rights reserved.\n{header}\n */\n{ORDINARY}\n\n{OTHER}"
+
+    clauses = [f"{number}. {clause}" for number, clause in enumerate(BSD_CLAUSES, 1)]
+    grant, condition, disclaimer = re.split(r"(?=The\s+above|THE\s+SOFTWARE\s+IS)", MIT)
+    expected = {
+        source_file(grant, condition, disclaimer): ["MIT"],
+        source_file(*re.split(r"(https?:\S+)", APACHE_HEADER)): ["Apache-2.0"],
+        source_file(BSD_GRANT, *clauses, BSD_DISCLAIMER): ["BSD-3-Clause"],
+        source_file(BSD_GRANT, *clauses[:2], BSD_DISCLAIMER, grant, condition, disclaimer): ["BSD-2-Clause", "MIT"],
+        source_file(grant, condition, "No use on Sundays.", disclaimer): [],
+        source_file(grant, disclaimer): [],
+    }
+    found = [(row.text_license, row.licenses) for row in scan(spark, expected)]
+    assert found == [(None, sorted([*names, RESERVED])) for names in expected.values()]
+
+
 def test_no_two_built_in_licences_share_a_digest(spark):
     catalogue = known_licenses(spark)
     found = scan_licenses(catalogue.selectExpr("license_id AS doc_id", "text"), catalogue)
