@@ -48,12 +48,12 @@ class StoredEntries:
 
     def store(self, entries: DataFrame) -> None:
         """Put ``entries`` in place of all that was delivered so far."""
-        self.table.write(_parted(apply_updates(entries, self._decisions.read())), self.table.parts())
+        self.table.write(_gathered(apply_updates(entries, self._decisions.read())), self.table.parts())
 
     def append(self, delivered: DataFrame) -> None:
         """Add rows as the next load, without touching any stored file. A target that was decided stays as it is."""
         undecided = without_keys(delivered, self._decisions.read().select(*TARGET), TARGET)
-        self.table.write(_parted(undecided, self.loads + 1), loads=self.loads + 1)
+        self.table.write(_gathered(undecided, self.loads + 1), loads=self.loads + 1)
 
     def merge(self, updates: DataFrame, initial: DataFrame | None = None) -> None:
         """Apply the updates that beat all earlier ones for their target, and rewrite only the editions they name.
@@ -98,3 +98,8 @@ def _edition() -> Column:
 
 def _parted(entries: DataFrame, load_id: int = 0) -> DataFrame:
     return entries.select(*ENTRY_COLUMNS, F.lit(load_id).alias("load_id"), _edition())
+
+
+def _gathered(delivered: DataFrame, load_id: int = 0) -> DataFrame:
+    """Deliveries mix their editions, so every task would write a file for each. Large editions are still split."""
+    return _parted(delivered, load_id).hint("rebalance", "edition")

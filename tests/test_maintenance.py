@@ -107,6 +107,15 @@ def test_rebuilding_the_fact_forgets_the_files_that_it_held(spark, warehouse, no
     assert stored_athletes(warehouse) == [1, 9]
 
 
+def test_a_delivery_is_stored_in_a_file_per_edition_however_many_tasks_read_it(spark, warehouse):
+    mixed = [entry(number, year=(1988, 1992)[number % 2]) for number in range(60)]
+    stored, delivery = StoredEntries(warehouse), entries_frame(spark, mixed).repartition(6).checkpoint()
+    stored.store(delivery)
+    stored.append(delivery)
+    assert_rows(stored.read(), mixed * 2)
+    assert len(list(Path(warehouse.folder("entries").removeprefix("file:")).rglob("*.parquet"))) == 4
+
+
 def test_a_stopped_merge_loses_nothing_and_reruns_complete_it(warehouse, awkward, awkward_dir, monkeypatch):
     entries, updates, _ = awkward
     StoredEntries(warehouse).store(entries)
