@@ -184,6 +184,15 @@ def _spelling_classes(words: pa.Array) -> np.ndarray:
     return (mix(outline | data[last]) & np.uint64(SPELLINGS - 1)).astype(np.int32)
 
 
+def _ranks(spellings: pa.Array, known: pa.Array) -> np.ndarray:
+    """The place of each spelling among the ``known`` words, or -1. A chunk has fewer words, so those are indexed."""
+    distinct = spellings.dictionary_encode()
+    places = pc.index_in(known, distinct.dictionary).fill_null(-1).to_numpy()
+    ranks = np.full(len(distinct.dictionary), -1)
+    ranks[places[places >= 0]] = np.flatnonzero(places >= 0)
+    return ranks[distinct.indices.to_numpy()]
+
+
 def _symbols(spellings: pa.Array, ranks: np.ndarray, counts: np.ndarray, lexicon: Lexicon) -> np.ndarray:
     own = ranks + (END + 1)
     symbols = np.where((ranks >= 0) & (own < len(lexicon.mass)), own, _spelling_classes(spellings))
@@ -243,7 +252,7 @@ def _scan(texts: pa.Array, lexicon: Lexicon, parameters: Parameters) -> tuple:
     """
     words = split_words(texts)
     spellings, lengths = words.spellings(), words.counts + 1
-    ranks = pc.index_in(spellings, lexicon.words).fill_null(-1).to_numpy()
+    ranks = _ranks(spellings, lexicon.words)
     symbols, order = _symbols(spellings, ranks, words.counts, lexicon), Lockstep(lengths)
     evidence = (parameters.emissions / lexicon.mass).take(order.arrange(symbols), axis=1)
     _, scales = forward(order, parameters.start, parameters.transitions, evidence)
