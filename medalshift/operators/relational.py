@@ -21,6 +21,9 @@ ROWS_PER_SALT = 100_000
 MAX_SALTS = 4_096
 STREAM_SALTS = 16
 
+# Up to this much input, a file for every task and partition would be tiny, and a shuffle costs next to nothing.
+GATHER_LIMIT_BYTES = 32 * 1024**2
+
 # The cells, of 64 bits each, in a filter of keys. It is broadcast as a table of at most this many rows.
 FILTER_CELLS = 2**22
 
@@ -102,6 +105,11 @@ def source_bytes(table: DataFrame) -> int:
     return sum(int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size()))
 
 
+def gathered(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Prepare ``rows`` for a partitioned write. Few are brought together by partition; many stay in their tasks."""
+    return rows.hint("rebalance", *partition_by) if source_bytes(rows) <= GATHER_LIMIT_BYTES else rows
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hashes of the commonest keys, null ones included, each with the number of tasks that its rows call for."""
     sampled = rows.sample(SAMPLE_SHARE, seed=0).groupBy(F.xxhash64(*keys).alias("_hash")).count()

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from medalshift.config import EDITION_PATTERN
 from medalshift.functions.columns import has_edition
 from medalshift.operators.corrections import TARGET, apply_updates, is_usable, newer_than, winning_updates
-from medalshift.operators.relational import without_keys
+from medalshift.operators.relational import gathered, without_keys
 from medalshift.sources.inputs import ENTRY_COLUMNS, ENTRY_SCHEMA
 from medalshift.sources.updatable import KeyedTable, Part, PartedTable
 from medalshift.sources.warehouse import Warehouse, schema_text
@@ -101,5 +101,5 @@ def _parted(entries: DataFrame, load_id: int = 0) -> DataFrame:
 
 
 def _gathered(delivered: DataFrame, load_id: int = 0) -> DataFrame:
-    """Deliveries mix their editions, so every task would write a file for each. Large editions are still split."""
-    return _parted(delivered, load_id).hint("rebalance", "edition")
+    """Deliveries mix their editions, so every task of a small one would write a tiny file for each."""
+    return gathered(_parted(delivered, load_id), "edition")

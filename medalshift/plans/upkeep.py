@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from medalshift.config import DEFAULTS, StudyConfig
 from medalshift.operators.fact import FACT_COLUMNS, FACT_SCHEMA, fact_of_slice
-from medalshift.operators.relational import keep_members
+from medalshift.operators.relational import gathered, keep_members
 from medalshift.plans import deliveries
 from medalshift.plans.stored_entries import StoredEntries
 from medalshift.plans.study import Study
@@ -109,7 +109,7 @@ class CurrentStudy:
         changed = entries.parts(written_after=derived_from["entries"] if has_same_lookup else 0)
         sliced = keep_members(entries.read(changed), "games", self.config.editions).drop("games")
         self._fact.write(
-            fact_of_slice(sliced, self._regions.read(), self.config).hint("rebalance", *Part._fields),
+            gathered(fact_of_slice(sliced, self._regions.read(), self.config), *Part._fields),
             replacing=changed | (self._fact.parts() - entries.parts()),
             entries=entries.generation,
             regions=self._regions.generation,

@@ -9,13 +9,18 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from medalshift.session import configured
 from medalshift.sources import files
 from medalshift.sources.journal import Journal
+from medalshift.sources.partitioned import overwriting
 from medalshift.sources.warehouse import Warehouse, schema_text, sql_string
 
 GENERATION_MARKER = "_generation_"
 COMPACT_AFTER = 16
 
+# Rare editions make many tiny files. Spark would count each as 4 MB, and leave all the real work to a few tasks.
+EVEN_SCANS = {"spark.sql.files.openCostInBytes": "64k"}
+
 
 class SwappedTable:
     """A table whose next content may be computed from its present content.
@@ -109,10 +114,9 @@ class PartedTable:
         in_first_slot = {part for part, (slot, _) in self._live.items() if slot == 0}
         observed = Observation()
         slotted = rows.withColumn("slot", _is_in(in_first_slot).cast("int"))
-        writer = slotted.observe(observed, F.collect_set(_part_name()).alias("parts")).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            self.warehouse.folder(self.name), partitionBy=["slot", *Part._fields]
-        )
+        writer = overwriting(slotted.observe(observed, F.collect_set(_part_name()).alias("parts")), "dynamic")
+        with configured(self.warehouse.spark, EVEN_SCANS):
+            writer.parquet(self.warehouse.folder(self.name), partitionBy=["slot", *Part._fields])
         written = [Part(int(load), edition) for load, edition in (name.split("/", 1) for name in observed.get["parts"])]
 
         generation, progress = self.generation + 1, self.progress | progress

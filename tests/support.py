@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
@@ -46,6 +49,14 @@ def entries_frame(spark: SparkSession, data: Iterable[tuple]) -> DataFrame:
     return frame(spark, ENTRY_SCHEMA, data)
 
 
+def many_entries(spark: SparkSession, count: int) -> DataFrame:
+    """One entry for each of ``count`` athletes, in two partitions that both mix three editions."""
+    return spark.range(count, numPartitions=2).selectExpr(
+        "id", "concat('A', id)", "'NOR'", "concat(1984 + id % 3 * 4, ' Winter')", "int(1984 + id % 3 * 4)",
+        "'Skating'", "'Sprint'", "'NA'",
+    ).toDF(*ENTRY_COLUMNS)
+
+
 def fact_frame(spark: SparkSession, results: Iterable[tuple]) -> DataFrame:
     """A fact table from ``(region, year, event, place)`` rows, where places 1 to 3 win a medal."""
     data = [
@@ -105,6 +116,34 @@ def file_times(folder: str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in local_path(folder).rglob("*.parquet")}
 
 
+def work_of(spark: SparkSession, job_group: str) -> Counter:
+    """The rows that a group of jobs shuffled, and the most memory and shuffled rows of any one of its tasks."""
+    context, tracker, work = spark._jsc.sc(), spark.sparkContext.statusTracker(), Counter()
+    context.listenerBus().waitUntilEmpty()
+    jobs = tracker.getJobIdsForGroup(job_group)
+    assert jobs
+    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = context.statusStore().taskList(stage, 0, 1_000)
+        for metrics in (tasks.apply(number).taskMetrics() for number in range(tasks.size())):
+            if metrics.isDefined():
+                shuffled = metrics.get().shuffleWriteMetrics().recordsWritten()
+                work["shuffled"] += shuffled
+                work |= Counter(task_shuffled=shuffled, task_memory=metrics.get().peakExecutionMemory())
+    return work
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """The ``work_of`` the jobs in a ``with`` block, filled in when the block ends."""
+    job_group, work = uuid.uuid4().hex, Counter()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", job_group)
+    try:
+        yield work
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    work.update(work_of(spark, job_group))
+
+
 def _as_table(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 

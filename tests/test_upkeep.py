@@ -5,12 +5,13 @@ from __future__ import annotations
 import pytest
 
 from medalshift import CurrentStudy
+from medalshift.operators import relational
 from medalshift.queries.common import entry_files, region_files
 from medalshift.queries.maintenance_sql import STUDY_UPKEEP
 from medalshift.sources.csv_files import REGION_FILE, read_csv
-from medalshift.sources.inputs import read_table
+from medalshift.sources.inputs import SCHEMAS, read_table
 from medalshift.sources.journal import Journal
-from tests.support import Stopped, assert_matches_sql, assert_rows, reopened, rows, stop
+from tests.support import Stopped, assert_matches_sql, assert_rows, frame, many_entries, measured, reopened, rows, stop
 
 
 def test_reordered_stopped_and_repeated_runs_end_in_a_clean_rebuild(spark, warehouse, awkward_dir, monkeypatch):
@@ -43,3 +44,14 @@ def test_reordered_stopped_and_repeated_runs_end_in_a_clean_rebuild(spark, wareh
 def test_a_study_must_be_created_before_it_is_kept_current(warehouse):
     with pytest.raises(FileNotFoundError, match="no study"):
         CurrentStudy(warehouse)
+
+
+def test_a_large_study_is_stored_and_derived_again_without_shuffling_its_rows(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(relational, "GATHER_LIMIT_BYTES", 0, raising=False)
+    regions = frame(spark, SCHEMAS["regions"], [("NOR", "Norway")])
+    team_sizes = frame(spark, SCHEMAS["team_sizes"], [])
+    with measured(spark) as work:
+        study = CurrentStudy.create(warehouse, many_entries(spark, 9_000), regions, team_sizes)
+        study.replace_lookup(regions.replace("Norway", "Norge"))
+    assert work["shuffled"] < 100
+    assert_rows(study.fact().groupBy("region").count(), [("Norge", 9_000)])
