@@ -21,6 +21,9 @@ LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 MAX_HEADER_FORMS = 100
 LOCAL_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# A file whose values may hold line breaks cannot be split, so one task has to read all of it.
+ROWS_PER_FILE = 200_000
+
 # A time of day followed by anything, which can only be its zone.
 ZONED = r"\d:[\d:.]++\s*+\S"
 
@@ -160,12 +163,13 @@ def write_csv(rows: DataFrame, path: str, layout: Layout | None = None, delimite
     """Write ``rows`` to a new folder of files with headers, keeping spaces, quotes, line breaks and microseconds.
 
     Without a ``layout`` all columns are written under their own names. Values with line breaks must be read back
-    with the options ``MULTILINE``.
+    with the options ``MULTILINE``. A new file starts every ``ROWS_PER_FILE`` rows, however many a task has.
     """
     if layout:
         rows = rows.select(*[field.name for field in layout]).toDF(*[field.heading for field in layout])
     writer = rows.write.options(**QUOTING, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    writer.option("timestampNTZFormat", LOCAL_TIME_FORMAT).csv(path, sep=delimiter, header=True, lineSep="\n")
+    writer = writer.options(timestampNTZFormat=LOCAL_TIME_FORMAT, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.csv(path, sep=delimiter, header=True, lineSep="\n")
 
 
 def unpack_lines(lines: DataFrame, path: str, layout: Layout) -> None:

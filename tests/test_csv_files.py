@@ -12,6 +12,7 @@ from medalshift.queries import loading
 from medalshift.session import configured
 from medalshift.sources.csv_files import (
     ENTRY_FILE,
+    MULTILINE,
     REGION_FILE,
     infer_csv,
     read_any_csv,
@@ -22,7 +23,7 @@ from medalshift.sources.csv_files import (
 )
 from medalshift.sources.inputs import ENTRY_TYPES
 from tests.datasets import DAMAGED_LINES, ENTRY_HEADER
-from tests.support import assert_rows, entries_frame, entry, frame, rows
+from tests.support import assert_rows, entries_frame, entry, frame, many_entries, rows
 
 
 def file_with(tmp_path, *lines: str, ending: str = "\n") -> str:
@@ -135,3 +136,13 @@ def test_unpacked_parts_hold_the_archived_lines_verbatim_under_a_header(spark, t
     assert {lines[0] for lines in parts} == {ENTRY_HEADER}
     written = Counter(line for lines in parts for line in lines[1:] if line)
     assert written == Counter(line for line in DAMAGED_LINES if line not in ("", ENTRY_HEADER))
+
+
+def test_what_one_task_exports_can_be_read_back_by_several(spark, tmp_path):
+    folder, count = str(tmp_path / "out"), 450_000
+    write_csv(many_entries(spark, count).coalesce(1), folder, ENTRY_FILE)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        tasks = infer_csv(spark, folder, ENTRY_FILE, **MULTILINE).selectExpr("spark_partition_id() AS task")
+        per_task = [read for _, read in rows(tasks.groupBy("task").count())]
+    assert sum(per_task) == count
+    assert max(per_task) < count / 2
