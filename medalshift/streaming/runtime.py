@@ -6,9 +6,10 @@ kept for good, in RocksDB on the executors' disks and backed by the checkpoint i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from threading import Lock
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -109,11 +110,15 @@ def keep_distinct_counts(
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it. For the update output mode.
+    """Each distinct row of a stream once, in the batch that first brings it.
 
-    ``dropDuplicates`` would send every copy of a row to one task, while an aggregate merges copies before the
-    shuffle. The clock stands still during a batch, so a row is new if its first and last sighting coincide.
+    Rows are looked up in the state store one by one, where an aggregate would hold all those of a task in memory.
+    Copies within an Arrow batch are merged before the shuffle, so a much repeated row does not flood one task.
     """
-    sighted = rows.withColumn("seen_at", F.current_timestamp())
-    marked = sighted.groupBy(*rows.columns).agg(F.expr("min(seen_at) = max(seen_at) AS is_new"))
-    return marked.where("is_new").drop("is_new")
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.cast(batch.schema).to_batches()
+
+    return rows.mapInArrow(without_copies, rows.schema).dropDuplicates()

@@ -16,7 +16,18 @@ from medalshift.sources.inputs import read_table, stream_table
 from medalshift.sources.updatable import COMPACT_AFTER, KeyedTable
 from medalshift.streaming import entries, runtime, updates
 from tests import datasets
-from tests.support import Stopped, assert_rows, entries_frame, entry, local_path, reopened, rows, run_sql
+from tests.support import (
+    Stopped,
+    assert_rows,
+    entries_frame,
+    entry,
+    local_path,
+    many_entries,
+    reopened,
+    rows,
+    run_sql,
+    work_of,
+)
 
 
 class Job(NamedTuple):
@@ -146,3 +157,23 @@ def test_state_is_split_over_the_cores_unless_the_result_is_small(spark, warehou
         query.awaitTermination()
         stores.append(query.lastProgress.stateOperators[0].numShufflePartitions)
     assert stores == [spark.sparkContext.defaultParallelism, runtime.FEW_PARTITIONS]
+
+
+def test_counting_more_athletes_takes_no_more_task_memory(spark, warehouse, arriving, tmp_path):
+    peaks = []
+    for count in (3, 6, 450_000):
+        many_entries(spark, count).coalesce(1).write.parquet(f"{tmp_path}/entries.parquet", "append")
+        query = entries.keep_region_athletes(arriving("entries"), warehouse)
+        query.awaitTermination()
+        peaks.append(work_of(spark, query.runId)["task_memory"])
+    counts = [("Norway", year, 150_000) for year in (1984, 1988, 1992)]
+    assert_rows(warehouse.table(entries.REGION_ATHLETES).drop("batch_id"), counts)
+    assert peaks[-1] <= max(peaks[:-1])
+
+
+def test_copies_of_an_athlete_are_merged_before_the_shuffle(spark, warehouse, arriving, tmp_path):
+    datasets.write_part(tmp_path, "entries", 0, [entry(1)] * 20_000)
+    query = entries.keep_region_athletes(arriving("entries"), warehouse)
+    query.awaitTermination()
+    assert work_of(spark, query.runId)["shuffled"] < 20
+    assert_rows(warehouse.table(entries.REGION_ATHLETES).drop("batch_id"), [("Norway", 1988, 1)])
