@@ -9,7 +9,7 @@ from medalshift.config import DEFAULTS, MedalLabels
 from medalshift.functions.aggregates import varies
 from medalshift.functions.columns import has_edition, has_medal, whole_number
 from medalshift.operators.corrections import TARGET
-from medalshift.operators.relational import lookup
+from medalshift.operators.relational import in_small_tasks, lookup
 from medalshift.sources.csv_files import ENTRY_FILE, header_line
 from medalshift.sources.inputs import ENTRY_COLUMNS, ENTRY_TYPES
 from medalshift.sources.scratch import write_through
@@ -43,7 +43,7 @@ def damaged_lines(lines: DataFrame) -> DataFrame:
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
-    """Rows, nulls, exact distinct values and the longest value of every column, from one scan."""
+    """Rows, nulls, exact distinct values and the longest value of every column, from one scan that runs at once."""
     names = table.columns
     values = table.select(*[F.col(name).cast("string") for name in names]).unpivot(
         [], names, "column_name", "value"
@@ -53,7 +53,7 @@ def profile_columns(table: DataFrame) -> DataFrame:
     placeholders = table.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(names)), F.lit(None).cast("string"), F.lit(0)
     )
-    return (
+    return in_small_tasks(
         frequencies.union(placeholders)
         .groupBy("column_name")
         .agg(

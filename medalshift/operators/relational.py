@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from medalshift.functions.aggregates import sum_where
 from medalshift.functions.columns import flag
+from medalshift.session import configured
 from medalshift.sources.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 8 * 1024**2
@@ -24,6 +25,10 @@ STREAM_SALTS = 16
 # Up to this much input, a file for every task and partition would be tiny, and a shuffle costs next to nothing.
 GATHER_LIMIT_BYTES = 32 * 1024**2
 
+# Compressed input for a task that holds every distinct value it meets, which takes about ten times the space.
+SMALL_TASK_BYTES = 16 * 1024**2
+UNKNOWN_BYTES = 2**63 - 1
+
 # The cells, of 64 bits each, in a filter of keys. It is broadcast as a table of at most this many rows.
 FILTER_CELLS = 2**22
 
@@ -110,6 +115,22 @@ def gathered(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if source_bytes(rows) <= GATHER_LIMIT_BYTES else rows
 
 
+def in_small_tasks(result: DataFrame) -> DataFrame:
+    """Compute now a small ``result`` that groups by very many keys, so that more input makes more tasks.
+
+    Left to itself Spark makes the tasks larger, and their hash tables with them. A Parquet row group is never split.
+    """
+    spark, size = result.sparkSession, source_bytes(result)
+    needed = 2 * size // SMALL_TASK_BYTES if size < UNKNOWN_BYTES else 0
+    settings = {
+        "spark.sql.files.maxPartitionBytes": SMALL_TASK_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": SMALL_TASK_BYTES,
+        "spark.sql.shuffle.partitions": max(needed, int(spark.conf.get("spark.sql.shuffle.partitions"))),
+    }
+    with configured(spark, {key: str(value) for key, value in settings.items()}):
+        return materialize(result)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hashes of the commonest keys, null ones included, each with the number of tasks that its rows call for."""
     sampled = rows.sample(SAMPLE_SHARE, seed=0).groupBy(F.xxhash64(*keys).alias("_hash")).count()

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from medalshift.operators import relational
 from medalshift.operators.corrections import apply_updates, winning_updates
+from medalshift.operators.quality import profile_columns
 from medalshift.queries import basics, common, descriptive, growth, panel, quality, statistics, teams
 from medalshift.queries.index import all_queries
 from medalshift.session import configured
 from medalshift.sources.inputs import read_table
 from medalshift.sources.scratch import write_through
-from tests.support import assert_matches_sql, assert_rows, frame, rows, statement_of
+from tests.support import assert_matches_sql, assert_rows, frame, measured, rows, statement_of
 
 REPORT_MODULES = {module.__name__ for module in (descriptive, growth, panel, statistics, teams)}
 REPORTS = {
@@ -150,3 +151,16 @@ def test_a_result_is_recomputed_after_everything_on_the_executors_is_lost(spark,
     for cached in list(spark._jsc.getPersistentRDDs()):
         environment.blockManager().master().removeRdd(cached, True)
     assert_rows(result, before)
+
+
+def test_a_profile_of_more_values_takes_more_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(relational, "SMALL_TASK_BYTES", 64 * 1024, raising=False)
+    settings, held = spark.conf.getAll, []
+    for count in (40_000, 160_000):
+        folder = str(tmp_path / str(count))
+        spark.range(count, numPartitions=1).write.option("parquet.block.size", 16 * 1024).parquet(folder)
+        with measured(spark) as work:
+            assert_rows(profile_columns(spark.read.parquet(folder)), [("id", count, 0, count, len(str(count)))])
+        held.append(work["task_shuffled"])
+    assert held[1] < 1.5 * held[0]
+    assert spark.conf.getAll == settings
