@@ -27,6 +27,8 @@ from tests.support import (
     entry,
     file_times,
     frame,
+    many_entries,
+    measured,
     reopened,
     rows,
     stop,
@@ -245,3 +247,14 @@ def test_sound_and_faulty_entries_together_are_all_entries(warehouse, awkward):
     faulty = quarantine.quarantine_entries(warehouse, entries, regions)
     assert faulty.select("reason").distinct().count() == 5
     assert_rows(warehouse.table(quarantine.SOUND_ENTRIES).union(faulty.drop("reason")), rows(entries))
+
+
+def test_a_merge_does_not_hold_the_entries_that_it_writes(spark):
+    peaks = []
+    for count in (30, 300_000):
+        stored = StoredEntries(Warehouse.scratch(spark, "merge"))
+        with measured(spark) as work:
+            stored.merge(feed(spark, (1, "remove", entry(1))), initial=many_entries(spark, count))
+        assert stored.read().count() == count - 1
+        peaks.append(work["task_memory"])
+    assert peaks[1] <= peaks[0]
