@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from medalshift.config import DEFAULTS, StudyConfig
 from medalshift.operators.fact import fact_of_slice, slice_editions
+from medalshift.operators.relational import gathered
 from medalshift.plans.tables import FACT, FACT_PARTITIONS, declare_fact
 from medalshift.sources.csv_files import ENTRY_FILE, FILE_FOLDER_PREFIX, PLAIN_CSV, CsvFormat
+from medalshift.sources.partitioned import overwriting
 from medalshift.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,7 +49,7 @@ def append_new_files(
         sliced = slice_editions(read_files(warehouse.spark, new, csv_format), config.editions)
         sliced.write.parquet(kept := f"{_slices_folder(warehouse)}/load_id={load_id}", mode="overwrite")
         fact = fact_of_slice(warehouse.spark.read.schema(sliced.schema).parquet(kept), regions, config)
-        warehouse.overwrite_partition(FACT, FACT_PARTITIONS, load_id, fact.hint("rebalance", "year"))
+        warehouse.overwrite_partition(FACT, FACT_PARTITIONS, load_id, gathered(fact, "year"))
         # One file per load, so that the ledger gains all of its names or none.
         record_files(warehouse, warehouse.spark.createDataFrame(new).coalesce(1), load_id)
         log.info("Load %d added %d files", load_id, new.num_rows)
@@ -96,8 +98,8 @@ def enrich_loads_again(warehouse: Warehouse, regions: DataFrame, config: StudyCo
     """Give the rows of all appended files their regions by another lookup. The ledger stays as it is."""
     if last_load := _last_load(warehouse):
         sliced = warehouse.spark.read.parquet(_slices_folder(warehouse)).where(F.col("load_id") <= last_load)
-        writer = fact_of_slice(sliced, regions, config).hint("rebalance", *FACT_PARTITIONS).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(warehouse.folder(FACT), partitionBy=FACT_PARTITIONS)
+        fact = gathered(fact_of_slice(sliced, regions, config), *FACT_PARTITIONS)
+        overwriting(fact, "dynamic").parquet(warehouse.folder(FACT), partitionBy=FACT_PARTITIONS)
         warehouse.spark.catalog.refreshTable(warehouse.qualified(FACT))
 
 

@@ -11,7 +11,7 @@ from medalshift.functions.columns import medal_count
 from medalshift.operators.corrections import apply_updates, changed_totals, winning_updates
 from medalshift.operators.fact import build_fact
 from medalshift.operators.panel import MEASURES, TOTALS_KEY, period_rows
-from medalshift.operators.relational import keep_members
+from medalshift.operators.relational import gathered, keep_members
 from medalshift.plans.deliveries import enrich_loads_again
 from medalshift.plans.tables import FACT, FACT_PARTITIONS, stored_fact
 from medalshift.sources.scratch import materialize, write_through
@@ -59,7 +59,7 @@ def refresh_lookup(
     and stay in the ledger. Nothing is computed from the old fact's rows, so a run that stopped can be repeated.
     """
     old, regions = materialize(_region_totals(stored_fact(warehouse))), write_through(regions)
-    rebuilt = build_fact(entries, regions, config).hint("rebalance", "year")
+    rebuilt = gathered(build_fact(entries, regions, config), "year")
     warehouse.overwrite_partition(FACT, FACT_PARTITIONS, 0, rebuilt)
     enrich_loads_again(warehouse, regions, config)
     new = _region_totals(stored_fact(warehouse))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from medalshift.sources import files, scratch
+from medalshift.sources.partitioned import keep_files_open, overwriting
 
 log = logging.getLogger(__name__)
 
@@ -68,8 +69,7 @@ class Warehouse:
         """
         self.forget(name)
         files.make_folder(self.spark, self.folder(name))
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.saveAsTable(
+        overwriting(rows, "static").saveAsTable(
             self.qualified(name), "parquet", partitionBy=list(partition_by) or None, path=self.folder(name)
         )
         log.info("Stored %s", self.qualified(name))
@@ -118,6 +118,7 @@ class Warehouse:
 
         The files of other partitions are not touched.
         """
+        keep_files_open(self.spark)
         first, *others = partition_by
         partition = ", ".join([f"{first} = {{value}}", *others])
         self.spark.sql(

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from medalshift import Warehouse
+from medalshift.operators import relational
 from medalshift.operators.fact import build_fact
 from medalshift.operators.panel import period_totals
 from medalshift.plans import deliveries, quarantine, refresh, tables
@@ -258,3 +259,11 @@ def test_a_merge_does_not_hold_the_entries_that_it_writes(spark):
         assert stored.read().count() == count - 1
         peaks.append(work["task_memory"])
     assert peaks[1] <= peaks[0]
+
+
+def test_a_large_fact_is_rebuilt_without_shuffling_its_rows(spark, warehouse, norway, monkeypatch):
+    monkeypatch.setattr(relational, "GATHER_LIMIT_BYTES", 0, raising=False)
+    with measured(spark) as work:
+        tables.rebuild_tables(warehouse, many_entries(spark, 9_000), norway, frame(spark, SCHEMAS["team_sizes"], []))
+    assert work["shuffled"] == 0
+    assert_rows(tables.stored_fact(warehouse).groupBy("year").count(), [(year, 3_000) for year in (1984, 1988, 1992)])
