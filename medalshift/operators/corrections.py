@@ -27,7 +27,10 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     """
     content = [name for name in updates.columns if name not in TARGET]
     winner = F.max_by(F.struct(*content), F.struct("decided_at", "update_id"))
-    return updates.where(is_usable()).groupBy(*TARGET).agg(winner.alias("winner")).select(*TARGET, "winner.*")
+    # Spark sorts by the keys for this aggregate. With the event first its long text comes in runs, which compress
+    # in the shuffle and in stored winners. A stream's checkpoint fixes the order of its keys.
+    keys = TARGET if updates.isStreaming else ("event", "games", "athlete_id")
+    return updates.where(is_usable()).groupBy(*keys).agg(winner.alias("winner")).select(*TARGET, "winner.*")
 
 
 def newer_than(winners: DataFrame, decided: DataFrame) -> DataFrame:

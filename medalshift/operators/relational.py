@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from medalshift.functions.aggregates import sum_where
 from medalshift.functions.columns import flag
 from medalshift.session import configured
-from medalshift.sources.scratch import materialize
+from medalshift.sources.scratch import materialize, write_through
 
 BROADCAST_LIMIT_BYTES = 8 * 1024**2
 
@@ -91,7 +91,8 @@ def without_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
     hashed = f"xxhash64({', '.join(keys)})"
     cell = F.expr(f"{hashed} & {FILTER_CELLS - 1}")
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (46, 52, 58))
-    cells = table.groupBy(cell.alias("_cell")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    # The search for hot keys and the join both probe the filter, and each would shuffle all keys to build its own.
+    cells = write_through(table.groupBy(cell.alias("_cell")).agg(F.expr(f"bit_or({bits}) AS _bits")))
     probed = rows.join(F.broadcast(cells), cell == F.col("_cell"), "left")
     may_match = F.expr(f"({bits}) & ~ifnull(_bits, 0) = 0")
     suspects = lookup(probed.where(may_match).select(*rows.columns), table, keys, "left_anti")

@@ -64,7 +64,8 @@ class StoredEntries:
         """
         merge_id = self.table.progress.get("merges", 0) + 1
         self._set_aside(updates.where(~is_usable()))
-        decided = newer_than(winning_updates(updates), self._decisions.read())
+        recorded = [name for name in self._decisions.columns if name != "merge_id"]
+        decided = newer_than(winning_updates(updates.select(*recorded)), self._decisions.read())
         self._decisions.upsert(decided.withColumn("merge_id", F.lit(merge_id)))
         pending = self._decisions.read().where(F.col("merge_id") == merge_id)
 

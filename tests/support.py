@@ -117,7 +117,7 @@ def file_times(folder: str) -> dict[Path, int]:
 
 
 def work_of(spark: SparkSession, job_group: str) -> Counter:
-    """The rows that a group of jobs shuffled, and the most memory and shuffled rows of any one of its tasks."""
+    """The rows and bytes that a group of jobs shuffled, and the most memory and shuffled rows of any one task."""
     context, tracker, work = spark._jsc.sc(), spark.sparkContext.statusTracker(), Counter()
     context.listenerBus().waitUntilEmpty()
     jobs = tracker.getJobIdsForGroup(job_group)
@@ -128,6 +128,7 @@ def work_of(spark: SparkSession, job_group: str) -> Counter:
             if metrics.isDefined():
                 shuffled = metrics.get().shuffleWriteMetrics().recordsWritten()
                 work["shuffled"] += shuffled
+                work["shuffled_bytes"] += metrics.get().shuffleWriteMetrics().bytesWritten()
                 work |= Counter(task_shuffled=shuffled, task_memory=metrics.get().peakExecutionMemory())
     return work
 

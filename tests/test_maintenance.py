@@ -261,6 +261,17 @@ def test_a_merge_does_not_hold_the_entries_that_it_writes(spark):
     assert peaks[1] <= peaks[0]
 
 
+def test_a_merge_does_not_shuffle_columns_of_the_feed_that_it_does_not_record(spark):
+    updates, shuffled = feed(spark, *[(1, "put", entry(number)) for number in range(200)]), []
+    for offered in (updates, updates.withColumn("signature", F.sha2("athlete_name", 512))):
+        stored = StoredEntries(Warehouse.scratch(spark, "merge"))
+        with measured(spark) as work:
+            stored.merge(offered)
+        assert_rows(stored.read(), [entry(number) for number in range(200)])
+        shuffled.append(work["shuffled_bytes"])
+    assert shuffled[1] < 1.1 * shuffled[0]
+
+
 def test_a_large_fact_is_rebuilt_without_shuffling_its_rows(spark, warehouse, norway, monkeypatch):
     monkeypatch.setattr(relational, "GATHER_LIMIT_BYTES", 0, raising=False)
     with measured(spark) as work:

@@ -138,6 +138,27 @@ def test_entries_that_no_update_names_are_not_shuffled(spark, medium_dir, nothin
     assert targeted <= sum(joined) < 1.01 * targeted
 
 
+def test_the_filter_of_a_large_table_of_keys_is_built_once(spark, nothing_is_small):
+    keys = spark.range(5, 20_005)
+    with measured(spark) as work:
+        assert_rows(relational.without_keys(spark.range(10), keys, ["id"]), [(number,) for number in range(5)])
+    # Each key is shuffled once for the filter and once for the join.
+    assert work["shuffled"] < 2.1 * keys.count()
+
+
+def test_winners_take_no_larger_shuffle_when_athletes_are_scattered_over_the_events(spark):
+    shuffled = []
+    for event in ("id DIV 10", "id % 4000"):
+        updates = spark.range(40_000, numPartitions=1).selectExpr(
+            "id AS update_id", "'put' AS kind", "id AS athlete_id", "'1988 Winter' AS games",
+            f"sha2(string({event}), 256) AS event", "TIMESTAMP_NTZ '2024-02-01' AS decided_at",
+        )
+        with configured(spark, {"spark.sql.shuffle.partitions": "2"}), measured(spark) as work:
+            assert winning_updates(write_through(updates)).toArrow().num_rows == 40_000
+        shuffled.append(work["shuffled_bytes"])
+    assert shuffled[1] < 1.2 * shuffled[0]
+
+
 def test_a_table_of_unknown_size_is_not_small(spark):
     assert not relational.is_small(spark.createDataFrame([(1, "one")], "id bigint, name string"))
 
